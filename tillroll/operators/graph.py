@@ -1,0 +1,110 @@
+"""Connected components and PageRank as joins and aggregations."""
+
+from itertools import count
+from math import ceil, log
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tillroll.operators.lookup import Lookup, lookup
+from tillroll.session import materialize
+
+# A node's outgoing edges are split into parts of about this many, so a hub does not load one task.
+EDGES_PER_PART = 1_000_000
+
+# How many steps of the walk run as one Spark plan before the scores are stored and checked.
+STEPS_PER_PLAN = 8
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """A ``component`` label, itself one of the nodes, for each ``node`` of undirected edges ``a`` to ``b``.
+
+    Randomised contraction (Bögeholz, Brand and Todor, 2020): every node merges into whichever of itself and
+    its neighbours has the least hash. The graph shrinks by a constant share per pass, so long chains need
+    logarithmically many passes, and no pass ever adds an edge.
+    """
+    merges = []
+    for salt in count():
+        merged = Lookup(_least_neighbours(edges, salt))
+        merges.append(merged.table)
+        half = merged.join(edges.select(F.col("a").alias("node"), "b"), ["node"])
+        whole = merged.join(half.select(F.col("b").alias("node"), F.col("component").alias("a")).distinct(), ["node"])
+        ends = [F.least("a", "component").alias("a"), F.greatest("a", "component").alias("b")]
+        edges = materialize(whole.where(F.col("a") != F.col("component")).select(*ends).distinct())
+        if edges.isEmpty():
+            break
+    labels = merges.pop()
+    for earlier in reversed(merges):
+        relabelled = lookup(earlier, labels.toDF("component", "final"), ["component"], "left")
+        labels = relabelled.select("node", F.coalesce("final", "component").alias("component"))
+    return labels
+
+
+def _least_neighbours(edges: DataFrame, salt: int) -> DataFrame:
+    def ticket(end: str) -> Column:
+        return F.struct(F.xxhash64(end, F.lit(salt)).alias("draw"), F.col(end).alias("holder"))
+
+    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(ticket("a"), ticket("b")).alias("ticket"))
+    return offers.groupBy("node").agg(F.min("ticket")["holder"].alias("component"))
+
+
+def page_rank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-9) -> DataFrame:
+    """The ``score`` and incoming ``weight`` of each ``node`` of distinct edges ``src``, ``dst`` and ``weight``.
+
+    The walker jumps to any node with probability 1 - ``damping``, and always from a node without edges.
+    Iteration ends when the scores, which sum to 1, are within ``tolerance`` of the limit in total.
+    """
+    edges = materialize(edges)
+    ends = F.inline(
+        F.array(
+            F.struct(F.col("src").alias("node"), F.col("weight").alias("sent"), F.lit(None).alias("received")),
+            F.struct(F.col("dst").alias("node"), F.lit(None).alias("sent"), F.col("weight").alias("received")),
+        )
+    )
+    nodes = Lookup(
+        edges.select(ends)
+        .groupBy("node")
+        .agg(
+            F.sum("sent").alias("sent"),
+            F.coalesce(F.sum("received"), F.lit(0)).alias("received"),
+            (F.count("sent") / EDGES_PER_PART + 1).cast("int").alias("parts"),
+        )
+    )
+    moves = nodes.join(edges.withColumnRenamed("src", "node"), ["node"]).select(
+        "node", F.pmod(F.hash("dst"), "parts").alias("part"), "dst", (F.col("weight") / F.col("sent")).alias("share")
+    )
+    # An edge without a share from each node to itself carries the node's own columns through a step.
+    stays = nodes.table.select("node", F.lit(0).alias("part"), F.col("node").alias("dst"), "parts")
+    moves = materialize(moves.unionByName(stays, allowMissingColumns=True))
+
+    scores = nodes.table.select("node", "parts", F.lit(1.0).alias("score"))
+    jump = 1 - damping
+    most_steps = 2 * log(tolerance * (1 - damping)) / log(damping)
+    for _ in range(ceil(most_steps / STEPS_PER_PLAN)):
+        for _ in range(STEPS_PER_PLAN):
+            scores = _step(scores, moves, damping, jump)
+        scores = materialize(scores)
+        change = F.col("score") - F.col("before")
+        mass, drift, moved = scores.agg(F.sum("score"), F.avg(change), F.sum(F.abs(change))).first()
+        if not mass or 2 * moved * damping / (1 - damping) <= tolerance * mass:
+            break
+        # Any jump leads to the same shares. The one that keeps the total steady gets there soonest.
+        jump -= drift
+    else:
+        raise ArithmeticError(f"the scores did not settle within {tolerance}")
+    ranked = scores.join(nodes.table, "node")
+    return ranked.select("node", (F.col("score") / F.lit(mass)).alias("score"), F.col("received").alias("weight"))
+
+
+def _step(scores: DataFrame, moves: DataFrame, damping: float, jump: float) -> DataFrame:
+    return (
+        scores.selectExpr("node", "score", "explode(sequence(0, parts - 1)) as part")
+        .join(moves, ["node", "part"])
+        .groupBy("dst")
+        .agg(
+            F.expr(f"{jump!r}d + {damping!r}d * coalesce(sum(score * share), 0) as score"),
+            F.expr("max(if(share is null, score, null)) as before"),
+            F.expr("max(parts) as parts"),
+        )
+        .withColumnRenamed("dst", "node")
+    )
