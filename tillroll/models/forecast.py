@@ -35,8 +35,11 @@ def forecast_week(orders: DataFrame, week_start: int) -> DataFrame:
     hours = hours.withColumn("day_total", F.sum(past).over(Window.partitionBy(floor_to(start, DAY))))
     hours = _with_fit(hours.withColumn("known", F.when(F.col("day_total") >= usual_day * QUIET_DAY_SHARE, past)))
 
-    fit, slack = F.col("forecast"), F.sqrt(F.col("forecast") + 1) * OUTLIER_DEVIATIONS
-    pulled_in = F.when(F.isnotnull("known"), F.least(F.greatest("known", fit - slack), fit + slack))
+    # A rush lifts the first fit too; the median miss at the same hour of the week takes that back.
+    median_miss = F.median(F.col("known") - F.col("forecast")).over(Window.partitionBy(start % WEEK))
+    hours = hours.withColumn("typical", F.greatest(F.col("forecast") + median_miss, F.lit(0.0)))
+    typical, slack = F.col("typical"), F.sqrt(F.col("typical") + 1) * OUTLIER_DEVIATIONS
+    pulled_in = F.when(F.isnotnull("known"), F.least(F.greatest("known", typical - slack), typical + slack))
     week_before = F.lag("actual", WEEK // HOUR).over(Window.orderBy(start))
     return (
         _with_fit(hours.withColumn("known", pulled_in))

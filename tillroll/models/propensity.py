@@ -13,16 +13,13 @@ from tillroll.functions.moments import DAY
 from tillroll.functions.records import is_given
 from tillroll.models.logistic import fit_logistic, with_probability
 from tillroll.models.training import DEFAULT_TEST_FROM, midnight_of, report_metrics, run_folder
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import Lookup
 from tillroll.session import materialize
 from tillroll.sources.shop import stored_timed_orders
 
 # For each id with a payment history: how many imagined orders, half of them paid, steady a short history.
 HISTORY_PRIORS = {"userid": 4, "courseid": 20}
 
-# One order in this many fits the weights, and the others supply its history, so none sees its own outcome.
-FITTING_SHARE = 4
-
 # Fees are clipped here, so that a mistyped one cannot pull the fit.
 HIGHEST_USUAL_FEE = 400
 
@@ -33,25 +30,27 @@ _FEATURE_COUNT = len(HISTORY_PRIORS) + 5
 class PropensityModel:
     """A logistic regression on the account's and the course's payment history, the fee and the time of day."""
 
-    histories: dict[str, DataFrame]
+    histories: dict[str, Lookup]
     weights: LogisticRegressionModel
 
     @classmethod
     def fit(cls, orders: DataFrame) -> Self:
-        """Learn from rows like those of ``placed_orders``."""
-        fits = F.pmod(F.xxhash64("orderid"), F.lit(FITTING_SHARE)) == 0
-        examples = _with_features(orders.where(fits), _histories(orders.where(~fits)))
-        return cls(_histories(orders), fit_logistic(examples, F.col("paid"), _FEATURE_COUNT))
+        """Learn from rows like those of ``placed_orders``. An order's own outcome is left out of its history."""
+        outcomes = [F.count_if("paid").alias("paid_before"), F.count_if(~F.col("paid")).alias("unpaid_before")]
+        histories = {key: Lookup(orders.where(is_given(key)).groupBy(key).agg(*outcomes)) for key in HISTORY_PRIORS}
+        own_paid = F.col("paid").cast("int")
+        examples = _with_features(orders, histories, own_paid, 1 - own_paid)
+        return cls(histories, fit_logistic(examples, F.col("paid"), _FEATURE_COUNT))
 
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        histories = {key: spark.read.parquet(f"{path}/{key}_history") for key in HISTORY_PRIORS}
+        histories = {key: Lookup(spark.read.parquet(f"{path}/{key}_history")) for key in HISTORY_PRIORS}
         return cls(histories, LogisticRegressionModel.load(f"{path}/weights"))
 
     def save(self, path: str) -> None:
         self.weights.save(f"{path}/weights")
         for key, history in self.histories.items():
-            history.write.parquet(f"{path}/{key}_history")
+            history.table.write.parquet(f"{path}/{key}_history")
 
     def score(self, orders: DataFrame) -> DataFrame:
         """Add each order's ``probability``. Unknown and missing ids count as having no history."""
@@ -72,20 +71,14 @@ def placed_orders(records: DataFrame, test_from: int) -> DataFrame:
     )
 
 
-def _histories(orders: DataFrame) -> dict[str, DataFrame]:
-    def log_odds(prior: int) -> Column:
-        return F.log((F.count_if("paid") + prior / 2) / (F.count_if(~F.col("paid")) + prior / 2))
-
-    return {
-        key: orders.where(is_given(key)).groupBy(key).agg(log_odds(prior).alias(f"{key}_odds"))
-        for key, prior in HISTORY_PRIORS.items()
-    }
-
-
-def _with_features(orders: DataFrame, histories: dict[str, DataFrame]) -> DataFrame:
+def _with_features(
+    orders: DataFrame, histories: dict[str, Lookup], own_paid: Column | int = 0, own_unpaid: Column | int = 0
+) -> DataFrame:
     known = orders
     for key, history in histories.items():
-        known = lookup(known, history, [key], "left")
+        half_prior = HISTORY_PRIORS[key] / 2
+        ratio = (F.col("paid_before") - own_paid + half_prior) / (F.col("unpaid_before") - own_unpaid + half_prior)
+        known = history.join(known, [key], "left").select(*known.columns, F.log(ratio).alias(f"{key}_odds"))
     odds = [F.coalesce(f"{key}_odds", F.lit(0.0)) for key in histories]
     fee = F.least(F.greatest(F.col("amount") / HIGHEST_USUAL_FEE, F.lit(0.0)), F.lit(1.0))
     angle = F.pmod("moment", F.lit(DAY)) * (tau / DAY)

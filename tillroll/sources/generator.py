@@ -9,7 +9,7 @@ from tillroll.functions.moments import moment_text
 FIELD_LIMITS = {"userid": 1000, "courseid": 500, "fee": 400, "flag": 2}
 
 
-def generate_orders(spark: SparkSession, count: int, start: int, per_second: float = 20, seed: int = 0) -> DataFrame:
+def generate_orders(spark: SparkSession, count: int, start: int, per_second: float = 20.0, seed: int = 0) -> DataFrame:
     """``count`` order records with their ``number``, timed from the moment ``start`` on.
 
     Fields are hashes of the arguments and the number, so any partitioning and any retry gives the same rows.

@@ -33,13 +33,24 @@ class PaidCounters(CounterJob):
 
     time_chars = DAY_CHARS
 
-    def __init__(self, spark: SparkSession, store: str, strict: bool = False, mirror: RedisMirror | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        store: str,
+        strict: bool = False,
+        mirror: RedisMirror | None = None,
+        print_fees: bool = False,
+    ):
         super().__init__(spark, store, strict, mirror)
+        self.print_fees = print_fees
         self.batch_fees = Table(spark, f"{self.store}/batch_fees")
 
     def write_records(self, records: DataFrame, batch_id: int) -> None:
         days = figures_by(with_order_columns(records), "day")
-        self.batch_fees.append(days.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "day", "fee"), batch_id)
+        fees = days.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "day", "fee")
+        self.batch_fees.append(fees, batch_id)
+        if self.print_fees:
+            fees.orderBy(F.desc("day")).show()
         self.add(plain_counters(days), batch_id)
 
     def result(self) -> DataFrame:

@@ -20,8 +20,8 @@ class LogFileIngest(StreamJob):
         self.details = Table(spark, f"{self.store}/details", by_day="day")
         self.bad_lines = Table(spark, f"{self.store}/bad_lines")
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        parsed = parse_messages(lines, text_column="line")
+    def prepare(self, log_lines: DataFrame) -> DataFrame:
+        parsed = parse_messages(log_lines, text_column="line")
         return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:

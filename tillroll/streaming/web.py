@@ -28,8 +28,8 @@ class WebTraffic(StreamJob):
         super().__init__(spark, store)
         self.minutes = SumTable(spark, f"{self.store}/minutes", ["minute"])
 
-    def prepare(self, lines: DataFrame) -> DataFrame:
-        return parse_lines(lines).select(floor_to(F.col("moment"), MINUTE).alias("minute"), "status", "bytes")
+    def prepare(self, access_lines: DataFrame) -> DataFrame:
+        return parse_lines(access_lines).select(floor_to(F.col("moment"), MINUTE).alias("minute"), "status", "bytes")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         minutes = batch.groupBy("minute").agg(
@@ -68,13 +68,13 @@ class ViewMatches(StreamJob):
         self.events = Table(spark, f"{self.store}/events", by_day="day")
         self.matches = KeyedTable(spark, f"{self.store}/matches", ["partition_id", "msg_offset"])
 
-    def prepare(self, messages: DataFrame, lines: DataFrame) -> DataFrame:
+    def prepare(self, messages: DataFrame, access_lines: DataFrame) -> DataFrame:
         payments = (
             timed_orders(parse_messages(messages, _INTEREST))
             .where("paid")
             .select("partition_id", "msg_offset", *_INTEREST, F.col("amount").alias("fee"), "moment", "day")
         )
-        views = course_views(web_requests(lines)).select(*_INTEREST, "line_id", "moment", "day")
+        views = course_views(web_requests(access_lines)).select(*_INTEREST, "line_id", "moment", "day")
         return payments.unionByName(views, allowMissingColumns=True).where(is_given("userid") & is_given("courseid"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
