@@ -12,7 +12,7 @@ from tillroll.catalog import QUERIES, STREAM_JOBS
 from tillroll.loads.publish import publish_archive, to_messages
 from tillroll.loads.reports import REPORT_TABLE, publish_daily_report
 from tillroll.session import build_session, scratch_scope
-from tillroll.sinks.database import Database
+from tillroll.sinks.database import open_database
 from tillroll.sinks.redis import RedisMirror
 from tillroll.sources.generator import generate_orders
 from tillroll.sources.tables import read_path, stream_lines, stream_path
@@ -123,7 +123,7 @@ def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _daily_report(spark: SparkSession, args: argparse.Namespace) -> None:
     """Check and load the stored order log, and write its daily figures to a database."""
-    database = Database(args.jdbc_url) if args.jdbc_url else Database.of_session(spark)
+    database = open_database(spark, args.target, args.jdbc_url)
     archive = read_path(spark, args.source, "order_archive")
     _output(publish_daily_report(archive, args.target, database, args.table), args)
 

@@ -19,18 +19,17 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._child(name))
 
-    def size_in_bytes(self) -> int:
-        return self._system.getContentSummary(self._child(".")).getLength()
+    def size_in_bytes(self, name: str = ".") -> int:
+        return self._system.getContentSummary(self._child(name)).getLength()
 
-    def last_name(self, pattern: str) -> str | None:
-        """The file name that sorts last among the matches of a glob pattern."""
-        matches = self._system.globStatus(self._child(pattern))
-        return matches[len(matches) - 1].getPath().getName() if matches else None
+    def matches(self, pattern: str) -> list[str]:
+        """The names that match a glob pattern, in order."""
+        return [_matched_name(match, pattern) for match in self._system.globStatus(self._child(pattern)) or []]
 
-    def subfolders_with(self, name: str) -> list[str]:
-        """The names of the direct subfolders that have an entry called ``name``."""
-        matches = self._system.globStatus(self._child(f"*/{name}")) or []
-        return [match.getPath().toString().split("/")[-2] for match in matches]
+    def last_match(self, pattern: str) -> str | None:
+        """The last of ``matches``, without fetching all the others from the JVM."""
+        found = self._system.globStatus(self._child(pattern))
+        return _matched_name(found[-1], pattern) if found else None
 
     def read_text(self, name: str) -> str:
         stream = self._system.open(self._child(name))
@@ -52,3 +51,7 @@ class Folder:
 
     def remove(self, name: str) -> None:
         self._system.delete(self._child(name), True)
+
+
+def _matched_name(status, pattern: str) -> str:
+    return "/".join(status.getPath().toString().split("/")[-len(pattern.split("/")) :])

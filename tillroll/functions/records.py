@@ -18,34 +18,6 @@ RECORD_COLUMNS = tuple(JSON_NAMES)
 ID_COLUMNS = ("userid", "courseid", "orderid")
 PAID_FLAG = "1"
 
-_JSON_DIALECT = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of message"
-
-# Numbers that Spark would spell differently after reading them (1e2, 56.50, -0); short decimals are safe.
-_FRAGILE_NUMBER = (
-    r"(?!-?\d{1,7}\.\d{0,2}[1-9][\s,}])"
-    r"(?:-?(?:0|[1-9]\d*+)(?=[.eE])(?:\.\d++)?(?:[eE][+-]?\d++)?|-0)(?=[\s,}])"
-)
-_QUOTED_TEXT = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
-_NEXT_FRAGILE_NUMBER = rf"""\G((?:{_QUOTED_TEXT}|[^"':]++|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})"""
-
-
-def json_items(text: Column, object_type: str) -> Column:
-    """Parse a text as the first item of an array whose second item is an end mark.
-
-    ``from_json`` ignores whatever follows the first object. Reaching the mark proves that nothing did,
-    which ``sole_object`` checks.
-    """
-    has_fragile_number = text.rlike(rf":\s*+(?=[-\d]){_FRAGILE_NUMBER}")
-    spelled = F.when(has_fragile_number, F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, '$1"$2"')).otherwise(text)
-    wrapped = F.concat(F.lit("["), spelled, F.lit(f',{{"time":"{_END_MARK}"}}]'))
-    return F.from_json(wrapped, f"array<{object_type}>", _JSON_DIALECT)
-
-
-def sole_object(items: Column) -> Column:
-    """The object in the result of ``json_items``; null unless the text was one complete JSON object."""
-    return F.when((F.size(items) == 2) & (F.get(items, 1)["time"] == _END_MARK), F.get(items, 0))
-
 
 def record_json() -> Column:
     """The record columns as a compact JSON object without its null fields."""

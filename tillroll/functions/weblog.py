@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from tillroll.functions.moments import HOUR, MINUTE, clock_moment
 from tillroll.functions.text import after_prefix
 
 # The combined log format and the names of its nine groups.
@@ -12,7 +13,8 @@ LINE_FIELDS = ("ip", "client", "remote_user", "date_text", "request", "status",
 SITE_HOST = "learn.example"
 COURSE_PAGE_PREFIX = "/course/"
 
-_MONTHS = "Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec"
+_MONTHS = "Jan,Feb,Mar,Apr,May,Jun,Jul,Aug,Sep,Oct,Nov,Dec"
+_DATE_SHAPE = r"\A\[\d\d/.../\d{4}:\d\d:\d\d:\d\d [+-](?:(?:0\d|1[0-7])[0-5]\d|1800)\]\z"
 
 
 def line_groups(line: Column) -> Column:
@@ -28,12 +30,15 @@ def line_groups(line: Column) -> Column:
 
 def request_moment(date_text: Column) -> Column:
     """The moment of ``[dd/MMM/yyyy:HH:mm:ss +hhmm]``; null for any other text or an impossible date."""
-    well_formed = date_text.rlike(rf"\A\[\d\d/(?:{_MONTHS})/\d{{4}}:\d\d:\d\d:\d\d [+-]\d{{4}}\]\z")
-    return F.when(well_formed, F.unix_seconds(F.try_to_timestamp(date_text, F.lit("'['dd/MMM/yyyy:HH:mm:ss Z']'"))))
+    month = F.find_in_set(date_text.substr(5, 3), F.lit(_MONTHS))
+    local = clock_moment(date_text.substr(9, 4), month, date_text.substr(2, 2), date_text.substr(14, 8))
+    zone = date_text.substr(24, 2).try_cast("int") * HOUR + date_text.substr(26, 2).try_cast("int") * MINUTE
+    return F.when(date_text.rlike(_DATE_SHAPE), local - zone * F.when(date_text.contains("-"), -1).otherwise(1))
 
 
 def _request_piece(request: Column, number: int) -> Column:
-    return F.when(request.rlike(r"\A[^ ]++ [^ ]++ [^ ]++\z"), F.split_part(request, F.lit(" "), F.lit(number)))
+    piece = F.substring_index(F.substring_index(request, " ", number), " ", -1)
+    return F.when(request.rlike(r"\A[^ ]+ [^ ]+ [^ ]+\z"), piece)
 
 
 def request_method(request: Column) -> Column:

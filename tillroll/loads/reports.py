@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.loads.checked import load_order_details
 from tillroll.operators.figures import FIGURES, figures_by, with_paid_ratio
 from tillroll.session import scratch_path
-from tillroll.sinks.database import Database
+from tillroll.sinks.database import Database, open_database
 from tillroll.sinks.table import KeyedTable
 from tillroll.sources.shop import stored_orders, topic_orders
 from tillroll.sources.tables import read_table
@@ -53,8 +53,8 @@ def _report_rows(orders: DataFrame, source: str) -> DataFrame:
 
 def batch_order_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """The daily report as read back from the session's database after the whole batch path has run."""
-    archive = read_table(spark, data_dir, "order_archive")
-    return publish_daily_report(archive, target or scratch_path(spark, "order-report"), Database.of_session(spark))
+    target = target or scratch_path(spark, "order-report")
+    return publish_daily_report(read_table(spark, data_dir, "order_archive"), target, open_database(spark, target))
 
 
 def daily_report_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -4,10 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_computed_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters reuse the value.
+def with_computed_once(rows: DataFrame, **costly: Column) -> DataFrame:
+    """Add new columns whose values later filters reuse.
 
     Spark pushes a filter below a projection by copying the projected expression into it, which would
-    parse a message once per condition. It cannot push one below an ``explode``.
+    parse a message once per condition. It cannot push one below a generator such as ``inline``.
     """
-    return rows.withColumn(name, F.explode(F.array(costly)))
+    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in costly.items()]))))

@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tillroll.operators.lookup import Lookup, lookup
 from tillroll.session import materialize
 
+# Hashes are kept for a few passes: once a hub has taken the least hash around it, all its neighbours follow.
+PASSES_PER_DRAW = 4
+
 # A node's outgoing edges are split into parts of about this many, so a hub does not load one task.
 EDGES_PER_PART = 1_000_000
 
@@ -24,8 +27,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     logarithmically many passes, and no pass ever adds an edge.
     """
     merges = []
-    for salt in count():
-        merged = Lookup(_least_neighbours(edges, salt))
+    for finished_passes in count():
+        merged = Lookup(_least_neighbours(edges, salt=finished_passes // PASSES_PER_DRAW))
         merges.append(merged.table)
         half = merged.join(edges.select(F.col("a").alias("node"), "b"), ["node"])
         whole = merged.join(half.select(F.col("b").alias("node"), F.col("component").alias("a")).distinct(), ["node"])

@@ -5,26 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.json_text import is_plain_object, json_items, plain_field, sole_object, with_numbers_as_sent
 from tillroll.functions.moments import MINUTE_CHARS, order_moment
-from tillroll.functions.records import (
-    ID_COLUMNS,
-    JSON_NAMES,
-    PAID_FLAG,
-    has_fee,
-    has_time,
-    json_items,
-    record_fault,
-    sole_object,
-)
+from tillroll.functions.records import ID_COLUMNS, JSON_NAMES, PAID_FLAG, has_fee, has_time, record_fault
 from tillroll.operators.columns import with_computed_once
 
 
-def with_json_object(rows: DataFrame, text_column: str, name: str, object_type: str) -> DataFrame:
-    """Add the JSON object in ``text_column`` as a struct or map; null unless it is one complete object."""
-    parsed = with_computed_once(rows, name, json_items(F.col(text_column), object_type))
-    return parsed.withColumn(name, sole_object(F.col(name)))
-
-
 def parse_messages(
     messages: DataFrame,
     ids: Sequence[str] = ID_COLUMNS,
@@ -36,14 +22,20 @@ def parse_messages(
     ``order_time``, ``fee`` and ``flag`` are always read; of the id fields only those in ``ids``, because
     Spark does not prune the JSON schema by itself. The reasons are ``null``, ``json``, ``time`` and ``fee``.
     """
-    columns = [column for column in JSON_NAMES if column in ids or column not in ID_COLUMNS]
-    record_type = "struct<" + ",".join(f"{JSON_NAMES[column]}:string" for column in columns) + ">"
-    reason = F.when(F.isnull(text_column), "null").when(F.isnull("record"), "json").otherwise(record_fault(time_chars))
+    names = {column: name for column, name in JSON_NAMES.items() if column in ids or column not in ID_COLUMNS}
+    record_type = "struct<" + ",".join(f"{name}:string" for name in names.values()) + ">"
+    text, plain, parsed = F.col(text_column), F.col("_plain"), F.col("_parsed")
+    objects = (
+        messages.withColumn("_plain", F.when(is_plain_object(text), text))
+        .withColumn("_parsed", F.when(plain.isNull(), json_items(with_numbers_as_sent(text), record_type)))
+        .withColumn("_parsed", sole_object(parsed))
+    )
+    fields = {column: F.coalesce(plain_field(plain, name), parsed[name]) for column, name in names.items()}
+    reason = F.when(text.isNull(), "null").when(F.col("_unread"), "json").otherwise(record_fault(time_chars))
     return (
-        with_json_object(messages, text_column, "record", record_type)
-        .withColumns({column: F.col(f"record.{JSON_NAMES[column]}") for column in columns})
+        with_computed_once(objects, **fields, _unread=plain.isNull() & parsed.isNull())
         .withColumn("reason", reason)
-        .drop("record")
+        .drop("_plain", "_parsed", "_unread")
     )
 
 
@@ -73,7 +65,7 @@ def good_orders(records: DataFrame, time_chars: int = MINUTE_CHARS) -> DataFrame
 
 def with_moment(records: DataFrame) -> DataFrame:
     """Add ``moment``: the order time in seconds, null unless it is a real second of the calendar."""
-    return with_computed_once(records, "moment", order_moment(F.col("order_time")))
+    return with_computed_once(records, moment=order_moment(F.col("order_time")))
 
 
 def timed_orders(records: DataFrame) -> DataFrame:

@@ -23,14 +23,14 @@ def split_lines(lines: DataFrame) -> DataFrame:
     groups = F.col("groups")
     matched = F.coalesce(F.get(groups, LINE_FIELDS.index("status")) != "", F.lit(False))
     fields = {name: F.when(matched, F.get(groups, index)) for index, name in enumerate(LINE_FIELDS)}
-    split = with_computed_once(lines, "groups", line_groups(F.col("log_line")))
+    split = with_computed_once(lines, groups=line_groups(F.col("log_line")))
     return split.withColumns({"matched": matched, **fields}).drop("groups")
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Add each line's typed fields, and the ``reason`` why it is no request: ``no match``, ``bad date`` or null."""
     moment = F.col("moment")
-    dated = with_computed_once(split_lines(lines), "moment", request_moment(F.col("date_text")))
+    dated = with_computed_once(split_lines(lines), moment=request_moment(F.col("date_text")))
     return dated.withColumns(
         {
             "reason": F.when(~F.col("matched"), "no match").when(moment.isNull(), "bad date"),

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.json_text import json_items, sole_object
 from tillroll.functions.moments import DAY, MINUTE, arrival_moment, day_text
 from tillroll.functions.records import JSON_NAMES, RECORD_COLUMNS
+from tillroll.operators.columns import with_computed_once
 from tillroll.operators.figures import FIGURES, figures_by, sum_if
 from tillroll.operators.ordered import value_at_rank, with_running_sums
-from tillroll.operators.orders import parse_messages, timed_orders, with_json_object
+from tillroll.operators.orders import parse_messages, timed_orders
 from tillroll.sources.shop import topic_orders
 from tillroll.sources.tables import read_table
 
@@ -35,7 +37,8 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields the messages carry, how often and since when, to catch schema drift."""
     messages = read_table(spark, data_dir, "order_messages")
-    objects = with_json_object(messages, "msg_value", "fields", "map<string,string>")
+    parsed = with_computed_once(messages, items=json_items(F.col("msg_value"), "map<string,string>"))
+    objects = parsed.withColumn("fields", sole_object(F.col("items")))
     fields = objects.select("arrived_at", F.inline(_last_entries(F.col("fields"))).alias("field_name", "value"))
     return fields.groupBy("field_name").agg(
         F.col("field_name").isin(*JSON_NAMES.values()).alias("declared"),

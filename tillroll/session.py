@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
+    # Recording the Python call site of every expression makes building each micro-batch's plan slower.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

@@ -1,8 +1,8 @@
-"""Report tables in a relational database."""
+"""Report tables in a relational database, or in Spark's own catalog where there is none."""
 
 import uuid
+from contextlib import closing
 from dataclasses import dataclass, field
-from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,27 +13,80 @@ MAX_CONNECTIONS = 8
 
 
 @dataclass(frozen=True)
-class Database:
+class JdbcDatabase:
     """A JDBC address with connection properties such as ``user`` and ``password``."""
 
     url: str = field(repr=False)
     properties: dict[str, str] = field(default_factory=dict, repr=False)
 
-    @classmethod
-    def of_session(cls, spark: SparkSession) -> Self:
-        """The database in ``spark.tillroll.jdbcUrl``; in local mode a new in-process one if that is unset."""
-        if url := spark.conf.get(URL_SETTING, None):
-            return cls(url)
-        if not runs_in_one_process(spark):
-            raise ValueError(f"set {URL_SETTING}: executors cannot reach an in-process database")
-        # Derby would otherwise leave a log file in the working directory.
-        spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-        return cls(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")
-
     def replace(self, table: str, rows: DataFrame, column_types: str) -> None:
-        """Put rows in place of a table's. An existing table keeps its definition, indexes and grants."""
-        writer = rows.write.options(truncate=True, createTableColumnTypes=column_types, numPartitions=MAX_CONNECTIONS)
-        writer.jdbc(self.url, table, mode="overwrite", properties=self.properties)
+        """Put distinct rows in place of a table's in one transaction, creating the table if it is missing.
+
+        Tasks write to a staging table of their own, so readers never see half a report, and rows that a
+        retried task inserted twice are taken once. An existing table keeps its indexes and grants.
+        """
+        staging = f"{table}_{uuid.uuid4().hex[:8]}"
+        options = {"createTableColumnTypes": column_types, "numPartitions": MAX_CONNECTIONS}
+        rows.limit(0).write.options(**options).jdbc(self.url, table, "ignore", self.properties)
+        rows.limit(0).write.options(**options).jdbc(self.url, staging, "error", self.properties)
+        spark = rows.sparkSession
+        try:
+            rows.write.options(**options).jdbc(self.url, staging, "append", self.properties)
+            self._transact(spark, f"DELETE FROM {table}", f"INSERT INTO {table} SELECT DISTINCT * FROM {staging}")
+        finally:
+            self._transact(spark, f"DROP TABLE {staging}")
 
     def read(self, spark: SparkSession, table: str) -> DataFrame:
         return spark.read.jdbc(self.url, table, properties=self.properties)
+
+    def _transact(self, spark: SparkSession, *statements: str) -> None:
+        properties = spark._jvm.java.util.Properties()
+        properties.putAll(self.properties)
+        with closing(spark._jvm.java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
+
+
+@dataclass(frozen=True)
+class CatalogDatabase:
+    """External tables in the session's catalog, with their files below ``folder``."""
+
+    folder: str
+
+    def replace(self, table: str, rows: DataFrame, column_types: str) -> None:
+        """Write the rows to a new folder and point the table at it. Parquet has no use for ``column_types``."""
+        location = f"{self.folder}/{table}/{uuid.uuid4().hex}"
+        rows.write.parquet(location)
+        spark = rows.sparkSession
+        if spark.catalog.tableExists(table):
+            spark.sql("ALTER TABLE IDENTIFIER({table}) SET LOCATION {location}", table=table, location=location)
+            spark.catalog.refreshTable(table)
+        else:
+            spark.catalog.createTable(table, location, "parquet", rows.schema)
+
+    def read(self, spark: SparkSession, table: str) -> DataFrame:
+        return spark.table(table)
+
+
+Database = JdbcDatabase | CatalogDatabase
+
+
+def open_database(spark: SparkSession, folder: str, url: str | None = None) -> Database:
+    """The database at ``url``, or else at the setting ``spark.tillroll.jdbcUrl``.
+
+    Without either, local mode gets a new in-process database. A cluster's executors could not reach that, so
+    there the tables go to the session's catalog and their files to ``folder``.
+    """
+    if url := url or spark.conf.get(URL_SETTING, None):
+        return JdbcDatabase(url)
+    if not runs_in_one_process(spark):
+        return CatalogDatabase(folder)
+    # Derby would otherwise leave a log file in the working directory.
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return JdbcDatabase(f"jdbc:derby:memory:{uuid.uuid4().hex};create=true")

@@ -1,14 +1,14 @@
-"""Parquet tables that change atomically and take each micro-batch once.
+"""Parquet output that appears all at once and takes each micro-batch once.
 
-Every write goes to folders with a new name and becomes visible through one small commit file that lists the
-live folders and the last batch taken::
+Overwriting a Parquet folder leaves readers with nothing while it runs, and for good if it fails. Here Spark
+writes every change to folders with a new name, and a small manifest then says which folders are current::
 
-    <path>/_commits/000000000007.json
+    <path>/_manifests/000000000007.json
     <path>/part=<id>/...                  or, laid out by day,
     <path>/dt=20240212/part=<id>/...
 
-A write that fails is never listed, and a replayed batch is recognised and skipped. Nothing is overwritten.
-A table has one writer at a time and any number of readers.
+A write that fails is never listed, and a replayed batch is recognised by its id and skipped. A table has one
+writer at a time and any number of readers.
 """
 
 import json
@@ -24,9 +24,10 @@ from pyspark.sql.types import StructType
 
 from tillroll.files import Folder
 
-# After FOLD_AT writes of one tier, they are rewritten as one of the next, which keeps files few.
-FOLD_AT = 16
-TOP_TIER = 3
+# Once this many small writes have piled up in a table or a day, they are rewritten as one. Larger writes are left
+# alone, so the cost of a batch does not grow with the table.
+COMPACT_AT = 16
+SMALL_WRITE_BYTES = 64 << 20
 
 # How long replaced folders stay for readers that have already listed them.
 READER_GRACE_SECONDS = 3600
@@ -42,28 +43,34 @@ def day_folder(day: Column) -> Column:
 
 
 def days_in(rows: DataFrame, column: str = "day") -> list[str]:
-    """The day folders that rows fall into, for reading or replacing only those."""
+    """The day folders that rows fall into, for reading only those."""
     return [row[0] for row in rows.select(day_folder(F.col(column))).distinct().collect()]
 
 
+def _day_of(folder: str) -> str:
+    return folder.rpartition("/")[0].removeprefix("dt=")
+
+
 @dataclass
-class _Commit:
+class _Manifest:
     version: int = 0
     batch_id: int | None = None
     schema: dict | None = None
-    tiers: dict[str, int] = field(default_factory=dict)
+    folder_bytes: dict[str, int] = field(default_factory=dict)
+
+    @property
+    def file_name(self) -> str:
+        return f"_manifests/{self.version:012d}.json"
 
     def folders(self, days: Iterable[str] | None = None) -> list[str]:
-        if days is None:
-            return list(self.tiers)
-        wanted = {f"dt={day}" for day in days}
-        return [folder for folder in self.tiers if folder.split("/")[0] in wanted]
+        wanted = None if days is None else set(days)
+        return [folder for folder in self.folder_bytes if wanted is None or _day_of(folder) in wanted]
 
 
 class Table:
     """A stored table, laid out by the day in the column ``by_day`` if one is named.
 
-    ``merge`` combines rows of different writes when they are read or folded, for example by adding up
+    ``merge`` combines rows of different writes when they are read or compacted, for example by adding up
     counters. It must give the same result however the rows are grouped and ordered.
     """
 
@@ -78,7 +85,6 @@ class Table:
         self.by_day = by_day
         self._merge = merge
         self._root = Folder(spark, path)
-        self._commits = Folder(spark, f"{path}/_commits")
         self._written: set[str] = set()
         self._retired: dict[str, float] = {}
 
@@ -87,7 +93,7 @@ class Table:
         return self._root.path
 
     def version(self) -> int:
-        """How many commits the table has had."""
+        """How many changes the table has had."""
         return self._current().version
 
     def exists(self) -> bool:
@@ -99,26 +105,31 @@ class Table:
 
     def writes_per_day(self) -> dict[str, int]:
         """For each day folder, how many separate writes make up its rows."""
-        return Counter(folder.split("/")[0].removeprefix("dt=") for folder in self._current().tiers)
+        return Counter(map(_day_of, self._current().folders()))
+
+    def leftovers(self) -> list[str]:
+        """The folders that failed writes and earlier runs left behind. They can be deleted while no job writes."""
+        stored = self._root.matches("part=*") + self._root.matches("dt=*/part=*")
+        return [f"{self.path}/{folder}" for folder in sorted(set(stored).difference(self._current().folders()))]
 
     def read(self, days: Iterable[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The table as last committed, narrowed to some day folders and to the keys in ``matching`` if given."""
-        commit = self._current()
-        if not commit.version:
+        """The table as last written, narrowed to some day folders and to the keys in ``matching`` if given."""
+        manifest = self._current()
+        if not manifest.version:
             raise FileNotFoundError(f"nothing has been written to {self.path}")
-        return self._read(commit, commit.folders(days), matching)
+        return self._read(manifest, manifest.folders(days), matching)
 
     def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Add rows, unless the batch has been taken before."""
-        commit = self._current()
-        if not self._has_taken(commit, batch_id):
-            self._fold(self._commit(commit, rows, batch_id))
+        manifest = self._current()
+        if not self._has_taken(manifest, batch_id):
+            self._compact_small_writes(self._publish(manifest, rows, batch_id))
 
-    def replace(self, rows: DataFrame, batch_id: int | None = None, days: Iterable[str] | None = None) -> None:
-        """Put rows in place of the whole table or of the given days, unless the batch has been taken before."""
-        commit = self._current()
-        if not self._has_taken(commit, batch_id):
-            self._commit(commit, rows, batch_id, commit.folders(days), TOP_TIER)
+    def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
+        """Put rows in place of the whole table, unless the batch has been taken before."""
+        manifest = self._current()
+        if not self._has_taken(manifest, batch_id):
+            self._publish(manifest, rows, batch_id, manifest.folders())
 
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows. A table that has been written to is left alone."""
@@ -127,28 +138,26 @@ class Table:
 
     def compact(self, days: Iterable[str] | None = None) -> None:
         """Rewrite the table, or the given days, in few large files. What readers see stays the same."""
-        commit = self._current()
-        if folders := commit.folders(days):
-            self._rewrite(commit, folders, TOP_TIER)
+        manifest = self._current()
+        self._rewrite(manifest, manifest.folders(days))
 
-    def _current(self) -> _Commit:
-        name = self._commits.last_name("*.json")
-        return _Commit(**json.loads(self._commits.read_text(name))) if name else _Commit()
+    def _current(self) -> _Manifest:
+        name = self._root.last_match("_manifests/*.json")
+        return _Manifest(**json.loads(self._root.read_text(name))) if name else _Manifest()
 
-    def _has_taken(self, commit: _Commit, batch_id: int | None) -> bool:
-        if batch_id is None or commit.batch_id is None:
+    def _has_taken(self, manifest: _Manifest, batch_id: int | None) -> bool:
+        if batch_id is None or manifest.batch_id is None:
             return False
-        if batch_id < commit.batch_id:
-            raise ValueError(f"{self.path} is at batch {commit.batch_id}; batch {batch_id} is of another checkpoint")
-        return batch_id == commit.batch_id
-
-    def _read(self, commit: _Commit, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
-        reader = self.spark.read.schema(StructType.fromJson(commit.schema))
-        rows = reader.parquet(*[f"{self.path}/{folder}" for folder in folders])
-        columns = rows.columns
+        if batch_id < manifest.batch_id:
+            raise ValueError(f"{self.path} is at batch {manifest.batch_id}; batch {batch_id} is of another checkpoint")
+        return batch_id == manifest.batch_id
+
+    def _read(self, manifest: _Manifest, folders: Sequence[str], matching: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(manifest.schema)
+        rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._merge(rows) if self._merge else rows).select(columns)
+        return (self._merge(rows) if self._merge else rows).select(schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         part = uuid.uuid4().hex
@@ -158,29 +167,27 @@ class Table:
         # Rebalancing gathers a small day in one file and splits a busy one over many tasks.
         laid_out = rows.withColumn("dt", day_folder(F.col(self.by_day))).hint("rebalance", "dt")
         laid_out.withColumn("part", F.lit(part)).write.mode("append").partitionBy("dt", "part").parquet(self.path)
-        return [f"{day}/part={part}" for day in self._root.subfolders_with(f"part={part}")]
+        return self._root.matches(f"dt=*/part={part}")
 
-    def _commit(
-        self, base: _Commit, rows: DataFrame, batch_id: int | None, replaced: Sequence[str] = (), tier: int = 0
-    ) -> _Commit:
-        added = self._write(rows)
-        kept = {folder: base.tiers[folder] for folder in base.tiers.keys() - replaced}
+    def _publish(self, base: _Manifest, rows: DataFrame, batch_id: int | None, replaced: Sequence[str] = ()) -> _Manifest:
+        added = {folder: self._root.size_in_bytes(folder) for folder in self._write(rows)}
+        kept = {folder: base.folder_bytes[folder] for folder in base.folder_bytes.keys() - replaced}
         batch_id = base.batch_id if batch_id is None else batch_id
-        commit = _Commit(base.version + 1, batch_id, rows.schema.jsonValue(), kept | dict.fromkeys(added, tier))
-        self._commits.create_text(f"{commit.version:012d}.json", json.dumps(asdict(commit)))
-        self._written.update([*added, f"_commits/{commit.version:012d}.json"])
-        self._retire([*replaced, f"_commits/{base.version:012d}.json"])
-        return commit
-
-    def _rewrite(self, commit: _Commit, folders: Sequence[str], tier: int) -> _Commit:
-        rows = self._read(commit, folders)
-        return self._commit(commit, rows if self.by_day else rows.hint("rebalance"), None, folders, tier)
-
-    def _fold(self, commit: _Commit) -> None:
-        for tier in range(TOP_TIER):
-            folders = [folder for folder, its_tier in commit.tiers.items() if its_tier == tier]
-            if len({folder.split("/")[-1] for folder in folders}) >= FOLD_AT:
-                commit = self._rewrite(commit, folders, tier + 1)
+        manifest = _Manifest(base.version + 1, batch_id, rows.schema.jsonValue(), kept | added)
+        self._root.create_text(manifest.file_name, json.dumps(asdict(manifest)))
+        self._written.update([*added, manifest.file_name])
+        self._retire([*replaced, base.file_name])
+        return manifest
+
+    def _rewrite(self, manifest: _Manifest, folders: Sequence[str]) -> None:
+        if folders:
+            rows = self._read(manifest, folders)
+            self._publish(manifest, rows if self.by_day else rows.hint("rebalance"), None, folders)
+
+    def _compact_small_writes(self, manifest: _Manifest) -> None:
+        small = [folder for folder, size in manifest.folder_bytes.items() if size < SMALL_WRITE_BYTES]
+        per_day = Counter(map(_day_of, small))
+        self._rewrite(manifest, [folder for folder in small if per_day[_day_of(folder)] >= COMPACT_AT])
 
     def _retire(self, names: Sequence[str]) -> None:
         """Remove replaced files after the readers' grace, but only those that this very object wrote."""
