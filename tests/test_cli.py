@@ -2,9 +2,10 @@
 
 import pytest
 
-from tests.tables import deliver, record, rows_of, write_tables
+from tests.tables import deliver, message, record, rows_of, write_tables
 from tillroll.catalog import QUERIES, STREAM_JOBS
 from tillroll.cli import build_parser, main
+from tillroll.functions.moments import DAY
 from tillroll.sources.tables import table_path
 
 
@@ -45,3 +46,24 @@ def test_the_daily_report_is_printed_from_the_database(tillroll, tmp_path, capsy
     deliver(tmp_path, "order_archive", [record(fee="123")])
     tillroll(f"daily-report --source {table_path(tmp_path, 'order_archive')} --target {tmp_path}/tables")
     assert "|20240310|1|1|123|1.0|" in capsys.readouterr().out.replace(" ", "")
+
+
+def test_a_landed_day_is_exported_for_batch_queries_to_replay(spark, tillroll, tmp_path):
+    deliver(tmp_path, "order_messages", [message(0, record(fee="7")), message(1, record(DAY), arrived=DAY)])
+    tillroll(f"stream raw-landing --source {table_path(tmp_path, 'order_messages')} --store {tmp_path}/store --once")
+    replayed = table_path(tmp_path / "replay", "order_messages")
+    tillroll(f"export --table {tmp_path}/store/messages --days 20240310 --output {replayed}")
+    tillroll(f"run daily_kpis --data {tmp_path}/replay --output {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("20240310", 1, 1, 7)]
+
+
+def test_compacting_keeps_the_result_and_lists_the_replaced_folders(spark, tillroll, tmp_path, capsys):
+    deliver(tmp_path, "order_archive", [record()])
+    for seed in (1, 2):
+        tillroll(f"load-test --source {table_path(tmp_path, 'order_archive')} --target {tmp_path}/topic --seed {seed}")
+        tillroll(f"stream grain-figures --source {tmp_path}/topic --store {tmp_path}/store --once")
+    written = set(map(str, tmp_path.glob("store/*/part=*")))
+    tillroll(f"compact grain-figures --store {tmp_path}/store")
+    assert set(capsys.readouterr().out.split()) == written
+    tillroll(f"show grain-figures --store {tmp_path}/store --output {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("total")) == [(4,)] * 3

@@ -10,8 +10,8 @@ from pyspark.errors import ArithmeticException
 from tests.tables import MESSAGE_FIELDS, log_line, message, record, rows_of, write_tables
 from tillroll.functions.moments import DAY
 from tillroll.loads import checked, publish, repair, reports, strict
-from tillroll.operators.orders import good_orders, timed_orders
-from tillroll.sinks.database import Database
+from tillroll.operators.orders import good_orders, parse_messages, timed_orders
+from tillroll.sinks.database import CatalogDatabase, open_database
 from tillroll.sinks.table import Table
 from tillroll.sources.generator import FIELD_LIMITS, generate_orders
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
@@ -46,8 +46,20 @@ def test_a_load_that_loses_rows_fails(spark, tmp_path, monkeypatch):
         checked.load_order_details(archive(spark, record(), record()), tmp_path)
 
 
-def test_the_daily_report_replaces_the_database_table(spark, tmp_path):
-    database = Database.of_session(spark)
+@pytest.fixture(params=["jdbc", "catalog"])
+def database(request, spark, tmp_path):
+    yield open_database(spark, tmp_path) if request.param == "jdbc" else CatalogDatabase(tmp_path)
+    spark.sql(f"drop table if exists {reports.REPORT_TABLE}")
+
+
+def test_a_failed_report_leaves_the_database_table_as_it_was(spark, tmp_path, database):
+    reports.publish_daily_report(archive(spark, record()), tmp_path, database)
+    with pytest.raises(ArithmeticException):
+        reports.publish_daily_report(archive(spark, *[record(fee=str(2**62))] * 2), tmp_path, database)
+    assert rows_of(database.read(spark, reports.REPORT_TABLE)) == [("20240310", 1, 1, 10, 1.0)]
+
+
+def test_the_daily_report_replaces_the_database_table(spark, tmp_path, database):
     reports.publish_daily_report(archive(spark, record(), record(-DAY)), tmp_path, database)
     records = archive(spark, record(), record(flag="0"), record(fee="free"))
     assert rows_of(reports.publish_daily_report(records, tmp_path, database)) == [("20240310", 2, 1, 10, 0.5)]
@@ -142,3 +154,13 @@ def test_generated_orders_are_valid_repeatable_and_cover_their_ranges(spark):
         assert set(orders[name]) == set(map(str, range(limit)))
     assert rows_of(generate_orders(spark, 9, 0)) == rows_of(generate_orders(spark, 50, 0))[:9]
     assert rows_of(generate_orders(spark, 9, 0)) != rows_of(generate_orders(spark, 9, 0, seed=1))
+
+
+def test_a_load_test_multiplies_the_real_pace_with_valid_orders_of_nobody(spark, odd_tables):
+    messages = publish.order_load_test(spark, odd_tables, factor=3)
+    sent = parse_messages(messages).toPandas()
+    real = timed_orders(read_table(spark, odd_tables, "order_archive")).toPandas()
+    assert sorted(sent.order_time) == sorted(list(real.order_time) * 3)
+    assert sent.reason.isna().all()
+    assert len(sent) == sent.msg_key.nunique() == len(set(sent.orderid) - set(real.orderid))
+    assert rows_of(publish.order_load_test(spark, odd_tables, factor=3)) == rows_of(messages)

@@ -10,7 +10,7 @@ from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
 from tests.tables import record, rows_of
-from tillroll.operators import copurchase, graph, lookup, ordered
+from tillroll.operators import components, copurchase, lookup, ordered, pagerank
 from tillroll.operators.figures import figures_by, window_figures
 from tillroll.operators.orders import good_orders, timed_orders
 from tillroll.operators.timeline import activity_slots, join_runs, with_latest_event
@@ -89,7 +89,7 @@ def test_the_latest_event_within_the_horizon_is_found(spark):
         spark.createDataFrame(events, "key string, moment long, line long"),
         ["key"],
         7,
-        ["line"],
+        "line",
     )
     assert {(row.key, row.moment): row.event for row in found.collect()} == {
         (key, moment): max([(at, line) for k, at, line in events if key and k == key and 0 <= moment - at <= 7] or [None])
@@ -115,10 +115,10 @@ def test_a_sum_beyond_64_bits_is_an_error(spark):
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     chain, hub = [f"c{n}" for n in range(150)], [f"h{n}" for n in range(100)]
     edges = [*pairwise(chain), *[("h0", node) for node in hub], ("alone", "alone")]
-    components = {}
-    for node, component in graph.connected_components(spark.createDataFrame(edges, "a string, b string")).collect():
-        components.setdefault(component, []).append(node)
-    assert sorted(map(sorted, components.values())) == [["alone"], sorted(chain), sorted(hub)]
+    members = {}
+    for node, label in components.connected_components(spark.createDataFrame(edges, "a string, b string")).collect():
+        members.setdefault(label, []).append(node)
+    assert sorted(map(sorted, members.values())) == [["alone"], sorted(chain), sorted(hub)]
 
 
 def exact_ranks(edges: dict[tuple[int, int], int], damping: float) -> np.ndarray:
@@ -136,12 +136,13 @@ def exact_ranks(edges: dict[tuple[int, int], int], damping: float) -> np.ndarray
     [
         pytest.param({(0, n): n for n in range(1, 9)} | {(1, 0): 1, (1, 2): 3, (9, 1): 2}, 0.85, id="hub and dead ends"),
         pytest.param({(0, 1): 1, (1, 0): 1, (2, 0): 1, (3, 4): 1}, 0.5, id="trap"),
+        pytest.param({(n, (n + 1) % 25): 1 for n in range(26)}, 0.6, id="long cycle"),
     ],
 )
 def test_page_rank_equals_the_solved_walk(spark, monkeypatch, edges, damping):
-    monkeypatch.setattr(graph, "EDGES_PER_PART", 3)
+    monkeypatch.setattr(pagerank, "EDGES_PER_PART", 3)
     rows = spark.createDataFrame([(*ends, weight) for ends, weight in edges.items()], "src int, dst int, weight long")
-    ranks = rows_of(graph.page_rank(rows, damping))
+    ranks = rows_of(pagerank.page_rank(rows, damping))
     assert np.abs([score for _, score, _ in ranks] - exact_ranks(edges, damping)).sum() < 1e-9
     assert all(weight == sum(w for (_, dst), w in edges.items() if dst == node) for node, _, weight in ranks)
 

@@ -1,15 +1,19 @@
 """Hand-written messages, times, log lines and agents. All of them, the corrupted ones too, are made up."""
 
 import json
+import random
 import re
+from datetime import UTC, datetime
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
 
 from tests.odd_shop import ODD_LINES
-from tests.tables import log_line
+from tests.tables import MESSAGE_FIELDS, log_line
 from tillroll.functions.agents import browser_family, device_kind, is_automated, operating_system
 from tillroll.functions.moments import day_text, moment_text, order_moment, week_start
+from tillroll.functions.records import RECORD_COLUMNS, record_key
 from tillroll.functions.text import words
 from tillroll.functions.weblog import LINE_FIELDS, LINE_PATTERN, request_moment
 from tillroll.operators.orders import parse_messages
@@ -75,6 +79,35 @@ def test_messages_get_their_fields_and_the_first_reason_that_applies(spark, ids)
     assert {row.msg_value: (row.fee, row.reason) for row in parse_messages(messages, ids).collect()} == MESSAGES
 
 
+def random_message(draw: random.Random) -> str:
+    """An object with repeated names, look-alike texts and odd numbers; one in five has lost a character."""
+    names = [*MESSAGE_FIELDS, "coffee", "Fee", ":", ",", ""]
+    texts = [json.dumps(text) for text in [*names, "7", "fee:1.50,", "[x]"]]
+    others = ['"{"', '"a b"', r'"\"fee\":\"1"', r'"\\"', '"é"', "null", "true", "7", "-0", "1.50", "0.0001", "2E+3"]
+    values = texts if draw.random() < 0.5 else texts + others
+    text = "{" + ",".join(f'"{draw.choice(names)}":{draw.choice(values)}' for _ in range(draw.randrange(8))) + "}"
+    lost = draw.randrange(len(text) * 5)
+    return text[:lost] + text[lost + 1 :]
+
+
+def test_random_messages_read_as_they_do_in_the_standard_library(spark):
+    def fields(text: str) -> tuple:
+        try:
+            return tuple(map(json.loads(text, parse_int=str, parse_float=str).get, MESSAGE_FIELDS))
+        except ValueError:
+            return (None,) * len(MESSAGE_FIELDS)
+
+    draw = random.Random(0)
+    messages = spark.createDataFrame([(random_message(draw),) for _ in range(5000)], "msg_value string")
+    for text, *found in parse_messages(messages).select("msg_value", *RECORD_COLUMNS).collect():
+        assert found == ["true" if value is True else value for value in fields(text)], text
+
+
+def test_records_share_a_key_only_if_they_are_equal(spark):
+    records = spark.createDataFrame(product([None, "", ",", "1"], repeat=len(RECORD_COLUMNS)), RECORD_COLUMNS)
+    assert records.select(record_key()).distinct().count() == records.count()
+
+
 def test_fields_after_a_very_long_note_are_read(spark):
     value = json.dumps({"note": 'say "x": 1.50, ' * 20_000, "time": "202001091015"})[:-1] + ',"fee":1.50}'
     parsed = parse_messages(spark.createDataFrame([(value,)], "msg_value string")).first()
@@ -93,6 +126,18 @@ def test_impossible_times_have_no_moment(spark):
     assert evaluate(spark, order_moment, times) == [None] * len(times)
 
 
+def test_every_month_and_day_number_is_judged_by_the_calendar(spark):
+    def moment(year: int, month: int, day: int) -> float | None:
+        try:
+            return datetime(year, month, day, 23, 59, 59, tzinfo=UTC).timestamp()
+        except ValueError:
+            return None
+
+    dates = list(product([1, 1582, 1900, 2000, 2023, 9999], [*range(15), 99], range(100)))
+    texts = [f"{year:04}{month:02}{day:02}235959" for year, month, day in dates]
+    assert evaluate(spark, order_moment, texts) == [moment(*date) for date in dates]
+
+
 def test_weeks_start_on_monday(spark):
     mondays = {"20240310235959": "20240304", "20240311000000": "20240311", "19700101000000": "19691229"}
     assert evaluate(spark, lambda text: day_text(week_start(order_moment(text))), mondays) == list(mondays.values())

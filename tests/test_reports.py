@@ -98,7 +98,7 @@ def test_daily_figures_parse_each_message_once_and_shuffle_once(spark, small_tab
 def test_window_figures_read_three_columns_and_parse_each_time_once(spark, small_tables):
     plan = physical_plan(kpis.sliding_kpis(spark, small_tables))
     assert "ReadSchema: struct<order_time:string,fee:string,flag:string>" in plan
-    assert plan.count("gettimestamp") == 1
+    assert sum("[0-9]{14}" in step for step in plan.splitlines()) == 1
 
 
 @pytest.mark.parametrize("query", [marketing.course_view_conversion, marketing.referrer_revenue_attribution])

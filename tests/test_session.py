@@ -7,7 +7,7 @@ from urllib.parse import urlparse
 import pytest
 
 from tillroll.session import materialize, scratch_scope, shared_folder
-from tillroll.sinks.database import URL_SETTING, Database
+from tillroll.sinks.database import URL_SETTING, CatalogDatabase, JdbcDatabase, open_database
 
 
 def cluster_session(settings: dict[str, str]) -> SimpleNamespace:
@@ -20,11 +20,10 @@ def test_a_cluster_must_name_its_shared_folder():
         shared_folder(cluster_session({}))
 
 
-def test_a_cluster_must_name_its_database():
+def test_a_cluster_gets_its_named_database_or_the_catalog_but_never_an_in_process_one():
     url = "jdbc:postgresql://db.example/reports"
-    assert Database.of_session(cluster_session({URL_SETTING: url})).url == url
-    with pytest.raises(ValueError, match=URL_SETTING):
-        Database.of_session(cluster_session({}))
+    assert open_database(cluster_session({URL_SETTING: url}), "hdfs:///reports") == JdbcDatabase(url)
+    assert open_database(cluster_session({}), "hdfs:///reports") == CatalogDatabase("hdfs:///reports")
 
 
 def test_a_scope_removes_its_own_scratch_files_only(spark):

@@ -1,4 +1,4 @@
-"""Stored tables: atomic commits, replays, folding, and what may be removed."""
+"""Stored tables: atomic commits, replays, compaction, and what may be removed."""
 
 import pytest
 from pyspark.errors import SparkRuntimeException
@@ -68,26 +68,40 @@ def test_days_have_their_own_folders_and_odd_ones_share_one(spark, tmp_path, row
 
 
 def test_the_newest_upsert_wins_even_with_a_null(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "FOLD_AT", 2)
+    monkeypatch.setattr(table_module, "COMPACT_AT", 2)
     table = KeyedTable(spark, tmp_path, ["day"])
     for batch_id, batch in enumerate([[("a", 9), ("b", 9), ("c", 9)], [("a", 5), ("b", None)], [("a", 1)]]):
         table.upsert(rows(*batch), batch_id)
     assert rows_of(table.read()) == [("a", 1), ("b", None), ("c", 9)]
 
 
-def test_folding_keeps_the_sums_and_few_files(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "FOLD_AT", 2)
+def test_small_writes_are_merged_into_one_file_with_the_same_sums(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT", 2)
     table = SumTable(spark, tmp_path, ["day"])
     table.append(rows(("d", 1)), 0)
     early_reader = table.read()
     for batch_id in range(1, 5):
         table.append(rows(("d", 1)), batch_id)
     assert rows_of(table.read()) == [("d", 5)]
-    assert len(table.read().inputFiles()) == 2
+    assert len(table.read().inputFiles()) == 1
     assert table.last_batch() == 4
     assert rows_of(early_reader) == [("d", 1)]
 
 
+def test_large_writes_stay_until_the_table_is_compacted(spark, tmp_path, rows, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT", 2)
+    monkeypatch.setattr(table_module, "SMALL_WRITE_BYTES", 1)
+    table = SumTable(spark, tmp_path, ["day"], by_day="day")
+    table.append(rows(("20240101", 1), ("20240102", 1)), 0)
+    table.append(rows(("20240101", 2)), 1)
+    assert table.writes_per_day() == {"20240101": 2, "20240102": 1}
+    replaced = sorted(map(str, tmp_path.glob("dt=20240101/part=*")))
+    table.compact()
+    assert table.writes_per_day() == {"20240101": 1, "20240102": 1}
+    assert table.leftovers() == replaced
+    assert rows_of(table.read()) == [("20240101", 3), ("20240102", 1)]
+
+
 def test_only_replaced_folders_of_the_same_writer_are_removed(spark, tmp_path, rows, monkeypatch):
     monkeypatch.setattr(table_module, "READER_GRACE_SECONDS", 0)
     (tmp_path / "notes.txt").write_text("not the table's")

@@ -61,6 +61,7 @@ LOADS = (
     repair.counter_rebuild_from_archive,
     repair.archive_topic_reconcile,
     publish.order_message_publish,
+    publish.order_load_test,
 )
 
 MODELS = (

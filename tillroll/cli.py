@@ -9,11 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import QUERIES, STREAM_JOBS
-from tillroll.loads.publish import publish_archive, to_messages
+from tillroll.loads.publish import publish_archive, publish_load_test, to_messages
 from tillroll.loads.reports import REPORT_TABLE, publish_daily_report
 from tillroll.session import build_session, scratch_scope
 from tillroll.sinks.database import open_database
 from tillroll.sinks.redis import RedisMirror
+from tillroll.sinks.table import Table
 from tillroll.sources.generator import generate_orders
 from tillroll.sources.tables import read_path, stream_lines, stream_path
 from tillroll.sources.topic import Topic, open_topic
@@ -44,9 +45,16 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """The parser of all commands."""
     parser = argparse.ArgumentParser(prog="tillroll", description="Order-log and web-log analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    _add_batch_commands(commands)
+    _add_stream_commands(commands)
+    _add_topic_commands(commands)
+    return parser
+
 
+def _add_batch_commands(commands) -> None:
     queries = _subcommands(commands, "run", "Run a query over a folder of input tables.", "QUERY")
     for query in QUERIES:
         run = _command(queries, query.__name__, query, command=_run, query=query)
@@ -54,33 +62,45 @@ def build_parser() -> argparse.ArgumentParser:
         _add_settings(run, query)
         _add_output(run)
 
+    report = _command(commands, "daily-report", _daily_report, command=_daily_report)
+    report.add_argument("--source", required=True, help="the stored order log")
+    report.add_argument("--target", required=True, help="folder for the detail and quarantine tables")
+    report.add_argument("--jdbc-url", help="default: the setting spark.tillroll.jdbcUrl")
+    report.add_argument("--table", default=REPORT_TABLE, help="default: %(default)s")
+    _add_output(report)
+
+    export = _command(commands, "export", _export, command=_export)
+    export.add_argument("--table", required=True, help="the table's folder")
+    export.add_argument("--days", nargs="+", help="only these days (yyyyMMdd) of a table laid out by day")
+    _add_output(export)
+
+
+def _add_stream_commands(commands) -> None:
     streams = _subcommands(commands, "stream", "Run a streaming job.", "JOB")
     results = _subcommands(commands, "show", "Read the stored result of a streaming job.", "JOB")
+    upkeep = _subcommands(commands, "compact", "Merge a stopped job's files and list those it no longer needs.", "JOB")
     for name, job in STREAM_JOBS.items():
         _add_job_inputs(_job_command(streams, name, job, _stream), job)
         _add_output(_job_command(results, name, job, _show))
+        _job_command(upkeep, name, job, _compact)
+
 
+def _add_topic_commands(commands) -> None:
     peek = _command(commands, "peek", _peek, command=_peek)
     _add_topic(peek)
     _add_pace(peek)
 
-    publish = _command(commands, "publish", _publish, command=_publish)
-    publish.add_argument("--source", required=True, help="the stored order log")
-    publish.add_argument("--target", required=True, help=_TOPIC_HELP)
+    for name, sender in {"publish": publish_archive, "load-test": publish_load_test}.items():
+        send = _command(commands, name, sender, command=_send, sender=sender)
+        send.add_argument("--source", required=True, help="the stored order log")
+        send.add_argument("--target", required=True, help=_TOPIC_HELP)
+        _add_settings(send, sender)
 
     generate = _command(commands, "generate", _generate, command=_generate)
     generate.add_argument("--target", help=f"{_TOPIC_HELP}; without it the messages are printed")
     generate.add_argument("--count", type=int, default=100, help="default: %(default)s")
     _add_settings(generate, generate_orders)
 
-    report = _command(commands, "daily-report", _daily_report, command=_daily_report)
-    report.add_argument("--source", required=True, help="the stored order log")
-    report.add_argument("--target", required=True, help="folder for the detail and quarantine tables")
-    report.add_argument("--jdbc-url", help="default: the setting spark.tillroll.jdbcUrl")
-    report.add_argument("--table", default=REPORT_TABLE, help="default: %(default)s")
-    _add_output(report)
-    return parser
-
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> None:
     _output(args.query(spark, args.data, **_settings(args, args.query)), args)
@@ -101,15 +121,26 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
     _output(args.job(spark, args.store, **_settings(args, args.job)).result(), args)
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
+    for table in args.job(spark, args.store, **_settings(args, args.job)).tables():
+        table.compact()
+        for folder in table.leftovers():
+            print(folder)
+
+
+def _export(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Read a stored table of plain rows, such as landed messages, order details or a quarantine."""
+    _output(Table(spark, args.table).read(args.days), args)
+
+
 def _peek(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the first raw messages of each batch."""
     trigger = {"availableNow": True} if args.once else {"processingTime": f"{args.batch_seconds} seconds"}
     preview(_topic(args).stream(spark), **trigger).awaitTermination()
 
 
-def _publish(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Send the stored order log to the topic."""
-    publish_archive(spark, args.source, open_topic(args.target))
+def _send(spark: SparkSession, args: argparse.Namespace) -> None:
+    args.sender(spark, args.source, open_topic(args.target), **_settings(args, args.sender))
 
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -16,20 +16,22 @@ MINUTE_CHARS = 12
 _EPOCH = "timestamp_ntz'1970-01-01'"
 
 
-def clock_moment(year: Column, month: Column, day: Column, time_of_day: Column) -> Column:
-    """The moment at which a UTC clock shows a date and an HH:mm:ss text; null if it never does.
-
-    A cast does this in half the time that parsing by a pattern takes.
-    """
-    wall_clock = F.concat_ws(" ", F.concat_ws("-", year, month, day), time_of_day).try_cast("timestamp_ntz")
-    return (wall_clock - F.expr(_EPOCH)).cast("bigint")
+def clock_moment(year: Column, month: Column, day: Column, hour: Column, minute: Column, second: Column) -> Column:
+    """The moment at which a UTC clock shows these numbers; null if it never does."""
+    date = F.date_add(F.add_months(F.make_date(year, F.lit(1), F.lit(1)), month - 1), day - 1)
+    # An impossible day or month spills over into another month.
+    is_real = (F.month(date) == month) & (hour < 24) & (minute < 60) & (second < 60)
+    return F.when(is_real, F.unix_date(date).cast("bigint") * DAY + hour * HOUR + minute * MINUTE + second)
 
 
 def order_moment(order_time: Column) -> Column:
-    """The moment of a 14-digit yyyyMMddHHmmss text; null for any other text or an impossible date."""
-    month, day, *time_of_day = [order_time.substr(start, 2) for start in range(5, 14, 2)]
-    moment = clock_moment(order_time.substr(1, 4), month, day, F.concat_ws(":", *time_of_day))
-    return F.when(order_time.rlike(r"\A[0-9]{14}\z"), moment)
+    """The moment of a 14-digit yyyyMMddHHmmss text; null for any other text or an impossible date.
+
+    The text is taken apart as a number, which is faster than parsing it by a pattern.
+    """
+    number = F.when(order_time.rlike(r"\A[0-9]{14}\z"), order_time.try_cast("bigint"))
+    year, *rest = [F.floor(number / 100**pairs) for pairs in (5, 4, 3, 2, 1, 0)]
+    return clock_moment(year.cast("int"), *[(leading % 100).cast("int") for leading in rest])
 
 
 def floor_to(moment: Column, seconds: int) -> Column:

@@ -25,6 +25,15 @@ def record_json() -> Column:
     return F.to_json(F.struct(*fields), {"ignoreNullFields": "true"})
 
 
+def record_key() -> Column:
+    """A text that two records share exactly if all their fields are equal, null equalling null.
+
+    The lengths at its end keep the fields apart. It starts with the order id, so that keys sort fast.
+    """
+    columns = RECORD_COLUMNS[::-1]
+    return F.concat_ws(",", *columns, *[F.coalesce(F.octet_length(column), F.lit(-1)) for column in columns])
+
+
 def has_time(time_chars: int = MINUTE_CHARS) -> Column:
     """Whether ``order_time`` is long enough to cut the buckets from. Its characters are not checked."""
     return F.length("order_time") >= time_chars

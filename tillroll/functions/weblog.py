@@ -30,10 +30,14 @@ def line_groups(line: Column) -> Column:
 
 def request_moment(date_text: Column) -> Column:
     """The moment of ``[dd/MMM/yyyy:HH:mm:ss +hhmm]``; null for any other text or an impossible date."""
+
+    def number(start: int, length: int = 2) -> Column:
+        return date_text.substr(start, length).try_cast("int")
+
     month = F.find_in_set(date_text.substr(5, 3), F.lit(_MONTHS))
-    local = clock_moment(date_text.substr(9, 4), month, date_text.substr(2, 2), date_text.substr(14, 8))
-    zone = date_text.substr(24, 2).try_cast("int") * HOUR + date_text.substr(26, 2).try_cast("int") * MINUTE
-    return F.when(date_text.rlike(_DATE_SHAPE), local - zone * F.when(date_text.contains("-"), -1).otherwise(1))
+    local = clock_moment(number(9, 4), month, number(2), number(14), number(17), number(20))
+    zone_hours, zone_minutes = (number(23, 5) / 100).cast("int"), number(23, 5) % 100
+    return local - F.when(date_text.rlike(_DATE_SHAPE), zone_hours * HOUR + zone_minutes * MINUTE)
 
 
 def _request_piece(request: Column, number: int) -> Column:

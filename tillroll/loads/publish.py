@@ -1,11 +1,13 @@
-"""The sending job: stored order records become keyed JSON messages."""
+"""The sending jobs: stored or made-up order records become keyed JSON messages."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.records import record_json
 from tillroll.operators.ordered import with_row_numbers
+from tillroll.operators.orders import timed_orders
 from tillroll.session import scratch_path
+from tillroll.sources.generator import made_up_orders
 from tillroll.sources.tables import read_path, table_path
 from tillroll.sources.topic import FolderTopic, Topic
 
@@ -20,8 +22,27 @@ def publish_archive(spark: SparkSession, source: str, topic: Topic) -> None:
     topic.publish(to_messages(with_row_numbers(read_path(spark, source, "order_archive"), "number")))
 
 
+def publish_load_test(spark: SparkSession, source: str, topic: Topic, factor: int = 2, seed: int = 0) -> None:
+    """Send ``factor`` made-up orders for each timed order of the stored log at ``source``, with the same time.
+
+    The load keeps the shop's real rushes and lulls, but none of its accounts, orders or amounts.
+    """
+    if factor < 1:
+        raise ValueError(f"the factor must be at least 1, got {factor}")
+    real = timed_orders(with_row_numbers(read_path(spark, source, "order_archive"), "row"))
+    numbers = F.sequence(F.col("row") * factor, (F.col("row") + 1) * factor - 1)
+    topic.publish(to_messages(made_up_orders(real.select(F.explode(numbers).alias("number"), "order_time"), seed)))
+
+
 def order_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages as read back after the stored log has been sent to a folder that stands in for the topic."""
     topic = FolderTopic(scratch_path(spark, "order-topic"))
     publish_archive(spark, table_path(data_dir, "order_archive"), topic)
     return topic.read(spark).select("msg_key", "msg_value")
+
+
+def order_load_test(spark: SparkSession, data_dir: str, factor: int = 2, seed: int = 0) -> DataFrame:
+    """The messages as read back after made-up orders have been sent at ``factor`` times the stored log's pace."""
+    topic = FolderTopic(scratch_path(spark, "load-test-topic"))
+    publish_load_test(spark, table_path(data_dir, "order_archive"), topic, factor, seed)
+    return topic.read(spark).select("msg_key", "msg_value")

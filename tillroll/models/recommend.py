@@ -1,6 +1,6 @@
 """Which courses to offer each buyer next."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -57,10 +57,10 @@ class Recommender:
         self.neighbours.write.parquet(f"{path}/neighbours")
         self.best_sellers.write.parquet(f"{path}/best_sellers")
 
-    def candidates(self, owned: DataFrame, places: int) -> DataFrame:
-        """The ``score`` and sales ``rank`` of every course that can be among a user's best ``places``.
+    def recommend(self, owned: DataFrame, places: int) -> DataFrame:
+        """The best ``places`` courses for each user, given the distinct ``userid`` and ``courseid`` they own.
 
-        These are the neighbours of the user's courses and enough best sellers to fill all places. Any other
+        Scored are the neighbours of a user's courses and enough best sellers to fill all places. Any other
         course scores by popularity alone, so it cannot beat those best sellers.
         """
         best_sellers = Lookup(self.best_sellers)
@@ -71,31 +71,35 @@ class Recommender:
             related.toDF(*_PAIR, "pull")
             .unionByName(popular, allowMissingColumns=True)
             .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
+            # One shuffle serves both the sums and the ranking. The catalogue bounds a user's rows.
+            .repartition("userid")
             .groupBy(*_PAIR)
             .agg(F.coalesce(F.sum("pull"), F.lit(0)).alias("pull"), F.count("owned").alias("owned"))
             .where(F.col("owned") == 0)
         )
         score = F.col("pull") / PULL_UNITS + F.col("popularity") * POPULARITY_WEIGHT
-        return best_sellers.join(unowned, ["courseid"]).select(*_PAIR, "rank", score.alias("score"))
+        scored = best_sellers.join(unowned, ["courseid"]).withColumn("score", score)
+        offers = top_per_group(scored, ["userid"], [F.desc("score"), "rank"], places)
+        return offers.select("userid", "place", "courseid", "score")
 
+    def best_sellers_only(self) -> Self:
+        """The model to beat: it knows of no related courses."""
+        return replace(self, neighbours=self.neighbours.limit(0))
 
-def best_offers(candidates: DataFrame, places: int) -> DataFrame:
-    """Each user's highest-scoring candidates by ``place``."""
-    offers = top_per_group(candidates, ["userid"], [F.desc("score"), "rank"], places)
-    return offers.select("userid", "place", "courseid", "score")
 
-
-def hit_rates(offers: dict[str, DataFrame], earlier: Purchases, later: DataFrame) -> dict[str, float | None]:
-    """For each named set of offers, the share of returning buyers who went on to buy an offered course.
+def hit_rates(offers: DataFrame, model: Recommender, earlier: Purchases, later: DataFrame, places: int) -> dict:
+    """The share of returning buyers who went on to buy one of their offers, and one of their best sellers.
 
     Returning buyers are those who later bought a course that could have been offered to them.
     """
-    known_course = lookup(later.join(earlier.pairs, _PAIR, "left_anti"), earlier.courses, ["courseid"], "left_semi")
-    returning = known_course.join(earlier.pairs.select("userid").distinct(), "userid")
-    for name, offered in offers.items():
-        returning = returning.join(offered.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
-    users = returning.groupBy("userid").agg(*[(F.count(name) > 0).cast("int").alias(name) for name in offers])
-    rates = [F.avg(name).alias(f"{name}_hit_rate") for name in offers]
+    new = lookup(later.join(earlier.pairs, _PAIR, "left_anti"), earlier.courses, ["courseid"], "left_semi")
+    new = materialize(new.join(earlier.pairs, "userid", "left_semi"))
+    best_sellers = model.best_sellers_only().recommend(earlier.pairs.join(new, "userid", "left_semi"), places)
+    compared = {"model": offers, "best_sellers": best_sellers}
+    for name, offered in compared.items():
+        new = new.join(offered.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
+    users = new.groupBy("userid").agg(*[(F.count(name) > 0).cast("int").alias(name) for name in compared])
+    rates = [F.avg(name).alias(f"{name}_hit_rate") for name in compared]
     return users.agg(F.count("*").alias("returning_buyers"), *rates).first().asDict()
 
 
@@ -108,8 +112,7 @@ def course_recommendations(
     is_past = F.col("moment") < midnight_of(test_from)
     purchases = Purchases(orders.where(is_past))
     Recommender.fit(purchases).save(f"{folder}/model")
-    candidates = materialize(Recommender.load(spark, f"{folder}/model").candidates(purchases.pairs, places))
-    offers = materialize(best_offers(candidates, places), f"{folder}/recommendations")
-    compared = {"model": offers, "best_sellers": top_per_group(candidates, ["userid"], ["rank"], places)}
-    report_metrics(spark, folder, hit_rates(compared, purchases, purchased(orders.where(~is_past))))
+    model = Recommender.load(spark, f"{folder}/model")
+    offers = materialize(model.recommend(purchases.pairs, places), f"{folder}/recommendations")
+    report_metrics(spark, folder, hit_rates(offers, model, purchases, purchased(orders.where(~is_past)), places))
     return offers

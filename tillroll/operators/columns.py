@@ -10,4 +10,4 @@ def with_computed_once(rows: DataFrame, **costly: Column) -> DataFrame:
     Spark pushes a filter below a projection by copying the projected expression into it, which would
     parse a message once per condition. It cannot push one below a generator such as ``inline``.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in costly.items()]))))
+    return rows.withColumns(costly).select(*rows.columns, F.inline(F.array(F.struct(*costly))))

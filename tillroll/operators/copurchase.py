@@ -8,7 +8,8 @@ whole catalogue is just a row of ones in each block.
 from math import ceil
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,8 +18,9 @@ from tillroll.operators.lookup import lookup
 from tillroll.operators.ordered import top_per_group
 from tillroll.session import materialize
 
+# The size of a block, and how many of its buyers are multiplied at a time.
 COURSES_PER_TILE = 1024
-BUYERS_PER_SHARD = 200_000
+BUYERS_PER_SHARD = 65_536
 BUYERS_PER_PRODUCT = 4096
 
 
@@ -53,7 +55,7 @@ def closest_courses(purchases: Purchases, places: int) -> DataFrame:
     )
     shared = (
         blocks.groupBy("tile", "other_tile", "shard")
-        .applyInPandas(_block_product(places), "courseid string, other_courseid string, shared_buyers bigint")
+        .applyInArrow(_block_product(places), "courseid string, other_courseid string, shared_buyers bigint")
         .groupBy("courseid", "other_courseid")
         .agg(F.sum("shared_buyers").alias("shared_buyers"))
     )
@@ -63,27 +65,24 @@ def closest_courses(purchases: Purchases, places: int) -> DataFrame:
 def _block_product(places: int):
     """The task's function. It is nested so that executors get it by value and need not import this package."""
 
-    def indicators(baskets: pd.Series, courses: pd.Index) -> np.ndarray:
+    def indicators(baskets: pa.Array, courses: pa.Array) -> np.ndarray:
         matrix = np.zeros((len(baskets), len(courses)), np.float32)
-        buyers = np.repeat(np.arange(len(baskets)), baskets.map(len))
-        matrix[buyers, courses.get_indexer(np.concatenate(baskets.to_list()))] = 1
+        matrix[pc.list_parent_indices(baskets), pc.index_in(pc.list_flatten(baskets), courses)] = 1
         return matrix
 
-    def multiply(block: pd.DataFrame) -> pd.DataFrame:
-        courses = pd.Index(sorted(block.courses.explode().unique()))
-        others = pd.Index(sorted(block.other_courses.explode().unique()))
+    def multiply(block: pa.Table) -> pa.Table:
+        courses, others = [pc.list_flatten(block[side]).unique().sort() for side in ("courses", "other_courses")]
         counts = np.zeros((len(courses), len(others)), np.int64)
-        for start in range(0, len(block), BUYERS_PER_PRODUCT):
-            some = block.iloc[start : start + BUYERS_PER_PRODUCT]
-            counts += (indicators(some.courses, courses).T @ indicators(some.other_courses, others)).astype(np.int64)
-        if block.tile.iat[0] == block.other_tile.iat[0]:
+        for buyers in block.to_batches(BUYERS_PER_PRODUCT):
+            product = indicators(buyers["courses"], courses).T @ indicators(buyers["other_courses"], others)
+            counts += product.astype(np.int64)
+        if block["tile"][0] == block["other_tile"][0]:
             np.fill_diagonal(counts, 0)
-        if block.shards.iat[0] == 1:
+        if block["shards"][0].as_py() == 1:
             # These counts are already complete, so only a row's best can be among the course's best.
             np.put_along_axis(counts, np.argsort(-counts, axis=1, kind="stable")[:, places:], 0, axis=1)
         rows, columns = counts.nonzero()
-        return pd.DataFrame(
-            {"courseid": courses[rows], "other_courseid": others[columns], "shared_buyers": counts[rows, columns]}
-        )
+        found = [courses.take(rows), others.take(columns), counts[rows, columns]]
+        return pa.table(found, names=["courseid", "other_courseid", "shared_buyers"])
 
     return multiply

@@ -9,7 +9,10 @@ from tillroll.files import Folder
 from tillroll.session import materialize, scratch_path
 
 BROADCAST_BYTES_SETTING = "spark.tillroll.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 10 << 20
+DEFAULT_BROADCAST_BYTES = 16 << 20
+
+# Compressed files can be any number of times smaller than their rows, so a snapshot is stored as it is.
+_UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
 # The busiest keys are each spread over SALTS tasks; any other key holds under 1/HOT_KEYS of the rows.
 HOT_KEYS = 1000
@@ -19,14 +22,14 @@ SALTS = 512
 class Lookup:
     """A snapshot of a table with few rows per key, ready to be joined to large inputs.
 
-    The snapshot is written and measured first. It is broadcast only if its files are within
+    The snapshot is written and measured first. It is broadcast only if its uncompressed size is within
     ``spark.tillroll.broadcastBytes``; otherwise the join shuffles and salts the input's busiest keys.
     """
 
     def __init__(self, table: DataFrame):
         spark = table.sparkSession
         path = scratch_path(spark, "lookup")
-        self.table = materialize(table, path)
+        self.table = materialize(table, path, _UNCOMPRESSED)
         limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = Folder(spark, path).size_in_bytes() <= limit
 

@@ -32,19 +32,20 @@ def join_runs(pieces: DataFrame, keys: Sequence[str], gap: int, aggregates: Sequ
 
 
 def with_latest_event(
-    probes: DataFrame, events: DataFrame, keys: Sequence[str], horizon: int, details: Sequence[str]
+    probes: DataFrame, events: DataFrame, keys: Sequence[str], horizon: int, serial: str, details: Sequence[str] = ()
 ) -> DataFrame:
     """Add ``event``: the key's latest event 0 to ``horizon`` seconds before the probe, or null.
 
-    ``event`` holds the event's ``moment`` and ``details``; the greatest details win a tie. Probes should be
-    unique per key and moment. Time is cut into stretches of one horizon and an event is offered to its own
-    and the next, so a window never holds more than three rows per second of the horizon.
+    ``event`` holds the event's ``moment``, ``serial`` and ``details``; the greatest serial wins a tie. Probes
+    should be unique per key and moment. Time is cut into stretches of one horizon and an event is offered to
+    its own and the next, so a window never holds more than three rows per second of the horizon.
     """
     own_stretch = floor_to(F.col("moment"), horizon)
+    winner = [F.max(serial).alias(serial), *[F.max_by(name, serial).alias(name) for name in details]]
     offers = (
         events.dropna(subset=list(keys))
         .groupBy(*keys, "moment")
-        .agg(F.max(F.struct("moment", *details)).alias("event"))
+        .agg(F.struct("moment", *winner).alias("event"))
         .withColumns({"_is_probe": F.lit(False), "_stretch": F.explode(F.array(own_stretch, own_stretch + horizon))})
     )
     asks = probes.withColumns({"_is_probe": F.lit(True), "_stretch": own_stretch})

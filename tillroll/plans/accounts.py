@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.moments import DAY, WEEK, day_text, floor_to, moment_text, week_start
 from tillroll.functions.records import is_given
 from tillroll.functions.sketches import distinct_sketch
+from tillroll.operators.components import connected_components
 from tillroll.operators.figures import order_figures
-from tillroll.operators.graph import connected_components
 from tillroll.operators.lookup import Lookup, lookup
 from tillroll.session import materialize, scratch_path
 from tillroll.sinks.table import Table

@@ -59,7 +59,7 @@ def referrer_revenue_attribution(
     )
     payments = figures_by(stored_timed_orders(spark, data_dir).where("paid"), "userid", "moment")
     return (
-        with_latest_event(payments, referrals, ["userid"], within, ["line_id", "source"])
+        with_latest_event(payments, referrals, ["userid"], within, "line_id", ["source"])
         .groupBy(day_text(F.col("moment")).alias("day"), F.coalesce("event.source", F.lit(NO_SOURCE)).alias("source"))
         .agg(*sums("success", "fee"))
     )

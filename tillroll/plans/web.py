@@ -9,8 +9,8 @@ from tillroll.functions.agents import browser_family, device_kind, operating_sys
 from tillroll.functions.moments import MINUTE
 from tillroll.functions.weblog import LINE_FIELDS, SITE_HOST, referer_path
 from tillroll.operators.blocklist import Blocklist
-from tillroll.operators.graph import page_rank
 from tillroll.operators.ordered import top_per_group
+from tillroll.operators.pagerank import page_rank
 from tillroll.operators.requests import split_lines
 from tillroll.operators.timeline import activity_slots, join_runs
 from tillroll.session import materialize

@@ -63,12 +63,12 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         Folder(spark, parent).remove(name)
 
 
-def materialize(rows: DataFrame, path: str | None = None) -> DataFrame:
+def materialize(rows: DataFrame, path: str | None = None, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``rows`` once into Parquet, by default in the shared folder, and read them back.
 
     Unlike a cache, the copy outlives lost executors, cuts the lineage and tells the planner its true size.
     """
     spark = rows.sparkSession
     path = path or scratch_path(spark, "stage")
-    rows.write.parquet(path)
+    rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)

@@ -123,7 +123,8 @@ class Table:
         """Add rows, unless the batch has been taken before."""
         manifest = self._current()
         if not self._has_taken(manifest, batch_id):
-            self._compact_small_writes(self._publish(manifest, rows, batch_id))
+            self._publish(manifest, rows, batch_id)
+            self.merge_small_writes(COMPACT_AT)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put rows in place of the whole table, unless the batch has been taken before."""
@@ -136,10 +137,17 @@ class Table:
         if not self.exists():
             self.append(rows)
 
-    def compact(self, days: Iterable[str] | None = None) -> None:
-        """Rewrite the table, or the given days, in few large files. What readers see stays the same."""
+    def merge_small_writes(self, at_least: int, days: Iterable[str] | None = None) -> None:
+        """Rewrite the small writes of the table, or of each of the days, as one where there are ``at_least``."""
         manifest = self._current()
-        self._rewrite(manifest, manifest.folders(days))
+        small = [folder for folder in manifest.folders(days) if manifest.folder_bytes[folder] < SMALL_WRITE_BYTES]
+        per_day = Counter(map(_day_of, small))
+        self._rewrite(manifest, [folder for folder in small if per_day[_day_of(folder)] >= at_least])
+
+    def compact(self) -> None:
+        """Rewrite the table, or each day that has several writes, as one. What readers see stays the same."""
+        manifest = self._current()
+        self._rewrite(manifest, manifest.folders(day for day, writes in self.writes_per_day().items() if writes > 1))
 
     def _current(self) -> _Manifest:
         name = self._root.last_match("_manifests/*.json")
@@ -169,26 +177,20 @@ class Table:
         laid_out.withColumn("part", F.lit(part)).write.mode("append").partitionBy("dt", "part").parquet(self.path)
         return self._root.matches(f"dt=*/part={part}")
 
-    def _publish(self, base: _Manifest, rows: DataFrame, batch_id: int | None, replaced: Sequence[str] = ()) -> _Manifest:
+    def _publish(self, base: _Manifest, rows: DataFrame, batch_id: int | None, replaced: Sequence[str] = ()) -> None:
         added = {folder: self._root.size_in_bytes(folder) for folder in self._write(rows)}
-        kept = {folder: base.folder_bytes[folder] for folder in base.folder_bytes.keys() - replaced}
+        kept = {folder: base.folder_bytes[folder] for folder in sorted(base.folder_bytes.keys() - replaced)}
         batch_id = base.batch_id if batch_id is None else batch_id
         manifest = _Manifest(base.version + 1, batch_id, rows.schema.jsonValue(), kept | added)
         self._root.create_text(manifest.file_name, json.dumps(asdict(manifest)))
         self._written.update([*added, manifest.file_name])
         self._retire([*replaced, base.file_name])
-        return manifest
 
     def _rewrite(self, manifest: _Manifest, folders: Sequence[str]) -> None:
         if folders:
             rows = self._read(manifest, folders)
             self._publish(manifest, rows if self.by_day else rows.hint("rebalance"), None, folders)
 
-    def _compact_small_writes(self, manifest: _Manifest) -> None:
-        small = [folder for folder, size in manifest.folder_bytes.items() if size < SMALL_WRITE_BYTES]
-        per_day = Counter(map(_day_of, small))
-        self._rewrite(manifest, [folder for folder in small if per_day[_day_of(folder)] >= COMPACT_AT])
-
     def _retire(self, names: Sequence[str]) -> None:
         """Remove replaced files after the readers' grace, but only those that this very object wrote."""
         now = time.monotonic()
@@ -210,7 +212,7 @@ class SumTable(Table):
         super().__init__(spark, path, by_day, add_up)
 
 
-class KeyedTable:
+class KeyedTable(Table):
     """A table with one row per key. An upsert writes only the changed rows, and the newest version wins."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str]):
@@ -218,14 +220,11 @@ class KeyedTable:
             values = [F.max_by(name, "_version").alias(name) for name in rows.columns if name not in keys]
             return rows.groupBy(*keys).agg(*values)
 
-        self._versions = Table(spark, path, merge=newest)
-
-    def exists(self) -> bool:
-        return self._versions.exists()
+        super().__init__(spark, path, merge=newest)
 
-    def read(self) -> DataFrame:
-        return self._versions.read().drop("_version")
+    def read(self, days: Iterable[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        return super().read(days, matching).drop("_version")
 
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows that are unique in the keys, unless the batch has been taken before."""
-        self._versions.append(rows.withColumn("_version", F.lit(self._versions.version()).cast("bigint")), batch_id)
+        self.append(rows.withColumn("_version", F.lit(self.version()).cast("bigint")), batch_id)

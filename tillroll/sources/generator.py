@@ -9,19 +9,23 @@ from tillroll.functions.moments import moment_text
 FIELD_LIMITS = {"userid": 1000, "courseid": 500, "fee": 400, "flag": 2}
 
 
-def generate_orders(spark: SparkSession, count: int, start: int, per_second: float = 20.0, seed: int = 0) -> DataFrame:
-    """``count`` order records with their ``number``, timed from the moment ``start`` on.
+def made_up_orders(times: DataFrame, seed: int = 0) -> DataFrame:
+    """An order record for each row with a distinct ``number`` and an ``order_time``.
 
-    Fields are hashes of the arguments and the number, so any partitioning and any retry gives the same rows.
+    Fields are hashes of those two and the seed, so any partitioning and any retry gives the same rows.
     """
 
     def drawn(name: str, limit: int) -> Column:
-        return F.pmod(F.xxhash64("id", F.lit(f"{seed}/{start}/{name}")), F.lit(limit)).cast("string").alias(name)
-
-    digest = F.md5(F.concat(F.lit(f"{seed}/{start}/"), "id"))
-    return spark.range(count).select(
-        F.col("id").alias("number"),
-        moment_text(F.floor(F.col("id") / per_second) + start).alias("order_time"),
-        *[drawn(name, limit) for name, limit in FIELD_LIMITS.items()],
-        F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5").alias("orderid"),
-    )
+        draw = F.xxhash64("number", "order_time", F.lit(f"{seed}/{name}"))
+        return F.pmod(draw, F.lit(limit)).cast("string").alias(name)
+
+    digest = F.md5(F.concat_ws("/", "number", "order_time", F.lit(seed)))
+    random_uuid = F.regexp_replace(digest, "(.{8})(.{4}).(.{3}).(.{3})(.{12})", "$1-$2-4$3-8$4-$5")
+    fields = [drawn(name, limit) for name, limit in FIELD_LIMITS.items()]
+    return times.select("number", "order_time", *fields, random_uuid.alias("orderid"))
+
+
+def generate_orders(spark: SparkSession, count: int, start: int, per_second: float = 20.0, seed: int = 0) -> DataFrame:
+    """``count`` made-up order records with their ``number``, at an even pace from the moment ``start`` on."""
+    order_time = moment_text(F.floor(F.col("number") / per_second) + start)
+    return made_up_orders(spark.range(count).toDF("number").withColumn("order_time", order_time), seed)

@@ -42,12 +42,13 @@ class KafkaTopic:
 
     def stream(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream, from an offset for every partition if ``offsets`` are given."""
-        return from_kafka_records(spark.readStream.format("kafka").options(**self.stream_options(offsets)).load())
+        reader = spark.readStream.format("kafka").options(**self.stream_options(offsets), **_even_tasks(spark))
+        return from_kafka_records(reader.load())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the brokers still hold."""
         reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.brokers)
-        return from_kafka_records(reader.option("subscribe", self.name).load())
+        return from_kafka_records(reader.options(subscribe=self.name, **_even_tasks(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``msg_key`` and ``msg_value``, at least once: a retried task sends its messages again."""
@@ -90,6 +91,11 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
+def _even_tasks(spark: SparkSession) -> dict[str, int]:
+    """Kafka's source gives each partition one task unless it is told to cut busy ones into several."""
+    return {"minPartitions": spark.sparkContext.defaultParallelism}
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Rows of Spark's Kafka source with the columns of ``order_messages``."""
     return records.select(

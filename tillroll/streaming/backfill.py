@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.records import ID_COLUMNS, RECORD_COLUMNS
+from tillroll.functions.records import ID_COLUMNS, record_key
 from tillroll.operators.figures import FIGURES, figures_by, sums
 from tillroll.operators.orders import good_orders, with_order_columns
 from tillroll.session import scratch_path
@@ -11,12 +11,14 @@ from tillroll.sinks.table import SumTable, Table, days_in
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming.job import OrderJob
 
+_COPIES = ["record", "day", "hour"]
+
 
 class BackfilledFigures(OrderJob):
     """Adds the topic to figures backfilled from the stored log, skipping messages that the log already holds.
 
-    The backfill happens at the first start only. It also lays the log's distinct records out by day, so that
-    a batch is compared with just the days it mentions, and with nothing once the topic has moved on.
+    The backfill happens at the first start only. It also lays the log's record keys out by day, so that a
+    batch is compared with just the days it mentions, and with nothing once the topic has moved on.
     """
 
     ids = ID_COLUMNS
@@ -27,30 +29,23 @@ class BackfilledFigures(OrderJob):
         self.backfilled = Table(spark, f"{self.store}/backfilled", by_day="day")
 
     def prepare(self, messages: DataFrame, archive: DataFrame) -> DataFrame:
-        self.backfilled.seed(_figures_per_record(good_orders(archive)))
-        self.figures.seed(_hourly(self.backfilled.read()).withColumn("streamed", F.lit(0).cast("bigint")))
+        orders = good_orders(archive).withColumn("record", record_key())
+        self.backfilled.seed(orders.select(*_COPIES))
+        self.figures.seed(figures_by(orders, "day", "hour").withColumn("streamed", F.lit(0).cast("bigint")))
         return super().prepare(messages)
 
     def write_records(self, records: DataFrame, batch_id: int) -> None:
-        orders = with_order_columns(records)
-        taken = _figures_per_record(orders).join(self.backfilled.read(days_in(orders)), "record", "left_anti")
-        self.figures.append(_hourly(taken).withColumn("streamed", F.col("total")), batch_id)
+        orders = with_order_columns(records).withColumn("record", record_key())
+        # Both sides collapse their copies first, in the one shuffle that the join needs anyway.
+        archived = self.backfilled.read(days_in(orders)).distinct()
+        taken = figures_by(orders, *_COPIES).join(archived, _COPIES, "left_anti")
+        hours = taken.groupBy("day", "hour").agg(*sums(*FIGURES))
+        self.figures.append(hours.withColumn("streamed", F.col("total")), batch_id)
 
     def result(self) -> DataFrame:
         return self.figures.read()
 
 
-def _figures_per_record(orders: DataFrame) -> DataFrame:
-    """One row per set of copies. As a struct, the record joins with null fields equal to each other."""
-    copies = figures_by(orders, "day", "hour", *[F.col(name).alias(f"its_{name}") for name in RECORD_COLUMNS])
-    record = F.struct(*[F.col(f"its_{name}").alias(name) for name in RECORD_COLUMNS])
-    return copies.select("day", "hour", record.alias("record"), *FIGURES)
-
-
-def _hourly(figures: DataFrame) -> DataFrame:
-    return figures.groupBy("day", "hour").agg(*sums(*FIGURES))
-
-
 def backfill_then_stream_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hourly figures of the stored log and the whole topic, with their overlap counted once."""
     job = BackfilledFigures(spark, scratch_path(spark, "backfilled-figures"))

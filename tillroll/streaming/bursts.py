@@ -8,7 +8,7 @@ from tillroll.functions.records import is_given
 from tillroll.operators.figures import FIGURES, order_figures, sums
 from tillroll.operators.orders import timed_orders
 from tillroll.operators.timeline import activity_slots, join_runs
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 from tillroll.sinks.table import KeyedTable, Table, days_in
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.job import OrderJob
@@ -19,7 +19,7 @@ _ACCOUNT_DAY = ["userid", "day"]
 class OrderBursts(OrderJob):
     """Runs of at least ``min_orders`` orders with pauses of at most ``gap`` seconds.
 
-    All runs are stored by day, because a late message may extend or join any of them. A batch looks again
+    All activity is stored by day, because a late message may extend or join any run. A batch looks again
     only at the accounts and days that it touches, and stores their bursts together with the runs near
     midnight, which may form one with the neighbouring day's.
     """
@@ -32,23 +32,28 @@ class OrderBursts(OrderJob):
         super().__init__(spark, store, strict)
         self.gap = gap
         self.min_orders = min_orders
-        self.runs = Table(spark, f"{self.store}/runs", by_day="day", merge=self._join_within_day)
+        self.activity = Table(spark, f"{self.store}/activity", by_day="day")
         self.bursts = KeyedTable(spark, f"{self.store}/bursts", _ACCOUNT_DAY)
 
-    def _join_within_day(self, runs: DataFrame) -> DataFrame:
-        return join_runs(runs, _ACCOUNT_DAY, self.gap, sums(*FIGURES))
-
     def write_records(self, records: DataFrame, batch_id: int) -> None:
         orders = timed_orders(records).where(is_given("userid"))
-        self.runs.append(activity_slots(orders, _ACCOUNT_DAY, self.gap, order_figures()).drop("slot"), batch_id)
+        slots = materialize(activity_slots(orders, _ACCOUNT_DAY, self.gap, order_figures()).drop("slot"))
         near_midnight = floor_to(F.col("first_at") - self.gap, DAY) != floor_to(F.col("last_at") + self.gap, DAY)
         bursts = (
-            self.runs.read(days_in(orders), matching=orders.select(*_ACCOUNT_DAY).distinct())
+            join_runs(self._with_earlier(slots), _ACCOUNT_DAY, self.gap, sums(*FIGURES))
             .where((F.col("total") >= self.min_orders) | near_midnight)
             .groupBy(*_ACCOUNT_DAY)
             .agg(F.collect_list(F.struct("first_at", "last_at", *FIGURES)).alias("runs"))
         )
+        # The activity is stored last, so the replay of a half-written batch does not find itself there.
         self.bursts.upsert(bursts, batch_id)
+        self.activity.append(slots, batch_id)
+
+    def _with_earlier(self, slots: DataFrame) -> DataFrame:
+        """A batch's slots and those stored for the same accounts and days."""
+        if not self.activity.exists():
+            return slots
+        return slots.unionByName(self.activity.read(days_in(slots), matching=slots.select(*_ACCOUNT_DAY)))
 
     def result(self) -> DataFrame:
         runs = join_runs(self.bursts.read().select("userid", F.inline("runs")), ["userid"], self.gap, sums(*FIGURES))

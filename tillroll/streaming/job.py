@@ -22,8 +22,11 @@ from tillroll.sinks.table import Table
 
 DEFAULT_BATCH_SECONDS = 5
 
-# Unless the session says otherwise, state lives on executor disks and only its changes are checkpointed.
-STATE_STORE_DEFAULTS = {
+# Settings that a job runs with unless the session has its own.
+STREAM_DEFAULTS = {
+    # A batch is cached for seconds only, too briefly for compression to pay.
+    "spark.sql.inMemoryColumnarStorage.compressed": "false",
+    # State lives on executor disks, and only its changes go to the checkpoint.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -85,12 +88,16 @@ class StreamJob(ABC):
                 raise
         return self
 
+    def tables(self) -> list[Table]:
+        """The tables in the job's store."""
+        return [value for value in vars(self).values() if isinstance(value, Table)]
+
     def checkpoint_path(self) -> str:
         return f"{self.store}/_checkpoint"
 
     def _start(self, inputs: Sequence[DataFrame], sink: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
         writer = self.prepare(*inputs).writeStream.outputMode(self.output_mode).foreachBatch(sink).trigger(**trigger)
-        with _session_defaults(self.spark, STATE_STORE_DEFAULTS):
+        with _session_defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint_path()).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:

@@ -26,10 +26,10 @@ class RawLanding(StreamJob):
             self.merge_finished_days(before=min(days))
 
     def merge_finished_days(self, before: str | None = None) -> None:
-        """Merge the files of each day that several batches wrote, up to ``before`` or else the newest day."""
-        writes = self.messages.writes_per_day()
-        before = before or max(writes, default="")
-        self.messages.compact([day for day, count in writes.items() if day < before and count > 1])
+        """Merge the small files of each day up to ``before``, or else up to the newest day."""
+        days = self.messages.writes_per_day()
+        before = before or max(days, default="")
+        self.messages.merge_small_writes(at_least=2, days=[day for day in days if day < before])
 
     def result(self) -> DataFrame:
         """The manifest of what has been landed, per arrival day and partition."""

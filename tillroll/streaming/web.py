@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.moments import DAY, MINUTE, MINUTE_CHARS, day_text, floor_to, moment_text
 from tillroll.functions.records import is_given
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import Lookup, lookup
 from tillroll.operators.orders import parse_messages, timed_orders
 from tillroll.operators.requests import course_views, parse_lines, web_requests
 from tillroll.operators.timeline import with_latest_event
@@ -78,28 +78,32 @@ class ViewMatches(StreamJob):
         return payments.unionByName(views, allowMissingColumns=True).where(is_given("userid") & is_given("courseid"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.events.append(batch, batch_id)
-        nearby = materialize(self._stored_near(batch))
-        views, payments = nearby.where(F.isnotnull("line_id")), nearby.where(F.isnull("line_id")).drop("line_id")
+        events = self._with_nearby(batch)
+        views, payments = events.where(F.isnotnull("line_id")), events.where(F.isnull("line_id")).drop("line_id")
         paid_moments = payments.select(*_INTEREST, "moment").distinct()
-        leads = with_latest_event(paid_moments, views, _INTEREST, self.horizon, ["line_id"]).where(F.isnotnull("event"))
+        leads = with_latest_event(paid_moments, views, _INTEREST, self.horizon, "line_id").where(F.isnotnull("event"))
         gap = (F.col("moment") - F.col("event.moment")).alias("gap_seconds")
         matches = lookup(payments, leads, [*_INTEREST, "moment"])
+        # The events are stored last, so the replay of a half-written batch does not find itself there.
         self.matches.upsert(
             matches.select("partition_id", "msg_offset", *_INTEREST, "fee", "event.line_id", gap), batch_id
         )
+        self.events.append(batch, batch_id)
 
-    def _stored_near(self, batch: DataFrame) -> DataFrame:
-        """The stored events in the stretches of one horizon at, before and after the batch's events.
+    def _with_nearby(self, batch: DataFrame) -> DataFrame:
+        """A batch's events and those stored in the stretches of one horizon at, before and after them.
 
         Stretches are read whole, so a view that is found for a payment in them is its latest.
         """
+        if not self.events.exists():
+            return batch
         stretch = floor_to(F.col("moment"), self.horizon)
         around = F.explode(F.array(stretch - self.horizon, stretch, stretch + self.horizon))
-        touched = batch.select(*_INTEREST, around.alias("stretch"))
+        touched = Lookup(batch.select(*_INTEREST, around.alias("stretch")).distinct())
         midnights = F.sequence(floor_to(F.col("stretch"), DAY), F.col("stretch") + self.horizon - 1, F.lit(DAY))
-        days = days_in(touched.select(F.explode(midnights).alias("at")).select(day_text(F.col("at")).alias("day")))
-        return lookup(self.events.read(days).withColumn("stretch", stretch), touched.distinct(), touched.columns)
+        days = days_in(touched.table.select(F.explode(F.transform(midnights, day_text)).alias("day")))
+        nearby = touched.join(self.events.read(days).withColumn("stretch", stretch), [*_INTEREST, "stretch"])
+        return batch.unionByName(materialize(nearby.drop("stretch")))
 
     def result(self) -> DataFrame:
         return self.matches.read()
