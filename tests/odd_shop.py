@@ -11,7 +11,8 @@ DELAYS = [-3.5, 0, 0.4, 5, 5.999, 6, 599, 600, 601, 1199.999, 1200, 86400, 86401
 
 USERS = ["7"] * 8 + ["07", "8", "9", "10", "11", "12", "访客", "🎓", "～", "", None]
 COURSES = ["1"] * 5 + ["01", "2", "3", "4", "5", "a/b", "🎓", "～", "", None]
-FEES = ["10", "25", "0", "399", "7"] * 6 + ["-5", "+8", "007", "5000000000", " 9", "9\n", "1.5", "٣", "9" * 19, "", None]
+ODD_FEES = ["-5", "+8", "007", "5000000000", " 9", "9\n", "1.5", "٣", "9" * 19, "", None]
+FEES = ["10", "25", "0", "399", "7"] * 6 + ODD_FEES
 FLAGS = ["1"] * 8 + ["0"] * 6 + ["01", "1 ", "true", "", None]
 ODD_TIMES = [
     None,

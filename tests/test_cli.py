@@ -30,8 +30,16 @@ def test_a_query_takes_its_settings_from_flags(spark, tillroll, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("20240310000000", "20240310010000", 2, 2, 20)]
 
 
+def test_flags_can_come_from_a_file(spark, tillroll, tmp_path):
+    data_dir = write_tables(tmp_path, order_messages=[message(0, record(), arrived=630)])
+    (tmp_path / "flags").write_text(f"--data {data_dir}\n\n--graces 30 31  # seconds\n")
+    tillroll(f"run late_loss_by_grace @{tmp_path}/flags --output {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [(30, 1, 10, 1.0, 1), (31, 0, 0, 0.0, 0)]
+
+
 def test_published_and_generated_orders_reach_the_counters(spark, tillroll, tmp_path):
-    data_dir = write_tables(tmp_path, order_archive=[record()] * 3, counter_store=[("OrderCount2-20240310", "total", 5)])
+    existing = [("OrderCount2-20240310", "total", 5)]
+    data_dir = write_tables(tmp_path, order_archive=[record()] * 3, counter_store=existing)
     stream = f"stream hash-counters --source {tmp_path}/topic --group counters --store {tmp_path}/store --once"
     tillroll(f"publish --source {table_path(data_dir, 'order_archive')} --target {tmp_path}/topic")
     tillroll(f"{stream} --start-from {table_path(data_dir, 'counter_store')}")

@@ -68,7 +68,8 @@ def test_the_daily_report_replaces_the_database_table(spark, tmp_path, database)
 
 def test_final_days_outlast_reruns_and_failed_upserts(spark, tmp_path):
     report = reports.DailyReport(spark, tmp_path)
-    provisional, final = good_orders(archive(spark, record(), record(DAY))), good_orders(archive(spark, record(fee="3")))
+    provisional = good_orders(archive(spark, record(), record(DAY)))
+    final = good_orders(archive(spark, record(fee="3")))
     report.write_provisional(provisional)
     report.write_final(final)
     report.write_final(final)

@@ -136,8 +136,8 @@ def test_segments_are_tight_and_the_saved_model_assigns_alike(spark, medium_tabl
 def test_equal_buyers_share_a_segment(spark, tmp_path, third_fee, segments):
     records = [record(userid="a", fee="0"), record(userid="b", fee="-5"), record(userid="c", fee=third_fee)]
     records += [record(userid="unpaid", flag="0"), record(userid=""), record(userid=None)]
-    found = {row.userid: row.segment for row in buyer_segments(spark, write_tables(tmp_path, order_archive=records)).collect()}
-    assert found == {"a": 0, "b": 0, "c": segments - 1}
+    buyers = buyer_segments(spark, write_tables(tmp_path, order_archive=records)).collect()
+    assert {buyer.userid: buyer.segment for buyer in buyers} == {"a": 0, "b": 0, "c": segments - 1}
 
 
 def test_a_scraper_posing_as_a_browser_is_proposed_and_people_are_not(spark, tmp_path):

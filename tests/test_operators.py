@@ -48,7 +48,8 @@ def test_previous_rows_are_found_across_ranges(spark, no_shortcuts):
     rows = [("hot", n) for n in range(200)] + [("a", 5), ("z", 1), ("z", 2)]
     random.Random(0).shuffle(rows)
     found = ordered.with_previous(spark.createDataFrame(rows, "key string, n int"), ["key"], ["n"])
-    expected = [(*row, before[1] if before[0] == row[0] else None) for before, row in pairwise([("", 0), *sorted(rows)])]
+    neighbours = pairwise([("", 0), *sorted(rows)])
+    expected = [(*row, before[1] if before[0] == row[0] else None) for before, row in neighbours]
     assert rows_of(found.select("key", "n", "previous.n")) == expected
 
 
@@ -76,7 +77,8 @@ def test_runs_end_at_pauses_longer_than_the_gap(spark):
 
 
 def test_a_run_reaches_past_the_pieces_inside_it(spark):
-    pieces = spark.createDataFrame([("k", 0, 100), ("k", 5, 6), ("k", 110, 111)], "key string, first_at int, last_at int")
+    spans = [("k", 0, 100), ("k", 5, 6), ("k", 110, 111)]
+    pieces = spark.createDataFrame(spans, "key string, first_at int, last_at int")
     assert rows_of(join_runs(pieces, ["key"], 10)) == [("k", 0, 111)]
 
 
@@ -91,10 +93,10 @@ def test_the_latest_event_within_the_horizon_is_found(spark):
         7,
         "line",
     )
-    assert {(row.key, row.moment): row.event for row in found.collect()} == {
-        (key, moment): max([(at, line) for k, at, line in events if key and k == key and 0 <= moment - at <= 7] or [None])
-        for key, moment in probes
-    }
+    assert sorted(map(repr, rows_of(found.drop("event")))) == sorted(map(repr, probes))
+    for key, moment, event in found.collect():
+        in_reach = [(at, line) for its_key, at, line in events if key and its_key == key and 0 <= moment - at <= 7]
+        assert event == max(in_reach, default=None)
 
 
 def test_windows_need_not_be_a_multiple_of_their_slide(spark):
@@ -134,7 +136,7 @@ def exact_ranks(edges: dict[tuple[int, int], int], damping: float) -> np.ndarray
 @pytest.mark.parametrize(
     "edges, damping",
     [
-        pytest.param({(0, n): n for n in range(1, 9)} | {(1, 0): 1, (1, 2): 3, (9, 1): 2}, 0.85, id="hub and dead ends"),
+        pytest.param({(0, n): n for n in range(1, 9)} | {(1, 0): 1, (1, 2): 3, (9, 1): 2}, 0.85, id="dead ends"),
         pytest.param({(0, 1): 1, (1, 0): 1, (2, 0): 1, (3, 4): 1}, 0.5, id="trap"),
         pytest.param({(n, (n + 1) % 25): 1 for n in range(26)}, 0.6, id="long cycle"),
     ],

@@ -23,12 +23,15 @@ REPORTS = (
     messages.message_field_profile,
     messages.arrival_delay_profile,
     messages.late_day_restatements,
+    messages.late_loss_by_grace,
+    messages.topic_peak_batches,
     trends.intraday_running_totals,
     trends.hourly_week_over_week,
     trends.order_volume_anomalies,
     trends.order_silence_gaps,
     offsets.consumer_lag,
     offsets.offset_commit_audit,
+    offsets.counter_corrections,
     counters.counter_hash_readback,
     counters.counter_store_audit,
     payments.payment_delay_by_day,

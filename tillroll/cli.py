@@ -3,6 +3,7 @@
 import argparse
 import inspect
 import logging
+import shlex
 import time
 from collections.abc import Callable, Sequence
 
@@ -34,6 +35,11 @@ _PATH_INPUTS = {
 }
 
 
+class _Parser(argparse.ArgumentParser):
+    def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
+        return shlex.split(arg_line, comments=True)
+
+
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     """Run one command. The scratch files that it makes are removed when it ends."""
     args = build_parser().parse_args(argv)
@@ -46,7 +52,12 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
 
 def build_parser() -> argparse.ArgumentParser:
     """The parser of all commands."""
-    parser = argparse.ArgumentParser(prog="tillroll", description="Order-log and web-log analytics on Spark.")
+    parser = _Parser(
+        prog="tillroll",
+        description="Order-log and web-log analytics on Spark.",
+        epilog="An argument @FILE stands for the flags written in that file.",
+        fromfile_prefix_chars="@",
+    )
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
     _add_batch_commands(commands)
     _add_stream_commands(commands)
@@ -191,7 +202,7 @@ def _add_settings(parser: argparse.ArgumentParser, target: Callable) -> None:
         elif isinstance(default, bool):
             kind = {"action": "store_true"}
         elif isinstance(default, tuple):
-            kind = {"nargs": "+", "help": "default: %(default)s"}
+            kind = {"nargs": "+", "type": type(default[0]), "help": "default: %(default)s"}
         else:
             kind = {"type": type(default), "help": "default: %(default)s"}
         parser.add_argument(_flag(name), default=default, **kind)

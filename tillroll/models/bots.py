@@ -58,8 +58,8 @@ def access_bot_detection(spark: SparkSession, data_dir: str, target: str | None
     """
     folder = run_folder(spark, target, "bot-detection")
     blocklist = Blocklist(read_table(spark, data_dir, "block_entries"), "ip")
-    addresses = blocklist.mark(address_behaviour(logged_requests(spark, data_dir)))
-    addresses = materialize(addresses.withColumnRenamed("blocked", "listed")).withColumn("features", F.array(*BEHAVIOUR))
+    marked = blocklist.mark(address_behaviour(logged_requests(spark, data_dir)))
+    addresses = materialize(marked.withColumnRenamed("blocked", "listed")).withColumn("features", F.array(*BEHAVIOUR))
 
     known_bot, says_enough = F.col("listed") | F.col("declared"), F.col("requests") >= MIN_REQUESTS
     examples = addresses.where(says_enough)

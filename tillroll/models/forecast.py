@@ -74,6 +74,6 @@ def hourly_order_forecast(
     folder = run_folder(spark, target, "order-forecast")
     week = forecast_week(stored_timed_orders(spark, data_dir), midnight_of(test_from))
     week = materialize(week, f"{folder}/forecast")
-    errors = [F.sum(F.abs(F.col(name) - F.col("actual"))).alias(f"{name}_error") for name in ("forecast", "week_before")]
+    errors = [F.sum(F.abs(week[name] - week["actual"])).alias(f"{name}_error") for name in ("forecast", "week_before")]
     report_metrics(spark, folder, week.agg(*errors).first().asDict())
     return week.drop("week_before")

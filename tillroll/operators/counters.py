@@ -24,7 +24,11 @@ def plain_counters(days: DataFrame) -> DataFrame:
 
 def hash_counters(orders: DataFrame) -> DataFrame:
     """One hash per day with the fields ``total``, ``success`` and ``fee``, and the same per hour (``total09``)."""
-    hours = figures_by(orders, "day", "hour")
+    return hashes_of_hours(figures_by(orders, "day", "hour"))
+
+
+def hashes_of_hours(hours: DataFrame) -> DataFrame:
+    """The day hashes from figures per ``day`` and ``hour``."""
     spans = hours.withColumn("suffix", F.explode(F.array(F.lit(""), "hour"))).groupBy("day", "suffix")
     return (
         spans.agg(*sums(*FIGURES))

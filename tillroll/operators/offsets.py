@@ -3,6 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The consumer group that feeds the counters.
+COUNTER_GROUP = "order_counters"
+
 
 def latest_offsets(commits: DataFrame) -> DataFrame:
     """Where each group last said it stands in each partition. After a rewind that is not its highest offset."""

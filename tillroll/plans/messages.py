@@ -1,18 +1,22 @@
 """What the order topic holds, and how late it gets there."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.json_text import json_items, sole_object
-from tillroll.functions.moments import DAY, MINUTE, arrival_moment, day_text
+from tillroll.functions.moments import DAY, HOUR, MINUTE, WEEK, arrival_moment, day_text, floor_to
 from tillroll.functions.records import JSON_NAMES, RECORD_COLUMNS
 from tillroll.operators.columns import with_computed_once
-from tillroll.operators.figures import FIGURES, figures_by, sum_if
+from tillroll.operators.figures import FIGURES, figures_by, sum_if, sums
 from tillroll.operators.ordered import value_at_rank, with_running_sums
-from tillroll.operators.orders import parse_messages, timed_orders
-from tillroll.sources.shop import topic_orders
+from tillroll.operators.orders import parse_messages
+from tillroll.sources.shop import topic_orders, topic_timed_orders
 from tillroll.sources.tables import read_table
 
+CANDIDATE_GRACES = (0, 5, MINUTE, 10 * MINUTE, HOUR, DAY, WEEK)
+
 
 def order_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six fields of every message as unchecked text, all null unless it is one JSON object."""
@@ -64,7 +68,7 @@ def arrival_delay_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The percentiles are exact: they are read off a histogram of the delays.
     """
-    orders = timed_orders(parse_messages(read_table(spark, data_dir, "order_messages"), ids=()))
+    orders = topic_timed_orders(spark, data_dir)
     arrived = arrival_moment()
     histogram = orders.groupBy(day_text(arrived).alias("arrival_day"), (arrived - F.col("moment")).alias("delay"))
     delay = F.col("delay")
@@ -95,3 +99,45 @@ def late_day_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
     return arrivals.select(
         "day", "arrival_day", F.col("total").alias("added"), *[F.sum(name).over(so_far).alias(name) for name in FIGURES]
     )
+
+
+def late_loss_by_grace(
+    spark: SparkSession, data_dir: str, length: int = 10 * MINUTE, graces: Sequence[int] = CANDIDATE_GRACES
+) -> DataFrame:
+    """What fixed windows would miss if they closed so many seconds after their end, to choose that grace."""
+    start = floor_to(F.col("moment"), length)
+
+    def loss(grace: int) -> Column:
+        late = arrival_moment() >= start + length + grace
+        return F.struct(
+            F.lit(grace).alias("grace"), F.count_if(late).alias("late"), sum_if(late, "paid_amount").alias("late_fee")
+        )
+
+    losses = F.array(*map(loss, sorted(set(graces))))
+    return (
+        topic_timed_orders(spark, data_dir)
+        .groupBy(start)
+        .agg(F.count("*").alias("messages"), losses.alias("losses"))
+        .select("messages", F.inline("losses"))
+        .groupBy("grace")
+        .agg(
+            *sums("late", "late_fee"),
+            (F.sum("late") / F.sum("messages")).alias("late_share"),
+            F.count_if(F.col("late") > 0).alias("incomplete_windows"),
+        )
+    )
+
+
+def topic_peak_batches(spark: SparkSession, data_dir: str, batch_seconds: int = 5) -> DataFrame:
+    """Each arrival day's volume and its largest batch, good and bad messages alike, to size the consumers."""
+    batches = (
+        read_table(spark, data_dir, "order_messages")
+        .groupBy(floor_to(arrival_moment(), batch_seconds).alias("start"))
+        .agg(F.count("*").alias("messages"), F.sum(F.zeroifnull(F.octet_length("msg_value"))).alias("value_bytes"))
+    )
+    return batches.groupBy(day_text(F.col("start")).alias("arrival_day")).agg(
+        *sums("messages", "value_bytes"),
+        F.count("*").alias("batches"),
+        F.max("messages").alias("peak_messages"),
+        F.max("value_bytes").alias("peak_bytes"),
+    )

@@ -5,10 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.counters import hashes_of_hours
+from tillroll.operators.figures import sum_if
 from tillroll.operators.lookup import Lookup
-from tillroll.operators.offsets import latest_offsets
+from tillroll.operators.offsets import COUNTER_GROUP, latest_offsets
 from tillroll.operators.ordered import with_running_sums
 from tillroll.operators.orders import parse_messages, with_order_columns
+from tillroll.sources.shop import topic_orders
 from tillroll.sources.tables import read_table
 
 _CONSUMER = ["group_id", "partition_id"]
@@ -17,7 +20,8 @@ _CONSUMER = ["group_id", "partition_id"]
 def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far every consumer group is behind in every partition, in messages and in time.
 
-    Offsets have holes, so the waiting messages are counted rather than subtracted.
+    Offsets have holes, so the waiting messages are counted rather than subtracted. Each message is compared
+    with one offset per group while it is scanned, and only the counts are shuffled.
     """
     committed = Lookup(latest_offsets(read_table(spark, data_dir, "offset_commits")))
     messages = read_table(spark, data_dir, "order_messages").select("partition_id", "msg_offset", "arrived_at")
@@ -50,13 +54,9 @@ def offset_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     Messages are never joined to ranges. The number of commits that cover an offset changes only at the ends
     of ranges, so it is enough to know how many messages, worth how much, lie below each end.
     """
-    commits = read_table(spark, data_dir, "offset_commits").distinct()
-    opens = F.struct(F.least("from_offset", "until_offset").alias("bound"), F.lit(1).alias("step"))
-    closes = F.struct(F.col("until_offset").alias("bound"), F.lit(-1).alias("step"))
-    ends = commits.select(*_CONSUMER, F.inline(F.array(opens, closes)))
-    steps = ends.groupBy(*_CONSUMER, "bound").agg(F.sum("step").alias("step"), F.lit(1).alias("bounds"))
+    steps = _coverage_steps(read_table(spark, data_dir, "offset_commits"))
     coverage = with_running_sums(steps, _CONSUMER, "bound", ["step", "bounds"])
-    below = _messages_below(read_table(spark, data_dir, "order_messages"), ends.select("partition_id", "bound"))
+    below = _messages_below(read_table(spark, data_dir, "order_messages"), steps.select("partition_id", "bound"))
 
     def weighted(value: str, weight: Callable[[Column], Column]) -> Column:
         """The sum of ``value`` times ``weight(covering commits)`` over the messages below the last bound."""
@@ -78,6 +78,42 @@ def offset_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def counter_corrections(spark: SparkSession, data_dir: str, group: str = COUNTER_GROUP) -> DataFrame:
+    """What to add to the day hashes to make up for the messages that a consumer group skipped or repeated.
+
+    Unlike a rebuild, this needs no stored log and leaves the counts of expired messages in place.
+    """
+    steps = _coverage_steps(read_table(spark, data_dir, "offset_commits").where(F.col("group_id") == group))
+    orders = topic_orders(spark, data_dir).select(
+        "partition_id", F.col("msg_offset").alias("bound"), "day", "hour", "paid", "paid_amount"
+    )
+    positions = orders.unionByName(steps.drop("group_id"), allowMissingColumns=True).fillna(0, ["step", "bounds"])
+    passed = F.col("bounds_so_far") < F.col("bounds_overall")
+    hours = (
+        with_running_sums(positions, ["partition_id"], "bound", ["step", "bounds"])
+        .where(F.isnotnull("day") & passed)
+        .withColumn("owed", 1 - F.col("step_so_far"))
+        .groupBy("day", "hour")
+        .agg(
+            F.sum("owed").alias("total"),
+            sum_if(F.col("paid"), "owed").alias("success"),
+            F.sum(F.col("owed") * F.col("paid_amount")).alias("fee"),
+        )
+    )
+    return hashes_of_hours(hours).where(F.col("counter_value") != 0)
+
+
+def _coverage_steps(commits: DataFrame) -> DataFrame:
+    """Each offset (``bound``) where a consumer's ranges begin or end, and the ``step`` in how many cover it.
+
+    ``bounds`` is 1, so its running sum tells which bound is the last.
+    """
+    opens = F.struct(F.least("from_offset", "until_offset").alias("bound"), F.lit(1).alias("step"))
+    closes = F.struct(F.col("until_offset").alias("bound"), F.lit(-1).alias("step"))
+    ends = commits.distinct().select(*_CONSUMER, F.inline(F.array(opens, closes)))
+    return ends.groupBy(*_CONSUMER, "bound").agg(F.sum("step").alias("step"), F.lit(1).alias("bounds"))
+
+
 def _messages_below(messages: DataFrame, bounds: DataFrame) -> DataFrame:
     """For each bound, the count and the paid amount of its partition's messages with a lower offset."""
     # A partition's running amount may pass 64 bits even where no reported sum does.

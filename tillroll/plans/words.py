@@ -13,13 +13,19 @@ from tillroll.sources.tables import read_table
 log = logging.getLogger(__name__)
 
 
-def blocklist_word_counts(spark: SparkSession, data_dir: str, blocked_words: Sequence[str] = BLOCKED_WORDS) -> DataFrame:
+def blocklist_word_counts(
+    spark: SparkSession, data_dir: str, blocked_words: Sequence[str] = BLOCKED_WORDS
+) -> DataFrame:
     """How often each word that is not blocked occurs in the documents. Logs how many occurrences were removed.
 
     Blocked words are counted like all others and taken out afterwards. An accumulator would count them
     again whenever a task is retried.
     """
-    occurrences = read_table(spark, data_dir, "documents").select(F.explode(words(F.col("text"))).alias("word"))
+    documents, cores = read_table(spark, data_dir, "documents"), spark.sparkContext.defaultParallelism
+    if documents.rdd.getNumPartitions() < cores:
+        # Counting a text's words costs far more than moving it to an idle core.
+        documents = documents.repartition(cores, "doc_id")
+    occurrences = documents.select(F.explode(words(F.col("text"))).alias("word"))
     counts = materialize(occurrences.groupBy("word").agg(F.count("*").alias("occurrences")))
     blocked = F.col("word").isin(*blocked_words)
     removed = counts.where(blocked).agg(F.sum("occurrences")).first()[0]

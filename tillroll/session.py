@@ -16,8 +16,10 @@ SESSION_DEFAULTS = {
     "spark.sql.ansi.enabled": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.ui.enabled": "false",
-    # Recording the Python call site of every expression makes building each micro-batch's plan slower.
+    # Each micro-batch builds the same plans again. These keep that cheap and let it reuse the generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "1000",
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)

@@ -27,6 +27,11 @@ def topic_orders(
     return good_orders(parse_messages(read_table(spark, data_dir, "order_messages"), ids), time_chars)
 
 
+def topic_timed_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The good orders of the whole topic whose time is a real moment, without their id fields."""
+    return timed_orders(parse_messages(read_table(spark, data_dir, "order_messages"), ids=()))
+
+
 def logged_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The readable requests of the access log."""
     return web_requests(read_table(spark, data_dir, "access_lines"))

@@ -46,7 +46,7 @@ stored_hours as (
     group by all
 ),
 hash_increments as (
-    select side, 'OrderCount2-' || day as counter_key,
+    select side, partition_id, msg_offset, 'OrderCount2-' || day as counter_key,
            unnest(['total', 'success', 'fee', 'total' || hour, 'success' || hour, 'fee' || hour]) as counter_field,
            unnest([1, paid::bigint, paid_amount, 1, paid::bigint, paid_amount]) as counter_value
     from good_orders

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 SCHEMAS = {
     "order_messages": "partition_id bigint, msg_offset bigint, arrived_at timestamp, msg_key string, msg_value string",
@@ -15,8 +16,9 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
-# A backlog of files is worked off in micro-batches of at most this many bytes for each core.
-BATCH_BYTES_PER_CORE = 256 << 20
+# A backlog of files is worked off in micro-batches of at most this many bytes.
+BATCH_BYTES_SETTING = "spark.tillroll.batchBytes"
+DEFAULT_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
@@ -48,8 +50,10 @@ def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def table_path(data_dir: str, table: str) -> str:
+    """Where a table lies, as one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def _file_stream(spark: SparkSession):
-    return spark.readStream.option("maxBytesPerTrigger", BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism)
+def _file_stream(spark: SparkSession) -> DataStreamReader:
+    default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))

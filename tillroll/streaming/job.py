@@ -5,6 +5,8 @@ after the job has written its output, and the tables skip a batch they already h
 neither loses nor doubles a row. No job uses a watermark: a message counts however late it comes.
 """
 
+import logging
+import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
@@ -20,6 +22,8 @@ from tillroll.operators.orders import parse_messages
 from tillroll.session import scratch_path, scratch_scope
 from tillroll.sinks.table import Table
 
+log = logging.getLogger(__name__)
+
 DEFAULT_BATCH_SECONDS = 5
 
 # Settings that a job runs with unless the session has its own.
@@ -101,8 +105,10 @@ class StreamJob(ABC):
             return writer.option("checkpointLocation", self.checkpoint_path()).start()
 
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        started = time.monotonic()
         with scratch_scope(self.spark), self._held(batch) as held:
             self.write_batch(held, batch_id)
+        log.info("%s: stored batch %d in %.1f s", self.store, batch_id, time.monotonic() - started)
 
     @contextmanager
     def _held(self, batch: DataFrame) -> Iterator[DataFrame]:

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.figures import FIGURES, order_figures, sums
-from tillroll.operators.offsets import end_offsets, latest_offsets
+from tillroll.operators.offsets import COUNTER_GROUP, end_offsets, latest_offsets
 from tillroll.operators.orders import parse_messages, with_order_columns
 from tillroll.session import scratch_path
 from tillroll.sinks.table import Table
@@ -14,8 +14,6 @@ from tillroll.sources.tables import read_table, table_path
 from tillroll.sources.topic import FolderTopic, Topic
 from tillroll.streaming.job import StreamJob
 
-DEFAULT_GROUP = "order_counters"
-
 
 class ResumingConsumer(StreamJob):
     """Takes over a consumer group's work and keeps figures per partition.
@@ -27,7 +25,7 @@ class ResumingConsumer(StreamJob):
     guarantees: that each partition is delivered in offset order.
     """
 
-    def __init__(self, spark: SparkSession, store: str, group: str = DEFAULT_GROUP):
+    def __init__(self, spark: SparkSession, store: str, group: str = COUNTER_GROUP):
         super().__init__(spark, store)
         self.group = group
         self.figures = Table(spark, f"{self.store}/figures", merge=_merge_figures)
@@ -86,7 +84,7 @@ def _merge_figures(figures: DataFrame) -> DataFrame:
     return figures.groupBy("partition_id").agg(*_range_ends(), *sums("consumed", *FIGURES))
 
 
-def stream_resume_from_offsets(spark: SparkSession, data_dir: str, group: str = DEFAULT_GROUP) -> DataFrame:
+def stream_resume_from_offsets(spark: SparkSession, data_dir: str, group: str = COUNTER_GROUP) -> DataFrame:
     """What a consumer gets when it resumes a group's work on the topic, and is then started a second time."""
     store = scratch_path(spark, "resuming-consumer")
     topic, commits = FolderTopic(table_path(data_dir, "order_messages")), read_table(spark, data_dir, "offset_commits")
