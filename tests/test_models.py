@@ -140,7 +140,7 @@ def test_equal_buyers_share_a_segment(spark, tmp_path, third_fee, segments):
     assert {buyer.userid: buyer.segment for buyer in buyers} == {"a": 0, "b": 0, "c": segments - 1}
 
 
-def test_a_scraper_posing_as_a_browser_is_proposed_and_people_are_not(spark, tmp_path):
+def test_quiet_and_busy_scrapers_posing_as_browsers_are_proposed_and_people_are_not(spark, tmp_path):
     # Made-up visitors: people in short visits, some behind one gateway, and crawlers that come every hour.
     browser = "Lantern/3.0 (Phone; Orbit 14)"
 
@@ -156,10 +156,11 @@ def test_a_scraper_posing_as_a_browser_is_proposed_and_people_are_not(spark, tmp
 
     lines = [line for user in range(40) for ip in (f"10.0.0.{user}", "203.0.113.1") for line in visit(ip, user)]
     lines += crawl("192.0.2.1", "Examplebot/1.0") + crawl("192.0.2.2", browser) + crawl("192.0.2.3", browser)
-    lines += crawl("10.9.9.9", browser, pages=1) + [None, "junk"]
+    lines += crawl("192.0.2.4", browser, pages=200) * 50 + crawl("10.9.9.9", browser, pages=1) + [None, "junk"]
     data_dir = write_tables(tmp_path, access_lines=enumerate(lines), block_entries=[("ip", "192.0.2.2")])
     result = access_bot_detection(spark, data_dir, tmp_path / "runs")
-    assert result.count() == 45
-    assert rows_of(result.where("proposed").select("ip")) == [("192.0.2.1",), ("192.0.2.3",)]
+    unlisted_bots = ["192.0.2.1", "192.0.2.3", "192.0.2.4"]
+    assert result.count() == 46
+    assert rows_of(result.where("proposed").select("ip")) == [(ip,) for ip in unlisted_bots]
     stored = run_sql(f"select * from '{tmp_path}/runs/*/proposed_entries/*.parquet' order by all", data_dir)
-    assert stored.to_pydict() == {"entry_kind": ["ip", "ip"], "entry_text": ["192.0.2.1", "192.0.2.3"]}
+    assert stored.to_pydict() == {"entry_kind": ["ip"] * 3, "entry_text": unlisted_bots}

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.agents import is_automated
-from tillroll.functions.moments import HOUR, floor_to
+from tillroll.functions.moments import DAY, HOUR
 from tillroll.models.logistic import fit_logistic, with_probability
 from tillroll.models.training import report_metrics, run_folder
 from tillroll.operators.blocklist import Blocklist
@@ -16,12 +16,15 @@ from tillroll.session import materialize
 from tillroll.sources.shop import logged_requests
 from tillroll.sources.tables import read_table
 
-BEHAVIOUR = ("hours_per_request", "paths_per_request", "unreferred_share", "anonymous_share", "asset_share")
+BEHAVIOUR = ("clock_coverage", "path_variety", "unreferred_share", "anonymous_share", "asset_share")
 
 # Fewer requests than this say too little to learn from an address or to propose it.
 MIN_REQUESTS = 5
 PROPOSAL_SCORE = 0.9
 
+# An address that requested this many different paths counts as fully varied, however often it repeated them.
+FULL_VARIETY_PATHS = 100
+
 # What a browser fetches along with a page.
 _ASSET_PATH = r"\.(js|css|png|jpe?g|gif|svg|webp|ico|woff2?|mp4)\z"
 
@@ -30,8 +33,10 @@ def address_behaviour(requests: DataFrame) -> DataFrame:
     """Per address: its requests, the ``BEHAVIOUR`` columns, and whether most of its agents are ``declared`` bots.
 
     People come in short visits, return to pages, follow links, sign in and load assets. Crawlers spread over
-    the hours and do little of that.
+    the hours of the day and do little of that. No measure fades as an address gets busier.
     """
+    hour_bit = F.pow(2, F.floor(F.pmod("moment", F.lit(DAY)) / HOUR)).cast("int")
+    many_paths = F.lit(FULL_VARIETY_PATHS)
 
     def share(condition: Column) -> Column:
         return F.count_if(condition) / F.count("*")
@@ -41,8 +46,8 @@ def address_behaviour(requests: DataFrame) -> DataFrame:
         .groupBy("ip")
         .agg(
             F.count("*").alias("requests"),
-            (F.count_distinct(floor_to(F.col("moment"), HOUR)) / F.count("*")).alias("hours_per_request"),
-            (F.count_distinct("path") / F.count("*")).alias("paths_per_request"),
+            (F.bit_count(F.bit_or(hour_bit)) / F.least(F.count("*"), F.lit(24))).alias("clock_coverage"),
+            (F.least(F.count_distinct("path"), many_paths) / F.least(F.count("*"), many_paths)).alias("path_variety"),
             share(F.col("referer").isin("", "-")).alias("unreferred_share"),
             share(F.isnull("userid")).alias("anonymous_share"),
             share(F.col("path").rlike(_ASSET_PATH)).alias("asset_share"),
