@@ -12,11 +12,14 @@ pytest.register_assert_rewrite("tests.compare")
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A local session in a zone with a half-hour offset and summer time, which no result may depend on."""
+    """A local session that retries a failed task once.
+
+    Its zone has a half-hour offset and summer time, which no result may depend on.
+    """
     session = build_session(
         "tillroll-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4, 2]",
             "spark.driver.memory": "4g",
             # Thousands of tiny jobs never repay the optimising compiler's work.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",

@@ -71,3 +71,7 @@ def write_tables(data_dir: Path, **tables: Iterable[tuple]) -> str:
 def rows_of(result: DataFrame) -> list[tuple]:
     """A result as sorted tuples, nulls first."""
     return sorted(map(tuple, result.collect()), key=lambda row: [(value is not None, value) for value in row])
+
+
+def physical_plan(result: DataFrame) -> str:
+    return result._jdf.queryExecution().executedPlan().toString()

@@ -1,8 +1,11 @@
 """Every query that has a SQL definition gives its rows."""
 
+import re
+
 import pytest
 
 from tests.compare import assert_matches_sql
+from tests.tables import physical_plan
 from tillroll.catalog import LOADS, QUERIES, REPORTS
 from tillroll.definitions import sql_definition
 
@@ -13,7 +16,9 @@ def defined(queries) -> list:
 
 @pytest.mark.parametrize("query", defined(QUERIES))
 def test_query_matches_its_definition_on_the_sample_tables(spark, small_tables, query):
-    assert_matches_sql(query(spark, small_tables), sql_definition(query), small_tables)
+    result = query(spark, small_tables)
+    assert_matches_sql(result, sql_definition(query), small_tables)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
 @pytest.mark.parametrize("query", defined(REPORTS + LOADS))

@@ -6,15 +6,11 @@ from bisect import bisect_left, bisect_right
 
 import pytest
 
-from tests.tables import log_line, message, record, rows_of, stamp, write_tables
+from tests.tables import log_line, message, physical_plan, record, rows_of, stamp, write_tables
 from tillroll.functions.moments import DAY
 from tillroll.plans import accounts, kpis, marketing, messages, payments, web, words
 
 
-def physical_plan(result) -> str:
-    return result._jdf.queryExecution().executedPlan().toString()
-
-
 def test_buyer_estimates_are_close_for_days_weeks_and_all_time(spark, tmp_path):
     buyers = {day: range(day * 3000, day * 3000 + size) for day, size in {0: 1, 1: 9000, 6: 40, 7: 6000, 30: 3}.items()}
     paid = [record(day * DAY, userid=str(user)) for day, users in buyers.items() for user in users] * 2

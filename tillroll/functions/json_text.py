@@ -1,7 +1,8 @@
 """Reading JSON objects exactly as they were sent. Single quotes and bare names are allowed.
 
 Senders spell nearly every message as a *plain* object: compact, flat, and with only text that needs no escapes.
-Its fields can be cut out of the text several times faster than ``from_json`` reads them.
+Its fields can be cut out of the text in about half the time that ``from_json`` takes. All other messages, and
+so every question of what is valid, are left to ``from_json``.
 """
 
 from pyspark.sql import Column

@@ -54,7 +54,10 @@ def load_requests(lines: DataFrame, target: str) -> CheckedLoad:
 def _load(
     source: DataFrame, judged: DataFrame, shape: Callable[[DataFrame], DataFrame], table: Table, target: str
 ) -> CheckedLoad:
-    """Replace both tables from ``judged``, the source rows with a ``reason``, and count what was written."""
+    """Replace both tables from ``judged``, the source rows with a ``reason``, and count what was written.
+
+    The source is read once for each table, so that no copy of it has to be kept in between.
+    """
     quarantine = Table(source.sparkSession, f"{target}/quarantine")
     quarantine.replace(judged.where(F.isnotnull("reason")).select(*source.columns, "reason"))
     table.replace(shape(judged.where(F.isnull("reason"))))

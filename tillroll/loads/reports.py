@@ -52,9 +52,14 @@ def _report_rows(orders: DataFrame, source: str) -> DataFrame:
 
 
 def batch_order_report(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The daily report as read back from the session's database after the whole batch path has run."""
+    """The daily report as read back from the session's database after the whole batch path has run.
+
+    A run without a ``target`` is a trial: it keeps no files and does not replace the real report table.
+    """
+    table = REPORT_TABLE if target else f"{REPORT_TABLE}_trial"
     target = target or scratch_path(spark, "order-report")
-    return publish_daily_report(read_table(spark, data_dir, "order_archive"), target, open_database(spark, target))
+    archive = read_table(spark, data_dir, "order_archive")
+    return publish_daily_report(archive, target, open_database(spark, target), table)
 
 
 def daily_report_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

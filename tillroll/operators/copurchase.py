@@ -19,7 +19,7 @@ from tillroll.operators.ordered import top_per_group
 from tillroll.session import materialize
 
 # The size of a block, and how many of its buyers are multiplied at a time.
-COURSES_PER_TILE = 1024
+COURSES_PER_TILE = 512
 BUYERS_PER_SHARD = 65_536
 BUYERS_PER_PRODUCT = 4096
 

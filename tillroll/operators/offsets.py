@@ -11,8 +11,3 @@ def latest_offsets(commits: DataFrame) -> DataFrame:
     """Where each group last said it stands in each partition. After a rewind that is not its highest offset."""
     latest = F.max(F.struct("committed_at", "until_offset"))
     return commits.groupBy("group_id", "partition_id").agg(latest["until_offset"].alias("committed_offset"))
-
-
-def end_offsets(messages: DataFrame) -> DataFrame:
-    """The offset after the last message of each partition."""
-    return messages.groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))

@@ -56,4 +56,6 @@ def table_path(data_dir: str, table: str) -> str:
 
 def _file_stream(spark: SparkSession) -> DataStreamReader:
     default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-    return spark.readStream.option("maxBytesPerTrigger", spark.conf.get(BATCH_BYTES_SETTING, str(default)))
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default))
+    # By default Spark would silently skip a file that is dated a week before the newest one.
+    return spark.readStream.options(maxBytesPerTrigger=batch_bytes, maxFileAge="36500d")

@@ -2,15 +2,20 @@
 
 import json
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Folder
+from tillroll.session import scratch_path
 from tillroll.sources.tables import read_path, stream_path
 
 KAFKA_SCHEME = "kafka://"
+KAFKA_FORMAT = "kafka"
+
+# What Spark's Kafka source takes in place of an offset for the oldest message of a partition.
+_EARLIEST_OFFSET = -2
 
 
 @dataclass(frozen=True)
@@ -41,19 +46,33 @@ class KafkaTopic:
         return {"kafka.bootstrap.servers": self.brokers, "topic": self.name, "kafka.acks": "all"}
 
     def stream(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
-        """The messages as a stream, from an offset for every partition if ``offsets`` are given."""
-        reader = spark.readStream.format("kafka").options(**self.stream_options(offsets), **_even_tasks(spark))
+        """The messages as a stream. With ``offsets`` it starts there, and reads any other partition whole."""
+        if offsets:
+            offsets = dict.fromkeys(self._ends(spark), _EARLIEST_OFFSET) | dict(offsets)
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**self.stream_options(offsets), **_even_tasks(spark))
         return from_kafka_records(reader.load())
 
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        """The ``end_offset`` after the last message of each partition, empty ones included."""
+        return spark.createDataFrame(list(self._ends(spark).items()), "partition_id bigint, end_offset bigint")
+
+    def _ends(self, spark: SparkSession) -> dict[int, int]:
+        # A stream that starts at the end fetches nothing, but reports where that is.
+        probe = replace(self, start_at="latest").stream(spark).writeStream.format("noop").trigger(availableNow=True)
+        query = probe.option("checkpointLocation", scratch_path(spark, "topic-ends")).start()
+        query.awaitTermination()
+        ends = json.loads(query.lastProgress.json)["sources"][0]["endOffset"][self.name]
+        return {int(partition): offset for partition, offset in ends.items()}
+
     def read(self, spark: SparkSession) -> DataFrame:
         """All messages that the brokers still hold."""
-        reader = spark.read.format("kafka").option("kafka.bootstrap.servers", self.brokers)
+        reader = spark.read.format(KAFKA_FORMAT).option("kafka.bootstrap.servers", self.brokers)
         return from_kafka_records(reader.options(subscribe=self.name, **_even_tasks(spark)).load())
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``msg_key`` and ``msg_value``, at least once: a retried task sends its messages again."""
         records = messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
-        records.write.format("kafka").options(**self.publish_options()).save()
+        records.write.format(KAFKA_FORMAT).options(**self.publish_options()).save()
 
 
 @dataclass(frozen=True)
@@ -72,7 +91,12 @@ class FolderTopic:
             F.col("msg_offset") >= F.coalesce(F.try_element_at(starts, F.col("partition_id")), "msg_offset")
         )
 
+    def end_offsets(self, spark: SparkSession) -> DataFrame:
+        """The ``end_offset`` after the last message of each partition."""
+        return self.read(spark).groupBy("partition_id").agg((F.max("msg_offset") + 1).alias("end_offset"))
+
     def read(self, spark: SparkSession) -> DataFrame:
+        """All messages in the folder."""
         return read_path(spark, self.path, "order_messages")
 
     def publish(self, messages: DataFrame) -> None:

@@ -180,7 +180,8 @@ class StatefulOrderJob(StreamJob):
 
 def preview(stream: DataFrame, rows: int = 10, **trigger) -> StreamingQuery:
     """Print the first rows of each batch, for a look at what a source delivers."""
-    return stream.writeStream.format("console").options(numRows=rows, truncate=False).trigger(**trigger).start()
+    writer = stream.writeStream.format("console").options(numRows=rows, truncate=False).trigger(**trigger)
+    return writer.option("checkpointLocation", scratch_path(stream.sparkSession, "preview")).start()
 
 
 @contextmanager

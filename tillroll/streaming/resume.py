@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.figures import FIGURES, order_figures, sums
-from tillroll.operators.offsets import COUNTER_GROUP, end_offsets, latest_offsets
+from tillroll.operators.offsets import COUNTER_GROUP, latest_offsets
 from tillroll.operators.orders import parse_messages, with_order_columns
 from tillroll.session import scratch_path
 from tillroll.sinks.table import Table
@@ -49,7 +49,7 @@ class ResumingConsumer(StreamJob):
     def _inherited_ranges(self, topic: Topic, commits: DataFrame) -> DataFrame:
         committed = latest_offsets(commits.where(F.col("group_id") == self.group))
         start = F.coalesce("committed_offset", "end_offset")
-        partitions = end_offsets(topic.read(self.spark)).join(committed, "partition_id", "left")
+        partitions = topic.end_offsets(self.spark).join(committed, "partition_id", "left")
         return partitions.select("partition_id", start.alias("from_offset"), start.alias("until_offset"))
 
     def saved_offsets(self) -> Mapping[int, int]:
