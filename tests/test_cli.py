@@ -45,7 +45,7 @@ def test_published_and_generated_orders_reach_the_counters(spark, tillroll, tmp_
     tillroll(f"{stream} --start-from {table_path(data_dir, 'counter_store')}")
     tillroll(f"generate --count 40 --target {tmp_path}/topic")
     tillroll(f"{stream} --start-from {table_path(data_dir, 'counter_store')} --strict")
-    tillroll(f"show hash-counters --store {tmp_path}/store --output {tmp_path}/out")
+    tillroll(f"show --store {tmp_path}/store --output {tmp_path}/out")
     totals = spark.read.parquet(f"{tmp_path}/out").where("counter_field = 'total'")
     assert sum(row.counter_value for row in totals.collect()) == 48
 
@@ -71,7 +71,7 @@ def test_compacting_keeps_the_result_and_lists_the_replaced_folders(spark, tillr
         tillroll(f"load-test --source {table_path(tmp_path, 'order_archive')} --target {tmp_path}/topic --seed {seed}")
         tillroll(f"stream grain-figures --source {tmp_path}/topic --store {tmp_path}/store --once")
     written = set(map(str, tmp_path.glob("store/*/part=*")))
-    tillroll(f"compact grain-figures --store {tmp_path}/store")
+    tillroll(f"compact --store {tmp_path}/store")
     assert set(capsys.readouterr().out.split()) == written
-    tillroll(f"show grain-figures --store {tmp_path}/store --output {tmp_path}/out")
+    tillroll(f"show --store {tmp_path}/store --output {tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out").select("total")) == [(4,)] * 3

@@ -1,5 +1,7 @@
 """Every query and streaming job of the library, as the command line offers them."""
 
+from pyspark.sql import SparkSession
+
 from tillroll.loads import checked, publish, repair, reports, strict
 from tillroll.models import bots, forecast, propensity, recommend, segments
 from tillroll.plans import accounts, counters, courses, kpis, marketing, messages, offsets, payments, trends, web, words
@@ -7,6 +9,7 @@ from tillroll.streaming import backfill, bursts, dashboard, landing, log_files,
 from tillroll.streaming import counters as live_counters
 from tillroll.streaming import web as live_web
 from tillroll.streaming import words as live_words
+from tillroll.streaming.job import StreamJob, store_owner
 
 REPORTS = (
     kpis.daily_kpis,
@@ -123,3 +126,10 @@ STREAM_JOBS = {
     "view-matches": live_web.ViewMatches,
     "word-filter": live_words.WordFilter,
 }
+
+
+def open_job(spark: SparkSession, store: str) -> StreamJob:
+    """The job that a store belongs to, with the settings that its rows depend on."""
+    owner = store_owner(spark, store)
+    job_types = {job_type.__name__: job_type for job_type in STREAM_JOBS.values()}
+    return job_types[owner["job"]](spark, store, **owner["settings"])

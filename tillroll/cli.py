@@ -9,7 +9,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.catalog import QUERIES, STREAM_JOBS
+from tillroll.catalog import QUERIES, STREAM_JOBS, open_job
 from tillroll.loads.publish import publish_archive, publish_load_test, to_messages
 from tillroll.loads.reports import REPORT_TABLE, publish_daily_report
 from tillroll.session import build_session, scratch_scope
@@ -88,12 +88,17 @@ def _add_batch_commands(commands) -> None:
 
 def _add_stream_commands(commands) -> None:
     streams = _subcommands(commands, "stream", "Run a streaming job.", "JOB")
-    results = _subcommands(commands, "show", "Read the stored result of a streaming job.", "JOB")
-    upkeep = _subcommands(commands, "compact", "Merge a stopped job's files and list those it no longer needs.", "JOB")
     for name, job in STREAM_JOBS.items():
-        _add_job_inputs(_job_command(streams, name, job, _stream), job)
-        _add_output(_job_command(results, name, job, _show))
-        _job_command(upkeep, name, job, _compact)
+        stream = _command(streams, name, job, command=_stream, job=job)
+        _add_store(stream)
+        _add_settings(stream, job)
+        _add_job_inputs(stream, job)
+
+    show = _command(commands, "show", _show, command=_show)
+    _add_store(show)
+    _add_output(show)
+
+    _add_store(_command(commands, "compact", _compact, command=_compact))
 
 
 def _add_topic_commands(commands) -> None:
@@ -129,11 +134,13 @@ def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _show(spark: SparkSession, args: argparse.Namespace) -> None:
-    _output(args.job(spark, args.store, **_settings(args, args.job)).result(), args)
+    """Read the stored result of a streaming job."""
+    _output(open_job(spark, args.store).result(), args)
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
-    for table in args.job(spark, args.store, **_settings(args, args.job)).tables():
+    """Merge a stopped job's files and list the folders that it no longer needs."""
+    for table in open_job(spark, args.store).tables():
         table.compact()
         for folder in table.leftovers():
             print(folder)
@@ -181,11 +188,8 @@ def _command(commands, name: str, documented: Callable, **defaults) -> argparse.
     return parser
 
 
-def _job_command(commands, name: str, job: type[StreamJob], command: Callable) -> argparse.ArgumentParser:
-    parser = _command(commands, name, job, command=command, job=job)
+def _add_store(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--store", required=True, help="folder of the job's tables and progress")
-    _add_settings(parser, job)
-    return parser
 
 
 def _keyword_defaults(target: Callable) -> dict:

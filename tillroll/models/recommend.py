@@ -71,8 +71,6 @@ class Recommender:
             related.toDF(*_PAIR, "pull")
             .unionByName(popular, allowMissingColumns=True)
             .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-            # One shuffle serves both the sums and the ranking. The catalogue bounds a user's rows.
-            .repartition("userid")
             .groupBy(*_PAIR)
             .agg(F.coalesce(F.sum("pull"), F.lit(0)).alias("pull"), F.count("owned").alias("owned"))
             .where(F.col("owned") == 0)

@@ -59,7 +59,11 @@ def offset_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     below = _messages_below(read_table(spark, data_dir, "order_messages"), steps.select("partition_id", "bound"))
 
     def weighted(value: str, weight: Callable[[Column], Column]) -> Column:
-        """The sum of ``value`` times ``weight(covering commits)`` over the messages below the last bound."""
+        """The sum of ``value`` times ``weight(covering commits)`` over the messages below the last bound.
+
+        The stretch between two bounds holds the running sum at its end less that at its start. So each bound
+        adds its running sum for the stretch before it and takes it off for the one after.
+        """
         before = weight(F.col("step_so_far") - F.col("step")).cast("bigint")
         after = weight(F.col("step_so_far")).cast("bigint")
         is_last = F.col("bounds_so_far") == F.col("bounds_overall")

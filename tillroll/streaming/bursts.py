@@ -25,6 +25,7 @@ class OrderBursts(OrderJob):
     """
 
     ids = ("userid",)
+    fixed_settings = ("gap", "min_orders")
 
     def __init__(
         self, spark: SparkSession, store: str, strict: bool = False, gap: int = 2 * MINUTE, min_orders: int = 5

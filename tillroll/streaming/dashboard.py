@@ -57,6 +57,7 @@ class CourseLeaderboard(OrderJob):
     """Each day's best-selling courses. A batch re-ranks only the days that it has a sale for."""
 
     ids = ("courseid",)
+    fixed_settings = ("places",)
 
     def __init__(self, spark: SparkSession, store: str, strict: bool = False, places: int = 10):
         super().__init__(spark, store, strict)

@@ -5,6 +5,7 @@ after the job has written its output, and the tables skip a batch they already h
 neither loses nor doubles a row. No job uses a watermark: a message counts however late it comes.
 """
 
+import json
 import logging
 import time
 from abc import ABC, abstractmethod
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillroll.files import Folder
 from tillroll.functions.moments import MINUTE_CHARS
 from tillroll.operators.orders import parse_messages
 from tillroll.session import scratch_path, scratch_scope
@@ -26,6 +28,8 @@ log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_SECONDS = 5
 
+_OWNER_FILE = "_job.json"
+
 # Settings that a job runs with unless the session has its own.
 STREAM_DEFAULTS = {
     # A batch is cached for seconds only, too briefly for compression to pay.
@@ -51,6 +55,12 @@ class StreamJob(ABC):
 
     output_mode = "append"
 
+    # The constructor's parameters that the stored rows depend on. A store keeps those of its first start.
+    fixed_settings: Sequence[str] = ()
+
+    # Whether ``write_batch`` uses its batch more than once, so that it is worth caching.
+    reuses_batch = True
+
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = str(store).rstrip("/")
@@ -97,13 +107,24 @@ class StreamJob(ABC):
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
     def checkpoint_path(self) -> str:
+        """Where Spark saves the job's progress and state."""
         return f"{self.store}/_checkpoint"
 
     def _start(self, inputs: Sequence[DataFrame], sink: Callable[[DataFrame, int], None], **trigger) -> StreamingQuery:
+        self._claim_store()
         writer = self.prepare(*inputs).writeStream.outputMode(self.output_mode).foreachBatch(sink).trigger(**trigger)
         with _session_defaults(self.spark, STREAM_DEFAULTS):
             return writer.option("checkpointLocation", self.checkpoint_path()).start()
 
+    def _claim_store(self) -> None:
+        """Refuse a store of another job or with other settings, whose rows would not add up with this job's."""
+        owner = {"job": type(self).__name__, "settings": {name: getattr(self, name) for name in self.fixed_settings}}
+        folder = Folder(self.spark, self.store)
+        if not folder.exists(_OWNER_FILE):
+            folder.create_text(_OWNER_FILE, json.dumps(owner))
+        elif (found := store_owner(self.spark, self.store)) != owner:
+            raise ValueError(f"{self.store} belongs to {found}, not to {owner}; use a new store")
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         with scratch_scope(self.spark), self._held(batch) as held:
@@ -113,7 +134,8 @@ class StreamJob(ABC):
     @contextmanager
     def _held(self, batch: DataFrame) -> Iterator[DataFrame]:
         """Keep the batch at hand, so that several outputs do not fetch and parse it again."""
-        batch.persist()
+        if self.reuses_batch:
+            batch.persist()
         try:
             yield batch
         finally:
@@ -178,6 +200,14 @@ class StatefulOrderJob(StreamJob):
         yield self.spark.read.schema(batch.schema).parquet(path)
 
 
+def store_owner(spark: SparkSession, store: str) -> dict:
+    """The class name of the ``job`` that first ran on a store, and its fixed ``settings``."""
+    folder = Folder(spark, store)
+    if not folder.exists(_OWNER_FILE):
+        raise FileNotFoundError(f"no job has run on {store}")
+    return json.loads(folder.read_text(_OWNER_FILE))
+
+
 def preview(stream: DataFrame, rows: int = 10, **trigger) -> StreamingQuery:
     """Print the first rows of each batch, for a look at what a source delivers."""
     writer = stream.writeStream.format("console").options(numRows=rows, truncate=False).trigger(**trigger)

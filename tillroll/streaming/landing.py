@@ -5,13 +5,15 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.moments import arrival_moment, day_text
 from tillroll.session import scratch_path
-from tillroll.sinks.table import Table, days_in
+from tillroll.sinks.table import Table
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.job import StreamJob
 
 
 class RawLanding(StreamJob):
-    """Writes every message once and unchanged to the folder of its arrival day."""
+    """Writes every message once and unchanged to the folder of its arrival day, and merges finished days' files."""
+
+    reuses_batch = False
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
@@ -22,14 +24,9 @@ class RawLanding(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.messages.append(batch, batch_id)
-        if days := days_in(batch, "arrival_day"):
-            self.merge_finished_days(before=min(days))
-
-    def merge_finished_days(self, before: str | None = None) -> None:
-        """Merge the small files of each day up to ``before``, or else up to the newest day."""
-        days = self.messages.writes_per_day()
-        before = before or max(days, default="")
-        self.messages.merge_small_writes(at_least=2, days=[day for day in days if day < before])
+        # A day is finished once a message has arrived on a later one.
+        finished_days = sorted(self.messages.writes_per_day())[:-1]
+        self.messages.merge_small_writes(at_least=2, days=finished_days)
 
     def result(self) -> DataFrame:
         """The manifest of what has been landed, per arrival day and partition."""
@@ -51,6 +48,4 @@ def stream_raw_log_landing(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_path(spark, "raw-landing")
     messages = stream_table(spark, data_dir, "order_messages")
     RawLanding(spark, store).rehearse_stop(messages)
-    job = RawLanding(spark, store).catch_up(messages)
-    job.merge_finished_days()
-    return job.result()
+    return RawLanding(spark, store).catch_up(messages).result()

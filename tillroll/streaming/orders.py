@@ -91,6 +91,7 @@ class UnpaidTimeouts(StatefulOrderJob):
     """
 
     ids = ("orderid",)
+    fixed_settings = ("patience",)
 
     def __init__(self, spark: SparkSession, store: str, patience: int = 30 * MINUTE):
         super().__init__(spark, store)

@@ -25,6 +25,8 @@ class ResumingConsumer(StreamJob):
     guarantees: that each partition is delivered in offset order.
     """
 
+    fixed_settings = ("group",)
+
     def __init__(self, spark: SparkSession, store: str, group: str = COUNTER_GROUP):
         super().__init__(spark, store)
         self.group = group

@@ -24,6 +24,8 @@ _INTEREST = ["userid", "courseid"]
 class WebTraffic(StreamJob):
     """Requests, errors and bytes sent per UTC minute. Unreadable lines are counted under a null minute."""
 
+    reuses_batch = False
+
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
         self.minutes = SumTable(spark, f"{self.store}/minutes", ["minute"])
@@ -62,6 +64,8 @@ class ViewMatches(StreamJob):
     account with every payment.
     """
 
+    fixed_settings = ("horizon",)
+
     def __init__(self, spark: SparkSession, store: str, horizon: int = 30 * MINUTE):
         super().__init__(spark, store)
         self.horizon = horizon

@@ -24,6 +24,8 @@ from tillroll.streaming.job import OrderJob, StatefulOrderJob
 class SlidingWindows(StatefulOrderJob):
     """The figures of overlapping windows, corrected whenever a late message comes. State is one row per window."""
 
+    fixed_settings = ("length", "slide")
+
     def __init__(self, spark: SparkSession, store: str, length: int = HOUR, slide: int = 5 * MINUTE):
         super().__init__(spark, store)
         self.length = length
@@ -49,6 +51,7 @@ class ClosedWindows(OrderJob):
     """
 
     ids = ID_COLUMNS
+    fixed_settings = ("length", "grace")
 
     def __init__(
         self, spark: SparkSession, store: str, strict: bool = False, length: int = 10 * MINUTE, grace: int = 10 * MINUTE

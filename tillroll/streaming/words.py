@@ -18,6 +18,8 @@ class WordFilter(StreamJob):
     The count is a stored table rather than an accumulator, so retries, replays and restarts do not change it.
     """
 
+    fixed_settings = ("blocked_words",)
+
     def __init__(self, spark: SparkSession, store: str, blocked_words: Sequence[str] = BLOCKED_WORDS):
         super().__init__(spark, store)
         self.blocked_words = sorted(set(blocked_words))
