@@ -8,7 +8,7 @@ import pytest
 
 from tests.tables import log_line, message, physical_plan, record, rows_of, stamp, write_tables
 from tillroll.functions.moments import DAY
-from tillroll.plans import accounts, kpis, marketing, messages, payments, web, words
+from tillroll.plans import accounts, kpis, marketing, messages, offsets, payments, web, words
 
 
 def test_buyer_estimates_are_close_for_days_weeks_and_all_time(spark, tmp_path):
@@ -62,6 +62,12 @@ def test_agent_families_count_every_request_by_day(spark, tmp_path):
     ]
 
 
+def test_corrections_make_up_for_exactly_what_the_audit_finds(spark, odd_tables):
+    audit = offsets.offset_commit_audit(spark, odd_tables).where("group_id = 'order_alerts'").collect()
+    fees = offsets.counter_corrections(spark, odd_tables, "order_alerts").where("counter_field = 'fee'").collect()
+    assert sum(row.counter_value for row in fees) == sum(row.missed_fee - row.extra_fee for row in audit) != 0
+
+
 def test_a_field_repeated_in_one_message_counts_once_with_its_last_value(spark, tmp_path):
     values = ['{"fee":"7","x":1,"fee":null}', '{"fee":null,"fee":""}']
     data_dir = write_tables(tmp_path, order_messages=[message(*numbered) for numbered in enumerate(values)])

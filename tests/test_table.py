@@ -4,7 +4,7 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.tables import rows_of
+from tests.tables import physical_plan, rows_of
 from tillroll.sinks import table as table_module
 from tillroll.sinks.table import KeyedTable, SumTable, Table, days_in
 
@@ -51,10 +51,10 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path, rows, by_day
 
 
 def test_seeding_happens_once(spark, tmp_path, rows):
-    table = Table(spark, tmp_path)
-    table.seed(rows(("d", 1)))
-    table.seed(rows(("d", 2)))
-    assert rows_of(table.read()) == [("d", 1)]
+    table = SumTable(spark, tmp_path, ["day"])
+    table.seed(rows(("d", 1), ("d", 2)))
+    table.seed(rows(("d", 4)))
+    assert rows_of(table.read()) == [("d", 3)]
 
 
 def test_days_have_their_own_folders_and_odd_ones_share_one(spark, tmp_path, rows):
@@ -99,6 +99,7 @@ def test_large_writes_stay_until_the_table_is_compacted(spark, tmp_path, rows, m
     table.compact()
     assert table.writes_per_day() == {"20240101": 1, "20240102": 1}
     assert table.leftovers() == replaced
+    assert "Exchange" not in physical_plan(table.read())
     assert rows_of(table.read()) == [("20240101", 3), ("20240102", 1)]
 
 

@@ -71,7 +71,8 @@ class Table:
     """A stored table, laid out by the day in the column ``by_day`` if one is named.
 
     ``merge`` combines rows of different writes when they are read or compacted, for example by adding up
-    counters. It must give the same result however the rows are grouped and ordered.
+    counters. It must give the same result however the rows are grouped and ordered. Each write must be merged
+    in itself, so a table of one write, such as a compacted one, is read without a shuffle.
     """
 
     def __init__(
@@ -97,6 +98,7 @@ class Table:
         return self._current().version
 
     def exists(self) -> bool:
+        """Whether anything has been written, even if it was no rows."""
         return self.version() > 0
 
     def last_batch(self) -> int | None:
@@ -135,7 +137,7 @@ class Table:
     def seed(self, rows: DataFrame) -> None:
         """Give the table its first rows. A table that has been written to is left alone."""
         if not self.exists():
-            self.append(rows)
+            self.append(self._merge(rows) if self._merge else rows)
 
     def merge_small_writes(self, at_least: int, days: Iterable[str] | None = None) -> None:
         """Rewrite the small writes of the table, or of each of the days, as one where there are ``at_least``."""
@@ -165,7 +167,9 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        return (self._merge(rows) if self._merge else rows).select(schema.names)
+        if self._merge and len(folders) > len(set(map(_day_of, folders))):
+            rows = self._merge(rows)
+        return rows.select(schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         part = uuid.uuid4().hex
@@ -203,7 +207,7 @@ class Table:
 
 
 class SumTable(Table):
-    """A table of counters: appended rows are increments, and every column but the keys is added up."""
+    """A table of counters: each write has one increment per key, and all other columns are added up."""
 
     def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], by_day: str | None = None):
         def add_up(rows: DataFrame) -> DataFrame:
