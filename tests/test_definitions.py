@@ -1,6 +1,7 @@
-"""Every query that has a SQL definition gives its rows."""
+"""Every query returns the columns that its documentation names and the rows that its SQL definition gives."""
 
 import re
+from pathlib import Path
 
 import pytest
 
@@ -9,18 +10,27 @@ from tests.tables import physical_plan
 from tillroll.catalog import LOADS, QUERIES, REPORTS
 from tillroll.definitions import sql_definition
 
+RESULTS_PAGE = Path(__file__).parents[1] / "docs" / "results.md"
 
-def defined(queries) -> list:
-    return [pytest.param(query, id=query.__name__) for query in queries if sql_definition(query)]
 
+def documented_columns(query) -> tuple[list[str], list[str]]:
+    """All columns, and those that identify a row."""
+    cell = re.search(rf"`{query.__name__}` \|.*\| (.*) \|", RESULTS_PAGE.read_text("utf-8")).group(1)
+    return re.findall(r"\w+", cell), re.findall(r"\*\*(\w+)\*\*", cell)
 
-@pytest.mark.parametrize("query", defined(QUERIES))
-def test_query_matches_its_definition_on_the_sample_tables(spark, small_tables, query):
+
+@pytest.mark.parametrize("query", QUERIES)
+def test_query_matches_its_documentation_and_definition_on_the_sample_tables(spark, small_tables, query):
     result = query(spark, small_tables)
-    assert_matches_sql(result, sql_definition(query), small_tables)
+    columns, key = documented_columns(query)
+    keys = list(map(repr, result.select(key).collect()))
+    assert result.columns == columns
+    assert len(set(keys)) == len(keys)
+    if definition := sql_definition(query):
+        assert_matches_sql(result, definition, small_tables)
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
 
 
-@pytest.mark.parametrize("query", defined(REPORTS + LOADS))
+@pytest.mark.parametrize("query", [query for query in REPORTS + LOADS if sql_definition(query)])
 def test_batch_query_matches_its_definition_on_odd_rows(spark, odd_tables, query):
     assert assert_matches_sql(query(spark, odd_tables), sql_definition(query), odd_tables) > 0

@@ -30,7 +30,7 @@ def archive(spark, records):
     return spark.createDataFrame(records, SCHEMAS["order_archive"])
 
 
-@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_lookup_equals_a_plain_join(spark, no_shortcuts, monkeypatch, how):
     monkeypatch.setattr(lookup, "HOT_KEYS", 2)
     rows = spark.range(900).selectExpr("case when id < 400 then 0 when id >= 600 then id % 50 end as key", "id")

@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.moments import HOUR_CHARS, arrival_moment, moment_text
+from tillroll.functions.moments import HOUR, HOUR_CHARS, arrival_moment, floor_to, moment_text
 from tillroll.functions.records import RECORD_COLUMNS
-from tillroll.operators.lookup import Lookup
+from tillroll.operators.lookup import lookup
 from tillroll.operators.orders import parse_messages
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 from tillroll.sinks.table import Table
 from tillroll.sources.tables import read_table
 
@@ -17,23 +17,27 @@ _UNIT = ["partition_id", "arrival_hour"]
 def load_clean_units(messages: DataFrame, target: str) -> DataFrame:
     """Replace ``<target>/records`` with the records of the units without a bad message, and report on all units.
 
-    Every unit is checked before anything is written. ``loaded`` is counted in the written table.
+    Every unit is checked before anything is written. Only the failed units are joined back to the messages,
+    so a healthy topic is not shuffled however large it is. ``loaded`` is counted in the written table.
     """
-    messages = messages.withColumn("arrival_hour", moment_text(arrival_moment(), HOUR_CHARS))
-    units = Lookup(
+    messages = messages.withColumn("hour", floor_to(arrival_moment(), HOUR))
+    arrival_hour = moment_text(F.col("hour"), HOUR_CHARS)
+    units = materialize(
         parse_messages(messages, ids=())
-        .groupBy(*_UNIT)
+        .groupBy("partition_id", "hour")
         .agg(
+            arrival_hour.alias("arrival_hour"),
             F.count("*").alias("messages"),
             F.count("reason").alias("bad"),
             F.min(F.when(F.isnotnull("reason"), F.col("msg_offset"))).alias("first_bad_offset"),
         )
     )
-    clean = units.join(messages, _UNIT).where(F.col("bad") == 0)
+    failed = units.where(F.col("bad") > 0).select("partition_id", "hour")
+    clean = lookup(messages, failed, failed.columns, "left_anti").withColumn("arrival_hour", arrival_hour)
     records = Table(messages.sparkSession, f"{target}/records")
     records.replace(parse_messages(clean).select(*_UNIT, "msg_offset", *RECORD_COLUMNS))
     loaded = records.read().groupBy(*_UNIT).agg(F.count("*").alias("loaded"))
-    return units.table.join(loaded, _UNIT, "left").fillna(0, "loaded")
+    return units.drop("hour").join(loaded, _UNIT, "left").fillna(0, "loaded")
 
 
 def strict_order_load(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -46,7 +46,7 @@ class SlidingWindows(StatefulOrderJob):
 class ClosedWindows(OrderJob):
     """Fixed windows whose figures are final ``grace`` seconds after their end; later messages are kept aside.
 
-    Lateness is judged by the broker's arrival time. A watermark would judge it by what happens to be read
+    Lateness goes by the broker's arrival time. With a watermark it would depend on what happens to be read
     first, and one order dated years ahead would close every window.
     """
 
