@@ -8,14 +8,14 @@ import numpy as np
 import pytest
 
 from tests.compare import run_sql
-from tests.tables import log_line, record, rows_of, write_tables
+from tests.tables import log_line, physical_plan, record, rows_of, write_tables
 from tillroll.functions.moments import DAY, HOUR
 from tillroll.models.bots import access_bot_detection
-from tillroll.models.forecast import hourly_order_forecast
+from tillroll.models.forecast import forecast_week, hourly_order_forecast
 from tillroll.models.propensity import payment_propensity_model
 from tillroll.models.recommend import course_recommendations
 from tillroll.models.segments import Segments, buyer_segments
-from tillroll.models.training import DEFAULT_TEST_FROM
+from tillroll.models.training import DEFAULT_TEST_FROM, midnight_of
 from tillroll.sources.shop import stored_timed_orders
 
 ODD_TEST_FROM = "20240310"
@@ -96,6 +96,12 @@ def test_the_forecast_ignores_rushes_outages_stray_dates_and_the_future(spark, t
     assert forecasts[1] == forecasts[0]
 
 
+def test_the_forecast_reads_only_its_nine_weeks_of_the_log(spark, small_tables, setting):
+    setting("spark.sql.maxMetadataStringLength", 1000)
+    plan = physical_plan(forecast_week(stored_timed_orders(spark, small_tables), midnight_of("20240212")))
+    assert "GreaterThanOrEqual(order_time,20231218000000), LessThanOrEqual(order_time,20240218235959)" in plan
+
+
 def test_recommendations_beat_best_sellers(spark, medium_tables, tmp_path):
     offers = offers_by_user(course_recommendations(spark, medium_tables, tmp_path))
     earlier, later = baskets(spark, medium_tables, DEFAULT_TEST_FROM)

@@ -26,7 +26,9 @@ def forecast_week(orders: DataFrame, week_start: int) -> DataFrame:
     """The ``forecast`` for each hour of the week, beside its ``actual`` count and that of the ``week_before``."""
     first, end = week_start - HISTORY_WEEKS * WEEK, week_start + WEEK
     start = F.col("start")
-    counts = orders.where(F.col("moment").between(first, end - 1)).groupBy(floor_to(F.col("moment"), HOUR)).count()
+    # Unlike one on the moment, a condition on the text lets the scan skip the rest of the log.
+    in_span = F.col("order_time").between(moment_text(F.lit(first)), moment_text(F.lit(end - 1)))
+    counts = orders.where(in_span).groupBy(floor_to(F.col("moment"), HOUR)).count()
     calendar = orders.sparkSession.range(first, end, HOUR, numPartitions=1).toDF("start")
     hours = calendar.join(counts.toDF("start", "actual"), "start", "left").fillna(0)
 

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.moments import moment_text
 from tillroll.models.training import DEFAULT_TEST_FROM, midnight_of, report_metrics, run_folder
 from tillroll.operators.copurchase import Purchases, closest_courses, purchased
 from tillroll.operators.lookup import Lookup, lookup
@@ -107,7 +108,7 @@ def course_recommendations(
     """Learn from purchases before ``test_from``, store each buyer's offers, and report how later ones bear them out."""
     folder = run_folder(spark, target, "course-recommendations")
     orders = stored_timed_orders(spark, data_dir)
-    is_past = F.col("moment") < midnight_of(test_from)
+    is_past = F.col("order_time") < moment_text(F.lit(midnight_of(test_from)))
     purchases = Purchases(orders.where(is_past))
     Recommender.fit(purchases).save(f"{folder}/model")
     model = Recommender.load(spark, f"{folder}/model")

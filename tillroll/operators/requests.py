@@ -51,6 +51,8 @@ def web_requests(lines: DataFrame) -> DataFrame:
     return parse_lines(lines).where(F.isnotnull("moment"))
 
 
-def course_views(requests: DataFrame) -> DataFrame:
+def course_views(lines: DataFrame) -> DataFrame:
     """The requests for a path below the course pages, with the rest of the path as ``courseid``."""
+    # A plain search rules most lines out before they are matched against the format.
+    requests = web_requests(lines.where(F.col("log_line").contains(f" {COURSE_PAGE_PREFIX}")))
     return requests.withColumn("courseid", after_prefix(F.col("path"), COURSE_PAGE_PREFIX)).where(is_given("courseid"))

@@ -9,6 +9,7 @@ from tillroll.operators.figures import figures_by, sums
 from tillroll.operators.requests import course_views
 from tillroll.operators.timeline import with_latest_event
 from tillroll.sources.shop import logged_requests, stored_timed_orders
+from tillroll.sources.tables import read_table
 
 NO_SOURCE = "(none)"
 
@@ -21,7 +22,7 @@ def course_view_conversion(spark: SparkSession, data_dir: str, within: int = DAY
     """
     interest = ["courseid", "userid"]
     moment = F.col("moment")
-    views = course_views(logged_requests(spark, data_dir)).where(~F.col("courseid").contains("/"))
+    views = course_views(read_table(spark, data_dir, "access_lines")).where(~F.col("courseid").contains("/"))
     payments = stored_timed_orders(spark, data_dir).where("paid").dropna(subset=interest)
     events = views.select(*interest, moment, moment.alias("viewed")).unionByName(
         payments.select(*interest, moment, moment.alias("bought")), allowMissingColumns=True

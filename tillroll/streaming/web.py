@@ -9,7 +9,7 @@ from tillroll.functions.moments import DAY, MINUTE, MINUTE_CHARS, day_text, floo
 from tillroll.functions.records import is_given
 from tillroll.operators.lookup import Lookup, lookup
 from tillroll.operators.orders import parse_messages, timed_orders
-from tillroll.operators.requests import course_views, parse_lines, web_requests
+from tillroll.operators.requests import course_views, parse_lines
 from tillroll.operators.timeline import with_latest_event
 from tillroll.session import materialize, scratch_path
 from tillroll.sinks.table import KeyedTable, SumTable, Table, days_in
@@ -78,7 +78,7 @@ class ViewMatches(StreamJob):
             .where("paid")
             .select("partition_id", "msg_offset", *_INTEREST, F.col("amount").alias("fee"), "moment", "day")
         )
-        views = course_views(web_requests(access_lines)).select(*_INTEREST, "line_id", "moment", "day")
+        views = course_views(access_lines).select(*_INTEREST, "line_id", "moment", "day")
         return payments.unionByName(views, allowMissingColumns=True).where(is_given("userid") & is_given("courseid"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
