@@ -209,8 +209,11 @@ def store_owner(spark: SparkSession, store: str) -> dict:
 
 
 def preview(stream: DataFrame, rows: int = 10, **trigger) -> StreamingQuery:
-    """Print the first rows of each batch, for a look at what a source delivers."""
-    writer = stream.writeStream.format("console").options(numRows=rows, truncate=False).trigger(**trigger)
+    """Print the first rows of each batch, for a look at what a source delivers.
+
+    Spark's console sink would collect the whole batch to do so.
+    """
+    writer = stream.writeStream.foreachBatch(lambda batch, _: batch.show(rows, truncate=200)).trigger(**trigger)
     return writer.option("checkpointLocation", scratch_path(stream.sparkSession, "preview")).start()
 
 
