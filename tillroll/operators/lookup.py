@@ -14,16 +14,13 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 # Compressed files can be any number of times smaller than their rows, so a snapshot is stored as it is.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
-# The busiest keys are each spread over SALTS tasks; any other key holds under 1/HOT_KEYS of the rows.
-HOT_KEYS = 1000
-SALTS = 512
-
 
 class Lookup:
     """A snapshot of a table with few rows per key, ready to be joined to large inputs.
 
     The snapshot is written and measured first. It is broadcast only if its uncompressed size is within
-    ``spark.tillroll.broadcastBytes``; otherwise the join shuffles and salts the input's busiest keys.
+    ``spark.tillroll.broadcastBytes``. Otherwise the join shuffles, and a key with more rows than one task's even
+    share is spread over as many tasks as it needs. No other key is copied.
     """
 
     def __init__(self, table: DataFrame):
@@ -33,25 +30,42 @@ class Lookup:
         limit = int(spark.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
         self.is_small = Folder(spark, path).size_in_bytes() <= limit
 
-    def join(self, rows: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-        """Join the table to ``rows``. The salt is a hash of the whole row, so rows of a key should differ."""
+    def join(
+        self, rows: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+    ) -> DataFrame:
+        """Join the table to ``rows``. The salt is a hash of the whole row, so rows of a key should differ.
+
+        ``counts`` has the keys and the ``count`` of their rows, or a number in proportion to it. Without it, a
+        shuffling join stores ``rows`` and counts the copy, so that they are computed only once.
+        """
         keys = list(keys)
         if self.is_small:
             return rows.join(F.broadcast(self.table), keys, how)
-        busiest = rows.groupBy(*keys).count().orderBy(F.desc("count")).limit(HOT_KEYS)
-        hot = F.broadcast(materialize(busiest.select(F.xxhash64(*keys).alias("_hot")).distinct()))
-        is_hot = F.isnotnull("_hot")
+        if counts is None:
+            rows = materialize(rows)
+            counts = rows.groupBy(*keys).count()
+        hot = F.broadcast(_hot_keys(counts, keys))
+        salts = F.coalesce("_salts", F.lit(1))
 
         def marked(side: DataFrame) -> DataFrame:
-            return side.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left")
+            return side.join(hot, F.xxhash64(*keys) == F.col("_hot"), "left").drop("_hot")
 
-        salt = F.when(is_hot, F.pmod(F.hash(*rows.columns), F.lit(SALTS))).otherwise(0)
-        every_salt = F.explode(F.sequence(F.lit(0), F.when(is_hot, SALTS - 1).otherwise(0)))
-        salted_rows = marked(rows).withColumn("_salt", salt).drop("_hot")
-        salted_table = marked(self.table).withColumn("_salt", every_salt).drop("_hot")
+        salted_rows = marked(rows).withColumn("_salt", F.pmod(F.hash(*rows.columns), salts)).drop("_salts")
+        salted_table = marked(self.table).withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1))).drop("_salts")
         return salted_rows.join(salted_table, [*keys, "_salt"], how).drop("_salt")
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner", counts: DataFrame | None = None
+) -> DataFrame:
     """Join ``table`` to ``rows`` through a ``Lookup`` that is used once."""
-    return Lookup(table).join(rows, keys, how)
+    return Lookup(table).join(rows, keys, how, counts)
+
+
+def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
+    """The hashes of the keys above one task's share, of which there are fewer than tasks, and their ``_salts``."""
+    tasks = int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hashed = materialize(counts.select(F.xxhash64(*keys).alias("_hot"), "count"))
+    share = max(1, (hashed.agg(F.sum("count")).first()[0] or 0) / tasks)
+    hot = hashed.where(F.col("count") > share).groupBy("_hot")
+    return materialize(hot.agg(F.ceil(F.max("count") / share).cast("int").alias("_salts")))
