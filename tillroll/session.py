@@ -1,10 +1,13 @@
 """Spark session set-up, and scratch space that every executor can reach."""
 
+import io
 import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from pathlib import Path
+from zipfile import ZipFile
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +26,7 @@ SESSION_DEFAULTS = {
 }
 
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
+_shipped_to: set[str] = set()
 
 
 def build_session(app_name: str = "tillroll", settings: dict[str, str] | None = None) -> SparkSession:
@@ -49,8 +53,7 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used before."""
-    parent = _scope.get() or f"{shared_folder(spark)}/tillroll-{spark.sparkContext.applicationId}"
-    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+    return f"{_scope.get() or _application_folder(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 @contextmanager
@@ -74,3 +77,25 @@ def materialize(rows: DataFrame, path: str | None = None, options: dict[str, str
     path = path or scratch_path(spark, "stage")
     rows.write.options(**options or {}).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
+
+
+def ship_library(spark: SparkSession) -> None:
+    """Make this package importable in the application's Python tasks, also on executors that join later."""
+    context = spark.sparkContext
+    package = Path(__file__).parent
+    # A package that was imported from an archive has come with ``--py-files``, which executors get anyway.
+    if context.applicationId in _shipped_to or not package.is_dir():
+        return
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for module in package.rglob("*.py"):
+            archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
+    folder = Folder(spark, _application_folder(spark))
+    name = f"{package.name}-{uuid.uuid4().hex}.zip"
+    folder.create(name, content.getvalue())
+    context.addPyFile(f"{folder.path}/{name}")
+    _shipped_to.add(context.applicationId)
+
+
+def _application_folder(spark: SparkSession) -> str:
+    return f"{shared_folder(spark)}/tillroll-{spark.sparkContext.applicationId}"
