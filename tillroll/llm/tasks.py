@@ -14,7 +14,9 @@ from tillroll.session import ship_library
 
 # The arrays made from a block of this size stay in the processor's cache.
 BLOCK_BYTES = 1 << 18
-BLOCK_ROWS = 128
+
+# Arrays with a line per text must stay small too, so in a block every text counts as at least this long.
+_LEAST_ROW_BYTES = 2048
 
 # Arrays are summed as tables with this many number columns.
 _SUM_COLUMNS = 32
@@ -22,13 +24,14 @@ _SUM_COLUMNS = 32
 Batches = Iterator[pa.RecordBatch]
 
 
-def blocks(values: pa.Array, max_bytes: int = BLOCK_BYTES, max_rows: int = BLOCK_ROWS) -> Iterator[slice]:
-    """Cut non-null strings or binaries into runs within both limits. A longer value is a run by itself."""
-    bytes_before = np.concatenate([[0], np.cumsum(pc.binary_length(values).to_numpy(), dtype=np.int64)])
+def blocks(values: pa.Array, max_bytes: int = BLOCK_BYTES) -> Iterator[slice]:
+    """Cut non-null strings or binaries into runs of at most ``max_bytes``. A longer value is a run by itself."""
+    sizes = np.maximum(pc.binary_length(values).to_numpy(), _LEAST_ROW_BYTES)
+    bytes_before = np.concatenate([[0], np.cumsum(sizes, dtype=np.int64)])
     start = 0
     while start < len(values):
         fitting = int(np.searchsorted(bytes_before, bytes_before[start] + max_bytes, "right")) - 1
-        end = min(max(fitting, start + 1), start + max_rows)
+        end = max(fitting, start + 1)
         yield slice(start, end)
         start = end
 
@@ -43,11 +46,13 @@ def arrow_function(compute: Callable[..., pa.Array], returns: str) -> Callable[.
     return F.arrow_udf(apply, returns)
 
 
-def map_texts(compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str) -> Column:
+def map_texts(
+    compute: Callable[[pa.Array], pa.Array], text: Column | str, returns: str, block_bytes: int = BLOCK_BYTES
+) -> Column:
     """The column that ``compute`` makes from blocks of whole texts, with null read as empty."""
 
     def by_block(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([compute(texts[block]) for block in blocks(texts)])
+        return pa.concat_arrays([compute(texts[block]) for block in blocks(texts, block_bytes)])
 
     return arrow_function(by_block, returns)(plain_text(text))
 
