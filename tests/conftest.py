@@ -5,6 +5,7 @@ import pytest
 
 from tests.odd_shop import build_odd_shop
 from tests.tables import write_tables
+from tillroll.operators.lookup import BROADCAST_BYTES_SETTING
 from tillroll.session import build_session
 
 pytest.register_assert_rewrite("tests.compare")
@@ -38,14 +39,20 @@ def spark(tmp_path_factory):
     return session
 
 
+def sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"], size))
+
+
 @pytest.fixture(scope="session")
 def small_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+    return sample_tables("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_tables() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return sample_tables("sf0.01")
 
 
 @pytest.fixture(scope="session")
@@ -70,3 +77,11 @@ def setting(spark):
     yield change
     for key in changed:
         spark.conf.unset(key)
+
+
+@pytest.fixture
+def no_shortcuts(setting):
+    """Plan as for large inputs: no broadcasts, and no merging of small partitions."""
+    setting(BROADCAST_BYTES_SETTING, 0)
+    setting("spark.sql.autoBroadcastJoinThreshold", -1)
+    setting("spark.sql.adaptive.coalescePartitions.enabled", False)

@@ -18,21 +18,12 @@ from tillroll.session import materialize
 from tillroll.sources.tables import SCHEMAS
 
 
-@pytest.fixture
-def no_shortcuts(setting):
-    """Plan as for large inputs: no broadcasts, and no merging of small partitions."""
-    setting(lookup.BROADCAST_BYTES_SETTING, 0)
-    setting("spark.sql.autoBroadcastJoinThreshold", -1)
-    setting("spark.sql.adaptive.coalescePartitions.enabled", False)
-
-
 def archive(spark, records):
     return spark.createDataFrame(records, SCHEMAS["order_archive"])
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_lookup_equals_a_plain_join(spark, no_shortcuts, monkeypatch, how):
-    monkeypatch.setattr(lookup, "HOT_KEYS", 2)
+def test_a_salted_lookup_equals_a_plain_join(spark, no_shortcuts, how):
     rows = spark.range(900).selectExpr("case when id < 400 then 0 when id >= 600 then id % 50 end as key", "id")
     table = spark.range(60).selectExpr("nullif(id % 40, 7) as key", "id as value")
     assert rows_of(lookup.lookup(rows, table, ["key"], how)) == rows_of(rows.join(table, "key", how))
