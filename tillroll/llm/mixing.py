@@ -29,6 +29,9 @@ Weights = Mapping[str | None, float]
 # numpy draws from fewer than 10**9 items, so blocks grow where a mix would have more than this many.
 _MAX_BLOCKS = 900_000_000
 
+# How many documents may be chosen by size to close the gap to a source's target.
+_CLOSING_DOCUMENTS = 3
+
 _SOURCES = pa.schema(
     {
         "source": pa.string(),
@@ -195,30 +198,31 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def _taken(streams: DataFrame) -> DataFrame:
     """A row for each ``epoch`` in which a document is taken, with its ``position`` in the source's stream.
 
-    The first document that would pass the target ends the stream. The gap that is left goes to the one remaining
-    document of that epoch which fits it best, unless leaving it open comes nearer.
+    The first document that would pass the target ends the stream. The gap that is left goes to the remaining
+    documents of that epoch which fit it best, one after the other, as long as they bring the stream nearer.
     """
     streams = streams.withColumn("goal", F.floor("target")).withColumns(
-        {"full_epochs": F.expr("goal div source_size"), "rest": F.col("goal") % F.col("source_size")}
+        {"last_epoch": F.expr("goal div source_size"), "rest": F.col("goal") % F.col("source_size")}
     )
+    columns = ["source_number", "key", "size", "epoch", "position"]
     fits = F.col("start") + F.col("size") <= F.col("rest")
-    in_turn = streams.withColumn("epoch", F.explode(F.sequence(F.lit(0), "full_epochs")))
-    in_turn = in_turn.where(fits | (F.col("epoch") < F.col("full_epochs")))
+    position = F.col("epoch") * F.col("source_size") + F.col("start")
+    taken = streams.withColumn("epoch", F.explode(F.sequence(F.lit(0), "last_epoch"))).withColumn("position", position)
+    taken = taken.where(fits | (F.col("epoch") < F.col("last_epoch"))).select(columns)
 
-    remaining = streams.where(~fits)
-    ends = remaining.groupBy("source_number").agg(F.min("start").alias("end"))
-    gap = F.col("target") - F.col("full_epochs") * F.col("source_size") - F.col("end")
+    remaining = streams.where(~fits).withColumnRenamed("last_epoch", "epoch")
+    ends = remaining.groupBy("source_number").agg(F.min(position).alias("position"))
+    ends = ends.withColumn("used", F.array().cast("array<bigint>"))
+    gap = F.col("target") - F.col("position")
     miss = F.abs(F.col("size") - gap)
-    offer = F.struct("key", "size", "source_size", F.col("full_epochs").alias("epoch"), F.col("end").alias("start"))
-    closing = (
-        remaining.join(F.broadcast(ends), "source_number")
-        .where(miss < gap)
-        .groupBy("source_number")
-        .agg(F.min_by(offer, F.struct(miss, "start")).alias("best"))
-        .select("source_number", "best.*")
-    )
-    position = F.col("epoch") * F.col("source_size") + F.col("start")
-    return in_turn.select(closing.columns).unionByName(closing).withColumn("position", position)
+    best = F.min_by(F.struct(*columns, F.array_append("used", F.col("start")).alias("used")), F.struct(miss, "start"))
+    for _ in range(_CLOSING_DOCUMENTS):
+        offers = remaining.join(F.broadcast(ends), "source_number")
+        offers = offers.where((miss < gap) & ~F.array_contains("used", F.col("start")))
+        closing = materialize(offers.groupBy("source_number").agg(best.alias("best")).select("best.*"))
+        taken = taken.unionByName(closing.select(columns))
+        ends = closing.select("source_number", (F.col("position") + F.col("size")).alias("position"), "used")
+    return taken
 
 
 def _coprime_from(start: int, modulus: int) -> int:
