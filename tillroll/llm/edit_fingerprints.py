@@ -7,13 +7,12 @@ samples that writing, near duplicates meet in bands of samples, and their true e
 Zhang, 2017).
 """
 
-from bisect import bisect_right
 from dataclasses import dataclass
 from functools import cached_property
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -35,6 +34,10 @@ _COIN_CHARACTERS = 251
 # A sample moves to a later step about ln(steps) times, so this many moves outlast any text.
 _SAMPLE_MOVES = 64
 
+# How many characters are walked together. For fewer than so many texts, a plain loop gives the same steps sooner.
+_CHARACTERS_PER_GROUP = 1 << 20
+_LEAST_GROUP = 16
+
 _PARITY_WORDS = 8
 _BUCKET = ["band", "samples"]
 
@@ -54,32 +57,63 @@ class EditEmbedding:
         """
         return arrow_function(self._fingerprint_batch, "array<array<bigint>>")(*map(plain_text, texts))
 
-    def fingerprint(self, text: str) -> np.ndarray:
-        """The bands of one text.
+    def bands(self, texts: pa.Array) -> np.ndarray:
+        """The fingerprints of non-null texts as the rows of a matrix. Texts of like length are walked together."""
+        samples = np.zeros((len(texts), *self._sample_steps.shape[:2]), np.uint8)
+        lengths = pc.utf8_length(texts).to_numpy()
+        waiting = np.argsort(-lengths)[: np.count_nonzero(lengths)]
+        while len(waiting):
+            group, waiting = np.split(waiting, [max(1, _CHARACTERS_PER_GROUP // lengths[waiting[0]])])
+            codes = [code_points(text) for text in texts.take(group).to_pylist()]
+            walked = self._walk_together(codes) if len(group) >= _LEAST_GROUP else map(self._walk_alone, codes)
+            samples[group] = list(map(self._sample, codes, walked))
+        return samples.reshape(len(texts), -1).view("<i8")
+
+    def _walk_alone(self, codes: np.ndarray) -> np.ndarray:
+        """By walk and character of the text: the first step at which the walk has left it."""
+        characters, last_coin = (codes % _COIN_CHARACTERS).astype(np.uint8).tobytes(), _COIN_STEPS - 1
+        departures = np.empty((self.walks, len(codes)), np.int64)
+        for walk in range(self.walks):
+            step, stays = 0, [row.tobytes() for row in self._stays[walk]]
+            departures[walk] = [step := step + stays[character][step & last_coin] for character in characters]
+        return departures
+
+    def _walk_together(self, texts: list[np.ndarray]) -> list[np.ndarray]:
+        """``_walk_alone`` for many texts, the longest first, as one vector operation per place."""
+        coin_rows = np.zeros((len(texts), len(texts[0])), np.int32)
+        for row, codes in zip(coin_rows, texts):
+            row[: len(codes)] = codes % _COIN_CHARACTERS * _COIN_STEPS
+        walk_starts = np.arange(self.walks, dtype=np.int32)[:, None] * self._stays[0].size
+        # Each place first holds where its coins are, and then the steps at which it is left.
+        places = np.ascontiguousarray(coin_rows.T)[:, None] + walk_starts
+        steps = np.zeros_like(places[0])
+        for place in places:
+            place += steps & (_COIN_STEPS - 1)
+            steps = np.add(steps, self._stays.take(place), out=place)
+        return [places[: len(codes), :, number].T for number, codes in enumerate(texts)]
+
+    def _sample(self, codes: np.ndarray, departures: np.ndarray) -> np.ndarray:
+        """One byte per sample, from the character written at its step.
 
         Every sample ranks all steps at random and takes the best one that the walk reaches. So it is spread evenly
         over a text of any length, and two texts agree in it about as often as their walks write the same character
         at a step of the longer one.
         """
-        samples = np.zeros(self._sample_steps.shape[:2], np.uint8)
-        codes = code_points(text)
-        characters = (codes % _COIN_CHARACTERS).astype(np.uint8).tobytes()
-        for walk in range(self.walks if text else 0):
-            departures = _departures(characters, self._stays[walk])
-            moves = self._sample_steps[walk]
-            steps = moves[np.arange(len(moves)), (moves < departures[-1]).sum(axis=1) - 1]
-            written = codes[list(map(bisect_right, repeat(departures), steps.tolist()))]
-            samples[walk] = scramble((steps * len(moves) + np.arange(len(moves))) << 21 | written) >> np.uint64(56)
-        return samples.ravel().view("<i8")
+        moves = self._sample_steps
+        reached = (moves >= departures[:, -1, None, None]).argmax(axis=2, keepdims=True) - 1
+        steps = np.take_along_axis(moves, reached, axis=2)[..., 0]
+        written = codes.take([own.searchsorted(at.astype(own.dtype), "right") for own, at in zip(departures, steps)])
+        return scramble((steps * moves.shape[1] + np.arange(moves.shape[1])) << 21 | written) >> np.uint64(56)
 
     @cached_property
-    def _stays(self) -> list[list[bytes]]:
+    def _stays(self) -> np.ndarray:
         """By walk, character and step of arrival: the steps until that character's coin says to move on."""
-        moves_on = np.random.default_rng([self.seed, 0]).integers(0, 2, (self.walks, _COIN_CHARACTERS, _COIN_STEPS), bool)
+        size = (self.walks, _COIN_CHARACTERS, _COIN_STEPS)
+        moves_on = np.random.default_rng([self.seed, 0]).integers(0, 2, size, bool)
         moves_on[..., -1] = True
         steps = np.arange(_COIN_STEPS, dtype=np.int16)
         next_move = np.minimum.accumulate(np.where(moves_on, steps, _COIN_STEPS)[..., ::-1], axis=-1)[..., ::-1]
-        return [[row.tobytes() for row in walk] for walk in (next_move - steps + 1).astype(np.uint8)]
+        return (next_move - steps + 1).astype(np.uint8)
 
     @cached_property
     def _sample_steps(self) -> np.ndarray:
@@ -92,8 +126,7 @@ class EditEmbedding:
 
     def _fingerprint_batch(self, *columns: pa.Array) -> pa.Array:
         encoded = pa.chunked_array(columns).dictionary_encode().combine_chunks()
-        distinct = np.stack([self.fingerprint(text.as_py()) for text in encoded.dictionary])
-        by_row = distinct[encoded.indices.to_numpy().reshape(len(columns), -1).T]
+        by_row = self.bands(encoded.dictionary)[encoded.indices.to_numpy().reshape(len(columns), -1).T]
         return pa.array(by_row.tolist(), pa.list_(pa.list_(pa.int64())))
 
 
@@ -216,12 +249,6 @@ def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return EditJoin().groups(read_corpus(spark, data_dir))
 
 
-def _departures(characters: bytes, stays: list[bytes]) -> list[int]:
-    """For each character, the first step at which the walk has left it."""
-    step, last_coin = 0, _COIN_STEPS - 1
-    return [step := step + stays[character][step & last_coin] for character in characters]
-
-
 def _bigram_parities(texts: pa.Array) -> pa.Array:
     """For each text, bits that tell whether an odd number of its character bigrams hash to them."""
     bits, parities = 64 * _PARITY_WORDS, []
