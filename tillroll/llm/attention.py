@@ -114,35 +114,43 @@ class Pass:
         self._context = (attention @ self._inputs).reshape(-1, shape.width)
         self._mixed = self._context @ weights.value
         self._mixed += self._own
-        self._hidden = self._mixed @ weights.hidden
-        self._hidden += weights.hidden_bias
-        np.tanh(self._hidden, out=self._hidden)
-        logits = self._hidden @ weights.output
-        logits += weights.output_bias
-        self._odds = _exp(logits)
-        self._total_odds = _row_sums(self._odds)
+        # From here on a place is a column, so that numpy works on long rows. A row of ones carries the bias.
+        self._hidden = np.empty((shape.hidden + 1, len(self._mixed)), attention.dtype)
+        self._hidden[-1] = 1
+        units = np.matmul(weights.hidden.T, self._mixed.T, out=self._hidden[:-1])
+        units += weights.hidden_bias[:, None]
+        np.tanh(units, out=units)
+        self._odds = _exp(np.vstack([weights.output, weights.output_bias]).T @ self._hidden)
+        self._total_odds = self._odds.sum(axis=0)
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of the given class at each predicting place."""
         return np.log(self._odds.take(self._cells(classes)) / self._total_odds).reshape(classes.shape)
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, Weights]:
-        """The embedding rows in use, and the gradients of the mean cross-entropy; the embedding's are of these rows."""
+        """The embedding rows in use, and the gradients of the mean cross-entropy; the embedding's are of these rows.
+
+        This works in the arrays of the pass, which is of no further use.
+        """
         weights, shape = self._weights, self._shape
         shares = (counted.ravel() / counted.sum()).astype(self._odds.dtype)
-        by_logits = self._odds * (shares / self._total_odds)[:, None]
+        by_logits = self._odds
+        by_logits *= shares / self._total_odds
         by_logits.ravel()[self._cells(classes)] -= shares
-        by_hidden = by_logits @ weights.output.T
-        by_hidden *= 1 - np.square(self._hidden)
-        by_mixed = by_hidden @ weights.hidden.T
-        by_context = by_mixed @ weights.value.T
+        by_output = self._hidden @ by_logits.T
+        by_hidden, units = weights.output @ by_logits, self._hidden[:-1]
+        by_hidden *= np.subtract(1, np.square(units, out=units), out=units)
+        by_mixed = by_hidden.T @ weights.hidden.T
+        by_context = by_mixed @ weights.value.T.copy()
         by_scores = self._by_window(by_context) @ self._inputs.mT
         by_scores -= self._by_window(_row_sums(by_context * self._context))
         by_scores *= self._attention
         by_queries = (by_scores @ self._inputs).reshape(-1, shape.width)
         by_inputs = self._attention.mT @ self._by_window(by_context)
         by_inputs += by_scores.mT @ self._queries
-        by_inputs[:, shape.overlap :] += self._by_window(by_mixed + by_queries @ self._query_key.T)
+        by_own = by_queries @ self._query_key.T.copy()
+        by_own += by_mixed
+        by_inputs[:, shape.overlap :] += self._by_window(by_own)
         by_query_key = self._own.T @ by_queries * shape.width**-0.5
         used, by_embedding = _sum_by_row(self._rows.ravel(), by_inputs.reshape(-1, shape.width))
         return used, Weights(
@@ -151,17 +159,17 @@ class Pass:
             query=by_query_key @ weights.key,
             key=by_query_key.T @ weights.query,
             value=self._context.T @ by_mixed,
-            hidden=self._mixed.T @ by_hidden,
-            hidden_bias=_row_sums(by_hidden.T),
-            output=self._hidden.T @ by_logits,
-            output_bias=_row_sums(by_logits.T),
+            hidden=(by_hidden @ self._mixed).T,
+            hidden_bias=_row_sums(by_hidden),
+            output=by_output[:-1],
+            output_bias=by_output[-1],
         )
 
     def _by_window(self, by_place: np.ndarray) -> np.ndarray:
         return by_place.reshape(len(self._rows), self._shape.stride, -1)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return np.arange(0, self._odds.size, self._odds.shape[1]) + classes.ravel()
+        return classes.ravel() * classes.size + np.arange(classes.size)
 
 
 def _exp(logits: np.ndarray) -> np.ndarray:

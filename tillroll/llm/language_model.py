@@ -16,9 +16,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.llm.attention import Pass, Shape, Weights, Windows
-from tillroll.llm.corpus import in_fold, read_corpus
+from tillroll.llm.corpus import in_fold, read_corpus, with_fields
 from tillroll.llm.learning import Adam
-from tillroll.llm.subwords import ID_TYPE, Subwords
+from tillroll.llm.subwords import ID_TYPE, Subwords, map_words
 from tillroll.llm.tasks import Batches, arrow_function, blocks, summed
 from tillroll.llm.unigrams import Unigrams
 from tillroll.session import materialize
@@ -126,7 +126,7 @@ class AttentionModel:
                     ids, following, counted = windows.take(order[start : start + _WINDOWS_PER_BATCH])
                     through = Pass(weights, self.table.rows.take(ids), self.shape)
                     rows, gradients = through.gradients(self.table.classes.take(following), counted)
-                    embedding_optimiser.step(gradients.embedding, rate, rows)
+                    embedding_optimiser.step_rows(rows, gradients.embedding, rate)
                     for optimiser, gradient in zip(optimisers, gradients[1:]):
                         optimiser.step(gradient, rate)
             change = np.rint((weights.flat() - self.weights.flat()) / _WEIGHT_UNIT).astype(np.int64)
@@ -145,8 +145,9 @@ def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords, shape: Sh
     """
     texts = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
     unigrams = Unigrams.fit(texts.where(~F.col("held_out")))
-    added = {"pieces": subwords.encode(), "tally": unigrams.tally(), "row": F.monotonically_increasing_id()}
-    encoded = materialize(texts.withColumns(added).drop("text"))
+    made = map_words("text", pieces=subwords.spelling, tally=unigrams.tally)
+    encoded = with_fields(texts, made, "pieces", "tally").drop("text")
+    encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
     model = AttentionModel.fit(encoded.where(~F.col("held_out")), subwords, shape)
     scored = unigrams.with_scores(encoded.withColumn("score", model.score()).drop("pieces"))
     return scored.select(*scored.drop("score").columns, "score")

@@ -14,13 +14,22 @@ class Adam:
 
     def __init__(self, values: np.ndarray):
         self._values = values
-        self._mean, self._square = np.zeros_like(values), np.zeros_like(values)
+        self._moments = np.zeros((2, *values.shape), values.dtype)
         self._steps = 0
 
-    def step(self, gradient: np.ndarray, rate: float, rows: np.ndarray | slice = slice(None)) -> None:
-        """Move against the gradient, which may be that of some ``rows`` only."""
+    def step(self, gradient: np.ndarray, rate: float) -> None:
+        self._values -= self._change(self._moments, gradient, rate)
+
+    def step_rows(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
+        """Move only some distinct rows, whose gradient is given."""
+        moments = self._moments.take(rows, axis=1)
+        self._values[rows] = self._values.take(rows, axis=0) - self._change(moments, gradient, rate)
+        self._moments[0][rows], self._moments[1][rows] = moments
+
+    def _change(self, moments: np.ndarray, gradient: np.ndarray, rate: float) -> np.ndarray:
         self._steps += 1
-        self._mean[rows] = mean = self.MEAN_DECAY * self._mean[rows] + (1 - self.MEAN_DECAY) * gradient
-        self._square[rows] = square = self.SQUARE_DECAY * self._square[rows] + (1 - self.SQUARE_DECAY) * gradient**2
+        mean, square = moments
+        mean += (1 - self.MEAN_DECAY) * (gradient - mean)
+        square += (1 - self.SQUARE_DECAY) * (gradient * gradient - square)
         correction = (1 - self.SQUARE_DECAY**self._steps) ** 0.5 / (1 - self.MEAN_DECAY**self._steps)
-        self._values[rows] -= rate * correction * mean / (np.sqrt(square) + 1e-8)
+        return rate * correction * mean / (np.sqrt(square) + 1e-8)

@@ -2,9 +2,11 @@
 
 import base64
 import os
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 from pathlib import Path
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +14,13 @@ import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import Column
 
-from tillroll.llm.tasks import map_texts
+from tillroll.llm.tasks import blocks, map_texts
 
 DEFAULT_VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 ID_TYPE = np.dtype("<u2")
 
 # Work is done once per distinct word of a block, so large blocks pay.
-WORD_BLOCK_BYTES = 8 << 20
+WORD_BLOCK_BYTES = 32 << 20
 
 # Each word is merged by itself, behind one space. Merging takes quadratic time, so long words go in stretches.
 _MERGED_TOGETHER = r" ?[^ ]{1,64}"
@@ -31,12 +33,33 @@ class Words:
     """
 
     def __init__(self, texts: pa.Array):
-        trimmed = pc.ascii_trim_whitespace(pc.ascii_lower(texts))
-        lists = pc.ascii_split_whitespace(pc.if_else(pc.equal(trimmed, ""), None, trimmed))
-        encoded = lists.flatten().dictionary_encode()
+        trimmed = (pc.ascii_trim_whitespace(pc.ascii_lower(texts[block])) for block in blocks(texts))
+        lists = pa.chunked_array(pc.ascii_split_whitespace(pc.if_else(pc.equal(own, ""), None, own)) for own in trimmed)
+        encoded = pc.list_flatten(lists).dictionary_encode().combine_chunks()
         self.distinct, self.indices = encoded.dictionary, encoded.indices.to_numpy()
         self.counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         self.bounds = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.int32)
+        # Arrow would keep the split texts' memory for itself, while what follows needs as much from numpy.
+        del lists
+        pa.default_memory_pool().release_unused()
+
+
+class WordFunction(NamedTuple):
+    """Makes one value of the type ``returns`` for each text of a block."""
+
+    compute: Callable[[Words], pa.Array]
+    returns: str
+
+
+def map_words(text: Column | str, **functions: WordFunction) -> Column:
+    """A struct with a field for each function. The whole text, null read as empty, is split only once for all."""
+
+    def compute(texts: pa.Array) -> pa.Array:
+        words = Words(texts)
+        return pa.StructArray.from_arrays([function.compute(words) for function in functions.values()], list(functions))
+
+    fields = ", ".join(f"{name}: {function.returns}" for name, function in functions.items())
+    return map_texts(compute, text, f"struct<{fields}>", WORD_BLOCK_BYTES)
 
 
 @dataclass(frozen=True)
@@ -59,7 +82,12 @@ class Subwords:
 
     def encode(self, text: Column | str = "text") -> Column:
         """The ids of all of a text's words, as a binary with two bytes for each. Null is read as empty."""
-        return map_texts(self._encode_block, text, "binary", WORD_BLOCK_BYTES)
+        return map_words(text, pieces=self.spelling)["pieces"]
+
+    @property
+    def spelling(self) -> WordFunction:
+        """``encode`` for use beside other functions of the words."""
+        return WordFunction(self._spell, "binary")
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
@@ -70,9 +98,9 @@ class Subwords:
     def _starts_word(self) -> np.ndarray:
         return np.array([piece.startswith(b" ") for piece in self.pieces])
 
-    def _encode_block(self, texts: pa.Array) -> pa.Array:
-        words = Words(texts)
-        ids = self._merger.encode_to_numpy(" ".join(["", *words.distinct.to_numpy(zero_copy_only=False)]))
+    def _spell(self, words: Words) -> pa.Array:
+        spaced = pa.ListArray.from_arrays([0, len(words.distinct)], pc.utf8_replace_slice(words.distinct, 0, 0, " "))
+        ids = self._merger.encode_to_numpy(pc.binary_join(spaced, "")[0].as_py())
         offsets = np.append(np.flatnonzero(self._starts_word[ids]), len(ids)) * ID_TYPE.itemsize
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype(ID_TYPE))]
         spelled = pa.Array.from_buffers(pa.binary(), len(words.distinct), buffers).take(words.indices)

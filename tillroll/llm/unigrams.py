@@ -7,18 +7,18 @@ from math import log10
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import plain_text
-from tillroll.llm.subwords import WORD_BLOCK_BYTES, Words
-from tillroll.llm.tasks import Batches, blocks, map_batches, map_texts
+from tillroll.llm.subwords import WORD_BLOCK_BYTES, WordFunction, Words
+from tillroll.llm.tasks import Batches, blocks, map_batches
 from tillroll.session import materialize
 
 SMOOTHING = 0.5
 
 _LONGEST_FREQUENT_BYTES = 40
-_TALLY = "words bigint, known bigint, log_counts double, rare array<struct<word: string, times: bigint>>"
+_TALLY = "struct<words: bigint, known: bigint, log_counts: double, rare: array<struct<word: string, times: bigint>>>"
 
 
 @dataclass(frozen=True)
@@ -55,24 +55,27 @@ class Unigrams:
             distinct=sum(row.words for row in tiers) + (ends > 0),
         )
 
-    def tally(self, text: Column | str = "text") -> Column:
+    @property
+    def tally(self) -> WordFunction:
         """What ``with_scores`` needs of a text: sums over its frequent words, and a list of the others."""
-        known_words, log_counts = self.frequent["word"], np.log10(self.frequent["count"].to_numpy() + SMOOTHING)
-
-        def tally_block(texts: pa.Array) -> pa.Array:
-            words = Words(texts)
-            places = pc.index_in(words.distinct, known_words).fill_null(len(log_counts)).to_numpy()
-            owners = np.repeat(np.arange(len(texts)), words.counts)
-            sums = np.bincount(owners, np.append(log_counts, 0)[places][words.indices], len(texts)).astype(float)
-            is_rare, stride = (places == len(log_counts))[words.indices], len(places) + 1
-            pairs, times = np.unique_counts(owners[is_rare] * stride + words.indices[is_rare])
+        frequent_words = self.frequent["word"]
+        log_counts = np.append(np.log10(self.frequent["count"].to_numpy() + SMOOTHING), 0)
+
+        def tally_block(words: Words) -> pa.Array:
+            places = pc.index_in(words.distinct, frequent_words).fill_null(len(frequent_words)).to_numpy()
+            own_logs, stride = log_counts[places], len(places) + 1
+            sums = np.array([own_logs.take(own).sum() for own in np.split(words.indices, words.bounds[1:-1])])
+            rare_places = np.flatnonzero((places == len(frequent_words))[words.indices])
+            rare_counts = np.diff(np.searchsorted(rare_places, words.bounds))
+            text_keys = np.arange(len(words.bounds)) * stride
+            pairs = np.repeat(text_keys[:-1], rare_counts) + words.indices[rare_places]
+            pairs, times = np.unique(pairs, return_counts=True)
             rare = pa.StructArray.from_arrays([words.distinct.take(pairs % stride), times], ["word", "times"])
-            bounds = np.searchsorted(pairs, np.arange(len(texts) + 1) * stride).astype(np.int32)
-            known = words.counts - np.bincount(owners[is_rare], minlength=len(texts))
-            columns = [words.counts.astype(np.int64), known, sums, pa.ListArray.from_arrays(bounds, rare)]
+            rare = pa.ListArray.from_arrays(np.searchsorted(pairs, text_keys).astype(np.int32), rare)
+            columns = [words.counts.astype(np.int64), words.counts - rare_counts, sums, rare]
             return pa.StructArray.from_arrays(columns, ["words", "known", "log_counts", "rare"])
 
-        return map_texts(tally_block, text, _TALLY, WORD_BLOCK_BYTES)
+        return WordFunction(tally_block, _TALLY)
 
     def with_scores(self, tallied: DataFrame) -> DataFrame:
         """Turn the columns ``tally`` and ``row``, a unique number, of a stored table into four others.
