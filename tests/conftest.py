@@ -2,9 +2,10 @@ import os
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.odd_shop import build_odd_shop
-from tests.tables import write_tables
+from tests.tables import physical_plan, write_tables
 from tillroll.operators.lookup import BROADCAST_BYTES_SETTING
 from tillroll.session import build_session
 
@@ -68,15 +69,18 @@ def odd_tables(odd_shop, tmp_path_factory) -> str:
 @pytest.fixture
 def setting(spark):
     """Change session settings for one test."""
-    changed = []
+    earlier = {}
 
     def change(key: str, value) -> None:
-        changed.append(key)
+        earlier.setdefault(key, spark.conf.get(key, None))
         spark.conf.set(key, value)
 
     yield change
-    for key in changed:
-        spark.conf.unset(key)
+    for key, value in earlier.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture
@@ -85,3 +89,17 @@ def no_shortcuts(setting):
     setting(BROADCAST_BYTES_SETTING, 0)
     setting("spark.sql.autoBroadcastJoinThreshold", -1)
     setting("spark.sql.adaptive.coalescePartitions.enabled", False)
+
+
+@pytest.fixture
+def written_plans(setting, monkeypatch) -> list[str]:
+    """The physical plan of everything that the test writes as Parquet, intermediate tables included."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer, *arguments, **options):
+        plans.append(physical_plan(writer._df))
+        write(writer, *arguments, **options)
+
+    setting("spark.sql.maxMetadataStringLength", 2000)
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return plans

@@ -1,6 +1,7 @@
 """The models' quality on held-out orders, and that nothing from the test period reaches them."""
 
 import json
+import random
 from collections import Counter, defaultdict
 from pathlib import Path
 
@@ -8,8 +9,9 @@ import numpy as np
 import pytest
 
 from tests.compare import run_sql
-from tests.tables import log_line, physical_plan, record, rows_of, write_tables
+from tests.tables import log_line, record, rows_of, write_tables
 from tillroll.functions.moments import DAY, HOUR
+from tillroll.models import recommend
 from tillroll.models.bots import access_bot_detection
 from tillroll.models.forecast import forecast_week, hourly_order_forecast
 from tillroll.models.propensity import payment_propensity_model
@@ -19,6 +21,7 @@ from tillroll.models.training import DEFAULT_TEST_FROM, midnight_of
 from tillroll.sources.shop import stored_timed_orders
 
 ODD_TEST_FROM = "20240310"
+BROWSER = "Lantern/3.0 (Phone; Orbit 14)"
 
 
 def saved_metrics(target: Path) -> dict:
@@ -96,10 +99,15 @@ def test_the_forecast_ignores_rushes_outages_stray_dates_and_the_future(spark, t
     assert forecasts[1] == forecasts[0]
 
 
-def test_the_forecast_reads_only_its_nine_weeks_of_the_log(spark, small_tables, setting):
-    setting("spark.sql.maxMetadataStringLength", 1000)
-    plan = physical_plan(forecast_week(stored_timed_orders(spark, small_tables), midnight_of("20240212")))
-    assert "GreaterThanOrEqual(order_time,20231218000000), LessThanOrEqual(order_time,20240218235959)" in plan
+def test_the_forecast_learns_from_history_however_old(spark, tmp_path):
+    history = [record(hour * HOUR) for hour in range(-20 * 168, -8 * 168)] * 3 + [record(-day * 99 * DAY) for day in range(2, 99)]
+    week = hourly_order_forecast(spark, write_tables(tmp_path, order_archive=history), test_from=ODD_TEST_FROM)
+    assert [row.forecast for row in week.collect()] == pytest.approx([3] * 168)
+
+
+def test_the_forecast_skips_the_log_after_its_week(spark, small_tables, written_plans):
+    forecast_week(stored_timed_orders(spark, small_tables), midnight_of("20240212"))
+    assert "LessThan(order_time,20240219000000)" in written_plans[0]
 
 
 def test_recommendations_beat_best_sellers(spark, medium_tables, tmp_path):
@@ -114,7 +122,8 @@ def test_recommendations_beat_best_sellers(spark, medium_tables, tmp_path):
     assert list(saved_metrics(tmp_path).values()) == pytest.approx([len(returning), *rates])
 
 
-def test_every_buyer_is_offered_unowned_courses_until_they_run_out(spark, odd_tables):
+def test_every_buyer_is_offered_unowned_courses_until_they_run_out(spark, odd_tables, no_shortcuts, monkeypatch):
+    monkeypatch.setattr(recommend, "COURSES_PER_BLOCK", 4)
     offers = offers_by_user(course_recommendations(spark, odd_tables, test_from=ODD_TEST_FROM, places=5))
     earlier, _ = baskets(spark, odd_tables, ODD_TEST_FROM)
     catalogue = set().union(*earlier.values())
@@ -124,6 +133,10 @@ def test_every_buyer_is_offered_unowned_courses_until_they_run_out(spark, odd_ta
         assert len(offers[user]) == min(5, len(catalogue - own))
 
 
+def test_without_purchases_nothing_is_offered(spark, tmp_path):
+    assert course_recommendations(spark, write_tables(tmp_path)).collect() == []
+
+
 def test_segments_are_tight_and_the_saved_model_assigns_alike(spark, medium_tables, tmp_path):
     result = buyer_segments(spark, medium_tables, tmp_path)
     buyers = result.toPandas()
@@ -148,12 +161,10 @@ def test_equal_buyers_share_a_segment(spark, tmp_path, third_fee, segments):
 
 def test_quiet_and_busy_scrapers_posing_as_browsers_are_proposed_and_people_are_not(spark, tmp_path):
     # Made-up visitors: people in short visits, some behind one gateway, and crawlers that come every hour.
-    browser = "Lantern/3.0 (Phone; Orbit 14)"
-
     def visit(ip: str, user: int) -> list[str]:
         paths = ["/", "/app.js", "/cart", "/", "/cart", f"/course/{user}"]
         return [
-            log_line(user * HOUR + step, ip, user, f"GET {path} HTTP/1.1", referer="/" if step else "-", agent=browser)
+            log_line(user * HOUR + step, ip, user, f"GET {path} HTTP/1.1", referer="/" if step else "-", agent=BROWSER)
             for step, path in enumerate(paths)
         ]
 
@@ -161,8 +172,8 @@ def test_quiet_and_busy_scrapers_posing_as_browsers_are_proposed_and_people_are_
         return [log_line(page * HOUR, ip, request=f"GET /course/{page} HTTP/1.1", agent=agent) for page in range(pages)]
 
     lines = [line for user in range(40) for ip in (f"10.0.0.{user}", "203.0.113.1") for line in visit(ip, user)]
-    lines += crawl("192.0.2.1", "Examplebot/1.0") + crawl("192.0.2.2", browser) + crawl("192.0.2.3", browser)
-    lines += crawl("192.0.2.4", browser, pages=200) * 50 + crawl("10.9.9.9", browser, pages=1) + [None, "junk"]
+    lines += crawl("192.0.2.1", "Examplebot/1.0") + crawl("192.0.2.2", BROWSER) + crawl("192.0.2.3", BROWSER)
+    lines += crawl("192.0.2.4", BROWSER, pages=200) * 50 + crawl("10.9.9.9", BROWSER, pages=1) + [None, "junk"]
     data_dir = write_tables(tmp_path, access_lines=enumerate(lines), block_entries=[("ip", "192.0.2.2")])
     result = access_bot_detection(spark, data_dir, tmp_path / "runs")
     unlisted_bots = ["192.0.2.1", "192.0.2.3", "192.0.2.4"]
@@ -170,3 +181,16 @@ def test_quiet_and_busy_scrapers_posing_as_browsers_are_proposed_and_people_are_
     assert rows_of(result.where("proposed").select("ip")) == [(ip,) for ip in unlisted_bots]
     stored = run_sql(f"select * from '{tmp_path}/runs/*/proposed_entries/*.parquet' order by all", data_dir)
     assert stored.to_pydict() == {"entry_kind": ["ip"] * 3, "entry_text": unlisted_bots}
+
+
+def test_unseen_listed_addresses_are_recalled_by_their_rhythm_alone(spark, tmp_path):
+    # Made-up visitors who all ask for the same pages within one hour: scripts on a steady beat, people in fits.
+    draw = random.Random(0)
+    scripts = {f"192.0.2.{n}": [step * (20 + n) + draw.randrange(3) for step in range(30)] for n in range(45)}
+    people = {f"10.0.0.{n}": sorted(draw.sample(range(2400), 30)) for n in range(200)}
+    visitors = (scripts | people).items()
+    lines = [log_line(second, ip, agent=BROWSER) for ip, seconds in visitors for second in seconds]
+    data_dir = write_tables(tmp_path, access_lines=enumerate(lines), block_entries=[("ip", ip) for ip in scripts])
+    access_bot_detection(spark, data_dir, tmp_path / "runs")
+    quality = saved_metrics(tmp_path / "runs")
+    assert quality["held_out_listed"] >= 10 and quality["listed_recall"] >= 0.9 and quality["others_flagged"] == 0

@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import ArithmeticException
 from pyspark.sql import functions as F
 
-from tests.tables import record, rows_of
+from tests.tables import physical_plan, record, rows_of
 from tillroll.operators import components, copurchase, lookup, ordered, pagerank
 from tillroll.operators.figures import figures_by, window_figures
 from tillroll.operators.orders import good_orders, timed_orders
@@ -35,6 +35,20 @@ def test_a_salted_lookup_spreads_a_hot_key_over_the_tasks(spark, no_shortcuts):
     assert max(Counter(row[0] for row in joined.select(F.spark_partition_id()).collect()).values()) < 1500
 
 
+def test_a_salted_lookup_computes_its_input_once_and_copies_only_hot_keys(spark, no_shortcuts, setting):
+    setting("spark.sql.shuffle.partitions", 10)
+    computed = spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    rows = spark.range(1000).selectExpr("if(id < 350, 0, id) as key", "id").mapInArrow(counting, "key long, id long")
+    assert lookup.lookup(rows, spark.range(1000).toDF("key"), ["key"]).count() == computed.value == 1000
+    assert [row._salts for row in lookup._hot_keys(rows.groupBy("key").count(), ["key"]).collect()] == [28]
+
+
 def test_previous_rows_are_found_across_ranges(spark, no_shortcuts):
     rows = [("hot", n) for n in range(200)] + [("a", 5), ("z", 1), ("z", 2)]
     random.Random(0).shuffle(rows)
@@ -55,10 +69,16 @@ def test_running_sums_carry_over_chunks(spark, no_shortcuts, monkeypatch):
     )
 
 
-def test_row_numbers_follow_the_files_order(spark, no_shortcuts):
-    stored = materialize(spark.range(100).orderBy(F.desc("id")))
-    assert len(stored.inputFiles()) > 1
-    assert rows_of(ordered.with_row_numbers(stored, "number")) == [(n, 99 - n) for n in range(100)]
+def test_ranks_follow_the_order_across_tasks(spark, no_shortcuts):
+    ranked = ordered.with_ranks(spark.range(99, -1, -1), ["id"], "number")
+    assert len(ranked.inputFiles()) > 1
+    assert rows_of(ranked) == [(n, n) for n in range(100)]
+
+
+def test_stored_rows_are_numbered_without_gaps_or_a_shuffle(spark, no_shortcuts):
+    numbered = ordered.with_row_numbers(materialize(spark.range(100, numPartitions=7).where("id not between 9 and 60")), "n")
+    assert sorted(row.n for row in numbered.collect()) == list(range(48))
+    assert "Exchange" not in physical_plan(numbered)
 
 
 def test_runs_end_at_pauses_longer_than_the_gap(spark):

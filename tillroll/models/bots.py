@@ -1,81 +1,137 @@
 """Finding addresses that behave like crawlers or scrapers.
 
 Addresses that are on the blocklist, or whose agents admit to being automated, serve as known bots. The model
-learns their behaviour, not their names, so it also finds the scraper that passes itself off as a browser.
+learns their behaviour, not their names, so it also finds the scraper that passes itself off as a browser. Every
+address is learnt from and scored, with a weight that grows with its requests.
 """
 
+from pyspark.ml.classification import LogisticRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.agents import is_automated
-from tillroll.functions.moments import DAY, HOUR
+from tillroll.functions.moments import DAY, HOUR, MINUTE
 from tillroll.models.logistic import fit_logistic, with_probability
 from tillroll.models.training import report_metrics, run_folder
 from tillroll.operators.blocklist import Blocklist
+from tillroll.operators.ordered import with_previous
 from tillroll.session import materialize
 from tillroll.sources.shop import logged_requests
 from tillroll.sources.tables import read_table
 
-BEHAVIOUR = ("clock_coverage", "path_variety", "unreferred_share", "anonymous_share", "asset_share")
+BEHAVIOUR = (
+    "clock_coverage",
+    "path_variety",
+    "unreferred_share",
+    "anonymous_share",
+    "asset_share",
+    "short_gap_share",
+    "gap_regularity",
+)
 
-# Fewer requests than this say too little to learn from an address or to propose it.
-MIN_REQUESTS = 5
 PROPOSAL_SCORE = 0.9
 
-# An address that requested this many different paths counts as fully varied, however often it repeated them.
-FULL_VARIETY_PATHS = 100
+# An address counts as if it had also sent this many requests that behave like the average address.
+PRIOR_REQUESTS = 5
+
+# One address in this many is left out of a second fit, to measure the model on.
+HELD_OUT_ONE_IN = 3
+
+# The pauses of a person who is browsing.
+_SHORT_GAP = 5 * MINUTE
+
+_VARIETY_SCALE = 20
 
 # What a browser fetches along with a page.
 _ASSET_PATH = r"\.(js|css|png|jpe?g|gif|svg|webp|ico|woff2?|mp4)\z"
 
 
+def _share(condition: Column) -> Column:
+    return F.count_if(condition) / F.count("*")
+
+
+def _levelled(count: Column) -> Column:
+    """A count on a scale that keeps rising but flattens, so that going round a large site again stays varied."""
+    return count / (count + _VARIETY_SCALE)
+
+
 def address_behaviour(requests: DataFrame) -> DataFrame:
     """Per address: its requests, the ``BEHAVIOUR`` columns, and whether most of its agents are ``declared`` bots.
 
-    People come in short visits, return to pages, follow links, sign in and load assets. Crawlers spread over
-    the hours of the day and do little of that. No measure fades as an address gets busier.
+    People come in short visits with long pauses between, return to pages, follow links, sign in and load assets.
+    Crawlers spread evenly over the day and do little of that. No measure fades as an address gets busier.
     """
+    traits = {
+        "unreferred_share": F.col("referer").isin("", "-"),
+        "anonymous_share": F.isnull("userid"),
+        "asset_share": F.col("path").rlike(_ASSET_PATH),
+    }
+    marked = requests.where(F.isnotnull("ip")).withColumns(traits | {"automated": is_automated(F.col("agent"))})
+    seen = materialize(marked.select("ip", "moment", "path", "automated", *traits))
     hour_bit = F.pow(2, F.floor(F.pmod("moment", F.lit(DAY)) / HOUR)).cast("int")
-    many_paths = F.lit(FULL_VARIETY_PATHS)
-
-    def share(condition: Column) -> Column:
-        return F.count_if(condition) / F.count("*")
-
-    return (
-        requests.where(F.isnotnull("ip"))
-        .groupBy("ip")
-        .agg(
-            F.count("*").alias("requests"),
-            (F.bit_count(F.bit_or(hour_bit)) / F.least(F.count("*"), F.lit(24))).alias("clock_coverage"),
-            (F.least(F.count_distinct("path"), many_paths) / F.least(F.count("*"), many_paths)).alias("path_variety"),
-            share(F.col("referer").isin("", "-")).alias("unreferred_share"),
-            share(F.isnull("userid")).alias("anonymous_share"),
-            share(F.col("path").rlike(_ASSET_PATH)).alias("asset_share"),
-            (share(is_automated(F.col("agent"))) > 0.5).alias("declared"),
-        )
+    habits = seen.groupBy("ip").agg(
+        F.count("*").alias("requests"),
+        (F.bit_count(F.bit_or(hour_bit)) / F.least(F.count("*"), F.lit(24))).alias("clock_coverage"),
+        (_levelled(F.count_distinct("path")) / _levelled(F.count("*"))).alias("path_variety"),
+        *[_share(F.col(name)).alias(name) for name in traits],
+        (_share(F.col("automated")) > 0.5).alias("declared"),
+    )
+    gap = F.col("moment") - F.col("previous.moment")
+    rhythms = with_previous(seen.select("ip", "moment").distinct(), ["ip"], ["moment"]).groupBy("ip")
+    rhythms = rhythms.agg(
+        _share(gap <= _SHORT_GAP).alias("short_gap_share"),
+        F.coalesce(1 / (1 + F.stddev(F.log(gap))), F.lit(0.0)).alias("gap_regularity"),
     )
+    return habits.join(rhythms, "ip").select("ip", "requests", *BEHAVIOUR, "declared")
+
+
+def _with_features(addresses: DataFrame) -> DataFrame:
+    """Add ``evidence``, from 0 to 1, and as ``features`` that share of how the address differs from the average."""
+    averages = addresses.agg(*map(F.avg, BEHAVIOUR)).first()
+    evidence = F.col("requests") / (F.col("requests") + PRIOR_REQUESTS)
+    features = [(F.col(name) - (average or 0)) * evidence for name, average in zip(BEHAVIOUR, averages)]
+    return addresses.withColumns({"evidence": evidence, "features": F.array(*features)})
+
+
+def _fit(addresses: DataFrame) -> LogisticRegressionModel:
+    """Known bots together weigh as much as all other addresses."""
+    known_bot, evidence = F.col("listed") | F.col("declared"), F.col("evidence")
+    bots, others = addresses.agg(F.sum(F.when(known_bot, evidence)), F.sum(F.when(~known_bot, evidence))).first()
+    weight = evidence * F.when(known_bot, (others or 1) / (bots or 1)).otherwise(1.0)
+    return fit_logistic(addresses, known_bot, len(BEHAVIOUR), weight, penalty=0.01)
+
+
+def held_out_quality(addresses: DataFrame) -> dict[str, float | None]:
+    """The shares of unseen listed, declared and other addresses that a model of the rest would propose."""
+    held_out = F.pmod(F.xxhash64("ip"), F.lit(HELD_OUT_ONE_IN)) == 0
+    scored = with_probability(addresses.where(held_out), _fit(addresses.where(~held_out)), "bot_score")
+    flagged = (F.col("bot_score") >= PROPOSAL_SCORE).cast("int")
+    listed, declared = F.col("listed"), F.col("declared")
+    quality = scored.agg(
+        F.count_if(listed).alias("held_out_listed"),
+        F.avg(F.when(listed, flagged)).alias("listed_recall"),
+        F.count_if(declared).alias("held_out_declared"),
+        F.avg(F.when(declared, flagged)).alias("declared_recall"),
+        F.avg(F.when(~listed & ~declared, flagged)).alias("others_flagged"),
+    )
+    return quality.first().asDict()
 
 
 def access_bot_detection(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Every address with its behaviour and ``bot_score``, and whether it is ``listed`` or newly ``proposed``.
 
-    The model is saved, and the proposals are stored in the layout of the blocklist for someone to review.
+    The model is saved with its quality, and the proposals are stored in the layout of the blocklist for review.
     """
     folder = run_folder(spark, target, "bot-detection")
     blocklist = Blocklist(read_table(spark, data_dir, "block_entries"), "ip")
     marked = blocklist.mark(address_behaviour(logged_requests(spark, data_dir)))
-    addresses = materialize(marked.withColumnRenamed("blocked", "listed")).withColumn("features", F.array(*BEHAVIOUR))
-
-    known_bot, says_enough = F.col("listed") | F.col("declared"), F.col("requests") >= MIN_REQUESTS
-    examples = addresses.where(says_enough)
-    bots, others = examples.agg(F.count_if(known_bot), F.count_if(~known_bot)).first()
-    balancing_weight = F.when(known_bot, max(others, 1) / max(bots, 1)).otherwise(1.0)
-    model = fit_logistic(examples, known_bot, len(BEHAVIOUR), balancing_weight, penalty=0.01)
+    addresses = _with_features(materialize(marked.withColumnRenamed("blocked", "listed")))
+    model = _fit(addresses)
     model.save(f"{folder}/model")
 
-    scored = with_probability(addresses, model, "bot_score").drop("features")
-    scored = scored.withColumn("proposed", says_enough & ~F.col("listed") & (F.col("bot_score") >= PROPOSAL_SCORE))
+    scored = with_probability(addresses, model, "bot_score").drop("features", "evidence")
+    scored = scored.withColumn("proposed", ~F.col("listed") & (F.col("bot_score") >= PROPOSAL_SCORE))
     entries = scored.where("proposed").select(F.lit("ip").alias("entry_kind"), F.col("ip").alias("entry_text"))
     proposed = materialize(entries, f"{folder}/proposed_entries").count()
-    report_metrics(spark, folder, {"known_bots": bots, "other_addresses": others, "proposed": proposed})
+    report_metrics(spark, folder, {"proposed": proposed} | held_out_quality(addresses))
     return scored

@@ -2,7 +2,7 @@
 
 The forecast is a straight trend times a weekday factor times an hour-of-day factor. It is fitted again after
 pulling in the hours that lie far from the first fit, so outages and rushes do not carry over. The orders are
-reduced to hourly counts first; everything after that works on at most nine weeks of hours.
+reduced to hourly counts first; everything after that works on 24 rows for each day of the history.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -13,8 +13,6 @@ from tillroll.models.training import DEFAULT_TEST_FROM, midnight_of, report_metr
 from tillroll.session import materialize
 from tillroll.sources.shop import stored_timed_orders
 
-HISTORY_WEEKS = 8
-
 # A day with less than this share of the usual day's orders is a stray date or an outage, and is not learnt from.
 QUIET_DAY_SHARE = 0.25
 
@@ -24,18 +22,8 @@ OUTLIER_DEVIATIONS = 2.5
 
 def forecast_week(orders: DataFrame, week_start: int) -> DataFrame:
     """The ``forecast`` for each hour of the week, beside its ``actual`` count and that of the ``week_before``."""
-    first, end = week_start - HISTORY_WEEKS * WEEK, week_start + WEEK
     start = F.col("start")
-    # Unlike one on the moment, a condition on the text lets the scan skip the rest of the log.
-    in_span = F.col("order_time").between(moment_text(F.lit(first)), moment_text(F.lit(end - 1)))
-    counts = orders.where(in_span).groupBy(floor_to(F.col("moment"), HOUR)).count()
-    calendar = orders.sparkSession.range(first, end, HOUR, numPartitions=1).toDF("start")
-    hours = calendar.join(counts.toDF("start", "actual"), "start", "left").fillna(0)
-
-    past = F.when(start < week_start, F.col("actual"))
-    usual_day = F.median(F.nullif("day_total", F.lit(0))).over(Window.partitionBy())
-    hours = hours.withColumn("day_total", F.sum(past).over(Window.partitionBy(floor_to(start, DAY))))
-    hours = _with_fit(hours.withColumn("known", F.when(F.col("day_total") >= usual_day * QUIET_DAY_SHARE, past)))
+    hours = _with_fit(_hours_up_to(orders, week_start))
 
     # A rush lifts the first fit too; the median miss at the same hour of the week takes that back.
     median_miss = F.median(F.col("known") - F.col("forecast")).over(Window.partitionBy(start % WEEK))
@@ -51,6 +39,26 @@ def forecast_week(orders: DataFrame, week_start: int) -> DataFrame:
     )
 
 
+def _hours_up_to(orders: DataFrame, week_start: int) -> DataFrame:
+    """The ``start`` and ``actual`` count of each hour of the week, the week before and all earlier days with orders.
+
+    The count is also ``known``, for fitting, if the day lies before the week and is not quiet.
+    """
+    end, start = week_start + WEEK, F.col("start")
+    # Unlike one on the moment, a condition on the text lets the scan skip the later part of the log.
+    counts = orders.where(F.col("order_time") < moment_text(F.lit(end))).groupBy(floor_to(F.col("moment"), HOUR))
+    counts = materialize(counts.count().toDF("start", "actual"))
+    days = counts.where(start < week_start).groupBy(floor_to(start, DAY)).sum("actual").toDF("midnight", "total")
+    # The usual day is that of the median order, which no number of stray dates can move.
+    usual_day = days.select(F.percentile("total", 0.5, F.col("total"))).scalar()
+    learnt = days.where(F.col("total") >= usual_day * QUIET_DAY_SHARE)
+    recent = orders.sparkSession.range(week_start - WEEK, end, DAY, numPartitions=1).toDF("midnight")
+    hours_of_day = F.explode(F.sequence("midnight", F.col("midnight") + DAY - 1, F.lit(HOUR)))
+    calendar = learnt.join(recent, "midnight", "full").withColumn("start", hours_of_day)
+    hours = calendar.join(counts, "start", "left").fillna(0, "actual")
+    return hours.select(start, "actual", F.when(F.isnotnull("total"), F.col("actual")).alias("known"))
+
+
 def _with_fit(hours: DataFrame) -> DataFrame:
     """Add the ``forecast`` of every hour from the hours whose count is ``known``."""
     start, known, everything = F.col("start"), F.col("known"), Window.partitionBy()

@@ -20,8 +20,8 @@ from tillroll.sources.shop import stored_timed_orders
 # For each id with a payment history: how many imagined orders, half of them paid, steady a short history.
 HISTORY_PRIORS = {"userid": 4, "courseid": 20}
 
-# Fees are clipped here, so that a mistyped one cannot pull the fit.
-HIGHEST_USUAL_FEE = 400
+# A fee enters as fee / (|fee| + FEE_SCALE). A higher one always counts for more, but a mistyped one cannot pull the fit.
+FEE_SCALE = 400
 
 _FEATURE_COUNT = len(HISTORY_PRIORS) + 5
 
@@ -80,7 +80,7 @@ def _with_features(
         ratio = (F.col("paid_before") - own_paid + half_prior) / (F.col("unpaid_before") - own_unpaid + half_prior)
         known = history.join(known, [key], "left").select(*known.columns, F.log(ratio).alias(f"{key}_odds"))
     odds = [F.coalesce(f"{key}_odds", F.lit(0.0)) for key in histories]
-    fee = F.least(F.greatest(F.col("amount") / HIGHEST_USUAL_FEE, F.lit(0.0)), F.lit(1.0))
+    fee = F.col("amount") / (F.abs(F.col("amount").cast("double")) + FEE_SCALE)
     angle = F.pmod("moment", F.lit(DAY)) * (tau / DAY)
     time_of_day = [wave(angle * cycles) for cycles in (1, 2) for wave in (F.sin, F.cos)]
     return known.select(*orders.columns, F.array(*odds, fee, *time_of_day).alias("features"))

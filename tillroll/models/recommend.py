@@ -1,100 +1,118 @@
 """Which courses to offer each buyer next."""
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import reduce
 from typing import Self
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.moments import moment_text
 from tillroll.models.training import DEFAULT_TEST_FROM, midnight_of, report_metrics, run_folder
-from tillroll.operators.copurchase import Purchases, closest_courses, purchased
-from tillroll.operators.lookup import Lookup, lookup
-from tillroll.operators.ordered import top_per_group, with_row_numbers
+from tillroll.operators.copurchase import Purchases, purchased
+from tillroll.operators.lookup import lookup
+from tillroll.operators.ordered import top_per_group, with_ranks
 from tillroll.session import materialize
 from tillroll.sources.shop import stored_timed_orders
 
-# The model's size: how many related courses it learns for each course.
-NEIGHBOURS = 20
+# Few factors and a firm penalty, because most buyers have only a handful of courses.
+ALS_SETTINGS = {"rank": 16, "regParam": 2.0, "alpha": 10.0, "maxIter": 6, "seed": 0}
 
-# Imagined buyers who bought nothing else; they weaken what a rarely bought course says.
-PRIOR_BUYERS = 10
-
-# The weight of a course's share of all buyers. It ranks the courses that no purchase points to.
-POPULARITY_WEIGHT = 0.1
-
-# Shares are stored as whole billionths, so their sums do not depend on the order of addition.
-PULL_UNITS = 10**9
+# The catalogue goes to the tasks in blocks of this many courses, and a task holds this many scores at a time.
+COURSES_PER_BLOCK = 50_000
+SCORES_AT_A_TIME = 1 << 22
 
 _PAIR = ["userid", "courseid"]
 
 
 @dataclass(frozen=True)
 class Recommender:
-    """Item-to-item recommendations (Deshpande and Karypis, 2004).
+    """Matrix factorisation for implicit feedback (Hu, Koren and Volinsky, 2008), learnt from every purchase.
 
-    A course scores the share of each owned course's buyers who bought it too, plus a little for its popularity.
+    A course scores the product of its ``factors`` with the buyer's. Courses have a ``number`` in code point order.
     """
 
-    neighbours: DataFrame
-    best_sellers: DataFrame
+    buyers: DataFrame
+    courses: DataFrame
 
     @classmethod
     def fit(cls, purchases: Purchases) -> Self:
-        pull = F.floor(F.col("shared_buyers") / (F.col("buyers") + PRIOR_BUYERS) * PULL_UNITS)
-        neighbours = closest_courses(purchases, NEIGHBOURS).join(purchases.courses, "courseid")
-        ranked = with_row_numbers(materialize(purchases.courses.orderBy(F.desc("buyers"), "courseid")), "rank")
-        popularity = F.col("buyers") / purchases.buyer_count
+        if not purchases.course_count:
+            return cls.best_sellers(purchases, purchases.pairs)
+        buyers = with_ranks(purchases.pairs.select("userid").distinct(), ["userid"], "buyer")
+        courses = with_ranks(purchases.courses.select("courseid"), ["courseid"], "number")
+        numbered = lookup(purchases.pairs, courses, ["courseid"], counts=purchases.course_counts).join(buyers, "userid")
+        blocks = purchases.pairs.sparkSession.sparkContext.defaultParallelism
+        learner = ALS(userCol="buyer", itemCol="number", implicitPrefs=True, **ALS_SETTINGS)
+        model = learner.setNumBlocks(blocks).fit(numbered.withColumn("rating", F.lit(1)))
         return cls(
-            neighbours.select("courseid", "other_courseid", pull.alias("pull")),
-            ranked.select("courseid", "rank", popularity.alias("popularity")),
+            buyers.join(model.userFactors.toDF("buyer", "factors"), "buyer").drop("buyer"),
+            courses.join(model.itemFactors.toDF("number", "factors"), "number"),
         )
 
+    @classmethod
+    def best_sellers(cls, purchases: Purchases, buyers: DataFrame) -> Self:
+        """The model to beat, for some buyers: a course scores its number of buyers."""
+        courses = purchases.courses.select("courseid", F.array(F.col("buyers").cast("double")).alias("factors"))
+        alike = buyers.select("userid").distinct().withColumn("factors", F.lit([1.0]))
+        return cls(alike, with_ranks(courses, ["courseid"], "number"))
+
     @classmethod
     def load(cls, spark: SparkSession, path: str) -> Self:
-        return cls(spark.read.parquet(f"{path}/neighbours"), spark.read.parquet(f"{path}/best_sellers"))
+        return cls(spark.read.parquet(f"{path}/buyers"), spark.read.parquet(f"{path}/courses"))
 
     def save(self, path: str) -> None:
-        self.neighbours.write.parquet(f"{path}/neighbours")
-        self.best_sellers.write.parquet(f"{path}/best_sellers")
+        self.buyers.write.parquet(f"{path}/buyers")
+        self.courses.write.parquet(f"{path}/courses")
 
     def recommend(self, owned: DataFrame, places: int) -> DataFrame:
-        """The best ``places`` courses for each user, given the distinct ``userid`` and ``courseid`` they own.
-
-        Scored are the neighbours of a user's courses and enough best sellers to fill all places. Any other
-        course scores by popularity alone, so it cannot beat those best sellers.
-        """
-        best_sellers = Lookup(self.best_sellers)
-        ranks = owned.groupBy("userid").agg(F.explode(F.sequence(F.lit(0), F.count("*") + places - 1)).alias("rank"))
-        popular = best_sellers.join(ranks, ["rank"]).select(*_PAIR)
-        related = lookup(owned, self.neighbours, ["courseid"]).select("userid", "other_courseid", "pull")
-        unowned = (
-            related.toDF(*_PAIR, "pull")
-            .unionByName(popular, allowMissingColumns=True)
-            .unionByName(owned.withColumn("owned", F.lit(True)), allowMissingColumns=True)
-            .groupBy(*_PAIR)
-            .agg(F.coalesce(F.sum("pull"), F.lit(0)).alias("pull"), F.count("owned").alias("owned"))
-            .where(F.col("owned") == 0)
-        )
-        score = F.col("pull") / PULL_UNITS + F.col("popularity") * POPULARITY_WEIGHT
-        scored = best_sellers.join(unowned, ["courseid"]).withColumn("score", score)
-        offers = top_per_group(scored, ["userid"], [F.desc("score"), "rank"], places)
+        """Each buyer's best ``places`` of all courses but those in ``owned``. Ties go by code point."""
+        best_of_blocks = []
+        for first in range(0, max(self.courses.count(), 1), COURSES_PER_BLOCK):
+            block = self.courses.where(F.col("number").between(first, first + COURSES_PER_BLOCK - 1))
+            columns = owned.join(F.broadcast(block.select("courseid", "number")), "courseid")
+            baskets = columns.groupBy("userid").agg(F.collect_list(F.col("number") - first).alias("owned"))
+            choose = _best_courses(block.toArrow().sort_by("number"), places)
+            buyers = self.buyers.join(baskets, "userid", "left")
+            best_of_blocks.append(buyers.mapInArrow(choose, "userid string, courseid string, score double"))
+        offers = top_per_group(reduce(DataFrame.union, best_of_blocks), ["userid"], [F.desc("score"), "courseid"], places)
         return offers.select("userid", "place", "courseid", "score")
 
-    def best_sellers_only(self) -> Self:
-        """The model to beat: it knows of no related courses."""
-        return replace(self, neighbours=self.neighbours.limit(0))
+
+def _best_courses(block: pa.Table, places: int) -> Callable:
+    """The task's function. It is nested so that executors get it by value and need not import this package."""
+    names, course_factors = block["courseid"].combine_chunks(), np.array(block["factors"].to_pylist())
+    buyers_at_a_time = max(1, SCORES_AT_A_TIME // max(len(names), 1))
+
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for buyers in pa.table(batch).to_batches(buyers_at_a_time):
+                scores = buyers["factors"].flatten().to_numpy().reshape(len(buyers), -1) @ course_factors.T
+                basket_sizes = pc.list_value_length(buyers["owned"]).fill_null(0)
+                rows = np.arange(len(buyers))
+                scores[np.repeat(rows, basket_sizes), buyers["owned"].flatten().to_numpy()] = -np.inf
+                for _ in range(places):
+                    best = scores.argmax(axis=1)
+                    found = [buyers["userid"], names.take(best), scores[rows, best]]
+                    yield pa.record_batch(found, names=["userid", "courseid", "score"]).filter(found[2] > -np.inf)
+                    scores[rows, best] = -np.inf
+
+    return choose
 
 
-def hit_rates(offers: DataFrame, model: Recommender, earlier: Purchases, later: DataFrame, places: int) -> dict:
+def hit_rates(offers: DataFrame, earlier: Purchases, later: DataFrame, places: int) -> dict:
     """The share of returning buyers who went on to buy one of their offers, and one of their best sellers.
 
     Returning buyers are those who later bought a course that could have been offered to them.
     """
     new = lookup(later.join(earlier.pairs, _PAIR, "left_anti"), earlier.courses, ["courseid"], "left_semi")
     new = materialize(new.join(earlier.pairs, "userid", "left_semi"))
-    best_sellers = model.best_sellers_only().recommend(earlier.pairs.join(new, "userid", "left_semi"), places)
-    compared = {"model": offers, "best_sellers": best_sellers}
+    compared = {"model": offers, "best_sellers": Recommender.best_sellers(earlier, new).recommend(earlier.pairs, places)}
     for name, offered in compared.items():
         new = new.join(offered.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
     users = new.groupBy("userid").agg(*[(F.count(name) > 0).cast("int").alias(name) for name in compared])
@@ -113,5 +131,5 @@ def course_recommendations(
     Recommender.fit(purchases).save(f"{folder}/model")
     model = Recommender.load(spark, f"{folder}/model")
     offers = materialize(model.recommend(purchases.pairs, places), f"{folder}/recommendations")
-    report_metrics(spark, folder, hit_rates(offers, model, purchases, purchased(orders.where(~is_past)), places))
+    report_metrics(spark, folder, hit_rates(offers, purchases, purchased(orders.where(~is_past)), places))
     return offers

@@ -30,6 +30,7 @@ class Purchases:
     def __init__(self, orders: DataFrame):
         self.pairs = materialize(purchased(orders))
         self.courses = materialize(self.pairs.groupBy("courseid").agg(F.count("*").alias("buyers")))
+        self.course_counts = self.courses.withColumnRenamed("buyers", "count")
         self.buyer_count = self.pairs.select("userid").distinct().count()
         self.course_count = self.courses.count()
 

@@ -14,6 +14,9 @@ DEFAULT_BROADCAST_BYTES = 16 << 20
 # Compressed files can be any number of times smaller than their rows, so a snapshot is stored as it is.
 _UNCOMPRESSED = {"compression": "none", "parquet.enable.dictionary": "false"}
 
+# A hot key is cut into pieces well below a task's share, so that it matters little when two land together.
+PIECES_PER_SHARE = 8
+
 
 class Lookup:
     """A snapshot of a table with few rows per key, ready to be joined to large inputs.
@@ -68,4 +71,4 @@ def _hot_keys(counts: DataFrame, keys: list[str]) -> DataFrame:
     hashed = materialize(counts.select(F.xxhash64(*keys).alias("_hot"), "count"))
     share = max(1, (hashed.agg(F.sum("count")).first()[0] or 0) / tasks)
     hot = hashed.where(F.col("count") > share).groupBy("_hot")
-    return materialize(hot.agg(F.ceil(F.max("count") / share).cast("int").alias("_salts")))
+    return materialize(hot.agg(F.ceil(F.max("count") / share * PIECES_PER_SHARE).cast("int").alias("_salts")))

@@ -1,16 +1,19 @@
 """Order-dependent work without sending a whole group to one task, as a plain window would."""
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.operators.lookup import lookup
 from tillroll.session import materialize
 
 # Running sums are computed in chunks of 2**CHUNK_BITS neighbouring positions.
 CHUNK_BITS = 16
 
+# A monotonically increasing id holds the row's place in this many bits, and its partition in those above.
+_PLACE_BITS = 33
+
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], places: int) -> DataFrame:
     """The first ``places`` rows of each group, with their ``place`` from 1.
@@ -66,12 +69,22 @@ def value_at_rank(position: str, count: str, rank: Column) -> Column:
 
 
 def with_row_numbers(stored: DataFrame, name: str) -> DataFrame:
-    """Number rows that come straight from Parquet files from 0, by file name and then position in the file.
+    """Number rows that come straight from files from 0, in the order of the tasks that read them.
 
-    Only the files' row counts are shuffled, and a retried task gives every row the same number again.
+    No row is shuffled, and a retried task gives every row the same number again.
     """
-    rows = stored.withColumns({"_file": F.col("_metadata.file_path"), name: F.col("_metadata.row_index")})
-    earlier_files = Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
-    first_number = F.coalesce(F.sum("count").over(earlier_files), F.lit(0))
-    files = rows.groupBy("_file").count().select("_file", first_number.alias("_first"))
-    return lookup(rows, files, ["_file"]).withColumn(name, F.col("_first") + F.col(name)).drop("_file", "_first")
+    return _numbered(stored.withColumn(name, F.monotonically_increasing_id()), name)
+
+
+def with_ranks(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number any rows from 0 in the given order, with the sorting spread over all tasks."""
+    return _numbered(materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())), name)
+
+
+def _numbered(rows: DataFrame, name: str) -> DataFrame:
+    """Close the gaps between increasing ids. Only one count per partition is fetched."""
+    partition = F.shiftright(name, _PLACE_BITS).cast("int")
+    counts = dict(rows.groupBy(partition).count().collect())
+    firsts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[partition]
+    return rows.withColumn(name, first + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
