@@ -4,6 +4,7 @@ import json
 import random
 import re
 from datetime import UTC, datetime
+from hashlib import md5
 from itertools import product
 
 import pytest
@@ -59,6 +60,8 @@ MESSAGES = {
     f"{GOOD},{GOOD}": (None, "json"),
     f"{GOOD},{GOOD}]": (None, "json"),
     f"{GOOD}]": (None, "json"),
+    '{"time":"202001091015","fee":"7","flag":"1"},{"time":"end of message"}] junk': (None, "json"),
+    f'{GOOD},{{"time":"{md5(GOOD.encode()).hexdigest()}"}}]': (None, "json"),
     f"[{GOOD}]": (None, "json"),
     f'{{{TIME},"fee":NaN}}': (None, "json"),
     f'{{{TIME},"fee":07.50}}': (None, "json"),
@@ -79,6 +82,14 @@ def test_messages_get_their_fields_and_the_first_reason_that_applies(spark, ids)
     assert {row.msg_value: (row.fee, row.reason) for row in parse_messages(messages, ids).collect()} == MESSAGES
 
 
+def test_nested_values_keep_their_own_spelling(spark):
+    values = ['{"a":1.50}', "[1.50, 2]", "[ ]", "{ userid: [{'b': \"}]\\\"\\u00e9\"}, 1e2] }", "[" * 16 + "1.0" + "]" * 16]
+    texts = [f'{{{TIME}, "userid" : {value},"note":{{"userid":[0]}},"fee":1.50}}' for value in values]
+    texts += ['{userid:[1.0],"my userid":[2.0]}', '{"userid":[1.0],"userid":"[\\u0041"}', '{"userid":[01]}']
+    parsed = parse_messages(spark.createDataFrame([(text,) for text in texts], "msg_value string")).collect()
+    assert [row.userid for row in parsed] == [*values, "[1.0]", "[A", None]
+
+
 def random_message(draw: random.Random) -> str:
     """An object with repeated names, look-alike texts and odd numbers; one in five has lost a character."""
     names = [*MESSAGE_FIELDS, "coffee", "Fee", ":", ",", ""]

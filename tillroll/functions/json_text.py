@@ -5,11 +5,12 @@ Its fields can be cut out of the text in about half the time that ``from_json``
 so every question of what is valid, are left to ``from_json``.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _DIALECT = {"allowSingleQuotes": "true", "allowUnquotedFieldNames": "true", "allowNonNumericNumbers": "false"}
-_END_MARK = "end of message"
 
 # The characters from # to z hold digits, letters and most punctuation, but no quote, brace or control character.
 _PLAIN_FIELD = '"[#-z]*":"[#-z]*"'
@@ -23,6 +24,12 @@ _FRAGILE_NUMBER = (
 _QUOTED_TEXT = r""""(?:[^"\\]++|\\.)*+"|'(?:[^'\\]++|\\.)*+'"""
 _NEXT_FRAGILE_NUMBER = rf"""\G((?:{_QUOTED_TEXT}|[^"':]++|:(?!\s*+{_FRAGILE_NUMBER}))*+:\s*+)({_FRAGILE_NUMBER})"""
 
+# An object or array. A pattern cannot count brackets, so it spells out this many levels.
+_NESTING_LEVELS = 16
+_NESTED_VALUE = reduce(
+    lambda inner, _: rf"""[\[{{](?:{_QUOTED_TEXT}|[^"'\[\]{{}}]++|{inner})*+[\]}}]""", range(_NESTING_LEVELS), "(?!)"
+)
+
 
 def is_plain_object(text: Column) -> Column:
     """Whether ``plain_field`` can read the text."""
@@ -41,16 +48,27 @@ def with_numbers_as_sent(text: Column) -> Column:
     return F.when(has_fragile_number, F.regexp_replace(text, _NEXT_FRAGILE_NUMBER, '$1"$2"')).otherwise(text)
 
 
-def json_items(text: Column, object_type: str) -> Column:
-    """Parse any text as the first item of an array whose second item is an end mark in the field ``time``.
+def with_nesting_as_sent(value: Column, text: Column, name: str) -> Column:
+    """A top-level name's ``value`` from ``from_json``; if that is an object or array, its own spelling in the text.
+
+    In a message that nests deeper than ``_NESTING_LEVELS``, Spark's spelling stays.
+    """
+    any_value = f"{_NESTED_VALUE}|{_QUOTED_TEXT}"
+    named_value = rf"""(?<=[{{,\s])(?:"{name}"|'{name}'|{name})\s*+:\s*+({any_value})"""
+    sent = F.regexp_extract(text, rf"""\A\s*+\{{(?:{named_value}|{any_value}|[^"'\[\]{{}}])*+\}}""", 1)
+    return F.when(F.ascii(value).isin(ord("{"), ord("[")) & (F.ascii(sent) == F.ascii(value)), sent).otherwise(value)
+
+
+def json_items(text: Column, message: Column, object_type: str) -> Column:
+    """Parse any text as the first item of an array whose second item has an end mark in the field ``time``.
 
-    ``from_json`` ignores whatever follows the first object. Reaching the mark proves that nothing did,
-    which ``sole_object`` checks.
+    ``from_json`` ignores whatever follows the first object. Reaching the mark proves that nothing did, which
+    ``sole_object`` checks. The mark is a digest of the ``message`` that the text comes from, which it cannot hold.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(f',{{"time":"{_END_MARK}"}}]'))
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"time":"'), F.md5(message), F.lit('"}]'))
     return F.from_json(wrapped, f"array<{object_type}>", _DIALECT)
 
 
-def sole_object(items: Column) -> Column:
+def sole_object(items: Column, message: Column) -> Column:
     """The object in the result of ``json_items``; null unless the text was one complete JSON object."""
-    return F.when((F.size(items) == 2) & (F.get(items, 1)["time"] == _END_MARK), F.get(items, 0))
+    return F.when(F.size(items) == 2, F.when(F.get(items, 1)["time"] == F.md5(message), F.get(items, 0)))

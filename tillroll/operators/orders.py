@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.json_text import is_plain_object, json_items, plain_field, sole_object, with_numbers_as_sent
+from tillroll.functions.json_text import (
+    is_plain_object,
+    json_items,
+    plain_field,
+    sole_object,
+    with_nesting_as_sent,
+    with_numbers_as_sent,
+)
 from tillroll.functions.moments import MINUTE_CHARS, order_moment
 from tillroll.functions.records import ID_COLUMNS, JSON_NAMES, PAID_FLAG, has_fee, has_time, record_fault
 from tillroll.operators.columns import with_computed_once
@@ -27,10 +34,13 @@ def parse_messages(
     text, plain, parsed = F.col(text_column), F.col("_plain"), F.col("_parsed")
     objects = (
         messages.withColumn("_plain", F.when(is_plain_object(text), text))
-        .withColumn("_parsed", F.when(plain.isNull(), json_items(with_numbers_as_sent(text), record_type)))
-        .withColumn("_parsed", sole_object(parsed))
+        .withColumn("_parsed", F.when(plain.isNull(), json_items(with_numbers_as_sent(text), text, record_type)))
+        .withColumn("_parsed", sole_object(parsed, text))
     )
-    fields = {column: F.coalesce(plain_field(plain, name), parsed[name]) for column, name in names.items()}
+    fields = {
+        column: F.coalesce(plain_field(plain, name), with_nesting_as_sent(parsed[name], text, name))
+        for column, name in names.items()
+    }
     reason = F.when(text.isNull(), "null").when(F.col("_unread"), "json").otherwise(record_fault(time_chars))
     return (
         with_computed_once(objects, **fields, _unread=plain.isNull() & parsed.isNull())
@@ -68,6 +78,11 @@ def with_moment(records: DataFrame) -> DataFrame:
     return with_computed_once(records, moment=order_moment(F.col("order_time")))
 
 
+def with_moment_required(records: DataFrame) -> DataFrame:
+    """Give the ``reason`` ``moment`` to otherwise good records whose time is no real second of the calendar."""
+    return records.withColumn("reason", F.coalesce("reason", F.when(order_moment(F.col("order_time")).isNull(), "moment")))
+
+
 def timed_orders(records: DataFrame) -> DataFrame:
     """The good orders that have a ``moment``, with the order columns."""
     return with_order_columns(with_moment(records.where(has_fee())).where(F.isnotnull("moment")))

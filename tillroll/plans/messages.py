@@ -41,8 +41,9 @@ def order_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 def message_field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which top-level fields the messages carry, how often and since when, to catch schema drift."""
     messages = read_table(spark, data_dir, "order_messages")
-    parsed = with_computed_once(messages, items=json_items(F.col("msg_value"), "map<string,string>"))
-    objects = parsed.withColumn("fields", sole_object(F.col("items")))
+    text = F.col("msg_value")
+    parsed = with_computed_once(messages, items=json_items(text, text, "map<string,string>"))
+    objects = parsed.withColumn("fields", sole_object(F.col("items"), text))
     fields = objects.select("arrived_at", F.inline(_last_entries(F.col("fields"))).alias("field_name", "value"))
     return fields.groupBy("field_name").agg(
         F.col("field_name").isin(*JSON_NAMES.values()).alias("declared"),
