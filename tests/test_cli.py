@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.tables import deliver, message, record, rows_of, write_tables
+from tests.tables import deliver, log_line, message, record, rows_of, write_tables
 from tillroll.catalog import QUERIES, STREAM_JOBS
 from tillroll.cli import build_parser, main
 from tillroll.functions.moments import DAY
@@ -60,17 +60,36 @@ def test_a_landed_day_is_exported_for_batch_queries_to_replay(spark, tillroll, t
     deliver(tmp_path, "order_messages", [message(0, record(fee="7")), message(1, record(DAY), arrived=DAY)])
     tillroll(f"stream raw-landing --source {table_path(tmp_path, 'order_messages')} --store {tmp_path}/store --once")
     replayed = table_path(tmp_path / "replay", "order_messages")
-    tillroll(f"export --table {tmp_path}/store/messages --days 20240310 --output {replayed}")
+    tillroll(f"export --table {tmp_path}/store/order_messages.parquet --days 20240310 --output {replayed}")
     tillroll(f"run daily_kpis --data {tmp_path}/replay --output {tmp_path}/out")
     assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("20240310", 1, 1, 7)]
 
 
+def test_reports_run_on_a_landed_store_after_its_files_were_merged(spark, tillroll, tmp_path):
+    for offset in range(3):
+        deliver(tmp_path, "order_messages", [message(offset, record(fee="7"), arrived=offset // 2 * DAY)])
+        tillroll(f"stream raw-landing --source {table_path(tmp_path, 'order_messages')} --store {tmp_path}/store --once")
+    tillroll(f"run daily_kpis --data {tmp_path}/store --output {tmp_path}/days")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/days")) == [("20240310", 3, 3, 21)]
+    tables = f"--landed {tmp_path}/store --details {tmp_path}/details --report {tmp_path}/report"
+    tillroll(f"refresh-report {tables} --output {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("20240310", 3, 3, 21, 1.0, 1)]
+
+
+def test_web_traffic_takes_a_folder_of_plain_logs(spark, tillroll, tmp_path):
+    (tmp_path / "logs").mkdir()
+    (tmp_path / "logs" / "access.log").write_text(f"{log_line(status=500)}\njunk\n{log_line(59)}\n")
+    tillroll(f"stream web-traffic --access-lines {tmp_path}/logs --plain-text --store {tmp_path}/store --once")
+    tillroll(f"show --store {tmp_path}/store --output {tmp_path}/out")
+    assert rows_of(spark.read.parquet(f"{tmp_path}/out")) == [("202403100000", 2, 0, 1, 10, 0.5)]
+
+
 def test_compacting_keeps_the_result_and_lists_the_replaced_folders(spark, tillroll, tmp_path, capsys):
     deliver(tmp_path, "order_archive", [record()])
     for seed in (1, 2):
         tillroll(f"load-test --source {table_path(tmp_path, 'order_archive')} --target {tmp_path}/topic --seed {seed}")
         tillroll(f"stream grain-figures --source {tmp_path}/topic --store {tmp_path}/store --once")
-    written = set(map(str, tmp_path.glob("store/*/part=*")))
+    written = set(map(str, tmp_path.glob("store/*/_data/part=*")))
     tillroll(f"compact --store {tmp_path}/store")
     assert set(capsys.readouterr().out.split()) == written
     tillroll(f"show --store {tmp_path}/store --output {tmp_path}/out")

@@ -1,17 +1,22 @@
 """Every query returns the columns that its documentation names and the rows that its SQL definition gives."""
 
+import inspect
 import re
 from pathlib import Path
 
 import pytest
 
 from tests.compare import assert_matches_sql
-from tests.tables import physical_plan
+from tests.tables import physical_plan, rows_of
 from tillroll.catalog import LOADS, QUERIES, REPORTS
 from tillroll.definitions import sql_definition
 
 RESULTS_PAGE = Path(__file__).parents[1] / "docs" / "results.md"
 
+WITH_LOOKUPS = """linked_account_groups course_daily_kpis course_copurchase_pairs frequent_course_bundles consumer_lag
+    access_top_paths checkout_funnel approx_heavy_addresses page_flow_rank strict_order_load payment_propensity_model
+    access_bot_detection stream_blocked_user_kpis""".split()
+
 
 def documented_columns(query) -> tuple[list[str], list[str]]:
     """All columns, and those that identify a row."""
@@ -20,7 +25,7 @@ def documented_columns(query) -> tuple[list[str], list[str]]:
 
 
 @pytest.mark.parametrize("query", QUERIES)
-def test_query_matches_its_documentation_and_definition_on_the_sample_tables(spark, small_tables, query):
+def test_query_matches_its_documentation_and_definition(spark, small_tables, written_plans, query):
     result = query(spark, small_tables)
     columns, key = documented_columns(query)
     keys = list(map(repr, result.select(key).collect()))
@@ -28,9 +33,20 @@ def test_query_matches_its_documentation_and_definition_on_the_sample_tables(spa
     assert len(set(keys)) == len(keys)
     if definition := sql_definition(query):
         assert_matches_sql(result, definition, small_tables)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", physical_plan(result))
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*written_plans, physical_plan(result)]))
 
 
 @pytest.mark.parametrize("query", [query for query in REPORTS + LOADS if sql_definition(query)])
 def test_batch_query_matches_its_definition_on_odd_rows(spark, odd_tables, query):
     assert assert_matches_sql(query(spark, odd_tables), sql_definition(query), odd_tables) > 0
+
+
+@pytest.mark.parametrize("query", [query for query in QUERIES if query.__name__ in WITH_LOOKUPS])
+def test_a_query_with_lookups_gives_the_same_rows_when_nothing_may_be_broadcast(spark, odd_tables, request, query):
+    def result() -> list[tuple]:
+        settings = {"test_from": "20240310"} if "test_from" in inspect.signature(query).parameters else {}
+        return rows_of(query(spark, odd_tables, **settings))
+
+    expected = [tuple(pytest.approx(value, abs=1e-3) if type(value) is float else value for value in row) for row in result()]
+    request.getfixturevalue("no_shortcuts")
+    assert result() == expected != []

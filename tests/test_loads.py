@@ -2,6 +2,7 @@
 
 import json
 import re
+from types import SimpleNamespace
 
 import pytest
 from pyspark.errors import ArithmeticException
@@ -35,7 +36,7 @@ def test_unreadable_lines_are_quarantined_and_a_rerun_changes_nothing(spark, tmp
         load = checked.load_requests(lines, tmp_path)
         assert rows_of(load.good.select("line_id", "day")) == [(0, "20240310")]
         assert rows_of(load.quarantine) == [(1, None, "no match"), (2, impossible, "bad date")]
-    assert (tmp_path / "requests" / "dt=20240310").is_dir()
+    assert (tmp_path / "requests" / "_data" / "dt=20240310").is_dir()
 
 
 def test_a_load_that_loses_rows_fails(spark, tmp_path, monkeypatch):
@@ -139,5 +140,18 @@ def test_a_load_test_multiplies_the_real_pace_with_valid_orders_of_nobody(spark,
     real = timed_orders(read_table(spark, odd_tables, "order_archive")).toPandas()
     assert sorted(sent.order_time) == sorted(list(real.order_time) * 3)
     assert sent.reason.isna().all()
+    assert not set(sent.userid) & set(real.userid)
+    arrivals = [row[1] for row in rows_of(messages.selectExpr("bigint(msg_key)", "unix_seconds(arrived_at)"))]
+    assert arrivals == sorted(list(real.moment) * 3)
     assert len(sent) == sent.msg_key.nunique() == len(set(sent.orderid) - set(real.orderid))
     assert rows_of(publish.order_load_test(spark, odd_tables, factor=3)) == rows_of(messages)
+
+
+def test_a_paced_load_test_sends_slices_on_time_and_shortens_long_silences(spark, tmp_path, monkeypatch):
+    clock, sent = SimpleNamespace(now=0.0), []
+    clock.monotonic, clock.sleep = lambda: clock.now, lambda seconds: setattr(clock, "now", clock.now + seconds)
+    monkeypatch.setattr(publish, "time", clock)
+    topic = SimpleNamespace(publish=lambda messages: sent.append((clock.now, messages.count())))
+    source = table_path(write_tables(tmp_path, order_archive=map(record, [0, 4, 20, DAY])), "order_archive")
+    publish.publish_load_test(spark, source, topic, factor=3, speed=2)
+    assert sent == [(0, 6), (10, 3), (40, 3)]

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tests.tables import physical_plan, rows_of
 from tillroll.sinks import table as table_module
-from tillroll.sinks.table import KeyedTable, SumTable, Table, days_in
+from tillroll.sinks.table import BucketedTable, KeyedTable, SumTable, Table, days_in
 
 
 @pytest.fixture
@@ -60,7 +60,7 @@ def test_seeding_happens_once(spark, tmp_path, rows):
 def test_days_have_their_own_folders_and_odd_ones_share_one(spark, tmp_path, rows):
     table = Table(spark, tmp_path, by_day="day")
     table.append(rows(("20240101", 1), ("20240102", 2), ("../x", 3), ("20249999", 4), (None, 5)))
-    assert sorted(path.name for path in tmp_path.glob("dt=*")) == ["dt=20240101", "dt=20240102", "dt=other"]
+    assert sorted(path.name for path in tmp_path.glob("*/dt=*")) == ["dt=20240101", "dt=20240102", "dt=other"]
     one_day = table.read(["20240102"])
     assert rows_of(one_day) == [("20240102", 2)]
     assert len(one_day.inputFiles()) == 1
@@ -80,25 +80,61 @@ def test_small_writes_are_merged_into_one_file_with_the_same_sums(spark, tmp_pat
     table = SumTable(spark, tmp_path, ["day"])
     table.append(rows(("d", 1)), 0)
     early_reader = table.read()
-    for batch_id in range(1, 5):
+    for batch_id in range(1, 8):
         table.append(rows(("d", 1)), batch_id)
-    assert rows_of(table.read()) == [("d", 5)]
+    assert rows_of(table.read()) == [("d", 8)]
     assert len(table.read().inputFiles()) == 1
-    assert table.last_batch() == 4
+    assert table.last_batch() == 7
     assert rows_of(early_reader) == [("d", 1)]
 
 
-def test_large_writes_stay_until_the_table_is_compacted(spark, tmp_path, rows, monkeypatch):
-    monkeypatch.setattr(table_module, "COMPACT_AT", 2)
-    monkeypatch.setattr(table_module, "SMALL_WRITE_BYTES", 1)
+def test_writes_of_any_size_fold_in_levels_without_rewriting_everything(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(table_module, "COMPACT_AT", 3)
+    table, live_writes = Table(spark, tmp_path), []
+    sizes = [10 ** (batch_id % 7) for batch_id in range(13)]
+    for batch_id, size in enumerate(sizes):
+        table.append(spark.range(size), batch_id)
+        live_writes.append(table.writes_per_day()[""])
+    assert live_writes == [1, 2, 1, 2, 3, 2, 3, 4, 1, 2, 3, 2, 3]
+    assert table.read().count() == sum(sizes)
+
+
+@pytest.mark.parametrize("by_day", [None, "day"])
+def test_a_plain_parquet_reader_fails_instead_of_counting_replaced_rows(spark, tmp_path, rows, by_day):
+    for _ in range(2):
+        Table(spark, tmp_path, by_day).replace(rows(("20240101", 1)))
+    with pytest.raises(Exception, match="README"):
+        spark.read.schema("day string, n bigint").parquet(str(tmp_path)).collect()
+
+
+def test_increments_are_not_read_as_plain_rows_until_they_are_compacted(spark, tmp_path, rows):
+    table = SumTable(spark, tmp_path, ["day"])
+    for batch_id in range(2):
+        table.append(rows(("d", 1)), batch_id)
+    with pytest.raises(ValueError, match="only its job can merge"):
+        Table(spark, tmp_path).read()
+    table.compact()
+    assert rows_of(Table(spark, tmp_path).read()) == [("d", 2)]
+
+
+def test_a_key_is_found_in_its_own_bucket(spark, tmp_path, rows):
+    table = BucketedTable(spark, tmp_path, "day", 4, lambda versions: versions.groupBy("day").agg(F.max("n").alias("n")))
+    for batch_id in range(2):
+        table.append(rows(*[(f"é{key}", batch_id) for key in range(40)]), batch_id)
+    assert rows_of(table.find("é7")) == [("é7", 1)]
+    assert (len(table.find("é7").inputFiles()), len(table.read().inputFiles())) == (2, 8)
+
+
+def test_compacting_leaves_one_write_per_day_and_remembers_its_newest_batch(spark, tmp_path, rows):
     table = SumTable(spark, tmp_path, ["day"], by_day="day")
     table.append(rows(("20240101", 1), ("20240102", 1)), 0)
     table.append(rows(("20240101", 2)), 1)
     assert table.writes_per_day() == {"20240101": 2, "20240102": 1}
-    replaced = sorted(map(str, tmp_path.glob("dt=20240101/part=*")))
+    replaced = sorted(map(str, tmp_path.glob("_data/dt=20240101/part=*")))
     table.compact()
     assert table.writes_per_day() == {"20240101": 1, "20240102": 1}
     assert table.leftovers() == replaced
+    assert table.days_changed_after(0) == {"20240101"}
     assert "Exchange" not in physical_plan(table.read())
     assert rows_of(table.read()) == [("20240101", 3), ("20240102", 1)]
 
@@ -112,5 +148,5 @@ def test_only_replaced_folders_of_the_same_writer_are_removed(spark, tmp_path, r
     table.replace(rows(("d", 2)))
     table.replace(rows(("d", 3)))
     assert found_at_start <= set(tmp_path.rglob("*"))
-    assert len(list(tmp_path.glob("part=*"))) == 2
+    assert len(list(tmp_path.glob("_data/part=*"))) == 2
     assert rows_of(table.read()) == [("d", 3)]

@@ -2,10 +2,21 @@
 
 from pyspark.sql import SparkSession
 
-from tillroll.loads import checked, publish, repair, reports, strict
+from tillroll.loads import checked, landed, publish, repair, replay, reports, strict
 from tillroll.models import bots, forecast, propensity, recommend, segments
 from tillroll.plans import accounts, counters, courses, kpis, marketing, messages, offsets, payments, trends, web, words
-from tillroll.streaming import backfill, bursts, dashboard, landing, log_files, orders, resume, windows
+from tillroll.streaming import (
+    access_files,
+    backfill,
+    bursts,
+    dashboard,
+    landing,
+    log_files,
+    offset_counters,
+    orders,
+    resume,
+    windows,
+)
 from tillroll.streaming import counters as live_counters
 from tillroll.streaming import web as live_web
 from tillroll.streaming import words as live_words
@@ -52,6 +63,7 @@ REPORTS = (
     web.access_log_parse,
     web.access_top_paths,
     web.access_sessions,
+    web.checkout_funnel,
     web.access_agent_families,
     web.approx_heavy_addresses,
     web.page_flow_rank,
@@ -64,6 +76,8 @@ LOADS = (
     strict.strict_order_load,
     reports.batch_order_report,
     reports.daily_report_upsert,
+    landed.landed_log_report_refresh,
+    replay.quarantine_repair_replay,
     repair.counter_rebuild_from_archive,
     repair.archive_topic_reconcile,
     publish.order_message_publish,
@@ -84,6 +98,7 @@ REPLAYS = (
     live_counters.stream_order_hash_counters,
     live_counters.stream_counters_exactly_once,
     resume.stream_resume_from_offsets,
+    offset_counters.stream_counters_from_saved_offsets,
     dashboard.stream_kpis_all_grains,
     dashboard.stream_blocked_user_kpis,
     dashboard.stream_course_leaderboard,
@@ -107,6 +122,7 @@ QUERIES = REPORTS + LOADS + MODELS + REPLAYS
 STREAM_JOBS = {
     "paid-counters": live_counters.PaidCounters,
     "hash-counters": live_counters.HashCounters,
+    "offset-counters": offset_counters.OffsetCounters,
     "resuming-consumer": resume.ResumingConsumer,
     "grain-figures": dashboard.GrainFigures,
     "unblocked-figures": dashboard.UnblockedFigures,
@@ -122,6 +138,7 @@ STREAM_JOBS = {
     "raw-landing": landing.RawLanding,
     "backfilled-figures": backfill.BackfilledFigures,
     "log-file-ingest": log_files.LogFileIngest,
+    "access-file-ingest": access_files.AccessFileIngest,
     "web-traffic": live_web.WebTraffic,
     "view-matches": live_web.ViewMatches,
     "word-filter": live_words.WordFilter,

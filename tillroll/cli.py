@@ -10,17 +10,20 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.catalog import QUERIES, STREAM_JOBS, open_job
-from tillroll.loads.publish import publish_archive, publish_load_test, to_messages
+from tillroll.loads.landed import refresh_report
+from tillroll.loads.publish import publish_archive, publish_in_time, publish_load_test, to_messages
 from tillroll.loads.reports import REPORT_TABLE, publish_daily_report
 from tillroll.session import build_session, scratch_scope
 from tillroll.sinks.database import open_database
 from tillroll.sinks.redis import RedisMirror
 from tillroll.sinks.table import Table
 from tillroll.sources.generator import generate_orders
-from tillroll.sources.tables import read_path, stream_lines, stream_path
+from tillroll.sources.tables import read_path, stream_path
+from tillroll.sources.text_logs import stream_lines
 from tillroll.sources.topic import Topic, open_topic
 from tillroll.streaming.counters import CounterJob
 from tillroll.streaming.job import DEFAULT_BATCH_SECONDS, StreamJob, preview
+from tillroll.streaming.web import WebTraffic
 
 _TOPIC_HELP = "kafka://host:port/topic, or a folder of Parquet files that stands in for it"
 
@@ -28,12 +31,19 @@ _TOPIC_HELP = "kafka://host:port/topic, or a folder of Parquet files that stands
 _PATH_INPUTS = {
     "access_lines": ("Parquet files of access-log lines", lambda spark, path: stream_path(spark, path, "access_lines")),
     "documents": ("Parquet files of documents", lambda spark, path: stream_path(spark, path, "documents")),
-    "log_lines": ("folder of JSON-lines order log files", stream_lines),
+    "log_lines": ("folder of log files with one entry per line", stream_lines),
     "archive": ("the stored order log", lambda spark, path: read_path(spark, path, "order_archive")),
     "block_entries": ("the blocklist", lambda spark, path: read_path(spark, path, "block_entries")),
     "commits": ("the consumers' saved offsets", lambda spark, path: read_path(spark, path, "offset_commits")),
 }
 
+# The keyword parameters that are optional paths, and their help texts.
+_PATH_SETTINGS = {
+    "target": "folder to keep the written tables and models in",
+    "commits": "another table of saved offsets, such as a job's own",
+    "landed": "store of the raw-landing job to load new messages from",
+}
+
 
 class _Parser(argparse.ArgumentParser):
     def convert_arg_line_to_args(self, arg_line: str) -> list[str]:
@@ -80,6 +90,12 @@ def _add_batch_commands(commands) -> None:
     report.add_argument("--table", default=REPORT_TABLE, help="default: %(default)s")
     _add_output(report)
 
+    refresh = _command(commands, "refresh-report", refresh_report, command=_refresh_report)
+    refresh.add_argument("--details", required=True, help="the detail table's folder")
+    refresh.add_argument("--report", required=True, help="the report table's folder")
+    _add_settings(refresh, refresh_report)
+    _add_output(refresh)
+
     export = _command(commands, "export", _export, command=_export)
     export.add_argument("--table", required=True, help="the table's folder")
     export.add_argument("--days", nargs="+", help="only these days (yyyyMMdd) of a table laid out by day")
@@ -115,6 +131,7 @@ def _add_topic_commands(commands) -> None:
     generate = _command(commands, "generate", _generate, command=_generate)
     generate.add_argument("--target", help=f"{_TOPIC_HELP}; without it the messages are printed")
     generate.add_argument("--count", type=int, default=100, help="default: %(default)s")
+    generate.add_argument("--speed", type=float, default=0.0, help="1 sends in real time; default: all at once")
     _add_settings(generate, generate_orders)
 
 
@@ -163,11 +180,11 @@ def _send(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _generate(spark: SparkSession, args: argparse.Namespace) -> None:
     """Send made-up orders, timed from now on, to the topic."""
-    messages = to_messages(generate_orders(spark, args.count, int(time.time()), **_settings(args, generate_orders)))
+    orders = generate_orders(spark, args.count, int(time.time()), **_settings(args, generate_orders))
     if args.target:
-        open_topic(args.target).publish(messages)
+        publish_in_time(orders, open_topic(args.target), args.speed)
     else:
-        messages.show(truncate=False)
+        to_messages(orders).show(args.count, truncate=False)
 
 
 def _daily_report(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -177,6 +194,10 @@ def _daily_report(spark: SparkSession, args: argparse.Namespace) -> None:
     _output(publish_daily_report(archive, args.target, database, args.table), args)
 
 
+def _refresh_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    _output(refresh_report(spark, args.details, args.report, **_settings(args, refresh_report)), args)
+
+
 def _subcommands(commands, name: str, summary: str, metavar: str):
     return commands.add_parser(name, help=summary, description=summary).add_subparsers(required=True, metavar=metavar)
 
@@ -201,8 +222,8 @@ def _add_settings(parser: argparse.ArgumentParser, target: Callable) -> None:
     for name, default in _keyword_defaults(target).items():
         if name == "mirror":
             kind = {"type": RedisMirror.from_url, "help": "redis://host:port/database to copy the counters to"}
-        elif name == "target":
-            kind = {"help": "folder to keep the written tables and models in"}
+        elif name in _PATH_SETTINGS:
+            kind = {"help": _PATH_SETTINGS[name]}
         elif isinstance(default, bool):
             kind = {"action": "store_true"}
         elif isinstance(default, tuple):
@@ -232,10 +253,14 @@ def _add_job_inputs(parser: argparse.ArgumentParser, job: type[StreamJob]) -> No
             _add_topic(parser)
     if issubclass(job, CounterJob):
         parser.add_argument("--start-from", help="existing counters that a new store starts with")
+    if job is WebTraffic:
+        parser.add_argument("--plain-text", action="store_true", help="the access lines are a folder of log files")
     _add_pace(parser)
 
 
 def _open_input(spark: SparkSession, args: argparse.Namespace, name: str) -> DataFrame | Topic:
+    if getattr(args, "plain_text", False):
+        return stream_lines(spark, args.access_lines).withColumnRenamed("line", "log_line")
     if name in _PATH_INPUTS:
         return _PATH_INPUTS[name][1](spark, getattr(args, name))
     return _topic(args) if name == "topic" else _topic(args).stream(spark)

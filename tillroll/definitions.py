@@ -10,7 +10,9 @@ from importlib.resources import files
 def sql_definition(query: Callable) -> str | None:
     """One statement over the input tables that gives the query's rows; None for estimates and models."""
     definition = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not definition.is_file():
-        return None
+    return with_shared_views(definition.read_text("utf-8")) if definition.is_file() else None
+
+
+def with_shared_views(statement: str) -> str:
     views = files("tillroll.sources") / "sql" / "inputs.sql"
-    return f"{views.read_text('utf-8')}select * from (\n{definition.read_text('utf-8')})"
+    return f"{views.read_text('utf-8')}select * from (\n{statement})"

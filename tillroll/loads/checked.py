@@ -13,6 +13,7 @@ from tillroll.operators.requests import parse_lines
 from tillroll.session import scratch_path
 from tillroll.sinks.table import Table
 from tillroll.sources.tables import read_table
+from tillroll.sources.text_logs import as_access_lines, read_lines
 
 log = logging.getLogger(__name__)
 
@@ -75,6 +76,12 @@ def order_message_quarantine(spark: SparkSession, data_dir: str, target: str | N
     return load.quarantine.select("partition_id", "msg_offset", "msg_value", "reason")
 
 
-def access_log_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """The typed request table after loading the whole access log."""
-    return load_requests(read_table(spark, data_dir, "access_lines"), target or scratch_path(spark, "requests")).good
+def access_log_ingest(
+    spark: SparkSession, data_dir: str, target: str | None = None, plain_text: bool = False
+) -> DataFrame:
+    """The typed request table after loading the whole access log.
+
+    With ``plain_text``, the data folder holds the log files themselves.
+    """
+    lines = as_access_lines(read_lines(spark, data_dir)) if plain_text else read_table(spark, data_dir, "access_lines")
+    return load_requests(lines, target or scratch_path(spark, "requests")).good

@@ -1,20 +1,30 @@
 """The sending jobs: stored or made-up order records become keyed JSON messages."""
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.functions.moments import MINUTE, order_moment
 from tillroll.functions.records import record_json
-from tillroll.operators.ordered import with_row_numbers
+from tillroll.operators.ordered import with_ranks, with_row_numbers
 from tillroll.operators.orders import timed_orders
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 from tillroll.sources.generator import made_up_orders
 from tillroll.sources.tables import read_path, table_path
 from tillroll.sources.topic import FolderTopic, Topic
 
+# Sets the accounts of a load test apart from real ones.
+TEST_ACCOUNT_PREFIX = "load-test-"
+
+# Paced sending goes in slices of this many seconds of order time, and shortens longer silences to a minute.
+SLICE_SECONDS = 5
+LONGEST_SILENCE = MINUTE
 
-def to_messages(records: DataFrame) -> DataFrame:
+
+def to_messages(records: DataFrame, *kept: str) -> DataFrame:
     """Order records with a ``number`` as ``msg_key`` and ``msg_value``. Records are not checked."""
-    return records.select(F.col("number").cast("string").alias("msg_key"), record_json().alias("msg_value"))
+    return records.select(F.col("number").cast("string").alias("msg_key"), record_json().alias("msg_value"), *kept)
 
 
 def publish_archive(spark: SparkSession, source: str, topic: Topic) -> None:
@@ -22,16 +32,43 @@ def publish_archive(spark: SparkSession, source: str, topic: Topic) -> None:
     topic.publish(to_messages(with_row_numbers(read_path(spark, source, "order_archive"), "number")))
 
 
-def publish_load_test(spark: SparkSession, source: str, topic: Topic, factor: int = 2, seed: int = 0) -> None:
-    """Send ``factor`` made-up orders for each timed order of the stored log at ``source``, with the same time.
+def publish_in_time(records: DataFrame, topic: Topic, speed: float = 0.0) -> None:
+    """Send numbered records so that each arrives at its order time.
+
+    With a ``speed`` they go out slice by slice, that many times faster than real time. Without one they go out at
+    once: a folder still dates each by its order time, but a broker by its own clock.
+    """
+    moment = F.col("moment")
+    timed = records.withColumn("moment", order_moment(F.col("order_time")))
+    messages = to_messages(timed.withColumn("arrived_at", F.timestamp_seconds(moment)), "moment", "arrived_at")
+    if not speed:
+        topic.publish(messages)
+        return
+    messages = materialize(messages)
+    start, due = messages.agg(F.min(moment)).first()[0], time.monotonic()
+    while start is not None:
+        time.sleep(max(0.0, due - time.monotonic()))
+        topic.publish(messages.where(moment.between(start, start + SLICE_SECONDS - 1)))
+        following = messages.where(moment >= start + SLICE_SECONDS).agg(F.min(moment)).first()[0]
+        due += 0 if following is None else min(following - start, LONGEST_SILENCE) / speed
+        start = following
+
 
-    The load keeps the shop's real rushes and lulls, but none of its accounts, orders or amounts.
+def publish_load_test(
+    spark: SparkSession, source: str, topic: Topic, factor: int = 2, seed: int = 0, speed: float = 0.0
+) -> None:
+    """Send ``factor`` made-up orders for each timed order of the stored log at ``source``, at the same time.
+
+    The load keeps the shop's real rushes and lulls, but none of its accounts, orders or amounts. ``speed`` 1 sends
+    it in real time, and 0 at once.
     """
-    if factor < 1:
-        raise ValueError(f"the factor must be at least 1, got {factor}")
-    real = timed_orders(with_row_numbers(read_path(spark, source, "order_archive"), "row"))
+    if factor < 1 or speed < 0:
+        raise ValueError(f"the factor must be at least 1 and the speed not negative, got {factor} and {speed}")
+    times = timed_orders(read_path(spark, source, "order_archive")).select("order_time", "orderid")
+    real = with_ranks(times.withColumn("orderid", F.hash("orderid")), times.columns, "row")
     numbers = F.sequence(F.col("row") * factor, (F.col("row") + 1) * factor - 1)
-    topic.publish(to_messages(made_up_orders(real.select(F.explode(numbers).alias("number"), "order_time"), seed)))
+    orders = made_up_orders(real.select(F.explode(numbers).alias("number"), "order_time"), seed)
+    publish_in_time(orders.withColumn("userid", F.concat(F.lit(TEST_ACCOUNT_PREFIX), "userid")), topic, speed)
 
 
 def order_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +79,7 @@ def order_message_publish(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def order_load_test(spark: SparkSession, data_dir: str, factor: int = 2, seed: int = 0) -> DataFrame:
-    """The messages as read back after made-up orders have been sent at ``factor`` times the stored log's pace."""
+    """The messages as read back after made-up orders have arrived at ``factor`` times the stored log's pace."""
     topic = FolderTopic(scratch_path(spark, "load-test-topic"))
     publish_load_test(spark, table_path(data_dir, "order_archive"), topic, factor, seed)
-    return topic.read(spark).select("msg_key", "msg_value")
+    return topic.read(spark).select("msg_key", "msg_value", "arrived_at")

@@ -17,12 +17,17 @@ PROVISIONAL_SOURCE = "topic"
 FINAL_SOURCE = "archive"
 
 
+def daily_figures(details: DataFrame) -> DataFrame:
+    """The figures and paid share of each day of a detail table."""
+    orders = details.withColumn("paid_amount", F.when(F.col("paid"), F.col("fee")).otherwise(0))
+    return with_paid_ratio(figures_by(orders, "day"))
+
+
 def publish_daily_report(archive: DataFrame, target: str, database: Database, table: str = REPORT_TABLE) -> DataFrame:
     """Load the stored log into checked tables below ``target``, and put their daily figures in the database."""
     details = load_order_details(archive, target).good
-    orders = details.withColumn("paid_amount", F.when(F.col("paid"), F.col("fee")).otherwise(0))
     # Databases count a character beyond the basic plane twice.
-    database.replace(table, with_paid_ratio(figures_by(orders, "day")), column_types="day VARCHAR(16)")
+    database.replace(table, daily_figures(details), column_types="day VARCHAR(16)")
     return database.read(archive.sparkSession, table)
 
 

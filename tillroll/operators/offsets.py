@@ -1,6 +1,8 @@
 """Positions in a partitioned topic."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # The consumer group that feeds the counters.
@@ -11,3 +13,21 @@ def latest_offsets(commits: DataFrame) -> DataFrame:
     """Where each group last said it stands in each partition. After a rewind that is not its highest offset."""
     latest = F.max(F.struct("committed_at", "until_offset"))
     return commits.groupBy("group_id", "partition_id").agg(latest["until_offset"].alias("committed_offset"))
+
+
+def offset_of_partition(offsets: Mapping[int, int]) -> Column:
+    """The given offset for a row's ``partition_id``; null if there is none."""
+    entries = F.create_map(*[F.lit(number) for entry in offsets.items() for number in entry])
+    return F.try_element_at(entries.cast("map<bigint, bigint>"), F.col("partition_id"))
+
+
+def is_below(offsets: Mapping[int, int]) -> Column:
+    """Whether a message's partition is given and the message lies below that offset.
+
+    The condition has only plain comparisons, so that it and its negation reach a Parquet scan.
+    """
+    terms = [(F.col("partition_id") == number) & (F.col("msg_offset") < offset) for number, offset in offsets.items()]
+    # Joining terms in pairs keeps the expression shallow for any number of partitions.
+    while len(terms) > 1:
+        terms = [*terms[2:], terms[0] | terms[1]]
+    return terms[0] if terms else F.lit(False)

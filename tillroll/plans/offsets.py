@@ -1,4 +1,7 @@
-"""How well the consumers of the order topic keep up, and what they skipped or repeated."""
+"""How well the consumers of the order topic keep up, and what they skipped or repeated.
+
+Each report reads the table ``offset_commits``, or the one at the path ``commits``, such as a running job's own.
+"""
 
 from collections.abc import Callable
 
@@ -12,18 +15,18 @@ from tillroll.operators.offsets import COUNTER_GROUP, latest_offsets
 from tillroll.operators.ordered import with_running_sums
 from tillroll.operators.orders import parse_messages, with_order_columns
 from tillroll.sources.shop import topic_orders
-from tillroll.sources.tables import read_table
+from tillroll.sources.tables import read_path, read_table, table_path
 
 _CONSUMER = ["group_id", "partition_id"]
 
 
-def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def consumer_lag(spark: SparkSession, data_dir: str, commits: str | None = None) -> DataFrame:
     """How far every consumer group is behind in every partition, in messages and in time.
 
     Offsets have holes, so the waiting messages are counted rather than subtracted. Each message is compared
     with one offset per group while it is scanned, and only the counts are shuffled.
     """
-    committed = Lookup(latest_offsets(read_table(spark, data_dir, "offset_commits")))
+    committed = Lookup(latest_offsets(_read_commits(spark, data_dir, commits)))
     messages = read_table(spark, data_dir, "order_messages").select("partition_id", "msg_offset", "arrived_at")
     waiting = F.col("msg_offset") >= F.col("committed_offset")
     lags = (
@@ -48,13 +51,13 @@ def consumer_lag(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def offset_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+def offset_commit_audit(spark: SparkSession, data_dir: str, commits: str | None = None) -> DataFrame:
     """The messages that each consumer processed once, again or never, and the paid amount it is off by.
 
     Messages are never joined to ranges. The number of commits that cover an offset changes only at the ends
     of ranges, so it is enough to know how many messages, worth how much, lie below each end.
     """
-    steps = _coverage_steps(read_table(spark, data_dir, "offset_commits"))
+    steps = _coverage_steps(_read_commits(spark, data_dir, commits))
     coverage = with_running_sums(steps, _CONSUMER, "bound", ["step", "bounds"])
     below = _messages_below(read_table(spark, data_dir, "order_messages"), steps.select("partition_id", "bound"))
 
@@ -82,12 +85,14 @@ def offset_commit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def counter_corrections(spark: SparkSession, data_dir: str, group: str = COUNTER_GROUP) -> DataFrame:
+def counter_corrections(
+    spark: SparkSession, data_dir: str, group: str = COUNTER_GROUP, commits: str | None = None
+) -> DataFrame:
     """What to add to the day hashes to make up for the messages that a consumer group skipped or repeated.
 
     Unlike a rebuild, this needs no stored log and leaves the counts of expired messages in place.
     """
-    steps = _coverage_steps(read_table(spark, data_dir, "offset_commits").where(F.col("group_id") == group))
+    steps = _coverage_steps(_read_commits(spark, data_dir, commits).where(F.col("group_id") == group))
     orders = topic_orders(spark, data_dir).select(
         "partition_id", F.col("msg_offset").alias("bound"), "day", "hour", "paid", "paid_amount"
     )
@@ -107,6 +112,10 @@ def counter_corrections(spark: SparkSession, data_dir: str, group: str = COUNTER
     return hashes_of_hours(hours).where(F.col("counter_value") != 0)
 
 
+def _read_commits(spark: SparkSession, data_dir: str, path: str | None) -> DataFrame:
+    return read_path(spark, path or table_path(data_dir, "offset_commits"), "offset_commits")
+
+
 def _coverage_steps(commits: DataFrame) -> DataFrame:
     """Each offset (``bound``) where a consumer's ranges begin or end, and the ``step`` in how many cover it.
 

@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.agents import browser_family, device_kind, operating_system
-from tillroll.functions.moments import MINUTE
-from tillroll.functions.weblog import LINE_FIELDS, SITE_HOST, referer_path
+from tillroll.functions.moments import MINUTE, day_text, floor_to
+from tillroll.functions.weblog import COURSE_PAGE_PREFIX, LINE_FIELDS, SITE_HOST, referer_path
 from tillroll.operators.blocklist import Blocklist
+from tillroll.operators.lookup import lookup
 from tillroll.operators.ordered import top_per_group
 from tillroll.operators.pagerank import page_rank
-from tillroll.operators.requests import split_lines
+from tillroll.operators.requests import split_lines, web_requests
 from tillroll.operators.timeline import activity_slots, join_runs
 from tillroll.session import materialize
 from tillroll.sources.shop import logged_requests
@@ -19,6 +20,9 @@ from tillroll.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
+CART_PATH = "/cart"
+CHECKOUT_PATH = "/checkout"
+
 
 def access_log_parse(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line split into its nine unchecked text fields, which are null if it does not match the format."""
@@ -57,6 +61,41 @@ def access_sessions(spark: SparkSession, data_dir: str, gap: int = 30 * MINUTE)
     )
 
 
+def checkout_funnel(spark: SparkSession, data_dir: str, gap: int = 30 * MINUTE) -> DataFrame:
+    """For each day, how many of the visits that start on it go from a course page to the cart and on to checkout.
+
+    A visit is reduced to its first view, last cart request and last checkout, so none is ever sorted or collected.
+    It has checked out if some cart request lies between the first and the last of these.
+    """
+    visitor, step, path = ["ip", "agent"], F.struct("moment", "line_id"), F.col("path")
+    lines = read_table(spark, data_dir, "access_lines")
+    is_course_page = path.rlike(rf"\A{COURSE_PAGE_PREFIX}[^/]+\z")
+    stages = {"view": is_course_page, "cart": path == CART_PATH, "pay": path == CHECKOUT_PATH}
+    steps = web_requests(lines).where(F.isnotnull("ip"))
+    steps = steps.withColumns({name: F.when(reached, step) for name, reached in stages.items()})
+    outline = [F.min("view").alias("view"), F.max("cart").alias("cart"), F.max("pay").alias("pay")]
+    visits = materialize(join_runs(activity_slots(steps, visitor, gap, outline), visitor, gap, outline))
+
+    # Each slot of a visitor belongs to one visit, so a cart request meets at most one candidate.
+    slots = F.explode(F.sequence(floor_to(F.col("view.moment"), gap), "pay.moment", F.lit(gap))).alias("slot")
+    candidates = visits.where(F.col("view") < F.col("pay")).select(*visitor, "view", "pay", slots)
+    carts = web_requests(lines.where(F.col("log_line").contains(f" {CART_PATH}"))).where(stages["cart"])
+    carts = carts.select(*visitor, floor_to(F.col("moment"), gap).alias("slot"), step.alias("step"))
+    between = lookup(carts, candidates, [*visitor, "slot"]).where(F.col("step").between(F.col("view"), F.col("pay")))
+    completed = between.select(*visitor, "view", F.lit(True).alias("completed")).distinct()
+    return (
+        visits.join(completed, [*visitor, "view"], "left")
+        .groupBy(day_text(F.col("first_at")).alias("day"))
+        .agg(
+            F.count("*").alias("visits"),
+            F.count("view").alias("viewed"),
+            F.count_if(F.col("view") < F.col("cart")).alias("carted"),
+            F.count("completed").alias("checked_out"),
+        )
+        .withColumn("conversion", F.try_divide("checked_out", "viewed"))
+    )
+
+
 def access_agent_families(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily requests by browser family, operating system and device kind. Each agent is read once per day."""
     agent = F.col("agent")

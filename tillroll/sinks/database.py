@@ -1,5 +1,6 @@
 """Report tables in a relational database, or in Spark's own catalog where there is none."""
 
+import logging
 import uuid
 from contextlib import closing
 from dataclasses import dataclass, field
@@ -8,6 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import runs_in_one_process
 
+log = logging.getLogger(__name__)
+
 URL_SETTING = "spark.tillroll.jdbcUrl"
 MAX_CONNECTIONS = 8
 
@@ -86,6 +89,7 @@ def open_database(spark: SparkSession, folder: str, url: str | None = None) -> D
     if url := url or spark.conf.get(URL_SETTING, None):
         return JdbcDatabase(url)
     if not runs_in_one_process(spark):
+        log.warning("%s is not set, so tables go to Spark's catalog instead of a database", URL_SETTING)
         return CatalogDatabase(folder)
     # Derby would otherwise leave a log file in the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")

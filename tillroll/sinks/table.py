@@ -3,20 +3,24 @@
 Overwriting a Parquet folder leaves readers with nothing while it runs, and for good if it fails. Here Spark
 writes every change to folders with a new name, and a small manifest then says which folders are current::
 
+    <path>/README
     <path>/_manifests/000000000007.json
-    <path>/part=<id>/...                  or, laid out by day,
-    <path>/dt=20240212/part=<id>/...
+    <path>/_data/part=<id>/...                  or, laid out by day,
+    <path>/_data/dt=20240212/part=<id>/...
 
 A write that fails is never listed, and a replayed batch is recognised by its id and skipped. A table has one
-writer at a time and any number of readers.
+writer at a time and any number of readers. A plain Parquet reader skips the names with an underscore and fails at
+the README, instead of counting replaced rows again.
 """
 
 import json
 import time
 import uuid
+import zlib
 from collections import Counter
 from collections.abc import Callable, Iterable, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,10 +28,9 @@ from pyspark.sql.types import StructType
 
 from tillroll.files import Folder
 
-# Once this many small writes have piled up in a table or a day, they are rewritten as one. Larger writes are left
-# alone, so the cost of a batch does not grow with the table.
+# This many writes are rewritten as one of the next level, and so on, whatever their size. So a row is rewritten,
+# and a reader opens folders, in proportion to the logarithm of the number of writes.
 COMPACT_AT = 16
-SMALL_WRITE_BYTES = 64 << 20
 
 # How long replaced folders stay for readers that have already listed them.
 READER_GRACE_SECONDS = 3600
@@ -36,6 +39,8 @@ READER_GRACE_SECONDS = 3600
 _DATE_PATTERN = r"\A\d{4}(0[1-9]|1[0-2])(0[1-9]|[12]\d|3[01])\z"
 _OTHER_DAYS = "other"
 
+_README = "Not all files below this folder are current. Read it with tillroll, or copy it with `tillroll export`.\n"
+
 
 def day_folder(day: Column) -> Column:
     """The name of the folder that holds a day's rows."""
@@ -47,8 +52,20 @@ def days_in(rows: DataFrame, column: str = "day") -> list[str]:
     return [row[0] for row in rows.select(day_folder(F.col(column))).distinct().collect()]
 
 
-def _day_of(folder: str) -> str:
-    return folder.rpartition("/")[0].removeprefix("dt=")
+def is_table(spark: SparkSession, path: str) -> bool:
+    return Folder(spark, path).exists("_manifests")
+
+
+def _section_of(folder: str) -> str:
+    """The day or bucket that a folder belongs to; empty in a table without a layout."""
+    return folder.split("/")[-2].partition("=")[2]
+
+
+class _Write(NamedTuple):
+    """How often a folder's rows have been merged, and the newest micro-batch among them (-1 for none)."""
+
+    level: int
+    batch_id: int
 
 
 @dataclass
@@ -56,15 +73,19 @@ class _Manifest:
     version: int = 0
     batch_id: int | None = None
     schema: dict | None = None
-    folder_bytes: dict[str, int] = field(default_factory=dict)
+    merged_on_read: bool = False
+    writes: dict[str, _Write] = field(default_factory=dict)
+
+    def __post_init__(self):
+        self.writes = {folder: _Write(*write) for folder, write in self.writes.items()}
 
     @property
     def file_name(self) -> str:
         return f"_manifests/{self.version:012d}.json"
 
-    def folders(self, days: Iterable[str] | None = None) -> list[str]:
-        wanted = None if days is None else set(days)
-        return [folder for folder in self.folder_bytes if wanted is None or _day_of(folder) in wanted]
+    def folders(self, sections: Iterable[str] | None = None) -> list[str]:
+        wanted = None if sections is None else set(sections)
+        return [folder for folder in self.writes if wanted is None or _section_of(folder) in wanted]
 
 
 class Table:
@@ -83,7 +104,7 @@ class Table:
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ):
         self.spark = spark
-        self.by_day = by_day
+        self._layout = {"dt": day_folder(F.col(by_day))} if by_day else {}
         self._merge = merge
         self._root = Folder(spark, path)
         self._written: set[str] = set()
@@ -107,11 +128,16 @@ class Table:
 
     def writes_per_day(self) -> dict[str, int]:
         """For each day folder, how many separate writes make up its rows."""
-        return Counter(map(_day_of, self._current().folders()))
+        return Counter(map(_section_of, self._current().folders()))
+
+    def days_changed_after(self, batch_id: int | None) -> set[str]:
+        """The day folders with rows of a later micro-batch; without an id, all."""
+        writes = self._current().writes.items()
+        return {_section_of(folder) for folder, write in writes if batch_id is None or write.batch_id > batch_id}
 
     def leftovers(self) -> list[str]:
         """The folders that failed writes and earlier runs left behind. They can be deleted while no job writes."""
-        stored = self._root.matches("part=*") + self._root.matches("dt=*/part=*")
+        stored = self._root.matches("_data/part=*") + self._root.matches("_data/*=*/part=*")
         return [f"{self.path}/{folder}" for folder in sorted(set(stored).difference(self._current().folders()))]
 
     def read(self, days: Iterable[str] | None = None, matching: DataFrame | None = None) -> DataFrame:
@@ -125,8 +151,9 @@ class Table:
         """Add rows, unless the batch has been taken before."""
         manifest = self._current()
         if not self._has_taken(manifest, batch_id):
-            self._publish(manifest, rows, batch_id)
-            self.merge_small_writes(COMPACT_AT)
+            manifest = self._publish(manifest, rows, batch_id)
+            while crowded := _crowded_folders(manifest):
+                manifest = self._rewrite(manifest, crowded)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put rows in place of the whole table, unless the batch has been taken before."""
@@ -139,17 +166,18 @@ class Table:
         if not self.exists():
             self.append(self._merge(rows) if self._merge else rows)
 
-    def merge_small_writes(self, at_least: int, days: Iterable[str] | None = None) -> None:
-        """Rewrite the small writes of the table, or of each of the days, as one where there are ``at_least``."""
+    def stream_seed(self) -> DataFrame:
+        """A table without a layout that has only been seeded, as a stream whose first batch holds all its rows."""
         manifest = self._current()
-        small = [folder for folder in manifest.folders(days) if manifest.folder_bytes[folder] < SMALL_WRITE_BYTES]
-        per_day = Counter(map(_day_of, small))
-        self._rewrite(manifest, [folder for folder in small if per_day[_day_of(folder)] >= at_least])
+        (folder,) = manifest.folders()
+        return self.spark.readStream.schema(StructType.fromJson(manifest.schema)).parquet(f"{self.path}/{folder}")
 
-    def compact(self) -> None:
-        """Rewrite the table, or each day that has several writes, as one. What readers see stays the same."""
+    def compact(self, days: Iterable[str] | None = None) -> None:
+        """Rewrite the table, or each of the days that has several writes, as one. What readers see stays the same."""
         manifest = self._current()
-        self._rewrite(manifest, manifest.folders(day for day, writes in self.writes_per_day().items() if writes > 1))
+        writes = Counter(map(_section_of, manifest.folders(days)))
+        if scattered := manifest.folders(section for section, count in writes.items() if count > 1):
+            self._rewrite(manifest, scattered)
 
     def _current(self) -> _Manifest:
         name = self._root.last_match("_manifests/*.json")
@@ -167,33 +195,44 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(*[f"{self.path}/{folder}" for folder in folders])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi")
-        if self._merge and len(folders) > len(set(map(_day_of, folders))):
+        if manifest.merged_on_read and len(folders) > len(set(map(_section_of, folders))):
+            if not self._merge:
+                raise ValueError(f"{self.path} holds changes that only its job can merge; use `show` or `compact`")
             rows = self._merge(rows)
         return rows.select(schema.names)
 
     def _write(self, rows: DataFrame) -> list[str]:
         part = uuid.uuid4().hex
-        if not self.by_day:
-            rows.write.parquet(f"{self.path}/part={part}")
-            return [f"part={part}"]
+        if not self._layout:
+            rows.write.parquet(f"{self.path}/_data/part={part}")
+            return [f"_data/part={part}"]
+        (section,) = self._layout
         # Rebalancing gathers a small day in one file and splits a busy one over many tasks.
-        laid_out = rows.withColumn("dt", day_folder(F.col(self.by_day))).hint("rebalance", "dt")
-        laid_out.withColumn("part", F.lit(part)).write.mode("append").partitionBy("dt", "part").parquet(self.path)
-        return self._root.matches(f"dt=*/part={part}")
-
-    def _publish(self, base: _Manifest, rows: DataFrame, batch_id: int | None, replaced: Sequence[str] = ()) -> None:
-        added = {folder: self._root.size_in_bytes(folder) for folder in self._write(rows)}
-        kept = {folder: base.folder_bytes[folder] for folder in sorted(base.folder_bytes.keys() - replaced)}
+        laid_out = rows.withColumns(self._layout).hint("rebalance", section).withColumn("part", F.lit(part))
+        laid_out.write.mode("append").partitionBy(section, "part").parquet(f"{self.path}/_data")
+        return self._root.matches(f"_data/{section}=*/part={part}")
+
+    def _publish(
+        self, base: _Manifest, rows: DataFrame, batch_id: int | None, replaced: Sequence[str] = ()
+    ) -> _Manifest:
+        fresh, successors = _Write(0, -1 if batch_id is None else batch_id), {}
+        for folder in replaced:
+            old, new = base.writes[folder], successors.get(_section_of(folder), fresh)
+            successors[_section_of(folder)] = _Write(max(new.level, old.level + 1), max(new.batch_id, old.batch_id))
+        added = {folder: successors.get(_section_of(folder), fresh) for folder in self._write(rows)}
+        kept = {folder: base.writes[folder] for folder in sorted(base.writes.keys() - replaced)}
         batch_id = base.batch_id if batch_id is None else batch_id
-        manifest = _Manifest(base.version + 1, batch_id, rows.schema.jsonValue(), kept | added)
+        manifest = _Manifest(base.version + 1, batch_id, rows.schema.jsonValue(), bool(self._merge), kept | added)
+        if not base.version and not self._root.exists("README"):
+            self._root.create_text("README", _README)
         self._root.create_text(manifest.file_name, json.dumps(asdict(manifest)))
         self._written.update([*added, manifest.file_name])
         self._retire([*replaced, base.file_name])
+        return manifest
 
-    def _rewrite(self, manifest: _Manifest, folders: Sequence[str]) -> None:
-        if folders:
-            rows = self._read(manifest, folders)
-            self._publish(manifest, rows if self.by_day else rows.hint("rebalance"), None, folders)
+    def _rewrite(self, manifest: _Manifest, folders: Sequence[str]) -> _Manifest:
+        rows = self._read(manifest, folders)
+        return self._publish(manifest, rows if self._layout else rows.hint("rebalance"), None, folders)
 
     def _retire(self, names: Sequence[str]) -> None:
         """Remove replaced files after the readers' grace, but only those that this very object wrote."""
@@ -206,6 +245,12 @@ class Table:
                 del self._retired[name]
 
 
+def _crowded_folders(manifest: _Manifest) -> list[str]:
+    tiers = {folder: (_section_of(folder), write.level) for folder, write in manifest.writes.items()}
+    sizes = Counter(tiers.values())
+    return [folder for folder, tier in tiers.items() if sizes[tier] >= COMPACT_AT]
+
+
 class SumTable(Table):
     """A table of counters: each write has one increment per key, and all other columns are added up."""
 
@@ -232,3 +277,16 @@ class KeyedTable(Table):
     def upsert(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Insert or replace rows that are unique in the keys, unless the batch has been taken before."""
         self.append(rows.withColumn("_version", F.lit(self.version()).cast("bigint")), batch_id)
+
+
+class BucketedTable(Table):
+    """A table whose rows ``merge`` combines by a text ``key``, laid out by a hash of that key."""
+
+    def __init__(self, spark: SparkSession, path: str, key: str, buckets: int, merge: Callable[[DataFrame], DataFrame]):
+        super().__init__(spark, path, merge=merge)
+        self._key, self._buckets = key, buckets
+        self._layout = {"bucket": F.crc32(F.col(key).cast("binary")) % buckets}
+
+    def find(self, value: str) -> DataFrame:
+        """The row of one key, from its bucket alone."""
+        return self.read([str(zlib.crc32(value.encode()) % self._buckets)]).where(F.col(self._key) == value)

@@ -1,9 +1,10 @@
 """The input tables: their declared schemas, and readers for batch and stream."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.sinks.table import Table, is_table
+
 SCHEMAS = {
     "order_messages": "partition_id bigint, msg_offset bigint, arrived_at timestamp, msg_key string, msg_value string",
     "order_archive": "order_time string, userid string, courseid string, fee string, flag string, orderid string",
@@ -22,7 +23,9 @@ DEFAULT_BATCH_BYTES_PER_CORE = 256 << 20
 
 
 def read_path(spark: SparkSession, path: str, table: str) -> DataFrame:
-    """Read a Parquet file or folder with the declared schema of ``table``."""
+    """Read a Parquet file, a folder of them or a job's stored table with the declared columns of ``table``."""
+    if is_table(spark, path):
+        return Table(spark, path).read().select([column.split()[0] for column in SCHEMAS[table].split(", ")])
     return spark.read.schema(SCHEMAS[table]).parquet(path)
 
 
@@ -33,9 +36,11 @@ def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def stream_path(spark: SparkSession, path: str, table: str) -> DataFrame:
     """Read a Parquet file, or a folder that keeps receiving files, as a stream. Nothing is copied."""
+    if is_table(spark, path):
+        raise ValueError(f"{path} is a stored table, whose files get merged; stream an export of it instead")
     # The file source takes a single file only when it is written as a glob.
     parent, slash, name = path.rstrip("/").rpartition("/")
-    return _file_stream(spark).schema(SCHEMAS[table]).parquet(f"{parent}{slash}{{{name}}}")
+    return file_stream(spark).schema(SCHEMAS[table]).parquet(f"{parent}{slash}{{{name}}}")
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -43,18 +48,13 @@ def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return stream_path(spark, table_path(data_dir, table), table)
 
 
-def stream_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file`` and ``line`` of each line in the text files that are delivered anywhere below a folder."""
-    lines = _file_stream(spark).option("recursiveFileLookup", "true").text(folder)
-    return lines.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("line"))
-
-
 def table_path(data_dir: str, table: str) -> str:
     """Where a table lies, as one Parquet file or a folder of them."""
     return f"{str(data_dir).rstrip('/')}/{table}.parquet"
 
 
-def _file_stream(spark: SparkSession) -> DataStreamReader:
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every file once, in batches of bounded size."""
     default = DEFAULT_BATCH_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(default))
     # By default Spark would silently skip a file that is dated a week before the newest one.

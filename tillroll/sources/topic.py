@@ -1,16 +1,20 @@
 """The order topic: in Kafka, or as a folder of Parquet files with the same columns."""
 
 import json
+import logging
 from collections.abc import Mapping
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Folder
+from tillroll.operators.offsets import is_below
 from tillroll.session import scratch_path
 from tillroll.sources.tables import read_path, stream_path
 
+log = logging.getLogger(__name__)
+
 KAFKA_SCHEME = "kafka://"
 KAFKA_FORMAT = "kafka"
 
@@ -64,10 +68,9 @@ class KafkaTopic:
         ends = json.loads(query.lastProgress.json)["sources"][0]["endOffset"][self.name]
         return {int(partition): offset for partition, offset in ends.items()}
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """All messages that the brokers still hold."""
-        reader = spark.read.format(KAFKA_FORMAT).option("kafka.bootstrap.servers", self.brokers)
-        return from_kafka_records(reader.options(subscribe=self.name, **_even_tasks(spark)).load())
+    def count_passed_over(self, ranges: DataFrame) -> int:
+        """None: a broker never puts a message below an offset that it has delivered."""
+        return 0
 
     def publish(self, messages: DataFrame) -> None:
         """Send ``msg_key`` and ``msg_value``, at least once: a retried task sends its messages again."""
@@ -77,19 +80,31 @@ class KafkaTopic:
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """Parquet files that stand in for the topic, for replays, tests and places without a broker."""
+    """Parquet files that stand in for the topic, for replays, tests and places without a broker.
+
+    A stream ends each partition in ``stop_at`` before the offset given there.
+    """
 
     path: str
+    stop_at: Mapping[int, int] = field(default_factory=dict)
 
     def stream(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream, without those below their partition's entry in ``offsets``."""
-        messages = stream_path(spark, self.path, "order_messages")
-        if not offsets:
-            return messages
-        starts = F.create_map(*[F.lit(number).cast("bigint") for entry in offsets.items() for number in entry])
-        return messages.where(
-            F.col("msg_offset") >= F.coalesce(F.try_element_at(starts, F.col("partition_id")), "msg_offset")
-        )
+        stopped = F.col("partition_id").isin(list(self.stop_at)) & ~is_below(self.stop_at)
+        return stream_path(spark, self.path, "order_messages").where(~is_below(offsets or {}) & ~stopped)
+
+    def count_passed_over(self, ranges: DataFrame) -> int:
+        """Report the messages whose files came only after a consumer had moved past their offsets.
+
+        ``ranges`` has the offset ranges that the consumer saved, and how many messages it ``consumed`` in each.
+        """
+        spans = ranges.groupBy("partition_id").agg(F.min("from_offset"), F.max("until_offset"), F.sum("consumed"))
+        partitions, starts, ends, consumed = spans.toArrow().to_pydict().values()
+        inside = is_below(dict(zip(partitions, ends))) & ~is_below(dict(zip(partitions, starts)))
+        missed = max(0, self.read(ranges.sparkSession).where(inside).count() - sum(consumed))
+        if missed:
+            log.error("%s: %d messages came late, below the saved offsets, and are not counted", self.path, missed)
+        return missed
 
     def end_offsets(self, spark: SparkSession) -> DataFrame:
         """The ``end_offset`` after the last message of each partition."""
@@ -100,13 +115,16 @@ class FolderTopic:
         return read_path(spark, self.path, "order_messages")
 
     def publish(self, messages: DataFrame) -> None:
-        """Append messages to partition 0. Their keys, which number them from 0, give their offsets."""
+        """Append messages to partition 0. Their keys, which number them from 0, give their offsets.
+
+        They arrive now, unless they have an ``arrived_at``.
+        """
         spark = messages.sparkSession
         last = self.read(spark).agg(F.max("msg_offset")).first()[0] if Folder(spark, self.path).exists() else None
         messages.select(
             F.lit(0).cast("bigint").alias("partition_id"),
             (F.col("msg_key").cast("bigint") + (0 if last is None else last + 1)).alias("msg_offset"),
-            F.current_timestamp().alias("arrived_at"),
+            "arrived_at" if "arrived_at" in messages.columns else F.current_timestamp().alias("arrived_at"),
             "msg_key",
             "msg_value",
         ).write.mode("append").parquet(self.path)

@@ -4,42 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.records import ID_COLUMNS, record_key
-from tillroll.operators.figures import FIGURES, figures_by, sums
+from tillroll.operators.figures import figures_by, sum_if
 from tillroll.operators.orders import good_orders, with_order_columns
 from tillroll.session import scratch_path
-from tillroll.sinks.table import SumTable, Table, days_in
+from tillroll.sinks.table import SumTable, Table, day_folder, days_in
 from tillroll.sources.tables import read_table, stream_table
 from tillroll.streaming.job import OrderJob
 
-_COPIES = ["record", "day", "hour"]
-
 
 class BackfilledFigures(OrderJob):
     """Adds the topic to figures backfilled from the stored log, skipping messages that the log already holds.
 
-    The backfill happens at the first start only. It also lays the log's record keys out by day, so that a
-    batch is compared with just the days it mentions, and with nothing once the topic has moved on.
+    The backfill happens at the first start only. The first batch then puts the log's distinct records in Spark's
+    state, where each message of one of the log's days looks up just its own. Messages of later days pass by.
     """
 
+    keeps_state = True
     ids = ID_COLUMNS
 
     def __init__(self, spark: SparkSession, store: str, strict: bool = False):
         super().__init__(spark, store, strict)
         self.figures = SumTable(spark, f"{self.store}/figures", ["day", "hour"])
-        self.backfilled = Table(spark, f"{self.store}/backfilled", by_day="day")
+        self.backfilled = Table(spark, f"{self.store}/backfilled")
 
     def prepare(self, messages: DataFrame, archive: DataFrame) -> DataFrame:
-        orders = good_orders(archive).withColumn("record", record_key())
-        self.backfilled.seed(orders.select(*_COPIES))
-        self.figures.seed(figures_by(orders, "day", "hour").withColumn("streamed", F.lit(0).cast("bigint")))
-        return super().prepare(messages)
+        stored = good_orders(archive)
+        self.backfilled.seed(stored.select("day", record_key().alias("record")).distinct())
+        self.figures.seed(figures_by(stored, "day", "hour").withColumn("streamed", F.lit(0).cast("bigint")))
+        orders = with_order_columns(super().prepare(messages))
+        may_be_stored = F.isnull("reason") & day_folder(F.col("day")).isin(days_in(self.backfilled.read()))
+        figures = ["day", "hour", "paid", "paid_amount"]
+        # Streams have no anti join. So every message counts, and one that is found also counts against itself.
+        found = orders.where(may_be_stored).select(*figures, record_key().alias("record"))
+        found = found.join(self.backfilled.stream_seed().select("record"), "record")
+        counted = orders.select("partition_id", "msg_offset", "msg_value", "reason", *figures, F.lit(1).alias("sign"))
+        return counted.unionByName(found.select(*figures, F.lit(-1).alias("sign")), allowMissingColumns=True)
 
     def write_records(self, records: DataFrame, batch_id: int) -> None:
-        orders = with_order_columns(records).withColumn("record", record_key())
-        # Both sides collapse their copies first, in the one shuffle that the join needs anyway.
-        archived = self.backfilled.read(days_in(orders)).distinct()
-        taken = figures_by(orders, *_COPIES).join(archived, _COPIES, "left_anti")
-        hours = taken.groupBy("day", "hour").agg(*sums(*FIGURES))
+        # The fees of messages that cancel out may pass 64 bits on the way.
+        fee = F.sum(F.col("sign") * F.col("paid_amount").cast("decimal(19,0)")).cast("bigint")
+        hours = records.groupBy("day", "hour").agg(
+            F.sum("sign").alias("total"), sum_if(F.col("paid"), "sign").alias("success"), fee.alias("fee")
+        )
         self.figures.append(hours.withColumn("streamed", F.col("total")), batch_id)
 
     def result(self) -> DataFrame:

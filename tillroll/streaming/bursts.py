@@ -1,29 +1,35 @@
 """Bursts of rapid orders by one account, as scripts and card testing leave them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.moments import DAY, MINUTE, floor_to, moment_text
+from tillroll.functions.moments import MINUTE, floor_to, moment_text
 from tillroll.functions.records import is_given
 from tillroll.operators.figures import FIGURES, order_figures, sums
 from tillroll.operators.orders import timed_orders
-from tillroll.operators.timeline import activity_slots, join_runs
-from tillroll.session import materialize, scratch_path
-from tillroll.sinks.table import KeyedTable, Table, days_in
+from tillroll.operators.timeline import join_runs
+from tillroll.session import scratch_path
+from tillroll.sinks.table import KeyedTable
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.job import OrderJob
 
-_ACCOUNT_DAY = ["userid", "day"]
+# A slot is as long as the longest pause, so the orders in one always belong to one run.
+SLOTS_PER_STRETCH = 8
+
+_ACCOUNT_STRETCH = ["userid", "stretch"]
 
 
 class OrderBursts(OrderJob):
     """Runs of at least ``min_orders`` orders with pauses of at most ``gap`` seconds.
 
-    All activity is stored by day, because a late message may extend or join any run. A batch looks again
-    only at the accounts and days that it touches, and stores their bursts together with the runs near
-    midnight, which may form one with the neighbouring day's.
+    A late message may extend or join any run, so Spark keeps a row of fixed size for each account and stretch of
+    time: the figures of its slots, and the number of orders in and around it. A batch reads only its own rows of
+    that state. It stores the runs of the stretches with enough orders around, and reading joins those that meet.
     """
 
+    output_mode = "update"
+    keeps_state = True
+    needs_moment = True
     ids = ("userid",)
     fixed_settings = ("gap", "min_orders")
 
@@ -33,28 +39,28 @@ class OrderBursts(OrderJob):
         super().__init__(spark, store, strict)
         self.gap = gap
         self.min_orders = min_orders
-        self.activity = Table(spark, f"{self.store}/activity", by_day="day")
-        self.bursts = KeyedTable(spark, f"{self.store}/bursts", _ACCOUNT_DAY)
+        self.bursts = KeyedTable(spark, f"{self.store}/bursts", _ACCOUNT_STRETCH)
 
-    def write_records(self, records: DataFrame, batch_id: int) -> None:
-        orders = timed_orders(records).where(is_given("userid"))
-        slots = materialize(activity_slots(orders, _ACCOUNT_DAY, self.gap, order_figures()).drop("slot"))
-        near_midnight = floor_to(F.col("first_at") - self.gap, DAY) != floor_to(F.col("last_at") + self.gap, DAY)
-        bursts = (
-            join_runs(self._with_earlier(slots), _ACCOUNT_DAY, self.gap, sums(*FIGURES))
-            .where((F.col("total") >= self.min_orders) | near_midnight)
-            .groupBy(*_ACCOUNT_DAY)
-            .agg(F.collect_list(F.struct("first_at", "last_at", *FIGURES)).alias("runs"))
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        records = super().prepare(messages)
+        # Every order of a burst has min_orders orders, itself included, within this many seconds.
+        reach, length, moment = (self.min_orders - 1) * self.gap, SLOTS_PER_STRETCH * self.gap, F.col("moment")
+        stretches = F.sequence(floor_to(moment - reach, length), moment + reach, F.lit(length))
+        state = (
+            timed_orders(records)
+            .where(is_given("userid"))
+            .withColumn("stretch", F.explode(stretches))
+            .withColumn("slot", F.floor((moment - F.col("stretch")) / self.gap))
+            .groupBy(*_ACCOUNT_STRETCH)
+            .agg(F.count("*").alias("around"), F.array(*map(_slot_figures, range(SLOTS_PER_STRETCH))).alias("slots"))
         )
-        # The activity is stored last, so the replay of a half-written batch does not find itself there.
-        self.bursts.upsert(bursts, batch_id)
-        self.activity.append(slots, batch_id)
+        return state.unionByName(records.where(F.isnotnull("reason")), allowMissingColumns=True)
 
-    def _with_earlier(self, slots: DataFrame) -> DataFrame:
-        """A batch's slots and those stored for the same accounts and days."""
-        if not self.activity.exists():
-            return slots
-        return slots.unionByName(self.activity.read(days_in(slots), matching=slots.select(*_ACCOUNT_DAY)))
+    def write_records(self, records: DataFrame, batch_id: int) -> None:
+        slots = records.where(F.col("around") >= self.min_orders).select(*_ACCOUNT_STRETCH, F.inline("slots"))
+        runs = join_runs(slots.where(F.col("total") > 0), _ACCOUNT_STRETCH, self.gap, sums(*FIGURES))
+        listed = F.collect_list(F.struct("first_at", "last_at", *FIGURES)).alias("runs")
+        self.bursts.upsert(runs.groupBy(*_ACCOUNT_STRETCH).agg(listed), batch_id)
 
     def result(self) -> DataFrame:
         runs = join_runs(self.bursts.read().select("userid", F.inline("runs")), ["userid"], self.gap, sums(*FIGURES))
@@ -62,6 +68,12 @@ class OrderBursts(OrderJob):
         return runs.where(F.col("total") >= self.min_orders).select("userid", *times, *FIGURES)
 
 
+def _slot_figures(slot: int) -> Column:
+    inside = F.col("slot") == slot
+    moment = F.when(inside, F.col("moment"))
+    return F.struct(F.min(moment).alias("first_at"), F.max(moment).alias("last_at"), *order_figures(inside))
+
+
 def stream_user_order_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bursts of at least five orders, at most two minutes apart, in the whole topic."""
     job = OrderBursts(spark, scratch_path(spark, "order-bursts"))

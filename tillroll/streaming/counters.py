@@ -50,7 +50,7 @@ class PaidCounters(CounterJob):
         fees = days.select(F.lit(batch_id).cast("bigint").alias("batch_id"), "day", "fee")
         self.batch_fees.append(fees, batch_id)
         if self.print_fees:
-            fees.orderBy(F.desc("day")).show()
+            fees.orderBy(F.desc("day")).show(fees.count(), truncate=False)
         self.add(plain_counters(days), batch_id)
 
     def result(self) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.files import Folder
 from tillroll.functions.moments import MINUTE_CHARS
-from tillroll.operators.orders import parse_messages
+from tillroll.operators.orders import parse_messages, with_moment_required
 from tillroll.session import scratch_path, scratch_scope
 from tillroll.sinks.table import Table
 
@@ -61,6 +61,12 @@ class StreamJob(ABC):
     # Whether ``write_batch`` uses its batch more than once, so that it is worth caching.
     reuses_batch = True
 
+    # Whether the prepared stream aggregates or joins in Spark's state store.
+    keeps_state = False
+
+    # Whether an order must have a real time. One without is then a bad message, with the reason ``moment``.
+    needs_moment = False
+
     def __init__(self, spark: SparkSession, store: str):
         self.spark = spark
         self.store = str(store).rstrip("/")
@@ -125,6 +131,10 @@ class StreamJob(ABC):
         elif (found := store_owner(self.spark, self.store)) != owner:
             raise ValueError(f"{self.store} belongs to {found}, not to {owner}; use a new store")
 
+    def _parsed(self, messages: DataFrame, ids: Sequence[str], time_chars: int = MINUTE_CHARS) -> DataFrame:
+        records = parse_messages(messages, ids, time_chars)
+        return with_moment_required(records) if self.needs_moment else records
+
     def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
         started = time.monotonic()
         with scratch_scope(self.spark), self._held(batch) as held:
@@ -134,6 +144,12 @@ class StreamJob(ABC):
     @contextmanager
     def _held(self, batch: DataFrame) -> Iterator[DataFrame]:
         """Keep the batch at hand, so that several outputs do not fetch and parse it again."""
+        if self.keeps_state:
+            # State advances only when the batch is read in full, which must happen once even for a replay.
+            path = scratch_path(self.spark, "changes")
+            batch.write.parquet(path)
+            yield self.spark.read.schema(batch.schema).parquet(path)
+            return
         if self.reuses_batch:
             batch.persist()
         try:
@@ -143,7 +159,7 @@ class StreamJob(ABC):
 
 
 class OrderJob(StreamJob):
-    """A job over the order topic that keeps no state in Spark.
+    """A job over the order topic that accounts for every message.
 
     Bad messages go to the table ``bad_messages`` with a reason. A ``strict`` job stops at one instead,
     before it writes anything of that batch.
@@ -159,10 +175,10 @@ class OrderJob(StreamJob):
 
     @abstractmethod
     def write_records(self, records: DataFrame, batch_id: int) -> None:
-        """Store the parsed records of a batch's good messages."""
+        """Store the parsed records of a batch's good messages, or what ``prepare`` has made of them."""
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        parsed = parse_messages(messages, self.ids, self.time_chars)
+        parsed = self._parsed(messages, self.ids, self.time_chars)
         return parsed.withColumn("msg_value", F.when(F.isnotnull("reason"), F.col("msg_value"))).drop("msg_key")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -182,6 +198,7 @@ class StatefulOrderJob(StreamJob):
     """
 
     output_mode = "update"
+    keeps_state = True
     ids: Sequence[str] = ()
 
     @abstractmethod
@@ -189,15 +206,12 @@ class StatefulOrderJob(StreamJob):
         """The streaming aggregation over the parsed messages, good and bad."""
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        counts = [F.count("*").alias("received"), F.count("reason").alias("bad")]
-        return self.aggregate(parse_messages(messages, self.ids).observe("messages", *counts))
+        return self.aggregate(with_bad_ones_counted(self._parsed(messages, self.ids)))
 
-    @contextmanager
-    def _held(self, batch: DataFrame) -> Iterator[DataFrame]:
-        """State advances only when the batch is read in full, which must happen once even for a replay."""
-        path = scratch_path(self.spark, "changes")
-        batch.write.parquet(path)
-        yield self.spark.read.schema(batch.schema).parquet(path)
+
+def with_bad_ones_counted(records: DataFrame) -> DataFrame:
+    """Let the query's progress reports tell how many parsed ``messages`` were ``received`` and how many ``bad``."""
+    return records.observe("messages", F.count("*").alias("received"), F.count("reason").alias("bad"))
 
 
 def store_owner(spark: SparkSession, store: str) -> dict:

@@ -6,27 +6,39 @@ from pyspark.sql import functions as F
 from tillroll.functions.moments import arrival_moment, day_text
 from tillroll.session import scratch_path
 from tillroll.sinks.table import Table
-from tillroll.sources.tables import stream_table
+from tillroll.sources.tables import stream_table, table_path
 from tillroll.streaming.job import StreamJob
 
 
 class RawLanding(StreamJob):
-    """Writes every message once and unchanged to the folder of its arrival day, and merges finished days' files."""
+    """Writes every message once and unchanged to the folder of its arrival day, and merges finished days' files.
+
+    The table is ``<store>/order_messages.parquet``, so the store serves as the data folder of the topic's reports.
+    """
 
     reuses_batch = False
 
     def __init__(self, spark: SparkSession, store: str):
         super().__init__(spark, store)
-        self.messages = Table(spark, f"{self.store}/messages", by_day="arrival_day")
+        self.messages = Table(spark, table_path(self.store, "order_messages"), by_day="arrival_day")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.withColumn("arrival_day", day_text(arrival_moment()))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.messages.append(batch, batch_id)
+        self.messages.append(batch.withColumn("landed_batch", F.lit(batch_id).cast("bigint")), batch_id)
         # A day is finished once a message has arrived on a later one.
-        finished_days = sorted(self.messages.writes_per_day())[:-1]
-        self.messages.merge_small_writes(at_least=2, days=finished_days)
+        self.messages.compact(sorted(self.messages.writes_per_day())[:-1])
+
+    def land(self, messages: DataFrame) -> None:
+        """Land stored messages as the next batch, in a store that no stream writes to."""
+        last_batch = self.messages.last_batch()
+        self.write_batch(self.prepare(messages), 0 if last_batch is None else last_batch + 1)
+
+    def landed_after(self, batch_id: int | None) -> DataFrame:
+        """The messages of later batches, read from only the days that have some; without an id, all."""
+        messages = self.messages.read(self.messages.days_changed_after(batch_id))
+        return messages if batch_id is None else messages.where(F.col("landed_batch") > batch_id)
 
     def result(self) -> DataFrame:
         """The manifest of what has been landed, per arrival day and partition."""

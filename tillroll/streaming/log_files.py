@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.orders import order_details, parse_messages
 from tillroll.sinks.table import Table
-from tillroll.sources.tables import stream_lines
+from tillroll.sources.text_logs import stream_lines
 from tillroll.streaming.job import StreamJob
 
 

@@ -8,7 +8,7 @@ from tillroll.functions.records import ID_COLUMNS, RECORD_COLUMNS, is_given
 from tillroll.operators.figures import figures_by
 from tillroll.operators.orders import good_orders, order_milestones, timed_orders, with_moment, with_order_columns
 from tillroll.session import scratch_path
-from tillroll.sinks.table import KeyedTable, Table
+from tillroll.sinks.table import BucketedTable, KeyedTable, Table
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.job import OrderJob, StatefulOrderJob
 
@@ -49,13 +49,19 @@ class CleanOrders(StatefulOrderJob):
 
 
 class OrderStates(OrderJob):
-    """The current state of every order. The message with the latest order time wins, whenever it arrives."""
+    """The current state of every order. The message with the latest order time wins, whenever it arrives.
 
+    The table is laid out in ``buckets`` by order id, and each bucket's writes are folded while the job runs.
+    """
+
+    needs_moment = True
     ids = ID_COLUMNS
+    fixed_settings = ("buckets",)
 
-    def __init__(self, spark: SparkSession, store: str, strict: bool = False):
+    def __init__(self, spark: SparkSession, store: str, strict: bool = False, buckets: int = 16):
         super().__init__(spark, store, strict)
-        self.states = Table(spark, f"{self.store}/states", merge=_merge_states)
+        self.buckets = buckets
+        self.states = BucketedTable(spark, f"{self.store}/states", "orderid", buckets, _merge_states)
 
     def write_records(self, records: DataFrame, batch_id: int) -> None:
         recency = ["order_time", "arrived_at", "partition_id", "msg_offset"]
@@ -90,6 +96,7 @@ class UnpaidTimeouts(StatefulOrderJob):
     A timely payment that arrives late withdraws the entry. State holds one entry per order.
     """
 
+    needs_moment = True
     ids = ("orderid",)
     fixed_settings = ("patience",)
 

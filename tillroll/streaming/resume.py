@@ -22,7 +22,8 @@ class ResumingConsumer(StreamJob):
     starts at its end. After each batch's figures, the range it covered is saved in the job's own ``offsets``
     table, and later starts go on from there. Every start uses a new checkpoint, so the job survives changes
     of code and Spark version that a checkpoint would not. Across starts it relies on what a topic
-    guarantees: that each partition is delivered in offset order.
+    guarantees: that each partition is delivered in offset order. Each start checks a folder for that, and
+    logs and keeps in ``passed_over`` how many messages came too late.
     """
 
     fixed_settings = ("group",)
@@ -44,6 +45,7 @@ class ResumingConsumer(StreamJob):
             # The last run stopped between its figures and its offsets; the figures say how far they reach.
             self.offsets.append(_merge_ranges(self.figures.read()), last_batch)
         self._first_batch = 0 if last_batch is None else last_batch + 1
+        self.passed_over = 0 if last_batch is None else topic.count_passed_over(self._consumed_ranges())
         messages = topic.stream(self.spark, self.saved_offsets())
         orders = with_order_columns(parse_messages(messages, ids=()))
         return orders.select("partition_id", "msg_offset", "reason", "paid", "paid_amount")
@@ -54,6 +56,9 @@ class ResumingConsumer(StreamJob):
         partitions = topic.end_offsets(self.spark).join(committed, "partition_id", "left")
         return partitions.select("partition_id", start.alias("from_offset"), start.alias("until_offset"))
 
+    def _consumed_ranges(self) -> DataFrame:
+        return self.offsets.read().join(self.figures.read().select("partition_id", "consumed"), "partition_id")
+
     def saved_offsets(self) -> Mapping[int, int]:
         """The next offset to read; one number per partition of the topic."""
         return {row.partition_id: row.until_offset for row in self.offsets.read().collect()}

@@ -2,19 +2,17 @@
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.moments import DAY, MINUTE, MINUTE_CHARS, day_text, floor_to, moment_text
+from tillroll.functions.moments import MINUTE, MINUTE_CHARS, floor_to, moment_text
 from tillroll.functions.records import is_given
-from tillroll.operators.lookup import Lookup, lookup
-from tillroll.operators.orders import parse_messages, timed_orders
+from tillroll.operators.orders import timed_orders
 from tillroll.operators.requests import course_views, parse_lines
-from tillroll.operators.timeline import with_latest_event
-from tillroll.session import materialize, scratch_path
-from tillroll.sinks.table import KeyedTable, SumTable, Table, days_in
+from tillroll.session import scratch_path
+from tillroll.sinks.table import KeyedTable, SumTable
 from tillroll.sources.tables import stream_table
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, with_bad_ones_counted
 
 log = logging.getLogger(__name__)
 
@@ -59,55 +57,46 @@ class WebTraffic(StreamJob):
 class ViewMatches(StreamJob):
     """Links each paid order to the buyer's latest view of the course page in the ``horizon`` seconds before it.
 
-    Views and payments are stored by day. A batch looks again at those within a horizon of its own, so either
-    side may come first and arbitrarily late. A stream-to-stream join would instead pair every view of an
-    account with every payment.
+    Spark keeps, for each account, course and stretch of one horizon, the payments in it and the views that can
+    lead to them. A batch reads and matches again only the stretches that it touches, so either side may come first
+    and arbitrarily late. A stream-to-stream join would instead pair every such view with every payment.
     """
 
+    output_mode = "update"
+    keeps_state = True
+    needs_moment = True
     fixed_settings = ("horizon",)
 
     def __init__(self, spark: SparkSession, store: str, horizon: int = 30 * MINUTE):
         super().__init__(spark, store)
         self.horizon = horizon
-        self.events = Table(spark, f"{self.store}/events", by_day="day")
         self.matches = KeyedTable(spark, f"{self.store}/matches", ["partition_id", "msg_offset"])
 
     def prepare(self, messages: DataFrame, access_lines: DataFrame) -> DataFrame:
-        payments = (
-            timed_orders(parse_messages(messages, _INTEREST))
-            .where("paid")
-            .select("partition_id", "msg_offset", *_INTEREST, F.col("amount").alias("fee"), "moment", "day")
+        stretch = floor_to(F.col("moment"), self.horizon)
+        orders = timed_orders(with_bad_ones_counted(self._parsed(messages, _INTEREST))).where("paid")
+        payments = orders.select(*_INTEREST, "moment", "partition_id", "msg_offset", "amount", stretch.alias("stretch"))
+        reached = F.explode(F.array(stretch, stretch + self.horizon)).alias("stretch")
+        views = course_views(access_lines).select(*_INTEREST, "moment", "line_id", reached)
+        return (
+            payments.unionByName(views, allowMissingColumns=True)
+            .where(is_given("userid") & is_given("courseid"))
+            .groupBy(*_INTEREST, "stretch")
+            .agg(F.collect_list(F.struct("moment", "line_id", "partition_id", "msg_offset", "amount")).alias("events"))
         )
-        views = course_views(access_lines).select(*_INTEREST, "line_id", "moment", "day")
-        return payments.unionByName(views, allowMissingColumns=True).where(is_given("userid") & is_given("courseid"))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        events = self._with_nearby(batch)
-        views, payments = events.where(F.isnotnull("line_id")), events.where(F.isnull("line_id")).drop("line_id")
-        paid_moments = payments.select(*_INTEREST, "moment").distinct()
-        leads = with_latest_event(paid_moments, views, _INTEREST, self.horizon, "line_id").where(F.isnotnull("event"))
-        gap = (F.col("moment") - F.col("event.moment")).alias("gap_seconds")
-        matches = lookup(payments, leads, [*_INTEREST, "moment"])
-        # The events are stored last, so the replay of a half-written batch does not find itself there.
-        self.matches.upsert(
-            matches.select("partition_id", "msg_offset", *_INTEREST, "fee", "event.line_id", gap), batch_id
+        has_both = F.exists("events.line_id", F.isnull) & F.exists("events.line_id", F.isnotnull)
+        so_far = Window.partitionBy(*_INTEREST, "stretch").orderBy("moment")
+        matches = (
+            batch.where(has_both)
+            .select(*_INTEREST, "stretch", F.inline("events"))
+            .withColumn("view", F.max(F.when(F.isnotnull("line_id"), F.struct("moment", "line_id"))).over(so_far))
+            .withColumns({"fee": F.col("amount"), "gap_seconds": F.col("moment") - F.col("view.moment")})
+            .where(F.isnull("line_id") & (F.col("gap_seconds") <= self.horizon))
+            .select("partition_id", "msg_offset", *_INTEREST, "fee", "view.line_id", "gap_seconds")
         )
-        self.events.append(batch, batch_id)
-
-    def _with_nearby(self, batch: DataFrame) -> DataFrame:
-        """A batch's events and those stored in the stretches of one horizon at, before and after them.
-
-        Stretches are read whole, so a view that is found for a payment in them is its latest.
-        """
-        if not self.events.exists():
-            return batch
-        stretch = floor_to(F.col("moment"), self.horizon)
-        around = F.explode(F.array(stretch - self.horizon, stretch, stretch + self.horizon))
-        touched = Lookup(batch.select(*_INTEREST, around.alias("stretch")).distinct())
-        midnights = F.sequence(floor_to(F.col("stretch"), DAY), F.col("stretch") + self.horizon - 1, F.lit(DAY))
-        days = days_in(touched.table.select(F.explode(F.transform(midnights, day_text)).alias("day")))
-        nearby = touched.join(self.events.read(days).withColumn("stretch", stretch), [*_INTEREST, "stretch"])
-        return batch.unionByName(materialize(nearby.drop("stretch")))
+        self.matches.upsert(matches, batch_id)
 
     def result(self) -> DataFrame:
         return self.matches.read()

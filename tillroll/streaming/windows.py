@@ -5,39 +5,36 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.moments import HOUR, HOUR_CHARS, MINUTE, arrival_moment, floor_to, moment_text
 from tillroll.functions.records import ID_COLUMNS, RECORD_COLUMNS
-from tillroll.operators.figures import (
-    FIGURES,
-    figures_by,
-    order_figures,
-    sum_if,
-    time_window,
-    window_bound,
-    with_paid_ratio,
-)
+from tillroll.operators.figures import FIGURES, figures_by, order_figures, sum_if, window_figures, with_paid_ratio
 from tillroll.operators.orders import timed_orders
-from tillroll.session import scratch_path
+from tillroll.session import materialize, scratch_path
 from tillroll.sinks.table import KeyedTable, SumTable, Table
 from tillroll.sources.tables import stream_table
 from tillroll.streaming.job import OrderJob, StatefulOrderJob
 
 
-class SlidingWindows(StatefulOrderJob):
-    """The figures of overlapping windows, corrected whenever a late message comes. State is one row per window."""
+class SlidingWindows(OrderJob):
+    """The figures of overlapping windows, corrected whenever a late message comes.
 
+    A batch is summed once per slide, and only those sums are added to each of their windows.
+    """
+
+    needs_moment = True
     fixed_settings = ("length", "slide")
 
-    def __init__(self, spark: SparkSession, store: str, length: int = HOUR, slide: int = 5 * MINUTE):
-        super().__init__(spark, store)
+    def __init__(
+        self, spark: SparkSession, store: str, strict: bool = False, length: int = HOUR, slide: int = 5 * MINUTE
+    ):
+        super().__init__(spark, store, strict)
         self.length = length
         self.slide = slide
+        self.increments = SumTable(spark, f"{self.store}/increments", ["window_start"])
         self.windows = KeyedTable(spark, f"{self.store}/windows", ["window_start"])
 
-    def aggregate(self, records: DataFrame) -> DataFrame:
-        windows = figures_by(timed_orders(records), time_window(self.length, self.slide))
-        return windows.select(window_bound("start"), *FIGURES)
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.windows.upsert(batch, batch_id)
+    def write_records(self, records: DataFrame, batch_id: int) -> None:
+        changes = materialize(window_figures(timed_orders(records), self.length, self.slide).drop("window_end"))
+        self.increments.append(changes, batch_id)
+        self.windows.upsert(self.increments.read(matching=changes.select("window_start")), batch_id)
 
     def result(self) -> DataFrame:
         return self.windows.read()
@@ -50,6 +47,7 @@ class ClosedWindows(OrderJob):
     first, and one order dated years ahead would close every window.
     """
 
+    needs_moment = True
     ids = ID_COLUMNS
     fixed_settings = ("length", "grace")
 
@@ -85,6 +83,7 @@ class PaidRatioAlerts(StatefulOrderJob):
     """
 
     output_mode = "complete"
+    needs_moment = True
 
     def __init__(
         self, spark: SparkSession, store: str, baseline_hours: int = 24, min_orders: int = 5, drop: float = 0.5
