@@ -1,6 +1,8 @@
 """A causal self-attention network over overlapping windows, with its gradients, in numpy."""
 
 from dataclasses import dataclass
+from functools import cache
+from math import e, gcd, log2
 from typing import NamedTuple
 
 import numpy as np
@@ -8,6 +10,10 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 # Softmax inputs are held within this range, which keeps exp finite without a search for each row's maximum.
 _LOGIT_LIMIT = 20
+_BITS_PER_NAT = log2(e)
+
+# Thin matrices are multiplied in tiles of this many rows, for which BLAS has kernels that are twice as fast.
+_TILE_ROWS = 384
 
 
 @dataclass(frozen=True)
@@ -21,8 +27,8 @@ class Shape:
     classes: int = 64
 
     def __post_init__(self):
-        if not 0 <= self.overlap < self.window or self.classes < 2:
-            raise ValueError("overlap must be less than window, and classes at least 2")
+        if not 0 <= self.overlap < self.window or self.width % 2 or self.classes < 2:
+            raise ValueError("overlap must be less than window, width even, and classes at least 2")
 
     @property
     def stride(self) -> int:
@@ -86,10 +92,14 @@ class Weights(NamedTuple):
     def flat(self) -> np.ndarray:
         return np.concatenate([array.ravel() for array in self])
 
-    def moved(self, change: np.ndarray | float) -> "Weights":
+    def over(self, flat: np.ndarray) -> "Weights":
+        """Weights of the same shapes that are views of ``flat``."""
+        parts = np.split(flat, np.cumsum([array.size for array in self])[:-1])
+        return Weights(*(part.reshape(array.shape) for part, array in zip(parts, self)))
+
+    def moved(self, change: np.ndarray) -> "Weights":
         """A copy with ``change`` added to ``flat()``."""
-        parts = np.split(self.flat() + change, np.cumsum([array.size for array in self])[:-1])
-        return Weights(*(part.reshape(array.shape).astype(array.dtype) for part, array in zip(parts, self)))
+        return self.over((self.flat() + change).astype(self.embedding.dtype))
 
 
 class Pass:
@@ -106,26 +116,26 @@ class Pass:
         self._own = self._inputs[:, shape.overlap :].reshape(-1, shape.width)
         # Keys are applied to the queries, and values after attending, which is the same for less work.
         self._query_key = weights.query @ weights.key.T * shape.width**-0.5
-        self._queries = self._by_window(self._own @ self._query_key)
-        attention = _exp(self._queries @ self._inputs.mT)
-        attention *= np.tri(shape.stride, shape.window, shape.overlap, attention.dtype)
-        attention *= self._by_window(1 / _row_sums(attention.reshape(-1, shape.window)))
-        self._attention = attention
-        self._context = (attention @ self._inputs).reshape(-1, shape.width)
-        self._mixed = self._context @ weights.value
+        self._queries = self._by_window(_times(self._own, self._query_key))
+        scores = self._queries @ self._inputs.mT
+        self._attention = np.exp(scores.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=scores), out=scores)
+        self._attention *= _causal_mask(shape)
+        self._attention *= self._by_window(1 / _row_sums(self._attention.reshape(-1, shape.window)))
+        self._context = (self._attention @ self._inputs).reshape(-1, shape.width)
+        self._mixed = _times(self._context, weights.value)
         self._mixed += self._own
-        # From here on a place is a column, so that numpy works on long rows. A row of ones carries the bias.
-        self._hidden = np.empty((shape.hidden + 1, len(self._mixed)), attention.dtype)
-        self._hidden[-1] = 1
-        units = np.matmul(weights.hidden.T, self._mixed.T, out=self._hidden[:-1])
-        units += weights.hidden_bias[:, None]
-        np.tanh(units, out=units)
-        self._odds = _exp(np.vstack([weights.output, weights.output_bias]).T @ self._hidden)
-        self._total_odds = self._odds.sum(axis=0)
+        self._hidden = _times(self._mixed, weights.hidden)
+        self._hidden += weights.hidden_bias
+        np.tanh(self._hidden, out=self._hidden)
+        # A class's odds are the product of its lift and its prior, so the bias is never added to the widest array.
+        bits, limit = _times(self._hidden, weights.output * _BITS_PER_NAT), _LOGIT_LIMIT * _BITS_PER_NAT
+        self._lifts, self._priors = np.exp2(bits.clip(-limit, limit, out=bits), out=bits), np.exp(weights.output_bias)
+        self._total_odds = self._lifts @ self._priors
 
     def log_probabilities(self, classes: np.ndarray) -> np.ndarray:
         """The natural logarithm of the probability of the given class at each predicting place."""
-        return np.log(self._odds.take(self._cells(classes)) / self._total_odds).reshape(classes.shape)
+        lifted = self._lifts.take(self._cells(classes)) / self._total_odds
+        return np.log(lifted.reshape(classes.shape) * self._priors.take(classes))
 
     def gradients(self, classes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, Weights]:
         """The embedding rows in use, and the gradients of the mean cross-entropy; the embedding's are of these rows.
@@ -133,47 +143,64 @@ class Pass:
         This works in the arrays of the pass, which is of no further use.
         """
         weights, shape = self._weights, self._shape
-        shares = (counted.ravel() / counted.sum()).astype(self._odds.dtype)
-        by_logits = self._odds
-        by_logits *= shares / self._total_odds
-        by_logits.ravel()[self._cells(classes)] -= shares
-        by_output = self._hidden @ by_logits.T
-        by_hidden, units = weights.output @ by_logits, self._hidden[:-1]
-        by_hidden *= np.subtract(1, np.square(units, out=units), out=units)
-        by_mixed = by_hidden.T @ weights.hidden.T
-        by_context = by_mixed @ weights.value.T.copy()
+        shares = counted.ravel().astype(self._lifts.dtype) / int(np.count_nonzero(counted))
+        # The gradient by the logits, still to be multiplied by the priors.
+        errors = self._lifts
+        errors *= (shares / self._total_odds)[:, None]
+        errors.ravel()[self._cells(classes)] -= shares / self._priors.take(classes.ravel())
+        by_output, by_output_bias = _outer_sum(self._hidden, errors), _row_sums(errors.T)
+        by_hidden = _times(errors, (weights.output * self._priors).T)
+        by_hidden *= np.subtract(1, np.square(self._hidden, out=self._hidden), out=self._hidden)
+        by_mixed = _times(by_hidden, weights.hidden.T)
+        by_context = _times(by_mixed, weights.value.T)
         by_scores = self._by_window(by_context) @ self._inputs.mT
         by_scores -= self._by_window(_row_sums(by_context * self._context))
         by_scores *= self._attention
         by_queries = (by_scores @ self._inputs).reshape(-1, shape.width)
         by_inputs = self._attention.mT @ self._by_window(by_context)
         by_inputs += by_scores.mT @ self._queries
-        by_own = by_queries @ self._query_key.T.copy()
+        by_own = _times(by_queries, self._query_key.T)
         by_own += by_mixed
         by_inputs[:, shape.overlap :] += self._by_window(by_own)
-        by_query_key = self._own.T @ by_queries * shape.width**-0.5
+        by_query_key = _outer_sum(self._own, by_queries) * shape.width**-0.5
         used, by_embedding = _sum_by_row(self._rows.ravel(), by_inputs.reshape(-1, shape.width))
         return used, Weights(
             embedding=by_embedding,
             position=by_inputs.sum(axis=0),
             query=by_query_key @ weights.key,
             key=by_query_key.T @ weights.query,
-            value=self._context.T @ by_mixed,
-            hidden=(by_hidden @ self._mixed).T,
-            hidden_bias=_row_sums(by_hidden),
-            output=by_output[:-1],
-            output_bias=by_output[-1],
+            value=_outer_sum(self._context, by_mixed),
+            hidden=_outer_sum(self._mixed, by_hidden),
+            hidden_bias=_row_sums(by_hidden.T),
+            output=by_output * self._priors,
+            output_bias=by_output_bias * self._priors,
         )
 
     def _by_window(self, by_place: np.ndarray) -> np.ndarray:
         return by_place.reshape(len(self._rows), self._shape.stride, -1)
 
     def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return classes.ravel() * classes.size + np.arange(classes.size)
+        return np.arange(0, self._lifts.size, len(self._priors)) + classes.ravel()
+
+
+@cache
+def _causal_mask(shape: Shape) -> np.ndarray:
+    """1 where a predicting place may look, and 0 for the places after it."""
+    return np.tri(shape.stride, shape.window, shape.overlap, np.float32)
+
+
+def _tiles(by_place: np.ndarray) -> np.ndarray:
+    return by_place.reshape(-1, gcd(len(by_place), _TILE_ROWS), by_place.shape[1])
+
+
+def _times(by_place: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+    """``by_place @ matrix``."""
+    return (_tiles(by_place) @ np.ascontiguousarray(matrix)).reshape(len(by_place), -1)
 
 
-def _exp(logits: np.ndarray) -> np.ndarray:
-    return np.exp(logits.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=logits), out=logits)
+def _outer_sum(by_place: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """``by_place.T @ other``."""
+    return (_tiles(by_place).mT @ _tiles(other)).sum(axis=0)
 
 
 def _row_sums(matrix: np.ndarray) -> np.ndarray:
@@ -182,9 +209,9 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 
 def _sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct rows, and for each the sum of its vectors."""
-    is_used, width = np.bincount(rows) > 0, vectors.shape[1]
-    sums = np.zeros((is_used.sum(), width), vectors.dtype)
+    """The distinct rows, and for each the sum of its vectors. As complex numbers they are added two at a time."""
+    is_used, pairs = np.bincount(rows) > 0, vectors.view(np.result_type(vectors, np.complex64))
+    sums = np.zeros((np.count_nonzero(is_used), pairs.shape[1]), pairs.dtype)
     cells = np.arange(sums.size).reshape(sums.shape).take((np.cumsum(is_used) - 1).take(rows), axis=0)
-    np.add.at(sums.ravel(), cells.ravel(), vectors.ravel())
-    return np.flatnonzero(is_used), sums
+    np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
+    return np.flatnonzero(is_used), sums.view(vectors.dtype)

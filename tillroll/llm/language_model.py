@@ -116,8 +116,9 @@ class AttentionModel:
         """The mean of what the tasks make of this model, each weighted by the windows it saw."""
 
         def train(batches: Batches) -> np.ndarray:
-            weights, random, seen = self.weights.moved(0), np.random.default_rng(seed), 0
-            embedding_optimiser, *optimisers = map(Adam, weights)
+            flat, random, seen = self.weights.flat(), np.random.default_rng(seed), 0
+            weights = self.weights.over(flat)
+            embedding_optimiser, layer_optimiser = Adam(weights.embedding), Adam(flat[weights.embedding.size :])
             for sequences in (part for batch in batches for part in _sequences(batch["pieces"])):
                 windows = Windows(sequences, self.table.end, self.shape)
                 order = random.permutation(len(windows))
@@ -127,9 +128,8 @@ class AttentionModel:
                     through = Pass(weights, self.table.rows.take(ids), self.shape)
                     rows, gradients = through.gradients(self.table.classes.take(following), counted)
                     embedding_optimiser.step_rows(rows, gradients.embedding, rate)
-                    for optimiser, gradient in zip(optimisers, gradients[1:]):
-                        optimiser.step(gradient, rate)
-            change = np.rint((weights.flat() - self.weights.flat()) / _WEIGHT_UNIT).astype(np.int64)
+                    layer_optimiser.step(np.concatenate(gradients[1:], axis=None), rate)
+            change = np.rint((flat - self.weights.flat()) / _WEIGHT_UNIT).astype(np.int64)
             return np.append(change, 1) * seen
 
         sums = summed(pieces, train, (self.weights.flat().size + 1,))
