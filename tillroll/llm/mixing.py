@@ -136,7 +136,8 @@ class Mixer:
         quotas = np.ceil(targets / block_words).astype(np.int64)
         schedule = self._schedule(spark, quotas, shards=ceil(targets.sum() / self.shard_words))
         taken = _taken(self._streams(documents)).withColumn("block", F.expr(f"position div {block_words}"))
-        draws = taken.join(schedule, ["source_number", "block"]).select(
+        # The schedule grows with the mix, but compresses so well that Spark would take it for small.
+        draws = taken.join(schedule.hint("merge"), ["source_number", "block"]).select(
             "key", "size", "epoch", "shard", F.xxhash64("key", "epoch", F.lit(self.seed)).alias("shuffle_key")
         )
         return MixPlan(documents.select("key", "source", "size", "source_size", "target"), draws)
