@@ -1,4 +1,6 @@
-"""Adding costly columns."""
+"""Computing costly values once."""
+
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,3 +13,8 @@ def with_computed_once(rows: DataFrame, **costly: Column) -> DataFrame:
     parse a message once per condition. It cannot push one below a generator such as ``inline``.
     """
     return rows.select("*", F.inline(F.array(F.struct(*[column.alias(name) for name, column in costly.items()]))))
+
+
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` for array functions, within which Spark would compute the value again for every element."""
+    return F.transform(F.array(value), use)[0]
