@@ -5,6 +5,9 @@ of them. All but the last return some of their input rows unchanged, extra colum
 empty. The operators' docstrings say what happens to nulls, ties and repeated rows.
 """
 
+import argparse
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.llm.corpus import read_corpus
@@ -13,7 +16,7 @@ from tillroll.llm.language import LanguageProfiles, keep_languages
 from tillroll.llm.mixing import Mixer
 from tillroll.llm.quality import QualityClassifier, keep_good
 from tillroll.llm.simhash import SimHash
-from tillroll.session import materialize
+from tillroll.session import build_session, materialize, scratch_scope
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -56,3 +59,18 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
+    """Write the mix with one folder per shard, and then remove the stages' tables."""
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("data", help="folder of the tables documents, labels and benchmark")
+    parser.add_argument("output", help="new folder for the mix")
+    args = parser.parse_args(argv)
+    spark = spark or build_session("corpus-pipeline")
+    with scratch_scope(spark):
+        run(spark, args.data).orderBy("shard", "shuffle_key").write.partitionBy("shard").parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
