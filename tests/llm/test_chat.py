@@ -68,15 +68,16 @@ def test_hostile_turns_come_back_and_the_mask_covers_exactly_the_assistant(spark
 
 
 def test_the_parser_refuses_what_the_grammar_does_not_allow(spark):
-    texts = ["### a: b</turn>\n", "x### a: b</turn>\n", "### a: b", "### a</turn>\n", "### a: b</turn>\nc</turn>\n", None]
+    good = "### a: b</turn>\n"
+    texts = [good, f"x{good}", "### a: b", "### a</turn>\n", f"{good}c</turn>\n", None]
     parsed = frame(spark, enumerate(texts)).select(ChatTemplate().parse(F.col("text"))).collect()
     assert [row[0] for row in parsed] == [[("a", "b")], None, [None], [None], [None], None]
 
 
 def test_odd_turns_have_a_defined_order(spark):
-    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, -1, None, None)]
+    rows = [(1, None, "user", "last"), (1, 2, "user", "b"), *[(1, 2, "user", "a")] * 2, (1, -1, None, None)]
     rows += [(None, 0, "assistant", LONG_TEXT + "\\" * 50_001), (None, 1, "assistant", "")]
-    turns = with_clashing_columns(frame(spark, rows, "conversations")).withColumns({"rendered": F.lit(1), "part": F.lit(2)})
+    turns = with_clashing_columns(frame(spark, rows, "conversations"))
     found = {row.conv_id: read_turns(row.formatted, ChatTemplate()) for row in ChatTemplate().format(turns).collect()}
     assert found == {
         1: [("", ""), ("user", "a"), ("user", "a"), ("user", "b"), ("user", "last")],

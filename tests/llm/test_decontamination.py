@@ -60,7 +60,8 @@ def test_no_damaged_item_of_any_size_is_lost_near_the_threshold(spark, threshold
         kept = words[: len(words) - draw.randrange(1 + len(words) // 4)]
         docs.append((doc_id, " ".join([prose(500 + doc_id, draw.choice([0, 40, 900])), *kept])))
     search = ContainmentSearch(float(threshold), block_bytes=block_bytes)
-    assert found_by(search.find(frame(spark, docs), frame(spark, items, "benchmark"))) == brute_force(docs, items, threshold)
+    found = search.find(frame(spark, docs), frame(spark, items, "benchmark"))
+    assert found_by(found) == brute_force(docs, items, threshold)
 
 
 def test_case_spacing_and_punctuation_hide_nothing_but_two_documents_do_not_add_up(spark):

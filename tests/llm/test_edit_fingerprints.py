@@ -67,7 +67,8 @@ def test_likeness_estimates_the_hamming_similarity_of_the_walks(spark):
 
 def test_a_text_has_the_same_fingerprint_alone_and_among_many():
     texts = [prose(size, size, name) for size in (0, 1, 2, 9, 70, 71, 400, 900, 3000) for name in ("aa", "bb")]
-    assert EMBEDDING.bands(pa.array(texts)).tolist() == [EMBEDDING.bands(pa.array([text]))[0].tolist() for text in texts]
+    alone = [EMBEDDING.bands(pa.array([text]))[0].tolist() for text in texts]
+    assert EMBEDDING.bands(pa.array(texts)).tolist() == alone
 
 
 def test_bands_find_nine_in_ten_near_pairs_and_no_unrelated_ones():
@@ -83,9 +84,11 @@ def test_groups_lose_no_verified_candidate_in_a_crowded_bucket(spark):
         texts.append(edited(draw.choice(texts), draw.randrange(6), draw))
     prints = EMBEDDING.bands(pa.array(texts))
     ids = list(range(len(texts)))
-    links = [(a, b) for a, b in combinations(ids, 2) if (prints[a] == prints[b]).any() and within_edits(texts[a], texts[b], 3)]
+    candidates = [(a, b) for a, b in combinations(ids, 2) if (prints[a] == prints[b]).any()]
+    links = [(a, b) for a, b in candidates if within_edits(texts[a], texts[b], 3)]
     expected = least_ids(ids, list(group_numbers(ids, links).values()))
-    assert rows_of(EditJoin(max_edits=3, tile_size=4).groups(frame(spark, enumerate(texts)))) == list(zip(ids, expected))
+    found = EditJoin(max_edits=3, tile_size=4).groups(frame(spark, enumerate(texts)))
+    assert rows_of(found) == list(zip(ids, expected))
     assert 5 < len(set(expected)) < 40
 
 

@@ -45,14 +45,16 @@ def test_blocks_cover_all_values_and_give_a_long_one_its_own():
 
 def test_sums_over_tasks_are_exact(spark):
     def remainders(batches):
-        return sum((np.bincount(batch["id"].to_numpy() % 70, minlength=70) for batch in batches), np.zeros(70, int)) << 50
+        numbers = np.concatenate([batch["id"].to_numpy() for batch in batches])
+        return np.bincount(numbers % 70) << 50
 
     assert (summed(spark.range(700, numPartitions=3), remainders, (7, 10)) == 10 << 50).all()
 
 
 def test_bytes_that_are_no_utf8_are_replaced(spark):
     broken = spark.range(1).selectExpr("cast(x'61ff62' as string) as text")
-    assert broken.select(map_texts(lambda texts: pa.array(texts.to_pylist()), "text", "string")).first()[0] == "a\ufffdb"
+    decoded = map_texts(lambda texts: pa.array(texts.to_pylist()), "text", "string")
+    assert broken.select(decoded).first()[0] == "a�b"
 
 
 def test_the_labelled_sample_is_bounded_and_has_each_text_once(spark):

@@ -25,7 +25,7 @@ def explicit_profile(texts: list[str], dimensions: int) -> np.ndarray:
     words = [f"\0{word}\0" for text in texts for word in regex.findall(r"\p{L}+", text.lower())]
     trigrams = Counter(word[start : start + 3] for word in words for start in range(len(word) - 2))
     bundle = sum(
-        round(4 * count**0.5) * np.prod([np.roll(letter_vector(each), 8 * at) for at, each in enumerate(trigram)], axis=0)
+        round(4 * count**0.5) * np.prod([np.roll(letter_vector(trigram[at]), 8 * at) for at in range(3)], axis=0)
         for trigram, count in trigrams.items()
     )
     return bundle / np.linalg.norm(bundle)

@@ -24,7 +24,7 @@ CASES = {
     "# SPDX-License-Identifier: Apache-2.0": ["Apache-2.0"],
     "Copyright (c) 2020 Example Widgets, all rights reserved": ["All-Rights-Reserved"],
     "All rights reserved.\nAll rights reserved.\nLicensed under the ISC License.": ["ISC", "All-Rights-Reserved"],
-    "\n".join(f" * {line}" for line in f"Copyright 2020 A. Person\n\n{MIT_TEXT}\n\n{prose(3, 900)}".splitlines()): ["MIT"],
+    f"/* Copyright 2020 A. Person\n\n{MIT_TEXT}\n\n{prose(3, 900)}".replace("\n", "\n * "): ["MIT"],
     "Released under the Example License.": [],
     "She was licensed to drive, and all her rights were reserved.": [],
 }
@@ -60,7 +60,8 @@ def test_size_bounds_and_anchors_lose_no_match(spark, threshold):
 
 def test_the_sample_corpus_is_scanned_without_python_or_a_shuffle(spark, medium_tables):
     result = licence_scan(spark, medium_tables)
-    named = {row[0] for row in stored_rows(medium_tables) if re.search(r"^(Licensed|Released|This work is|All rights) ", row[1], re.M)}
+    notice = re.compile(r"^(Licensed|Released|This work is|All rights) ", re.MULTILINE)
+    named = {doc_id for doc_id, text, *_ in stored_rows(medium_tables) if notice.search(text)}
     assert {row.doc_id for row in result.collect() if row.licence} == named != set()
     assert not re.search("Python|Arrow|Exchange", physical_plan(result))
 

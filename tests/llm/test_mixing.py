@@ -57,7 +57,8 @@ def test_sources_of_the_sample_corpus_come_near_their_targets(spark, medium_tabl
 
 
 def test_every_shard_looks_like_the_mix_and_partitioning_changes_nothing(spark):
-    docs = frame(spark, [(n, prose(n, 5 + n % 11), None, "web" if n % 4 else "books") for n in range(2000)] + [(0, "x")])
+    weighted = [(n, prose(n, 5 + n % 11), None, "web" if n % 4 else "books") for n in range(2000)]
+    docs = frame(spark, [*weighted, (0, "of no source")])
     mixer = Mixer({"web": 1, "books": 1}, budget_ratio=0.8, block_words=20, shard_words=4000)
     mixed = mixer.mix(docs).toPandas()
     assert mixed.equals(mixed.sort_values(["shard", "shuffle_key"]))
@@ -69,7 +70,8 @@ def test_every_shard_looks_like_the_mix_and_partitioning_changes_nothing(spark):
 
 def test_another_seed_takes_other_documents(spark):
     docs = frame(spark, [(number, "word") for number in range(100)])
-    first, second = ({row.key.doc_id for row in Mixer(budget_ratio=0.5, seed=seed).plan(docs).draws.collect()} for seed in (0, 1))
+    plans = [Mixer(budget_ratio=0.5, seed=seed).plan(docs) for seed in (0, 1)]
+    first, second = ({row.key.doc_id for row in plan.draws.collect()} for plan in plans)
     assert len(first) == len(second) == 50 and first != second
 
 

@@ -16,7 +16,7 @@ ITEM = prose(900, 25)
 @pytest.fixture(scope="module")
 def planted(tmp_path_factory) -> str:
     """Clean documents 0 to 39, and for each filtering stage some made-up ones that it must remove."""
-    clean = [(number, prose(number, 400, name), name, f"s{number % 4}") for number, name in enumerate(["aa", "bb"] * 20)]
+    clean = [(n, prose(n, 400, name), name, f"s{n % 4}") for n, name in enumerate(["aa", "bb"] * 20)]
     unreadable = [(100, None, "aa", "s0"), (101, "12 34 !!", "aa", "s0")]
     spam = [(200 + seed, prose(seed).replace(" ", "$$$ "), "aa", "s1") for seed in range(8)]
     copies = [(300, clean[0][1], "aa", "s2"), (301, clean[2][1].replace(" ", "  ", 5).capitalize(), "aa", "s2")]

@@ -29,7 +29,8 @@ def test_context_vectors_sum_the_index_vectors_of_neighbours(spark):
     expected = np.zeros((64, 16))
     for text in texts:
         hashes = Tokens(pa.array([text]), lower=False, signs=True).hashes.tolist()
-        indexes = [sum(np.eye(16)[(each >> 8 * byte & 255) // 16] * (-1) ** byte for byte in range(4)) for each in hashes]
+        places = [[byte // 16 for byte in each.to_bytes(8, "little")[:4]] for each in hashes]
+        indexes = [[1, -1, 1, -1] @ np.eye(16)[own] for own in places]
         for left in range(len(hashes) - 1):
             expected[(hashes[left] >> 32) % 64] += indexes[left + 1]
             expected[(hashes[left + 1] >> 32) % 64] += np.roll(indexes[left], 1)
@@ -47,7 +48,8 @@ def test_the_hidden_layer_learns_what_no_line_separates():
 def test_the_temperature_undoes_overconfidence():
     random = np.random.default_rng(0)
     logits = random.normal(0, 2, 20_000)
-    assert fit_temperature(3 * logits, (random.random(20_000) < sigmoid(logits)).astype(int)) == pytest.approx(3, rel=0.06)
+    labels = (random.random(20_000) < sigmoid(logits)).astype(int)
+    assert fit_temperature(3 * logits, labels) == pytest.approx(3, rel=0.06)
 
 
 def test_held_out_documents_of_both_kinds_are_recognised_with_honest_scores(spark, medium_tables):
@@ -67,9 +69,10 @@ def test_held_out_labels_languages_and_sources_change_no_score(spark, small_tabl
 
 
 def test_odd_rows_are_scored_and_junk_after_a_good_start_is_rejected(spark, odd_docs):
-    spam = frame(spark, [*((100 + seed, junk(seed)) for seed in range(8)), (200, f"{prose(1, 2000)} {junk(2, 20_000)}")])
+    spoilt = (200, f"{prose(1, 2000)} {junk(2, 20_000)}")
+    spam = frame(spark, [*((100 + seed, junk(seed)) for seed in range(8)), spoilt])
     docs = odd_docs.unionByName(spam, allowMissingColumns=True)
-    labels = [(number, int(number < 100)) for number in [*range(10), 17, 17, *range(100, 108)]] + [(None, 1), (14, None)]
+    labels = [(n, int(n < 100)) for n in [*range(10), 17, 17, *range(100, 108)]] + [(None, 1), (14, None)]
     classifier = QualityClassifier.fit(docs, frame(spark, labels, "labels"))
     scored = score_quality(odd_docs, classifier).collect()
     assert len(scored) == len(ODD_DOCUMENTS) and all(0 <= row.score <= 1 for row in scored)

@@ -63,7 +63,8 @@ def test_words_and_stems_are_learnt_but_not_the_vocabulary_of_a_much_copied_text
         return f"{prose(seed)} {draw.choice(['blarg', f'grob{seed}'])} {prose(-seed)}"
 
     copied = " ".join(f"{letter}q{letter}x" for letter in "abcdefghijklmnopqrstuvwxyz")
-    texts = [*map(abusive, range(1, 41)), *(f"{copied} blarg {seed}" for seed in range(20)), *map(prose, range(50, 650))]
+    near_copies = [f"{copied} blarg {seed}" for seed in range(20)]
+    texts = [*map(abusive, range(1, 41)), *near_copies, *map(prose, range(50, 650))]
     labels = frame(spark, [(number, None, int(number < 60)) for number in range(len(texts))], "labels")
     scorer = ToxicityScorer.fit(frame(spark, enumerate(texts)), labels)
     learnt = scorer.lexicon.weights.keys() - InsultLexicon().weights.keys()

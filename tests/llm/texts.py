@@ -23,7 +23,7 @@ SYLLABLES = {"aa": "ka to mi ra su ne lo pe di fa gu ve".split(), "bb": "жи б
 
 # Names that the operators use for results or for their own work, and one that needs quoting.
 CLASHING = """Score predicted lang_pred matches licence clauses key node leader document count size epoch shard
-    shuffle_key bucket row pieces tally label quality toxic item_id fingerprint a.b""".split()
+    shuffle_key bucket row pieces tally label quality toxic item_id fingerprint rendered part a.b""".split()
 
 
 def prose(seed: int, words: int = 120, language: str = "aa") -> str:

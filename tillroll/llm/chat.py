@@ -11,11 +11,11 @@ import re
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillroll.llm.corpus import plain_text
-from tillroll.operators.columns import with_computed_once
+from tillroll.llm.corpus import plain_text, read_corpus
+from tillroll.operators.columns import computed_once, with_computed_once
 
 _FIELDS = ("role", "text")
 
@@ -47,7 +47,8 @@ class ChatTemplate:
         A null role or text is empty, rows without a ``conv_id`` are one conversation, and other columns are ignored.
         """
         part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
-        source = turns.select("conv_id", part.alias("part"), "turn", *(plain_text(name).alias(name) for name in _FIELDS))
+        content = [plain_text(name).alias(name) for name in _FIELDS]
+        source = turns.select("conv_id", part.alias("part"), "turn", *content)
         rendered = with_computed_once(source, rendered=self.render(F.col("role"), F.col("text"))).select(
             "conv_id",
             "part",
@@ -102,7 +103,7 @@ class ChatTemplate:
         well_formed = body.contains(self.separator) & (piece == F.concat(body, F.lit(f"{self.closing}\n")))
         return F.when(well_formed, F.struct(unescape(role).alias("role"), unescape(text).alias("text")))
 
-    def _text_span(self, prefix: str, measure: Callable[[Column], Column], earlier: Window) -> list[Column]:
+    def _text_span(self, prefix: str, measure: Callable[[Column], Column], earlier: WindowSpec) -> list[Column]:
         """Where the text of a ``rendered`` turn starts in its conversation, and its length."""
         rendered = F.col("rendered")
         role = F.substring_index(F.substr(rendered, F.lit(len(self.opening) + 1)), self.separator, 1)
@@ -119,10 +120,16 @@ def unescape(content: Column) -> Column:
 def loss_texts(formatted: Column, spans: Column) -> Column:
     """The array of the unescaped texts under the loss mask."""
 
-    def under(span: Column) -> Column:
-        return F.substr(formatted.cast("binary"), span["byte_start"] + 1, span["byte_length"]).cast("string")
+    def under_spans(encoded: Column) -> Column:
+        cuts = F.transform(spans, lambda span: F.substr(encoded, span["byte_start"] + 1, span["byte_length"]))
+        return F.transform(cuts.cast("array<string>"), unescape)
 
-    return F.transform(spans, lambda span: unescape(under(span)))
+    return computed_once(formatted.cast("binary"), under_spans)
+
+
+def formatted_conversations(spark: SparkSession, data_dir: str, turns_per_part: int = 1000) -> DataFrame:
+    """Every conversation as training text with its loss spans; a very long one comes in several parts."""
+    return ChatTemplate().format(read_corpus(spark, data_dir, "conversations"), turns_per_part)
 
 
 def _escape(content: Column, marks: list[str]) -> Column:

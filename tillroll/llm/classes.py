@@ -22,7 +22,7 @@ def with_leaders(members: DataFrame, nodes: DataFrame, links: DataFrame) -> Data
     ``nodes`` is what ``distinct_nodes`` gave for these members.
     """
     linked = materialize(connected_components(materialize(links)).join(nodes.select("node", "first"), "node"))
-    components = materialize(linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("count")))
+    components = linked.groupBy("component").agg(F.min("first").alias("leader"), F.count("*").alias("count"))
     led = lookup(linked.drop("first"), components.drop("count"), ["component"], counts=components).drop("component")
     shared = nodes.join(led, "node", "left").where(F.isnotnull("leader") | (F.col("count") > 1))
     leaders = shared.select("node", F.coalesce("leader", "first").alias("leader"))

@@ -139,7 +139,8 @@ def likeness(fingerprint: Column, other: Column) -> Column:
             difference = difference.bitwiseOR(F.shiftrightunsigned(difference, shift))
         return F.bit_count(difference.bitwiseAND(0x0101010101010101))
 
-    differing = F.aggregate(F.zip_with(fingerprint, other, differing_samples), F.lit(0), lambda total, more: total + more)
+    by_band = F.zip_with(fingerprint, other, differing_samples)
+    differing = F.aggregate(by_band, F.lit(0), lambda total, more: total + more)
     return 1 - differing / (F.size(fingerprint) * SAMPLES_PER_BAND)
 
 

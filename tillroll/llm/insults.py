@@ -14,8 +14,8 @@ from tillroll.llm.tokens import Tokens
 from tillroll.session import materialize
 
 # Plain insults in English, German, French and Spanish, which count before anything is learnt.
-KNOWN_INSULTS = """asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum scumbag
-    stupid
+KNOWN_INSULTS = """
+    asshole bastard bitch cretin dumbass idiot idiots imbecile jerk loser losers moron morons scum scumbag stupid
     arschloch dummkopf mistkerl trottel vollidiot
     abruti connard crétin imbécile salaud
     cabrón estúpido gilipollas idiota imbécil""".split()
@@ -108,7 +108,8 @@ def _weights_of(terms: pa.Array, weights: dict[str, float]) -> np.ndarray:
 def _distinct_words(texts: pa.Array) -> pa.Array:
     tokens = Tokens(texts)
     firsts = np.sort(np.unique(tokens.hashes + tokens.owners.astype(np.uint64), return_index=True)[1])
-    return pa.ListArray.from_arrays(np.searchsorted(firsts, tokens.bounds).astype(np.int32), tokens.spellings.take(firsts))
+    bounds = np.searchsorted(firsts, tokens.bounds).astype(np.int32)
+    return pa.ListArray.from_arrays(bounds, tokens.spellings.take(firsts))
 
 
 def _terms(word: Column) -> Column:

@@ -123,7 +123,8 @@ def _count_trigrams(batches: Batches) -> Batches:
         for language in batch["lang"].unique():
             texts = batch["text"].filter(pc.equal(batch["lang"], language))
             parts = pa.concat_arrays([pa.array(_trigrams(texts[block])[0]).value_counts() for block in blocks(texts)])
-            sums = pa.Table.from_struct_array(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            by_trigram = pa.Table.from_struct_array(parts).group_by("values", use_threads=False)
+            sums = by_trigram.aggregate([("counts", "sum")])
             columns = [pa.repeat(language, len(sums)), sums["values"], sums["counts_sum"]]
             yield from pa.table(columns, names=["lang", "trigram", "count"]).to_batches()
 

@@ -122,5 +122,7 @@ def _wordings(licence: str, names: list[str]) -> list[str]:
 
 
 TEMPLATES = tuple(
-    Template(licence, terms, text) for licence, (terms, *names) in _LICENCES.items() for text in _wordings(licence, names)
+    Template(licence, terms, text)
+    for licence, (terms, *names) in _LICENCES.items()
+    for text in _wordings(licence, names)
 )

@@ -9,7 +9,7 @@ Two bounds spare nearly all comparisons and lose no match:
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.corpus import plain_text, read_corpus
 from tillroll.llm.licence_templates import TEMPLATES, Template
-from tillroll.operators.columns import with_computed_once
+from tillroll.operators.columns import computed_once, with_computed_once
 
 # What varies between copies of one licence: the holder's line, and how a version is written.
 _INCIDENTAL = "|".join(
@@ -78,7 +78,7 @@ class LicenceScanner:
         anchored = F.filter(F.transform(_passages(text), normalised_words), has_anchor)
         nearest = F.transform(F.transform(anchored, bigrams), lambda passage: self._nearest(passage, templates))
         ranked = F.sort_array(F.filter(nearest, lambda match: match["dice"] >= self.threshold), asc=False)
-        found = F.when(has_anchor(normalised_words(text)), _once(ranked, _best_per_licence))
+        found = F.when(has_anchor(normalised_words(text)), computed_once(ranked, _best_per_licence))
         return F.coalesce(found, F.array().cast(_MATCHES))
 
     def _nearest(self, passage: Column, templates: Column) -> Column:
@@ -93,7 +93,7 @@ class LicenceScanner:
                 names = (template[name].alias(name) for name in ("licence", "terms"))
                 return F.struct(dice(shared, template).alias("dice"), shared.alias("shared"), *names)
 
-            return _once(F.size(F.array_intersect(passage, template["bigrams"])), match)
+            return computed_once(F.size(F.array_intersect(passage, template["bigrams"])), match)
 
         return F.array_max(F.transform(F.filter(templates, fits), compared))
 
@@ -122,21 +122,17 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "licence", "terms", "dice", F.col("matches.licence").alias("licences"))
 
 
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)`` with the value computed once. Spark shares no subexpressions within array functions."""
-    return F.transform(F.array(value), use)[0]
-
-
 def _passages(text: Column) -> Column:
     def runs(paragraphs: Column) -> Column:
         def starting_at(_: Column, index: Column) -> Column:
-            lengths = range(1, _PARAGRAPHS_PER_RUN + 1)
-            return F.array(*(F.array_join(F.slice(paragraphs, index + 1, length), "\n") for length in lengths))
+            longest = [F.get(paragraphs, index + step) for step in range(_PARAGRAPHS_PER_RUN)]
+            return F.array(*(F.concat_ws("\n", *longest[: last + 1]) for last in range(_PARAGRAPHS_PER_RUN)))
 
         return F.flatten(F.transform(paragraphs, starting_at))
 
-    paragraph_runs = _once(F.split(text, _PARAGRAPH_BREAK), runs)
-    return F.array_distinct(F.concat(F.array(text), paragraph_runs, F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)))
+    paragraph_runs = computed_once(F.split(text, _PARAGRAPH_BREAK), runs)
+    lines, sentences = F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)
+    return F.array_distinct(F.concat(F.array(text), paragraph_runs, lines, sentences))
 
 
 def _best_per_licence(ranked: Column) -> Column:

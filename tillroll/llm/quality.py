@@ -167,7 +167,8 @@ class QualityClassifier:
 
 def score_quality(docs: DataFrame, classifier: QualityClassifier, threshold: float = THRESHOLD) -> DataFrame:
     """Every row with ``score`` and ``predicted`` (1 from the threshold on), in place of columns with these names."""
-    return docs.withColumn("score", classifier.score()).withColumn("predicted", (F.col("score") >= threshold).cast("int"))
+    scored = docs.withColumn("score", classifier.score())
+    return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
 
 def keep_good(docs: DataFrame, classifier: QualityClassifier, threshold: float = THRESHOLD) -> DataFrame:

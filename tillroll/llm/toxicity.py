@@ -32,8 +32,11 @@ _FITTING_STEPS = 500
 # Density is the weight per passage of this length.
 _PASSAGE_TOKENS = 100
 
-_SYMBOLS = {"\n": Symbol.LINE_END} | {token: symbol for symbol, tokens in VOCABULARY.items() for token in tokens.split()}
-_FINDING = "weight double, tokens bigint, score double, clauses array<struct<start: bigint, end: bigint, weight: double>>"
+_SYMBOLS = {token: symbol for symbol, tokens in VOCABULARY.items() for token in tokens.split()}
+_SYMBOLS["\n"] = Symbol.LINE_END
+
+_CLAUSE = "struct<start: bigint, end: bigint, weight: double>"
+_FINDING = f"weight double, tokens bigint, score double, clauses array<{_CLAUSE}>"
 
 
 @dataclass(frozen=True)
