@@ -68,7 +68,7 @@ def test_a_landed_day_is_exported_for_batch_queries_to_replay(spark, tillroll, t
 def test_reports_run_on_a_landed_store_after_its_files_were_merged(spark, tillroll, tmp_path):
     for offset in range(3):
         deliver(tmp_path, "order_messages", [message(offset, record(fee="7"), arrived=offset // 2 * DAY)])
-        tillroll(f"stream raw-landing --source {table_path(tmp_path, 'order_messages')} --store {tmp_path}/store --once")
+        tillroll(f"stream raw-landing --source {tmp_path}/order_messages.parquet --store {tmp_path}/store --once")
     tillroll(f"run daily_kpis --data {tmp_path}/store --output {tmp_path}/days")
     assert rows_of(spark.read.parquet(f"{tmp_path}/days")) == [("20240310", 3, 3, 21)]
     tables = f"--landed {tmp_path}/store --details {tmp_path}/details --report {tmp_path}/report"

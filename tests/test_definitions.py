@@ -33,7 +33,8 @@ def test_query_matches_its_documentation_and_definition(spark, small_tables, wri
     assert len(set(keys)) == len(keys)
     if definition := sql_definition(query):
         assert_matches_sql(result, definition, small_tables)
-    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", "".join([*written_plans, physical_plan(result)]))
+    for plan in [*written_plans, physical_plan(result)]:
+        assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan)
 
 
 @pytest.mark.parametrize("query", [query for query in REPORTS + LOADS if sql_definition(query)])
@@ -47,6 +48,9 @@ def test_a_query_with_lookups_gives_the_same_rows_when_nothing_may_be_broadcast(
         settings = {"test_from": "20240310"} if "test_from" in inspect.signature(query).parameters else {}
         return rows_of(query(spark, odd_tables, **settings))
 
-    expected = [tuple(pytest.approx(value, abs=1e-3) if type(value) is float else value for value in row) for row in result()]
+    def about(value):
+        return pytest.approx(value, abs=1e-3) if isinstance(value, float) else value
+
+    expected = [tuple(map(about, row)) for row in result()]
     request.getfixturevalue("no_shortcuts")
     assert result() == expected != []

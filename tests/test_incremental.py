@@ -12,7 +12,7 @@ from tillroll.functions.moments import DAY
 from tillroll.loads import checked, landed, replay
 from tillroll.plans.offsets import consumer_lag, counter_corrections, offset_commit_audit
 from tillroll.sinks.table import Table
-from tillroll.sources.tables import read_table, table_path
+from tillroll.sources.tables import SCHEMAS, read_table, table_path
 from tillroll.sources.text_logs import as_access_lines, read_lines, stream_lines
 from tillroll.sources.topic import FolderTopic
 from tillroll.streaming.access_files import AccessFileIngest, ingest_access_files
@@ -70,7 +70,8 @@ def test_a_crash_around_the_increments_leaves_a_clean_audit(spark, tmp_path, dat
         ("order_counters", 1, 1, 0, 1, 10, 0),
     ]
     assert [row.lag_messages for row in consumer_lag(spark, data_dir, job.commits.path).collect()] == [0, 0]
-    assert ("OrderCount2-20240310", "total", 1) in rows_of(counter_corrections(spark, data_dir, commits=job.commits.path))
+    corrections = counter_corrections(spark, data_dir, commits=job.commits.path)
+    assert ("OrderCount2-20240310", "total", 1) in rows_of(corrections)
 
 
 @pytest.mark.parametrize("job_type", [ResumingConsumer, OffsetCounters])
@@ -94,7 +95,7 @@ def test_a_refresh_loads_only_new_messages_and_restates_only_their_days(spark, t
     landing, odd_day = RawLanding(spark, tmp_path / "landed"), ("20249999000000", *record()[1:])
 
     def land(*messages):
-        landing.land(read_table(spark, write_tables(tmp_path / str(messages[0][1]), order_messages=messages), "order_messages"))
+        landing.land(spark.createDataFrame(list(messages), SCHEMAS["order_messages"]))
         landing.messages.compact()
 
     def refreshed() -> list[tuple]:
@@ -138,7 +139,8 @@ def test_repairs_need_no_guess_and_a_replay_that_failed_adds_nothing_twice(spark
     with pytest.raises(checked.IncompleteLoad):
         stored.check(len(values))
     for _ in range(2):
-        assert rows_of(replay.quarantine_repair_replay(spark, data_dir, tmp_path / "target")) == [("20240310", 3, 2, 8, 2, 7)]
+        days = replay.quarantine_repair_replay(spark, data_dir, tmp_path / "target")
+        assert rows_of(days) == [("20240310", 3, 2, 8, 2, 7)]
     assert [row[2] for row in rows_of(stored.recovered.read())] == repairable
     assert [row[3] for row in rows_of(stored.quarantine.read())] == ["fee", "fee", "time", "json", "null"]
 
@@ -154,7 +156,8 @@ def test_plain_logs_give_the_requests_of_the_line_table_however_they_are_split(s
 
 
 def test_access_files_are_loaded_once_and_keep_their_ids_after_a_crash(spark, tmp_path, logs):
-    first, second = [log_line(user="u"), "", log_line(DAY)], [log_line(user="u", size="-"), log_line().replace("Mar", "Foo")]
+    first = [log_line(user="u"), "", log_line(DAY)]
+    second = [log_line(user="u", size="-"), log_line().replace("Mar", "Foo")]
     (logs / "b.log").write_text("\n".join(first))
     job = ingest_access_files(spark, str(logs), tmp_path / "store")
     (logs / "a.log").write_text("\n".join(second))

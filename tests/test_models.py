@@ -100,7 +100,8 @@ def test_the_forecast_ignores_rushes_outages_stray_dates_and_the_future(spark, t
 
 
 def test_the_forecast_learns_from_history_however_old(spark, tmp_path):
-    history = [record(hour * HOUR) for hour in range(-20 * 168, -8 * 168)] * 3 + [record(-day * 99 * DAY) for day in range(2, 99)]
+    stray_dates = [record(-step * 99 * DAY) for step in range(2, 99)]
+    history = [record(hour * HOUR) for hour in range(-20 * 168, -8 * 168)] * 3 + stray_dates
     week = hourly_order_forecast(spark, write_tables(tmp_path, order_archive=history), test_from=ODD_TEST_FROM)
     assert [row.forecast for row in week.collect()] == pytest.approx([3] * 168)
 

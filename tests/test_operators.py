@@ -76,7 +76,8 @@ def test_ranks_follow_the_order_across_tasks(spark, no_shortcuts):
 
 
 def test_stored_rows_are_numbered_without_gaps_or_a_shuffle(spark, no_shortcuts):
-    numbered = ordered.with_row_numbers(materialize(spark.range(100, numPartitions=7).where("id not between 9 and 60")), "n")
+    stored = materialize(spark.range(100, numPartitions=7).where("id not between 9 and 60"))
+    numbered = ordered.with_row_numbers(stored, "n")
     assert sorted(row.n for row in numbered.collect()) == list(range(48))
     assert "Exchange" not in physical_plan(numbered)
 

@@ -83,7 +83,8 @@ def test_messages_get_their_fields_and_the_first_reason_that_applies(spark, ids)
 
 
 def test_nested_values_keep_their_own_spelling(spark):
-    values = ['{"a":1.50}', "[1.50, 2]", "[ ]", "{ userid: [{'b': \"}]\\\"\\u00e9\"}, 1e2] }", "[" * 16 + "1.0" + "]" * 16]
+    values = ['{"a":1.50}', "[1.50, 2]", "[ ]", r"""{ userid: [{'b': "}]\"é"}, 1e2] }"""]
+    values.append("[" * 16 + "1.0" + "]" * 16)
     texts = [f'{{{TIME}, "userid" : {value},"note":{{"userid":[0]}},"fee":1.50}}' for value in values]
     texts += ['{userid:[1.0],"my userid":[2.0]}', '{"userid":[1.0],"userid":"[\\u0041"}', '{"userid":[01]}']
     parsed = parse_messages(spark.createDataFrame([(text,) for text in texts], "msg_value string")).collect()

@@ -118,7 +118,7 @@ def test_increments_are_not_read_as_plain_rows_until_they_are_compacted(spark, t
 
 
 def test_a_key_is_found_in_its_own_bucket(spark, tmp_path, rows):
-    table = BucketedTable(spark, tmp_path, "day", 4, lambda versions: versions.groupBy("day").agg(F.max("n").alias("n")))
+    table = BucketedTable(spark, tmp_path, "day", 4, lambda writes: writes.groupBy("day").agg(F.max("n").alias("n")))
     for batch_id in range(2):
         table.append(rows(*[(f"é{key}", batch_id) for key in range(40)]), batch_id)
     assert rows_of(table.find("é7")) == [("é7", 1)]

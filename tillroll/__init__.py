@@ -1,3 +1,3 @@
 """Order-log and web-log analytics for an online shop, as Spark batch and streaming jobs."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"

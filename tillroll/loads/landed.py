@@ -53,7 +53,9 @@ def restate_report(details: Table, report: KeyedTable, run: int = 0) -> None:
     report.upsert(days.withColumn("last_run", F.lit(run or 1)), newest)
 
 
-def refresh_report(spark: SparkSession, details: str, report: str, landed: str | None = None, run: int = 0) -> DataFrame:
+def refresh_report(
+    spark: SparkSession, details: str, report: str, landed: str | None = None, run: int = 0
+) -> DataFrame:
     """Bring a stored daily report up to date with a detail table, after loading newly landed messages into that.
 
     Bad messages go to the table ``<details>_quarantine``.

@@ -20,7 +20,7 @@ from tillroll.sources.shop import stored_timed_orders
 # For each id with a payment history: how many imagined orders, half of them paid, steady a short history.
 HISTORY_PRIORS = {"userid": 4, "courseid": 20}
 
-# A fee enters as fee / (|fee| + FEE_SCALE). A higher one always counts for more, but a mistyped one cannot pull the fit.
+# A fee enters as fee / (|fee| + FEE_SCALE). A higher one always counts for more, but a typo cannot pull the fit.
 FEE_SCALE = 400
 
 _FEATURE_COUNT = len(HISTORY_PRIORS) + 5

@@ -80,7 +80,8 @@ class Recommender:
             choose = _best_courses(block.toArrow().sort_by("number"), places)
             buyers = self.buyers.join(baskets, "userid", "left")
             best_of_blocks.append(buyers.mapInArrow(choose, "userid string, courseid string, score double"))
-        offers = top_per_group(reduce(DataFrame.union, best_of_blocks), ["userid"], [F.desc("score"), "courseid"], places)
+        candidates = reduce(lambda so_far, more: so_far.union(more), best_of_blocks)
+        offers = top_per_group(candidates, ["userid"], [F.desc("score"), "courseid"], places)
         return offers.select("userid", "place", "courseid", "score")
 
 
@@ -112,7 +113,8 @@ def hit_rates(offers: DataFrame, earlier: Purchases, later: DataFrame, places: i
     """
     new = lookup(later.join(earlier.pairs, _PAIR, "left_anti"), earlier.courses, ["courseid"], "left_semi")
     new = materialize(new.join(earlier.pairs, "userid", "left_semi"))
-    compared = {"model": offers, "best_sellers": Recommender.best_sellers(earlier, new).recommend(earlier.pairs, places)}
+    best_sellers = Recommender.best_sellers(earlier, new).recommend(earlier.pairs, places)
+    compared = {"model": offers, "best_sellers": best_sellers}
     for name, offered in compared.items():
         new = new.join(offered.select(*_PAIR, F.lit(True).alias(name)), _PAIR, "left")
     users = new.groupBy("userid").agg(*[(F.count(name) > 0).cast("int").alias(name) for name in compared])

@@ -80,7 +80,8 @@ def with_moment(records: DataFrame) -> DataFrame:
 
 def with_moment_required(records: DataFrame) -> DataFrame:
     """Give the ``reason`` ``moment`` to otherwise good records whose time is no real second of the calendar."""
-    return records.withColumn("reason", F.coalesce("reason", F.when(order_moment(F.col("order_time")).isNull(), "moment")))
+    impossible = order_moment(F.col("order_time")).isNull()
+    return records.withColumn("reason", F.coalesce("reason", F.when(impossible, "moment")))
 
 
 def timed_orders(records: DataFrame) -> DataFrame:

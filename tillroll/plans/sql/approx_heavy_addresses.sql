@@ -1,4 +1,5 @@
-select ip, count(*) as requests, exists (select 1 from block_entries where entry_kind = 'ip' and entry_text = ip) as listed
+select ip, count(*) as requests,
+       exists (select 1 from block_entries where entry_kind = 'ip' and entry_text = ip) as listed
 from requests
 where ip is not null
 group by ip

@@ -6,7 +6,7 @@ with paused as (
 ),
 numbered as (select *, count(*) filter (pause > 1800) over (partition by ip, agent order by step) as visit from paused),
 viewed as (
-    select *, min(step) filter (regexp_full_match(path, '/course/[^/]+')) over (partition by ip, agent, visit) as view_step
+    select *, min(step) filter (path similar to '/course/[^/]+') over (partition by ip, agent, visit) as view_step
     from numbered
 ),
 carted as (
