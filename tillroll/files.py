@@ -32,9 +32,12 @@ class Folder:
         return _matched_name(found[-1], pattern) if found else None
 
     def read_text(self, name: str) -> str:
+        return self.read(name).decode()
+
+    def read(self, name: str) -> bytes:
         stream = self._system.open(self._child(name))
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
