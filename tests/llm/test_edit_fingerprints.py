@@ -57,12 +57,14 @@ def test_likeness_estimates_the_hamming_similarity_of_the_walks(spark):
     embedding, draw, text = EditEmbedding(walks=1, bands_per_walk=256), random.Random(0), prose(1, 2000, "bb")
     others = [text, edited(text, 3, draw), edited(text, 40, draw), text[: len(text) // 2], text[:-3000] + prose(2), ""]
     pairs = spark.createDataFrame([(text, other) for other in others], "text string, other string")
-    prints = pairs.select(embedding.fingerprints("text", "other").alias("prints"))
-    found = [row[0] for row in prints.select(likeness(F.col("prints")[0], F.col("prints")[1])).collect()]
+    compared = pairs.select(EditJoin(embedding).compare("text", "other").alias("result")).select("result.*")
+    prints = F.col("fingerprints")
+    found, linked = zip(*compared.select(likeness(prints[0], prints[1]), F.col("linked")[0]).collect())
     walks = [written_by_walk(other, embedding._stays[0]) for other in others]
     expected = [sum(a == b for a, b in zip(walks[0], walk)) / max(len(walks[0]), len(walk)) for walk in walks]
     assert found == pytest.approx(expected, abs=0.04)
     assert found[0] == 1
+    assert linked == (True, True, False, False, False, False)
 
 
 def test_a_text_has_the_same_fingerprint_alone_and_among_many():
@@ -93,7 +95,7 @@ def test_groups_lose_no_verified_candidate_in_a_crowded_bucket(spark):
 
 
 def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(odd_docs):
-    printed = odd_docs.select("text", EditEmbedding().fingerprints("text")[0].alias("bands"))
+    printed = odd_docs.select("text", EditEmbedding().fingerprint().alias("bands"))
     found = {(text or "", digits) for text, digits in printed.select("text", as_hex(F.col("bands"))).collect()}
     assert len(found) == len({row[1] or "" for row in ODD_DOCUMENTS}) == len({digits for _, digits in found})
     assert ("", "0" * 384) in found

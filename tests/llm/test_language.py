@@ -77,6 +77,8 @@ def test_an_empty_table_teaches_no_language(odd_docs, no_docs):
     untaught = LanguageProfiles.fit(no_docs)
     assert identify_languages(no_docs, untaught).collect() == []
     assert rows_of(identify_languages(odd_docs, untaught).select("lang_pred", "score").distinct()) == [("und", 0.0)]
+    with_letters = [row for row in ODD_DOCUMENTS if any(map(str.isalpha, row[1] or ""))]
+    assert keep_languages(odd_docs, untaught).count() == len(with_letters)
 
 
 def test_ties_go_to_the_first_language_and_too_many_languages_are_refused(spark):

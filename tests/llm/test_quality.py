@@ -82,7 +82,8 @@ def test_odd_rows_are_scored_and_junk_after_a_good_start_is_rejected(spark, odd_
     assert {row.doc_id for row in kept.collect()} & {0, 14, 18, 100, 200} == {0, 14, 18}
 
 
-def test_without_examples_nothing_is_rejected(spark, odd_docs, no_docs):
-    classifier = QualityClassifier.fit(no_docs, frame(spark, [], "labels"))
+@pytest.mark.parametrize("labels", [[], [(1, 0), (2, 0)]])
+def test_without_examples_of_both_kinds_nothing_is_rejected(spark, odd_docs, no_docs, labels):
+    classifier = QualityClassifier.fit(odd_docs if labels else no_docs, frame(spark, labels, "labels"))
     assert score_quality(no_docs, classifier).collect() == []
     assert rows_of(score_quality(odd_docs, classifier).select("score", "predicted").distinct()) == [(0.5, 1)]

@@ -45,6 +45,7 @@ class ChatTemplate:
 
         Turns go by ``turn``, null last, and on a tie by their rendered text. Repeated rows are turns of their own.
         A null role or text is empty, rows without a ``conv_id`` are one conversation, and other columns are ignored.
+        Texts may have any length, and an empty table has no conversations.
         """
         part = F.floor(F.col("turn") / turns_per_part) if turns_per_part else F.lit(0).cast("bigint")
         content = [plain_text(name).alias(name) for name in _FIELDS]

@@ -49,7 +49,7 @@ class ContainmentSearch:
 
     An item with fewer than ``shingle_words`` words must occur as a whole. Null and wordless texts, on either side,
     match nothing. Repeated items count once, each of a repeated document's rows is treated alike, and null ids are
-    carried along. Other columns play no part.
+    carried along. Other columns play no part. If either table is empty, nothing is found.
     """
 
     threshold: float = 0.8

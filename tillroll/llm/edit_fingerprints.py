@@ -50,12 +50,18 @@ class EditEmbedding:
     bands_per_walk: int = 8
     seed: int = 0
 
-    def fingerprints(self, *texts: Column | str) -> Column:
-        """An array with the fingerprint, an array of bands, of each of the given whole texts.
+    def fingerprint(self, text: Column | str = "text") -> Column:
+        """A whole text's fingerprint, as an array of bands. Null is read as empty, whose bands are zero."""
 
-        Null is read as empty, whose bands are zero. Equal texts have equal fingerprints and, in a batch, one walk.
-        """
-        return arrow_function(self._fingerprint_batch, "array<array<bigint>>")(*map(plain_text, texts))
+        def fingerprint_batch(texts: pa.Array) -> pa.Array:
+            return pa.array(list(self.bands_of_columns(texts)[0]))
+
+        return arrow_function(fingerprint_batch, "array<bigint>")(plain_text(text))
+
+    def bands_of_columns(self, *columns: pa.Array) -> np.ndarray:
+        """``bands`` for each of the columns, with one walk for all equal texts among them."""
+        encoded = pa.chunked_array(columns).dictionary_encode().combine_chunks()
+        return self.bands(encoded.dictionary)[encoded.indices.to_numpy().reshape(len(columns), -1)]
 
     def bands(self, texts: pa.Array) -> np.ndarray:
         """The fingerprints of non-null texts as the rows of a matrix. Texts of like length are walked together."""
@@ -124,11 +130,6 @@ class EditEmbedding:
             steps.append(np.minimum(np.floor((steps[-1] + 1) / (1 - random.random(size))), 2.0**40))
         return np.stack(steps, axis=-1).astype(np.int64)
 
-    def _fingerprint_batch(self, *columns: pa.Array) -> pa.Array:
-        encoded = pa.chunked_array(columns).dictionary_encode().combine_chunks()
-        by_row = self.bands(encoded.dictionary)[encoded.indices.to_numpy().reshape(len(columns), -1).T]
-        return pa.array(by_row.tolist(), pa.list_(pa.list_(pa.int64())))
-
 
 def likeness(fingerprint: Column, other: Column) -> Column:
     """The share of equal samples: 1 for equal texts, and about 0.05 for unrelated ones."""
@@ -186,15 +187,28 @@ class EditJoin:
     max_edits: int = 10
     tile_size: int = 256
 
+    def compare(self, text: Column | str, *others: Column | str) -> Column:
+        """A struct of the ``fingerprints`` of all given texts, and for each other one whether it is ``linked``."""
+
+        def compare_batch(texts: pa.Array, *other_columns: pa.Array) -> pa.Array:
+            bands = self.embedding.bands_of_columns(texts, *other_columns).swapaxes(0, 1)
+            linked = (bands[:, :1] == bands[:, 1:]).any(axis=2)
+            for row, other in np.argwhere(linked):
+                linked[row, other] = within_edits(texts[row].as_py(), other_columns[other][row].as_py(), self.max_edits)
+            return pa.StructArray.from_arrays([bands.tolist(), linked.tolist()], ["fingerprints", "linked"])
+
+        returns = "fingerprints array<array<bigint>>, linked array<boolean>"
+        return arrow_function(compare_batch, returns)(*map(plain_text, (text, *others)))
+
     def groups(self, docs: DataFrame) -> DataFrame:
         """For every row its ``doc_id`` and ``class_id``, the least id in its group.
 
         Null texts are empty ones, repeated rows stay repeated, and other columns play no part. ``class_id`` is null
-        only in a group where no row has an id.
+        only in a group where no row has an id. Texts of any length are read whole, and an empty table has no groups.
         """
         texts = docs.select(identity("text").alias("key"), plain_text().alias("text")).withColumn("node", F.md5("text"))
         described = {
-            "bands": self.embedding.fingerprints("text")[0],
+            "bands": self.embedding.fingerprint(),
             "length": F.length("text"),
             "parities": map_texts(_bigram_parities, "text", "array<bigint>"),
         }

@@ -85,7 +85,10 @@ class LanguageProfiles:
 
 
 def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame:
-    """Every row with ``lang_pred`` and ``score``, in place of any columns that have these names."""
+    """Every row with ``lang_pred`` and ``score``, in place of any columns that have these names.
+
+    Only the text counts, so repeated rows get equal results and null ids are carried along. No rows give no rows.
+    """
     return with_fields(docs, profiles.predict(), "lang_pred", "score")
 
 
@@ -94,8 +97,11 @@ def keep_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a ``wanted`` language (by default any that was learnt).
 
-    The default ``min_score`` is about the cosine that unrelated vectors of 2048 signs have by chance.
+    The default ``min_score`` is about the cosine that unrelated vectors of 2048 signs have by chance. If no
+    language was learnt and none is named, all texts with a letter stay.
     """
+    if wanted is None and not profiles.languages:
+        return docs.where(plain_text().rlike(r"\p{L}"))
     found = profiles.predict()
     languages = [name for name in (profiles.languages if wanted is None else wanted) if name != UNDETERMINED]
     return docs.where(found["lang_pred"].isin(languages) & (found["score"] >= min_score))

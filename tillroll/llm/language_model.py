@@ -142,6 +142,7 @@ def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords, shape: Sh
     Returns ``doc_id``, ``held_out``, the columns of ``Unigrams.with_scores`` and the attention model's log10
     probability, ``score``. Null and wordless texts are only an end. Repeated rows are learnt and scored each time,
     null ids are carried along, and other columns play no part. Without training rows, all pieces are equally likely.
+    A text of any length is scored in full, window by window, and no rows give no rows.
     """
     texts = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
     unigrams = Unigrams.fit(texts.where(~F.col("held_out")))

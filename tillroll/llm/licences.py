@@ -62,7 +62,8 @@ class LicenceScanner:
 
         These replace any columns of the same names. A passage counts for its nearest template, and each licence is
         listed once, best first. Ties go to more ``shared`` bigrams, then to the later name. A text that is null,
-        empty or names no licence has no matches, and nulls in the other three.
+        empty or names no licence has no matches, and nulls in the other three. Repeated rows get equal results, and
+        no rows give no rows.
         """
         found = with_computed_once(docs.drop("matches"), matches=self._matches(docs.sparkSession, plain_text()))
         return found.withColumns({name: F.get("matches", 0)[name] for name in ("licence", "terms", "dice")})

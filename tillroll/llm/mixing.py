@@ -99,6 +99,7 @@ class Mixer:
 
     The same rows give the same mix however they are partitioned. A null source is a source of its own, and a null id
     is as good as any. Null and wordless texts are not taken. Rows equal in all three columns are one document.
+    Equally fitting documents go by the seeded order, and an empty table gives an empty mix.
     """
 
     weights: Weights | Callable[[Sequence[str | None]], Weights] = tiered_weights

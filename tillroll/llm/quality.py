@@ -93,7 +93,7 @@ class TwoLayerNetwork:
         self.first, self.first_bias = random.normal(0, 0.3, (features.shape[1], hidden)), np.zeros(hidden)
         self.second, self.second_bias = np.zeros(hidden), np.zeros(1)
         optimisers = [Adam(values) for values in (self.first, self.first_bias, self.second, self.second_bias)]
-        for step in range(self.STEPS if len(labels) else 0):
+        for step in range(self.STEPS if 0 < labels.sum() < len(labels) else 0):
             batch = random.integers(len(labels), size=self.BATCH)
             for optimiser, gradient in zip(optimisers, self._gradients(features[batch], labels[batch])):
                 optimiser.step(gradient, self.RATE * (1 - step / self.STEPS))
@@ -140,7 +140,7 @@ class QualityClassifier:
         """Learn word vectors from all ``docs``, and the network from at most ``max_examples`` labelled ones.
 
         ``labels`` has ``doc_id`` and ``quality``, 1 for good and 0 for bad; rows with a null in either are ignored.
-        Without any example every score is 0.5, so nothing is rejected.
+        Unless both labels occur, every score is 0.5, so nothing is rejected.
         """
         vectors = WordVectors.fit(docs)
         pooled = map_texts(lambda texts: pa.array(list(vectors.pool(texts))), "text", "array<double>")
@@ -166,7 +166,10 @@ class QualityClassifier:
 
 
 def score_quality(docs: DataFrame, classifier: QualityClassifier, threshold: float = THRESHOLD) -> DataFrame:
-    """Every row with ``score`` and ``predicted`` (1 from the threshold on), in place of columns with these names."""
+    """Every row with ``score`` and ``predicted`` (1 from the threshold on), in place of columns with these names.
+
+    Only the text counts, so repeated rows get equal results and null ids are carried along. No rows give no rows.
+    """
     scored = docs.withColumn("score", classifier.score())
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 

@@ -35,7 +35,7 @@ class SimHash:
     change only how the links are found, never which.
 
     Null and wordless texts have the fingerprint zero and are linked like any other. Texts of any length are read
-    whole. Other columns play no part.
+    whole. A bit that is set in exactly half the hashes is 0. Other columns play no part, and no rows give no rows.
     """
 
     shingle_words: int = 3

@@ -102,7 +102,11 @@ class ToxicityScorer:
 
 
 def score_toxicity(docs: DataFrame, scorer: ToxicityScorer, threshold: float = THRESHOLD) -> DataFrame:
-    """Every row with ``score``, ``clauses`` and ``predicted`` (1 from the threshold on), in place of such columns."""
+    """Every row with ``score``, ``clauses`` and ``predicted`` (1 from the threshold on), in place of such columns.
+
+    Only the text counts, so repeated rows get equal results and null ids are carried along. A null or empty text has
+    no clause and the lowest score. No rows give no rows.
+    """
     scored = with_fields(docs, scorer.examine(), "score", "clauses")
     return scored.withColumn("predicted", (F.col("score") >= threshold).cast("int"))
 
