@@ -43,6 +43,8 @@ def fetch(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
     """
     added = [name for name in wanted.columns if name != "key"]
     kept = [F.col("document")[name].alias(name) for name in docs.columns if name.lower() not in added]
+    # With the very same type on both sides, the join reuses the shuffle that drops the repeats.
+    key = key.cast(wanted.schema["key"].dataType)
     packed = docs.select(key.alias("key"), F.struct("*").alias("document")).dropDuplicates(["key"])
     return packed.join(wanted, "key").select(*kept, *added)
 
