@@ -71,7 +71,7 @@ class LicenceScanner:
     def _matches(self, spark: SparkSession, text: Column) -> Column:
         prepared = self._prepared(spark)
         templates = F.from_json(F.lit(json.dumps(prepared)), _TEMPLATES)
-        anchors = sorted({word for template in prepared for word in self._anchors(template["bigrams"])})
+        anchors = self._anchors([template["bigrams"] for template in prepared])
 
         def has_anchor(words: Column) -> Column:
             return F.exists(words, lambda word: word.isin(anchors))
@@ -108,13 +108,16 @@ class LicenceScanner:
             if pairs
         ]
 
-    def _anchors(self, template_bigrams: list[str]) -> list[str]:
-        """Words of which every match has one. Long ones are chosen first, as they tend to be rare."""
-        left, anchors = [bigram.split(" ") for bigram in template_bigrams], []
-        while 2 * len(left) / (len(left) + len(template_bigrams)) >= self.threshold:
-            anchors.append(max((word for pair in left for word in pair), key=len))
-            left = [pair for pair in left if anchors[-1] not in pair]
-        return anchors
+    def _anchors(self, templates: list[list[str]]) -> list[str]:
+        """Words of which every match has one. Templates share them where they can, and long ones tend to be rare."""
+        anchors: set[str] = set()
+        for template in sorted(templates, key=len):
+            pairs = [bigram.split(" ") for bigram in template]
+            left = list(filter(anchors.isdisjoint, pairs))
+            while 2 * len(left) / (len(left) + len(pairs)) >= self.threshold:
+                anchors.add(max((word for pair in left for word in pair), key=len))
+                left = list(filter(anchors.isdisjoint, left))
+        return sorted(anchors)
 
 
 def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
