@@ -56,7 +56,8 @@ def test_matched_clauses_are_located_up_to_the_end_of_a_long_text(spark):
     assert [text[clause.start : clause.end] for clause in row.clauses] == ["You stupid jerk", "I will kill you"]
 
 
-def test_words_and_stems_are_learnt_but_not_the_vocabulary_of_a_much_copied_text(spark):
+def test_words_and_stems_are_learnt_but_not_the_vocabulary_of_a_much_copied_text(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.insults._SIGHTINGS_PER_FETCH", 500)
     draw = random.Random(0)
 
     def abusive(seed: int) -> str:

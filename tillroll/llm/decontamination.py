@@ -44,8 +44,8 @@ _MATCH = pa.struct([("item_id", pa.int64()), ("containment", pa.float64())])
 class ContainmentSearch:
     """Searches whole documents (``text``) for the items (``item_id``, ``text``) of a benchmark.
 
-    The benchmark goes to the tasks in blocks of at most ``block_bytes``, or of one item if that is larger. The
-    documents are read once per block and never shuffled.
+    The benchmark goes to the tasks in blocks of at most ``block_bytes`` and one more item. The documents are read
+    once per block and never shuffled.
 
     An item with fewer than ``shingle_words`` words must occur as a whole. Null and wordless texts, on either side,
     match nothing. Repeated items count once, each of a repeated document's rows is treated alike, and null ids are
@@ -81,7 +81,7 @@ class ContainmentSearch:
         item_bytes = F.octet_length("text") + _ITEM_OVERHEAD_BYTES
         for parts in (1 << doublings for doublings in count()):
             part = F.pmod(F.xxhash64("item_id", "text"), F.lit(parts))
-            too_large = (F.sum(item_bytes) > self.block_bytes) & (F.count("*") > 1)
+            too_large = F.sum(item_bytes) - F.max(item_bytes) > self.block_bytes
             if items.groupBy(part).agg(too_large.alias("too_large")).where("too_large").isEmpty():
                 break
         for number in range(parts):

@@ -1,7 +1,9 @@
 """The weighted lexicon of insults: a few that are known, and those that labelled documents give away."""
 
 from collections import Counter
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -33,6 +35,9 @@ _LEAST_ODDS_RATIO = 8.0
 _LEAST_DOCUMENTS = 2
 _INSULTS_THAT_EXPLAIN = 5
 
+# Where the candidates occur is fetched in parts of about this many pairs of numbers.
+_SIGHTINGS_PER_FETCH = 1_000_000
+
 
 @dataclass(frozen=True)
 class InsultLexicon:
@@ -59,14 +64,8 @@ class InsultLexicon:
         by_term = by_word.withColumn("term", term).groupBy("term").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
         sure = by_term.withColumn("share", _least_share(F.col("toxic"), F.col("toxic") + F.col("clean")))
         candidates = sure.where(F.col("share") >= least_share).orderBy(F.desc("share"), "term").limit(max_terms)
-        sightings = (
-            uses.where("label = 1")
-            .withColumn("term", term)
-            .join(F.broadcast(candidates), "term")
-            .groupBy(*candidates.columns)
-            .agg(F.collect_list(F.struct("example", "word")).alias("sightings"))
-        )
-        return cls(cls().weights | _telling_terms(sightings.collect(), least_share))
+        sighted = _with_sightings(candidates.collect(), uses.where("label = 1").withColumn("term", term))
+        return cls(cls().weights | _telling_terms(sighted, least_share))
 
     def weigh(self, words: pa.Array) -> np.ndarray:
         """For each word the greatest weight of itself and its stems, or 0."""
@@ -80,15 +79,29 @@ class InsultLexicon:
         return found
 
 
-def _telling_terms(candidates: list[Row], least_share: float) -> dict[str, float]:
-    """Go from the surest term, on a tie the narrowest, and keep each for what it adds to those before it.
+def _with_sightings(candidates: list[Row], toxic_uses: DataFrame) -> Iterator[tuple[Row, set[tuple[int, int]]]]:
+    """The terms from the surest on, on a tie the narrowest, each with its hashed pairs of toxic example and word."""
+    ranked = sorted(candidates, key=lambda row: (-row.share, -len(row.term.removesuffix(STEM_MARK)), row.term))
+    fetches = np.cumsum([row.toxic for row in ranked]) // _SIGHTINGS_PER_FETCH
+    for fetch in np.unique(fetches):
+        rows = list(compress(ranked, fetches == fetch))
+        terms = toxic_uses.sparkSession.createDataFrame(pa.table({"term": [row.term for row in rows]}))
+        pairs = F.collect_list(F.struct("example", F.xxhash64("word"))).alias("pairs")
+        found = toxic_uses.join(F.broadcast(terms), "term").groupBy("term").agg(pairs).toArrow()
+        sightings = dict(zip(found["term"].to_pylist(), found["pairs"]))
+        for row in rows:
+            yield row, set(zip(*(column.to_numpy().tolist() for column in sightings[row.term].values.flatten())))
+
+
+def _telling_terms(sighted: Iterator[tuple[Row, set[tuple[int, int]]]], least_share: float) -> dict[str, float]:
+    """Keep each term for what it adds to those before it.
 
     So a stem is judged by the words that are not yet covered, and a toxic text with many near copies does not bring
     in its whole vocabulary.
     """
     weights, clean_uses, covered, insults_in = {}, {}, set(), Counter()
-    for row in sorted(candidates, key=lambda row: (-row.share, -len(row.term.removesuffix(STEM_MARK)), row.term)):
-        added = {tuple(sighting) for sighting in row.sightings} - covered
+    for row, sightings in sighted:
+        added = sightings - covered
         narrower = [term for term in clean_uses if STEM_MARK in row.term and term.startswith(row.term[:-1])]
         clean = max(0, row.clean - sum(clean_uses[term] for term in narrower))
         weight = len(added) / (len(added) + clean + 1)
