@@ -19,6 +19,9 @@ class Folder:
     def exists(self, name: str = ".") -> bool:
         return self._system.exists(self._child(name))
 
+    def is_folder(self) -> bool:
+        return self._system.isDirectory(self._child("."))
+
     def size_in_bytes(self, name: str = ".") -> int:
         return self._system.getContentSummary(self._child(name)).getLength()
 

@@ -53,7 +53,8 @@ def days_in(rows: DataFrame, column: str = "day") -> list[str]:
 
 
 def is_table(spark: SparkSession, path: str) -> bool:
-    return Folder(spark, path).exists("_manifests")
+    folder = Folder(spark, path)
+    return folder.is_folder() and folder.exists("_manifests")
 
 
 def _section_of(folder: str) -> str:
@@ -87,6 +88,12 @@ class _Manifest:
         wanted = None if sections is None else set(sections)
         return [folder for folder in self.writes if wanted is None or _section_of(folder) in wanted]
 
+    def crowded_folders(self, at_least: int, sections: Iterable[str] | None) -> list[str]:
+        """The folders whose section has so many writes of their level."""
+        tiers = {folder: (_section_of(folder), self.writes[folder].level) for folder in self.folders(sections)}
+        sizes = Counter(tiers.values())
+        return [folder for folder, tier in tiers.items() if sizes[tier] >= at_least]
+
 
 class Table:
     """A stored table, laid out by the day in the column ``by_day`` if one is named.
@@ -151,9 +158,7 @@ class Table:
         """Add rows, unless the batch has been taken before."""
         manifest = self._current()
         if not self._has_taken(manifest, batch_id):
-            manifest = self._publish(manifest, rows, batch_id)
-            while crowded := _crowded_folders(manifest):
-                manifest = self._rewrite(manifest, crowded)
+            self._fold(self._publish(manifest, rows, batch_id), COMPACT_AT)
 
     def replace(self, rows: DataFrame, batch_id: int | None = None) -> None:
         """Put rows in place of the whole table, unless the batch has been taken before."""
@@ -172,10 +177,14 @@ class Table:
         (folder,) = manifest.folders()
         return self.spark.readStream.schema(StructType.fromJson(manifest.schema)).parquet(f"{self.path}/{folder}")
 
-    def compact(self, days: Iterable[str] | None = None) -> None:
-        """Rewrite the table, or each of the days that has several writes, as one. What readers see stays the same."""
+    def tidy(self, days: Sequence[str]) -> None:
+        """Merge the days' writes as soon as two have one level. A straggler does not rewrite its whole day."""
+        self._fold(self._current(), 2, days)
+
+    def compact(self) -> None:
+        """Rewrite the table, or each day that has several writes, as one. What readers see stays the same."""
         manifest = self._current()
-        writes = Counter(map(_section_of, manifest.folders(days)))
+        writes = Counter(map(_section_of, manifest.folders()))
         if scattered := manifest.folders(section for section, count in writes.items() if count > 1):
             self._rewrite(manifest, scattered)
 
@@ -230,6 +239,10 @@ class Table:
         self._retire([*replaced, base.file_name])
         return manifest
 
+    def _fold(self, manifest: _Manifest, at_least: int, days: Sequence[str] | None = None) -> None:
+        while crowded := manifest.crowded_folders(at_least, days):
+            manifest = self._rewrite(manifest, crowded)
+
     def _rewrite(self, manifest: _Manifest, folders: Sequence[str]) -> _Manifest:
         rows = self._read(manifest, folders)
         return self._publish(manifest, rows if self._layout else rows.hint("rebalance"), None, folders)
@@ -245,12 +258,6 @@ class Table:
                 del self._retired[name]
 
 
-def _crowded_folders(manifest: _Manifest) -> list[str]:
-    tiers = {folder: (_section_of(folder), write.level) for folder, write in manifest.writes.items()}
-    sizes = Counter(tiers.values())
-    return [folder for folder, tier in tiers.items() if sizes[tier] >= COMPACT_AT]
-
-
 class SumTable(Table):
     """A table of counters: each write has one increment per key, and all other columns are added up."""
 

@@ -28,7 +28,7 @@ class RawLanding(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.messages.append(batch.withColumn("landed_batch", F.lit(batch_id).cast("bigint")), batch_id)
         # A day is finished once a message has arrived on a later one.
-        self.messages.compact(sorted(self.messages.writes_per_day())[:-1])
+        self.messages.tidy(sorted(self.messages.writes_per_day())[:-1])
 
     def land(self, messages: DataFrame) -> None:
         """Land stored messages as the next batch, in a store that no stream writes to."""
