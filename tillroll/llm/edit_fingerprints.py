@@ -18,10 +18,10 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.classes import distinct_nodes, with_leaders
 from tillroll.llm.corpus import identity, plain_text, read_corpus
-from tillroll.llm.tasks import arrow_function, map_texts
+from tillroll.llm.tasks import arrow_function
 from tillroll.llm.tokens import code_points, scramble
 from tillroll.operators.components import connected_components
-from tillroll.operators.lookup import Lookup, lookup
+from tillroll.operators.lookup import lookup
 from tillroll.session import materialize
 
 # A sample has one byte, so a band is one 64-bit number.
@@ -38,7 +38,9 @@ _SAMPLE_MOVES = 64
 _CHARACTERS_PER_GROUP = 1 << 20
 _LEAST_GROUP = 16
 
-_PARITY_WORDS = 8
+# Lengths of character grams, and the number of bins in which they are counted to bound an edit distance.
+_GRAM_BINS = {1: 64, 2: 512}
+
 _BUCKET = ["band", "samples"]
 
 
@@ -180,7 +182,7 @@ class EditJoin:
 
     Copies are one text. Each text is first checked against one hub per bucket, which settles a crowd of near copies
     in linear time. Only texts left outside the hub's group then meet the rest of their bucket, in tiles of
-    ``tile_size``, where two exact bounds discard far pairs before any is emitted.
+    ``tile_size``. A task compares two tiles and emits only the links that join groups.
     """
 
     embedding: EditEmbedding = EditEmbedding()
@@ -207,56 +209,75 @@ class EditJoin:
         only in a group where no row has an id. Texts of any length are read whole, and an empty table has no groups.
         """
         texts = docs.select(identity("text").alias("key"), plain_text().alias("text")).withColumn("node", F.md5("text"))
-        described = {
-            "bands": self.embedding.fingerprint(),
-            "length": F.length("text"),
-            "parities": map_texts(_bigram_parities, "text", "array<bigint>"),
-        }
-        members = materialize(texts.withColumns(described).drop("text"))
-        entries = self._shared_bands(members.drop("key").dropDuplicates(["node"]))
-        involved = lookup(texts.drop("key"), entries.select("node").distinct(), ["node"], "left_semi")
-        stored = Lookup(involved.dropDuplicates(["node"]))
-        to_hubs = entries.select(F.col("hub").alias("a"), F.col("node").alias("b"))
-        hub_links = materialize(self._verified(to_hubs, stored))
-        links = hub_links.unionByName(self._verified(self._stray_pairs(entries, hub_links), stored))
-        led = with_leaders(members.select("key", "node"), distinct_nodes(members), links)
+        members = materialize(texts.select("key", "node", self.embedding.fingerprint().alias("bands")))
+        entries = self._shared_bands(members)
+        involved = members.drop("key").dropDuplicates(["node"]).join(entries, "node", "left_semi")
+        stored = materialize(texts.drop("key").dropDuplicates(["node"]).join(involved, "node"))
+        hub_links = materialize(self._hub_links(entries, stored))
+        links = hub_links.unionByName(self._stray_links(entries, hub_links, stored))
+        led = with_leaders(members.drop("bands"), distinct_nodes(members), links)
         return led.select("key.doc_id", F.col("leader.doc_id").alias("class_id"))
 
-    def _shared_bands(self, distinct: DataFrame) -> DataFrame:
-        """A row for each band that a text shares, with the bucket's ``count`` and ``hub``."""
-        distinct = materialize(distinct)
-        bands = distinct.select("node", F.posexplode("bands").alias(*_BUCKET))
-        buckets = materialize(bands.groupBy(*_BUCKET).count().where(F.col("count") > 1))
-        shared = materialize(lookup(bands, buckets, _BUCKET))
-        hubs = shared.groupBy(*_BUCKET).agg(F.min("node").alias("hub"))
-        return materialize(lookup(shared, hubs, _BUCKET, counts=buckets).join(distinct.drop("bands"), "node"))
-
-    def _stray_pairs(self, entries: DataFrame, hub_links: DataFrame) -> DataFrame:
-        labels = Lookup(connected_components(hub_links))
-        entries = labels.join(entries, ["node"], "left").withColumn("group", F.coalesce("component", "node"))
-        entries = entries.drop("component").withColumnsRenamed({"node": "member", "hub": "node"})
-        entries = labels.join(entries, ["node"], "left").where(F.col("member") != F.col("node"))
-        tiles = F.ceil(F.col("count") / self.tile_size)
-        text = F.struct("member", "group", "length", "parities")
-        placed = entries.select(*_BUCKET, F.pmod(F.xxhash64("member"), tiles).alias("tile"), text.alias("a"))
-        strays = entries.where(F.col("group") != F.coalesce("component", "node"))
-        visiting = strays.select(*_BUCKET, F.explode(F.sequence(F.lit(0), tiles - 1)).alias("tile"), text.alias("b"))
-        a, b = F.col("a"), F.col("b")
-        # An edit takes away at most two bigrams and adds at most two.
-        flips = sum(F.bit_count(a["parities"][word].bitwiseXOR(b["parities"][word])) for word in range(_PARITY_WORDS))
-        may_be_near = (F.abs(a["length"] - b["length"]) <= self.max_edits) & (flips <= 4 * self.max_edits)
-        pairs = placed.join(visiting, [*_BUCKET, "tile"]).where((a["group"] != b["group"]) & may_be_near)
-        ends = (a["member"], b["member"])
-        return pairs.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
-
-    def _verified(self, pairs: DataFrame, stored: Lookup) -> DataFrame:
+    def _shared_bands(self, members: DataFrame) -> DataFrame:
+        """A row for each band that a distinct text shares with another, with the bucket's ``hub``."""
+        bands = members.dropDuplicates(["node"]).select("node", F.posexplode("bands").alias(*_BUCKET))
+        buckets = bands.groupBy(*_BUCKET).agg(F.min("node").alias("hub"), F.count("*").alias("count"))
+        buckets = materialize(buckets.where(F.col("count") > 1))
+        return materialize(lookup(bands, buckets.drop("count"), _BUCKET, counts=buckets))
+
+    def _hub_links(self, entries: DataFrame, stored: DataFrame) -> DataFrame:
         def are_near(texts: pa.Array, others: pa.Array) -> pa.Array:
             return pa.array([within_edits(a.as_py(), b.as_py(), self.max_edits) for a, b in zip(texts, others)])
 
-        pairs = pairs.where(F.col("a") != F.col("b")).distinct()
-        for end in ("a", "b"):
-            pairs = stored.join(pairs.withColumn("node", F.col(end)), ["node"]).withColumnRenamed("text", f"text_{end}")
-        return pairs.where(arrow_function(are_near, "boolean")("text_a", "text_b")).select("a", "b")
+        texts = stored.select("node", "text")
+        pairs = entries.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
+        spokes = pairs.groupBy("hub").count()
+        both = lookup(pairs.join(texts, "node"), texts.toDF("hub", "hub_text"), ["hub"], counts=spokes)
+        return both.where(arrow_function(are_near, "boolean")("text", "hub_text")).select("node", "hub").toDF("a", "b")
+
+    def _stray_links(self, entries: DataFrame, hub_links: DataFrame, stored: DataFrame) -> DataFrame:
+        """A bucket's strays fill its first tiles, which meet every tile. The others' tiles need not meet."""
+        labels = materialize(connected_components(hub_links))
+        members = entries.where(F.col("node") != F.col("hub")).join(labels, "node", "left")
+        members = lookup(members, labels.toDF("hub", "hub_component"), ["hub"], "left")
+        group = F.coalesce("component", "node")
+        stray = group != F.coalesce("hub_component", "hub")
+        members = materialize(members.select(*_BUCKET, "node", group.alias("group"), stray.alias("stray")))
+        buckets = members.groupBy(*_BUCKET).agg(
+            F.ceil(F.count_if("stray") / self.tile_size).alias("stray_tiles"),
+            F.ceil(F.count_if(~F.col("stray")) / self.tile_size).alias("other_tiles"),
+            F.count("*").alias("count"),
+        )
+        stray_tiles, other_tiles, draw = F.col("stray_tiles"), F.col("other_tiles"), F.xxhash64("node")
+        tile = F.when(F.col("stray"), F.pmod(draw, stray_tiles)).otherwise(stray_tiles + F.pmod(draw, other_tiles))
+        partners = F.sequence(F.lit(0), stray_tiles + F.when(F.col("stray"), other_tiles).otherwise(0) - 1)
+        return (
+            lookup(members, buckets.where(stray_tiles > 0), _BUCKET, counts=buckets)
+            .join(stored, "node")
+            .withColumns({"tile": tile, "partner": F.explode(partners)})
+            .groupBy(*_BUCKET, F.least("tile", "partner"), F.greatest("tile", "partner"))
+            .applyInArrow(lambda tiles: self._link_tiles(tiles), "a string, b string")
+        )
+
+    def _link_tiles(self, tiles: pa.Table) -> pa.Table:
+        """The links between two tiles, or within one. A pair is looked at only in the first band that it shares."""
+        nodes, texts, tile = tiles["node"].to_pylist(), tiles["text"].to_pylist(), tiles["tile"].to_numpy()
+        earlier_bands = np.array(tiles["bands"].to_pylist())[:, : tiles["band"][0].as_py()]
+        groups = np.unique_inverse(tiles["group"].to_numpy()).inverse_indices
+        grams = {size: np.array([_gram_counts(text, size) for text in texts]) for size in _GRAM_BINS}
+        links = []
+        for own in range(1, len(texts)):
+            others = np.flatnonzero((groups[:own] != groups[own]) & ((tile[:own] != tile[own]) | (np.ptp(tile) == 0)))
+            others = others[(earlier_bands[others] != earlier_bands[own]).all(axis=1)]
+            for size, counts in grams.items():
+                # An edit takes away at most `size` grams and adds at most as many.
+                surplus = counts[others] - counts[own]
+                others = others[abs(surplus).sum(axis=1) + abs(surplus.sum(axis=1)) <= 2 * size * self.max_edits]
+            for other in others:
+                if groups[other] != groups[own] and within_edits(texts[own], texts[other], self.max_edits):
+                    groups[groups == groups[other]] = groups[own]
+                    links.append({"a": nodes[own], "b": nodes[other]})
+        return pa.Table.from_pylist(links, pa.schema({"a": pa.string(), "b": pa.string()}))
 
 
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -264,11 +285,8 @@ def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return EditJoin().groups(read_corpus(spark, data_dir))
 
 
-def _bigram_parities(texts: pa.Array) -> pa.Array:
-    """For each text, bits that tell whether an odd number of its character bigrams hash to them."""
-    bits, parities = 64 * _PARITY_WORDS, []
-    for text in texts.to_pylist():
-        codes = code_points(text).astype(np.int64)
-        places = (scramble(codes[:-1] << 21 | codes[1:]) % np.uint64(bits)).astype(np.int64)
-        parities.append(np.packbits(np.bincount(places, minlength=bits) & 1).view("<i8"))
-    return pa.array(parities)
+def _gram_counts(text: str, size: int) -> np.ndarray:
+    codes = code_points(text).astype(np.int64)
+    grams = sum(codes[place : len(codes) - size + 1 + place] << 21 * place for place in range(size))
+    bins = _GRAM_BINS[size]
+    return np.bincount((scramble(grams) % np.uint64(bins)).astype(np.int64), minlength=bins).astype(np.int32)
