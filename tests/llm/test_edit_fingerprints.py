@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_DOCUMENTS, frame, group_numbers, least_ids, prose
 from tests.tables import rows_of
-from tillroll.llm.edit_fingerprints import EditEmbedding, EditJoin, as_hex, likeness, within_edits
+from tillroll.llm.edit_fingerprints import EditEmbedding, as_hex, likeness
+from tillroll.llm.edit_join import EditJoin, within_edits
 
 EMBEDDING = EditEmbedding()
 

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 from tillroll.llm.chat import formatted_conversations
 from tillroll.llm.decontamination import benchmark_contamination
-from tillroll.llm.edit_fingerprints import edit_distance_groups
+from tillroll.llm.edit_join import edit_distance_groups
 from tillroll.llm.language import document_languages
 from tillroll.llm.language_model import language_model_scores
 from tillroll.llm.licences import licence_scan

@@ -3,8 +3,7 @@
 A walk writes down the character it stands on and moves to the next if a coin says so. The coin depends only on the
 step and the character and is shared by all texts, so the walks over two similar texts drift apart at an edit and
 soon fall into step again. Few edits thus mean a small Hamming distance between what is written. A fingerprint
-samples that writing, near duplicates meet in bands of samples, and their true edit distance decides (Zhang and
-Zhang, 2017).
+samples that writing. Its bands of samples are where ``edit_join`` lets near duplicates meet.
 """
 
 from dataclasses import dataclass
@@ -13,16 +12,12 @@ from functools import cached_property
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tillroll.llm.classes import distinct_nodes, with_leaders
-from tillroll.llm.corpus import identity, plain_text, read_corpus
+from tillroll.llm.corpus import plain_text
 from tillroll.llm.tasks import arrow_function
 from tillroll.llm.tokens import code_points, scramble
-from tillroll.operators.components import connected_components
-from tillroll.operators.lookup import lookup
-from tillroll.session import materialize
 
 # A sample has one byte, so a band is one 64-bit number.
 SAMPLES_PER_BAND = 8
@@ -38,11 +33,6 @@ _SAMPLE_MOVES = 64
 _CHARACTERS_PER_GROUP = 1 << 20
 _LEAST_GROUP = 16
 
-# Lengths of character grams, and the number of bins in which they are counted to bound an edit distance.
-_GRAM_BINS = {1: 64, 2: 512}
-
-_BUCKET = ["band", "samples"]
-
 
 @dataclass(frozen=True)
 class EditEmbedding:
@@ -149,144 +139,3 @@ def likeness(fingerprint: Column, other: Column) -> Column:
 
 def as_hex(fingerprint: Column) -> Column:
     return F.lower(F.array_join(F.transform(fingerprint, lambda band: F.lpad(F.hex(band), 16, "0")), ""))
-
-
-def within_edits(text: str, other: str, limit: int) -> bool:
-    """Whether the Levenshtein distance is at most ``limit``, by following diagonals (Ukkonen, 1985)."""
-
-    def slide(place: int, shift: int) -> int:
-        end, leap = min(len(text), len(other) - shift), 1
-        while leap and place < end:
-            stop = min(place + leap, end)
-            equal = text[place:stop] == other[place + shift : stop + shift]
-            place, leap = (stop, leap * 2) if equal else (place, leap // 2)
-        return min(place, end)
-
-    goal, reach = len(other) - len(text), {0: slide(0, 0)}
-    for edits in range(1, limit + 1):
-        if reach.get(goal) == len(text):
-            break
-        reach = {
-            shift: slide(max(reach.get(shift, -2) + 1, reach.get(shift + 1, -2) + 1, reach.get(shift - 1, -1)), shift)
-            for shift in range(max(-edits, -len(text)), min(edits, len(other)) + 1)
-        }
-    return reach.get(goal) == len(text)
-
-
-@dataclass(frozen=True)
-class EditJoin:
-    """Groups documents (``doc_id``, ``text``) that are linked, directly or in a chain.
-
-    Two texts are linked if they share a band and at most ``max_edits`` insertions, deletions and replacements turn
-    one into the other. Banding misses a few near pairs; more walks miss fewer.
-
-    Copies are one text. Each text is first checked against one hub per bucket, which settles a crowd of near copies
-    in linear time. Only texts left outside the hub's group then meet the rest of their bucket, in tiles of
-    ``tile_size``. A task compares two tiles and emits only the links that join groups.
-    """
-
-    embedding: EditEmbedding = EditEmbedding()
-    max_edits: int = 10
-    tile_size: int = 256
-
-    def compare(self, text: Column | str, *others: Column | str) -> Column:
-        """A struct of the ``fingerprints`` of all given texts, and for each other one whether it is ``linked``."""
-
-        def compare_batch(texts: pa.Array, *other_columns: pa.Array) -> pa.Array:
-            bands = self.embedding.bands_of_columns(texts, *other_columns).swapaxes(0, 1)
-            linked = (bands[:, :1] == bands[:, 1:]).any(axis=2)
-            for row, other in np.argwhere(linked):
-                linked[row, other] = within_edits(texts[row].as_py(), other_columns[other][row].as_py(), self.max_edits)
-            return pa.StructArray.from_arrays([bands.tolist(), linked.tolist()], ["fingerprints", "linked"])
-
-        returns = "fingerprints array<array<bigint>>, linked array<boolean>"
-        return arrow_function(compare_batch, returns)(*map(plain_text, (text, *others)))
-
-    def groups(self, docs: DataFrame) -> DataFrame:
-        """For every row its ``doc_id`` and ``class_id``, the least id in its group.
-
-        Null texts are empty ones, repeated rows stay repeated, and other columns play no part. ``class_id`` is null
-        only in a group where no row has an id. Texts of any length are read whole, and an empty table has no groups.
-        """
-        texts = docs.select(identity("text").alias("key"), plain_text().alias("text")).withColumn("node", F.md5("text"))
-        members = materialize(texts.select("key", "node", self.embedding.fingerprint().alias("bands")))
-        entries = self._shared_bands(members)
-        involved = members.drop("key").dropDuplicates(["node"]).join(entries, "node", "left_semi")
-        stored = materialize(texts.drop("key").dropDuplicates(["node"]).join(involved, "node"))
-        hub_links = materialize(self._hub_links(entries, stored))
-        links = hub_links.unionByName(self._stray_links(entries, hub_links, stored))
-        led = with_leaders(members.drop("bands"), distinct_nodes(members), links)
-        return led.select("key.doc_id", F.col("leader.doc_id").alias("class_id"))
-
-    def _shared_bands(self, members: DataFrame) -> DataFrame:
-        """A row for each band that a distinct text shares with another, with the bucket's ``hub``."""
-        bands = members.dropDuplicates(["node"]).select("node", F.posexplode("bands").alias(*_BUCKET))
-        buckets = bands.groupBy(*_BUCKET).agg(F.min("node").alias("hub"), F.count("*").alias("count"))
-        buckets = materialize(buckets.where(F.col("count") > 1))
-        return materialize(lookup(bands, buckets.drop("count"), _BUCKET, counts=buckets))
-
-    def _hub_links(self, entries: DataFrame, stored: DataFrame) -> DataFrame:
-        def are_near(texts: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array([within_edits(a.as_py(), b.as_py(), self.max_edits) for a, b in zip(texts, others)])
-
-        texts = stored.select("node", "text")
-        pairs = entries.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
-        spokes = pairs.groupBy("hub").count()
-        both = lookup(pairs.join(texts, "node"), texts.toDF("hub", "hub_text"), ["hub"], counts=spokes)
-        return both.where(arrow_function(are_near, "boolean")("text", "hub_text")).select("node", "hub").toDF("a", "b")
-
-    def _stray_links(self, entries: DataFrame, hub_links: DataFrame, stored: DataFrame) -> DataFrame:
-        """A bucket's strays fill its first tiles, which meet every tile. The others' tiles need not meet."""
-        labels = materialize(connected_components(hub_links))
-        members = entries.where(F.col("node") != F.col("hub")).join(labels, "node", "left")
-        members = lookup(members, labels.toDF("hub", "hub_component"), ["hub"], "left")
-        group = F.coalesce("component", "node")
-        stray = group != F.coalesce("hub_component", "hub")
-        members = materialize(members.select(*_BUCKET, "node", group.alias("group"), stray.alias("stray")))
-        buckets = members.groupBy(*_BUCKET).agg(
-            F.ceil(F.count_if("stray") / self.tile_size).alias("stray_tiles"),
-            F.ceil(F.count_if(~F.col("stray")) / self.tile_size).alias("other_tiles"),
-            F.count("*").alias("count"),
-        )
-        stray_tiles, other_tiles, draw = F.col("stray_tiles"), F.col("other_tiles"), F.xxhash64("node")
-        tile = F.when(F.col("stray"), F.pmod(draw, stray_tiles)).otherwise(stray_tiles + F.pmod(draw, other_tiles))
-        partners = F.sequence(F.lit(0), stray_tiles + F.when(F.col("stray"), other_tiles).otherwise(0) - 1)
-        return (
-            lookup(members, buckets.where(stray_tiles > 0), _BUCKET, counts=buckets)
-            .join(stored, "node")
-            .withColumns({"tile": tile, "partner": F.explode(partners)})
-            .groupBy(*_BUCKET, F.least("tile", "partner"), F.greatest("tile", "partner"))
-            .applyInArrow(lambda tiles: self._link_tiles(tiles), "a string, b string")
-        )
-
-    def _link_tiles(self, tiles: pa.Table) -> pa.Table:
-        """The links between two tiles, or within one. A pair is looked at only in the first band that it shares."""
-        nodes, texts, tile = tiles["node"].to_pylist(), tiles["text"].to_pylist(), tiles["tile"].to_numpy()
-        earlier_bands = np.array(tiles["bands"].to_pylist())[:, : tiles["band"][0].as_py()]
-        groups = np.unique_inverse(tiles["group"].to_numpy()).inverse_indices
-        grams = {size: np.array([_gram_counts(text, size) for text in texts]) for size in _GRAM_BINS}
-        links = []
-        for own in range(1, len(texts)):
-            others = np.flatnonzero((groups[:own] != groups[own]) & ((tile[:own] != tile[own]) | (np.ptp(tile) == 0)))
-            others = others[(earlier_bands[others] != earlier_bands[own]).all(axis=1)]
-            for size, counts in grams.items():
-                # An edit takes away at most `size` grams and adds at most as many.
-                surplus = counts[others] - counts[own]
-                others = others[abs(surplus).sum(axis=1) + abs(surplus.sum(axis=1)) <= 2 * size * self.max_edits]
-            for other in others:
-                if groups[other] != groups[own] and within_edits(texts[own], texts[other], self.max_edits):
-                    groups[groups == groups[other]] = groups[own]
-                    links.append({"a": nodes[own], "b": nodes[other]})
-        return pa.Table.from_pylist(links, pa.schema({"a": pa.string(), "b": pa.string()}))
-
-
-def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group under links of at most ten character edits."""
-    return EditJoin().groups(read_corpus(spark, data_dir))
-
-
-def _gram_counts(text: str, size: int) -> np.ndarray:
-    codes = code_points(text).astype(np.int64)
-    grams = sum(codes[place : len(codes) - size + 1 + place] << 21 * place for place in range(size))
-    bins = _GRAM_BINS[size]
-    return np.bincount((scramble(grams) % np.uint64(bins)).astype(np.int64), minlength=bins).astype(np.int32)
