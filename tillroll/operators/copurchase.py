@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.records import is_given
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import Lookup, lookup
 from tillroll.operators.ordered import top_per_group
 from tillroll.session import materialize
 
@@ -48,8 +48,11 @@ def closest_courses(purchases: Purchases, places: int) -> DataFrame:
     shards = purchases.courses.groupBy(tile).agg(F.ceil(F.sum("buyers") / BUYERS_PER_SHARD).alias("shards"))
     baskets = purchases.pairs.groupBy("userid", tile).agg(F.collect_list("courseid").alias("courses"))
     baskets = lookup(baskets, shards, ["tile"]).select("userid", "tile", "shards", "courses")
+    others = Lookup(baskets.toDF("userid", "other_tile", "other_shards", "other_courses"))
+    # An account's work is the square of its tiles, so one that bought everything is spread over many tasks.
+    work = others.table.groupBy("userid").agg((F.count("*") * F.count("*")).alias("count"))
     blocks = (
-        baskets.join(baskets.toDF("userid", "other_tile", "other_shards", "other_courses"), "userid")
+        others.join(others.table.toDF(*baskets.columns), ["userid"], counts=work)
         .withColumn("shards", F.least("shards", "other_shards"))
         .withColumn("shard", F.pmod(F.xxhash64("userid"), "shards"))
         .drop("userid", "other_shards")
