@@ -54,6 +54,12 @@ def test_the_bounded_check_agrees_with_levenshtein(text, other, limit):
     assert within_edits(text, other, limit) == (levenshtein(text, other) <= limit)
 
 
+def test_short_texts_may_differ_by_fewer_edits():
+    assert not EditJoin().are_near("Yes.", "No.")
+    assert [EditJoin().are_near("a" * 40, "a" * 38 + "b" * added) for added in (2, 3)] == [True, False]
+    assert [EditJoin().are_near("a" * 900, "a" * (900 - lost)) for lost in (10, 11)] == [True, False]
+
+
 def test_likeness_estimates_the_hamming_similarity_of_the_walks(spark):
     embedding, draw, text = EditEmbedding(walks=1, bands_per_walk=256), random.Random(0), prose(1, 2000, "bb")
     others = [text, edited(text, 3, draw), edited(text, 40, draw), text[: len(text) // 2], text[:-3000] + prose(2), ""]

@@ -49,7 +49,8 @@ class EditJoin:
     """Groups documents (``doc_id``, ``text``) that are linked, directly or in a chain.
 
     Two texts are linked if they share a band and at most ``max_edits`` insertions, deletions and replacements turn
-    one into the other. Banding misses a few near pairs; more walks miss fewer.
+    one into the other, and at most one for every ``characters_per_edit`` of the longer, or any two very short texts
+    would be near. Banding misses a few near pairs, most among short texts; more walks miss fewer.
 
     Copies are one text. Each text is first checked against one hub per bucket, which settles a crowd of near copies
     in linear time. Only texts left outside the hub's group then meet the rest of their bucket, in tiles of
@@ -58,8 +59,12 @@ class EditJoin:
 
     embedding: EditEmbedding = EditEmbedding()
     max_edits: int = 10
+    characters_per_edit: int = 20
     tile_size: int = 256
 
+    def are_near(self, text: str, other: str) -> bool:
+        return within_edits(text, other, min(self.max_edits, max(len(text), len(other)) // self.characters_per_edit))
+
     def compare(self, text: Column | str, *others: Column | str) -> Column:
         """A struct of the ``fingerprints`` of all given texts, and for each other one whether it is ``linked``."""
 
@@ -67,7 +72,7 @@ class EditJoin:
             bands = self.embedding.bands_of_columns(texts, *other_columns).swapaxes(0, 1)
             linked = (bands[:, :1] == bands[:, 1:]).any(axis=2)
             for row, other in np.argwhere(linked):
-                linked[row, other] = within_edits(texts[row].as_py(), other_columns[other][row].as_py(), self.max_edits)
+                linked[row, other] = self.are_near(texts[row].as_py(), other_columns[other][row].as_py())
             return pa.StructArray.from_arrays([bands.tolist(), linked.tolist()], ["fingerprints", "linked"])
 
         returns = "fingerprints array<array<bigint>>, linked array<boolean>"
@@ -98,7 +103,7 @@ class EditJoin:
 
     def _hub_links(self, entries: DataFrame, stored: DataFrame) -> DataFrame:
         def are_near(texts: pa.Array, others: pa.Array) -> pa.Array:
-            return pa.array([within_edits(a.as_py(), b.as_py(), self.max_edits) for a, b in zip(texts, others)])
+            return pa.array([self.are_near(a.as_py(), b.as_py()) for a, b in zip(texts, others)])
 
         texts = stored.select("node", "text")
         pairs = entries.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
@@ -145,7 +150,7 @@ class EditJoin:
                 surplus = counts[others] - counts[own]
                 others = others[abs(surplus).sum(axis=1) + abs(surplus.sum(axis=1)) <= 2 * size * self.max_edits]
             for other in others:
-                if groups[other] != groups[own] and within_edits(texts[own], texts[other], self.max_edits):
+                if groups[other] != groups[own] and self.are_near(texts[own], texts[other]):
                     groups[groups == groups[other]] = groups[own]
                     links.append({"a": nodes[own], "b": nodes[other]})
         return pa.Table.from_pylist(links, pa.schema({"a": pa.string(), "b": pa.string()}))
