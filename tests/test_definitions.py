@@ -15,7 +15,7 @@ RESULTS_PAGE = Path(__file__).parents[1] / "docs" / "results.md"
 
 WITH_LOOKUPS = """linked_account_groups course_daily_kpis course_copurchase_pairs frequent_course_bundles consumer_lag
     access_top_paths checkout_funnel approx_heavy_addresses page_flow_rank strict_order_load payment_propensity_model
-    access_bot_detection stream_blocked_user_kpis""".split()
+    access_bot_detection stream_blocked_user_kpis offset_commit_audit counter_corrections""".split()
 
 
 def documented_columns(query) -> tuple[list[str], list[str]]:

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.counters import hashes_of_hours
-from tillroll.operators.figures import sum_if
-from tillroll.operators.lookup import Lookup
+from tillroll.operators.figures import FIGURES, figures_by
+from tillroll.operators.lookup import Lookup, lookup
 from tillroll.operators.offsets import COUNTER_GROUP, latest_offsets
 from tillroll.operators.ordered import with_running_sums
 from tillroll.operators.orders import parse_messages, with_order_columns
@@ -19,6 +19,12 @@ from tillroll.sources.tables import read_path, read_table, table_path
 
 _CONSUMER = ["group_id", "partition_id"]
 
+# Messages are summed in stretches of at most 2**_STRETCH_BITS offsets that no end of a range divides.
+_STRETCH_BITS = 8
+
+# The amounts of a stretch or a partition may pass 64 bits even where no reported sum does.
+_WIDE_AMOUNT = "decimal(20,0)"
+
 
 def consumer_lag(spark: SparkSession, data_dir: str, commits: str | None = None) -> DataFrame:
     """How far every consumer group is behind in every partition, in messages and in time.
@@ -93,21 +99,17 @@ def counter_corrections(
     Unlike a rebuild, this needs no stored log and leaves the counts of expired messages in place.
     """
     steps = _coverage_steps(_read_commits(spark, data_dir, commits).where(F.col("group_id") == group))
-    orders = topic_orders(spark, data_dir).select(
-        "partition_id", F.col("msg_offset").alias("bound"), "day", "hour", "paid", "paid_amount"
-    )
-    positions = orders.unionByName(steps.drop("group_id"), allowMissingColumns=True).fillna(0, ["step", "bounds"])
+    orders = topic_orders(spark, data_dir).withColumn("paid_amount", F.col("paid_amount").cast(_WIDE_AMOUNT))
+    orders = _with_stretch(orders.select("partition_id", "msg_offset", "day", "hour", "paid", "paid_amount"), steps)
+    stretches = figures_by(orders, "partition_id", F.col("stretch").alias("bound"), "day", "hour")
+    positions = stretches.unionByName(steps.drop("group_id"), allowMissingColumns=True).fillna(0, ["step", "bounds"])
     passed = F.col("bounds_so_far") < F.col("bounds_overall")
     hours = (
         with_running_sums(positions, ["partition_id"], "bound", ["step", "bounds"])
         .where(F.isnotnull("day") & passed)
         .withColumn("owed", 1 - F.col("step_so_far"))
         .groupBy("day", "hour")
-        .agg(
-            F.sum("owed").alias("total"),
-            sum_if(F.col("paid"), "owed").alias("success"),
-            F.sum(F.col("owed") * F.col("paid_amount")).alias("fee"),
-        )
+        .agg(*[F.sum(F.col("owed") * F.col(name)).cast("bigint").alias(name) for name in FIGURES])
     )
     return hashes_of_hours(hours).where(F.col("counter_value") != 0)
 
@@ -127,13 +129,23 @@ def _coverage_steps(commits: DataFrame) -> DataFrame:
     return ends.groupBy(*_CONSUMER, "bound").agg(F.sum("step").alias("step"), F.lit(1).alias("bounds"))
 
 
+def _with_stretch(messages: DataFrame, bounds: DataFrame) -> DataFrame:
+    """Add ``stretch``: an offset at or below the message's that every commit treats like it."""
+    offset = F.col("msg_offset")
+    blocks = bounds.groupBy("partition_id", F.shiftright("bound", _STRETCH_BITS).alias("block"))
+    blocks = blocks.agg(F.collect_set("bound").alias("inside"))
+    placed = messages.withColumn("block", F.shiftright(offset, _STRETCH_BITS))
+    last_bound = F.array_max(F.filter("inside", lambda bound: bound <= offset))
+    stretch = F.coalesce(last_bound, F.shiftleft("block", _STRETCH_BITS))
+    return lookup(placed, blocks, ["partition_id", "block"], "left").withColumn("stretch", stretch)
+
+
 def _messages_below(messages: DataFrame, bounds: DataFrame) -> DataFrame:
     """For each bound, the count and the paid amount of its partition's messages with a lower offset."""
-    # A partition's running amount may pass 64 bits even where no reported sum does.
-    worth = F.when(F.isnull("reason"), F.col("paid_amount")).otherwise(0).cast("decimal(20,0)")
-    counted = with_order_columns(parse_messages(messages, ids=())).select(
-        "partition_id", (F.col("msg_offset") + 1).alias("bound"), F.lit(1).alias("messages"), worth.alias("worth")
-    )
+    worth = F.when(F.isnull("reason"), F.col("paid_amount")).otherwise(0).cast(_WIDE_AMOUNT).alias("worth")
+    valued = with_order_columns(parse_messages(messages, ids=())).select("partition_id", "msg_offset", worth)
+    stretches = _with_stretch(valued, bounds).groupBy("partition_id", (F.col("stretch") + 1).alias("bound"))
+    counted = stretches.agg(F.count("*").alias("messages"), F.sum("worth").alias("worth"))
     marks = bounds.distinct().withColumns({"messages": F.lit(0), "worth": F.lit(0)})
     running = with_running_sums(counted.unionByName(marks), ["partition_id"], "bound", ["messages", "worth"])
     return running.where(F.col("messages") == 0)
