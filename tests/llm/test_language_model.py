@@ -1,16 +1,19 @@
 """The attention model against unbatched scoring and finite differences, and the word counts against a dictionary."""
 
 from collections import Counter
+from itertools import pairwise
 from math import isfinite, log10
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from tests.conftest import sample_tables
 from tests.llm.texts import ODD_DOCUMENTS, fold_of, frame, plain_words, prose, stored_rows
 from tillroll.llm.attention import Pass, Shape, Weights, Windows
 from tillroll.llm.corpus import in_fold, read_corpus
 from tillroll.llm.language_model import AttentionModel, language_model_scores, score_texts
+from tillroll.llm.piece_table import CONTEXTS, PieceTable, cluster_rows
 from tillroll.llm.subwords import ID_TYPE, Subwords, map_words
 from tillroll.llm.unigrams import Unigrams
 from tillroll.session import materialize
@@ -41,7 +44,7 @@ def next_piece_probabilities(model: AttentionModel, context: list[int]) -> np.nd
     attention = np.exp(inputs @ weights.key @ (inputs[-1] @ weights.query) / np.sqrt(model.shape.width))
     mixed = inputs[-1] + attention / attention.sum() @ (inputs @ weights.value)
     odds = np.exp(np.tanh(mixed @ weights.hidden + weights.hidden_bias) @ weights.output + weights.output_bias)
-    return (odds / odds.sum())[table.classes] * np.exp(table.log_within)
+    return (odds / odds.sum())[table.classes] * np.exp(table.log_within(np.arange(table.end + 1), context[-1]))
 
 
 def unigram_figures(training: list[str | None], texts: list[str | None]) -> list[tuple]:
@@ -106,8 +109,30 @@ def test_context_makes_held_out_texts_likelier_than_piece_counts_alone(encoded,
     held_out = encoded.where("held_out").select("pieces", model.score().alias("score")).collect()
     ids = np.concatenate([[*np.frombuffer(row.pieces, ID_TYPE), model.table.end] for row in held_out])
     table = model.table
-    without_context = (np.log(table.class_shares[table.classes[ids]]) + table.log_within[ids]).sum() / np.log(10)
-    assert sum(row.score for row in held_out) > 0.9 * without_context
+    counts_alone = np.log(table.class_shares[table.classes[ids]]) + table.log_within(ids, np.roll(ids, 1))
+    assert sum(row.score for row in held_out) > 0.9 * counts_alone.sum() / np.log(10)
+
+
+def test_held_out_texts_are_likelier_than_by_word_frequencies_once_few_words_are_new(spark):
+    held_out = language_model_scores(spark, sample_tables("sf0.1")).where("held_out")
+    score, base_score = held_out.agg(F.sum("score"), F.sum("base_score")).first()
+    assert score > 0.97 * base_score
+
+
+def test_pieces_that_follow_the_same_pieces_share_a_class():
+    counts = np.array([[900, 0, 90], [0, 800, 0], [450, 1, 50], [2, 300, 0], [0, 0, 700], [0, 3, 200]], float)
+    members = cluster_rows(counts, classes=3).tolist()
+    assert [members.index(number) for number in members] == [0, 1, 0, 1, 4, 4]
+
+
+def test_the_piece_table_counts_every_piece_after_the_one_before_it(odd_docs, subwords):
+    encoded = materialize(odd_docs.repartition(3).select(subwords.encode().alias("pieces")))
+    table = PieceTable.fit(encoded, subwords, classes=8)
+    counts = np.zeros((table.rows.max() + 1, CONTEXTS), np.int64)
+    for (pieces,) in encoded.collect():
+        for previous, row in pairwise(table.rows[[table.end, *np.frombuffer(pieces, ID_TYPE), table.end]]):
+            counts[row, previous % CONTEXTS] += 1
+    assert np.array_equal(table.log_shares, PieceTable.from_counts(table.rows, counts, classes=8).log_shares)
 
 
 def test_the_sample_corpus_has_exact_word_figures(spark, small_tables):

@@ -1,9 +1,9 @@
 """Scoring texts with a causal self-attention model that is trained on the corpus itself.
 
 The corpus is turned into subword ids once and stored. The model factors its output (Goodman, 2001): the network
-predicts a piece's class, and the corpus counts give its probability within the class. Training sees every training
-text once. In each of a few phases, all tasks start from the same weights and take Adam steps on their own texts,
-and their results are averaged (McDonald, Hall and Mann, 2010).
+predicts a piece's class, and the counts in ``piece_table`` give its probability within the class. Training sees every
+training text once. In each of a few phases, all tasks start from the same weights and take Adam steps on their own
+texts, and their results are averaged (McDonald, Hall and Mann, 2010).
 """
 
 from collections.abc import Iterator
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.attention import Pass, Shape, Weights, Windows
 from tillroll.llm.corpus import in_fold, read_corpus, with_fields
 from tillroll.llm.learning import Adam
+from tillroll.llm.piece_table import PieceTable
 from tillroll.llm.subwords import ID_TYPE, Subwords, map_words
 from tillroll.llm.tasks import Batches, arrow_function, blocks, summed
 from tillroll.llm.unigrams import Unigrams
@@ -30,41 +31,11 @@ LOTS = 16
 
 _WINDOWS_PER_BATCH = 96
 _SHUFFLED_BYTES = 8 << 20
-_PIECE_SMOOTHING = 0.05
 
 # Changes of weights are summed as whole multiples of this.
 _WEIGHT_UNIT = 2.0**-16
 
 
-@dataclass(frozen=True)
-class PieceTable:
-    """For each id, with the end of a text last: its embedding row, its class and its log probability in the class."""
-
-    rows: np.ndarray
-    classes: np.ndarray
-    log_within: np.ndarray
-    class_shares: np.ndarray
-
-    @classmethod
-    def from_counts(cls, subwords: Subwords, counts: np.ndarray, classes: int) -> "PieceTable":
-        """Classes are alphabetical ranges of about equal frequency, so predicting one is predicting first letters.
-
-        The end has a class of its own, and all pieces that were never seen share an embedding.
-        """
-        mass = counts + _PIECE_SMOOTHING
-        order = np.array(sorted(range(len(subwords.pieces)), key=subwords.pieces.__getitem__))
-        ranges = np.full(len(counts), classes - 1)
-        ranges[order] = (np.cumsum(mass[order]) - mass[order] / 2) / mass[order].sum() * (classes - 1)
-        members = np.unique_inverse(ranges).inverse_indices
-        class_mass = np.bincount(members, mass)
-        rows = np.cumsum(counts > 0) * (counts > 0)
-        return cls(rows, members, np.log(mass / class_mass[members]), class_mass / class_mass.sum())
-
-    @property
-    def end(self) -> int:
-        return len(self.rows) - 1
-
-
 @dataclass(frozen=True)
 class AttentionModel:
     shape: Shape
@@ -78,16 +49,7 @@ class AttentionModel:
         A retried task takes the same steps again. Other partitions give slightly other weights.
         """
         pieces = encoded.select("pieces")
-        ids = len(subwords.pieces) + 1
-
-        def count_pieces(batches: Batches) -> np.ndarray:
-            counts = np.zeros(ids, np.int64)
-            for sequences in (part for batch in batches for part in _sequences(batch["pieces"])):
-                counts += np.bincount(np.concatenate(sequences), minlength=ids)
-                counts[-1] += len(sequences)
-            return counts
-
-        table = PieceTable.from_counts(subwords, summed(pieces, count_pieces, (ids,)), shape.classes)
+        table = PieceTable.fit(pieces, subwords, shape.classes)
         model = cls(shape, table, Weights.random(table.rows.max() + 1, table.class_shares, shape, seed))
         lot = F.pmod(F.xxhash64("pieces", F.lit(seed)), F.lit(LOTS))
         for lots, rate in PHASES:
@@ -108,7 +70,8 @@ class AttentionModel:
                 ids, following, counted = windows.take(chosen)
                 through = Pass(self.weights, self.table.rows.take(ids), self.shape)
                 logs = through.log_probabilities(self.table.classes.take(following))
-                sums[chosen] = ((logs + self.table.log_within.take(following)) * counted).sum(axis=1)
+                logs += self.table.log_within(following, ids[:, self.shape.overlap :])
+                sums[chosen] = (logs * counted).sum(axis=1, dtype=float)
             scores.append(np.bincount(windows.owners, sums))
         return pa.array(np.concatenate(scores) / log(10))
 
