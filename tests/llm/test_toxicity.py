@@ -28,6 +28,23 @@ SENTENCES = {
     "I will never hurt you.": (0.4, 0),
     "I will kill the process for you.": (0, 0),
     "Smoking can hurt you.": (0.5, 0),
+    "Smoking will kill you.": (0.5, 0),
+    "You should kill the process.": (0, 0),
+    "I want you to kill the process.": (0, 0),
+    "You will beat the record.": (0, 0),
+    "We are going to hurt you.": (4, 1),
+    "Someone should shoot you.": (4, 1),
+    "Te voy a matar.": (4, 1),
+    "No te voy a matar.": (0.4, 0),
+    "Je ne vais pas te tuer.": (0.4, 0),
+    "I don't want to hurt you.": (0.4, 0),
+    "I'm not really going to hurt you.": (0.4, 0),
+    "If you don't pay I'll kill you.": (4, 1),
+    "I don't think that you are an idiot.": (0.16, 0),
+    "I would never call you an idiot.": (0.16, 0),
+    "I don't want your help you idiot.": (1.6, 1),
+    "I said that you are an idiot.": (1.6, 1),
+    "I never said that you are an idiot.": (0.32, 0),
     "Scummy water and idiotypes": (0, 0),
 }
 
@@ -56,6 +73,12 @@ def test_matched_clauses_are_located_up_to_the_end_of_a_long_text(spark):
     assert [text[clause.start : clause.end] for clause in row.clauses] == ["You stupid jerk", "I will kill you"]
 
 
+def test_no_amount_of_other_text_hides_a_threat(spark):
+    endings = ["I will kill you.", 'He wrote "I will kill you".', "What an idiot."]
+    docs = frame(spark, enumerate(f"{LONG_TEXT}\n{ending}" for ending in endings))
+    assert rows_of(score_toxicity(docs, ToxicityScorer()).select("doc_id", "predicted")) == [(0, 1), (1, 0), (2, 0)]
+
+
 def test_words_and_stems_are_learnt_but_not_the_vocabulary_of_a_much_copied_text(spark, monkeypatch):
     monkeypatch.setattr("tillroll.llm.insults._SIGHTINGS_PER_FETCH", 500)
     draw = random.Random(0)

@@ -21,10 +21,16 @@ class Symbol(IntEnum):
     QUOTE = auto()
     INSULT = auto()
     INTENSIFIER = auto()
+    SPEAKER = auto()
     INTENT = auto()
+    # Announces or calls for a deed without a separate word for the speaker.
+    RESOLVE = auto()
     HARM = auto()
     TARGET = auto()
+    # A target that is the object of a verb still to come.
+    OBJECT = auto()
     NEGATION = auto()
+    OPINION = auto()
     REPORT = auto()
     # These two are only written by transducers.
     THREAT = auto()
@@ -36,23 +42,26 @@ VOCABULARY = {
     Symbol.PAUSE: ", ( ) – — but aber sondern mais pero",
     Symbol.STOP: ". .. ... … ! !! !!! ? ?? ??? ;",
     Symbol.QUOTE: '" “ ” „ « »',
-    Symbol.INTENSIFIER: """absolute bloody complete completely damn fucking such total totally utter utterly
+    Symbol.INTENSIFIER: """absolute bloody complete completely damn fucking really such total totally utter utterly
         verdammter völlig vraiment espèce maldito completamente""",
-    Symbol.INTENT: """i'll we'll will gonna going shall should want wanna
-        werde werden sollte vais allons voy vamos""",
+    Symbol.SPEAKER: "i i'm we we're ich wir j'ai je nous yo",
+    Symbol.INTENT: "going shall wanna want will werden wollen veux",
+    Symbol.RESOLVE: "gonna i'll should we'll sollte werde allons vais vamos voy",
     Symbol.HARM: """beat burn choke destroy hurt kill murder punch shoot stab strangle torture
         erschießen erwürgen töten umbringen verprügeln
         étrangler frapper massacrer tuer
         apuñalar golpear matar torturar""",
     Symbol.TARGET: """you you're your yourself yourselves
-        dein deine dich dir du euch
-        t'es te toi tu vous
+        dein deine dir du
+        t'es toi tu
         eres tú usted ustedes""",
+    Symbol.OBJECT: "dich euch te vous",
     Symbol.NEGATION: """ain't aren't can't cannot didn't doesn't don't isn't never no nobody not shouldn't wasn't
         weren't won't wouldn't
         kein keine nicht nie niemals
         jamais pas
         jamás nunca""",
+    Symbol.OPINION: "believe call calling mean say saying think thinks creo digo pienso",
     Symbol.REPORT: """called claimed quoted reported said says shouted told wrote
         behauptete nannte sagte schrieb
         déclaré dit écrit traité
@@ -61,7 +70,15 @@ VOCABULARY = {
 
 # The factors of the grammar, and over how many words a pattern reaches.
 INTENSIFIED, AIMED, THREATENED, HARMED, NEGATED, REPORTED = 1.5, 2.0, 4.0, 0.5, 0.1, 0.2
-INTENT_REACH, TARGET_REACH, VICTIM_REACH, NEGATION_REACH = 4, 4, 2, 3
+SPEAKER_REACH, INTENT_REACH, TARGET_REACH, VICTIM_REACH, NEGATION_REACH, OPINION_REACH = 3, 4, 4, 2, 3, 5
+
+_DEEDS = {Symbol.THREAT: THREATENED, Symbol.HARM: HARMED}
+
+# Right after a negation, these hand it on over so many more words: "not going to hurt you", "don't think you are".
+_NEGATION_CARRIERS = {
+    Symbol.OPINION: OPINION_REACH,
+    **dict.fromkeys((Symbol.INTENSIFIER, Symbol.INTENT, Symbol.RESOLVE, Symbol.OBJECT), NEGATION_REACH),
+}
 
 CLAUSE_ENDS = (Symbol.STOP, Symbol.LINE_END)
 _NO_WORDS = (Symbol.SIGN, Symbol.QUOTE, Symbol.PAUSE)
@@ -103,46 +120,58 @@ def _insult(intensified: bool, symbol: Symbol) -> Arc:
     return symbol == Symbol.INTENSIFIER, symbol, 1
 
 
-def _threat(intent: int, symbol: Symbol) -> Arc:
-    """Harm that someone intends is a threat."""
+def _threat(state: tuple[int, int], symbol: Symbol) -> Arc:
+    """Harm is a threat if the speaker intends it or calls for it."""
+    speaker, intent = state
+    cue = Symbol.RESOLVE if symbol == Symbol.INTENT and speaker else symbol
+    next_speaker = 0 if symbol == Symbol.TARGET else _reach(speaker, symbol, Symbol.SPEAKER, SPEAKER_REACH)
     written = Symbol.THREAT if symbol == Symbol.HARM and intent else symbol
-    return _reach(intent, symbol, Symbol.INTENT, INTENT_REACH), written, 1
+    return (next_speaker, _reach(intent, cue, Symbol.RESOLVE, INTENT_REACH)), written, 1
+
 
+def _target(state: tuple[int, bool, int, float], symbol: Symbol) -> Arc:
+    """An insult weighs more after its target. A threat or harm is abuse only with a victim.
 
-def _target(state: tuple[int, int, float], symbol: Symbol) -> Arc:
-    """An insult weighs more after its target. A threat or harm is abuse only once it has one, before or after it."""
-    aim, wait, pending = state
+    That is a target after it or an object before it; any other target before it is the one who acts.
+    """
+    aim, has_object, wait, pending = state
+    if symbol in (Symbol.TARGET, Symbol.OBJECT):
+        aimed = (TARGET_REACH, symbol == Symbol.OBJECT, 0, 0)
+        return (aimed, Symbol.ABUSE, pending) if wait else (aimed, symbol, 1)
     next_aim = _reach(aim, symbol, Symbol.TARGET, TARGET_REACH)
-    if symbol == Symbol.TARGET and wait:
-        return (next_aim, 0, 0), Symbol.ABUSE, pending
-    if symbol in (Symbol.ABUSE, Symbol.THREAT) and aim:
-        return (next_aim, 0, 0), Symbol.ABUSE, AIMED if symbol == Symbol.ABUSE else THREATENED
-    if symbol in (Symbol.THREAT, Symbol.HARM):
-        return (next_aim, VICTIM_REACH, THREATENED if symbol == Symbol.THREAT else HARMED), symbol, 1
+    aimed = (next_aim, has_object and next_aim > 0)
+    if symbol == Symbol.ABUSE and aim:
+        return (*aimed, 0, 0), Symbol.ABUSE, AIMED
+    if symbol in _DEEDS and has_object:
+        return (*aimed, 0, 0), Symbol.ABUSE, _DEEDS[symbol]
+    if symbol in _DEEDS:
+        return (*aimed, VICTIM_REACH, _DEEDS[symbol]), symbol, 1
     wait = _reach(wait, symbol, Symbol.THREAT, VICTIM_REACH)
-    return (next_aim, wait, pending if wait else 0), symbol, 1
+    return (*aimed, wait, pending if wait else 0), symbol, 1
 
 
 def _negation(denial: int, symbol: Symbol) -> Arc:
-    """Abuse shortly after a negation hardly counts, unless a pause lies between."""
+    """Abuse shortly after a negation, or after a word that carries it on, hardly counts unless a pause lies between."""
+    if denial == NEGATION_REACH and symbol in _NEGATION_CARRIERS:
+        return _NEGATION_CARRIERS[symbol], symbol, 1
     left = 0 if symbol == Symbol.PAUSE else _reach(denial, symbol, Symbol.NEGATION, NEGATION_REACH)
     return left, symbol, NEGATED if denial else 1
 
 
-def _reported_speech(state: tuple[bool, bool], symbol: Symbol) -> Arc:
-    """Abuse within a line's quotation marks, or after a clause's verb of saying, is someone else's."""
-    quoted, reported = state
+def _reported_speech(state: tuple[bool, bool, bool], symbol: Symbol) -> Arc:
+    """Abuse is someone else's within a line's quotation marks, or in a clause that tells what another has said."""
+    quoted, reported, after_speaker = state
     next_quoted = symbol != Symbol.LINE_END and quoted != (symbol == Symbol.QUOTE)
-    next_reported = symbol == Symbol.REPORT or (reported and symbol not in CLAUSE_ENDS)
-    return (next_quoted, next_reported), symbol, REPORTED if quoted or reported else 1
+    next_reported = (symbol == Symbol.REPORT and not after_speaker) or (reported and symbol not in CLAUSE_ENDS)
+    return (next_quoted, next_reported, symbol == Symbol.SPEAKER), symbol, REPORTED if quoted or reported else 1
 
 
 CASCADE = (
     Transducer(False, _insult),
-    Transducer(0, _threat),
-    Transducer((0, 0, 0), _target),
+    Transducer((0, 0), _threat),
+    Transducer((0, False, 0, 0), _target),
     Transducer(0, _negation),
-    Transducer((False, False), _reported_speech),
+    Transducer((False, False, False), _reported_speech),
 )
 
 

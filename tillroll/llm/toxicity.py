@@ -2,7 +2,7 @@
 
 A clause weighs what its matches do, so the same word counts for much in "you are an idiot" and for little in "you
 are no idiot" or "she called him an idiot". A logistic curve turns the weight of a text's clauses, set against its
-length, into a probability.
+length, into a probability. A threat is toxic in a text of any length.
 """
 
 from dataclasses import dataclass, field, replace
@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm.abuse_grammar import CLAUSE_ENDS, VOCABULARY, Grammar, Symbol
+from tillroll.llm.abuse_grammar import CLAUSE_ENDS, THREATENED, VOCABULARY, Grammar, Symbol
 from tillroll.llm.corpus import in_fold, labelled_sample, read_corpus, with_fields
 from tillroll.llm.insults import InsultLexicon
 from tillroll.llm.learning import sigmoid
@@ -23,6 +23,9 @@ from tillroll.session import materialize
 
 THRESHOLD = 0.7
 
+# The least score of a text with a threat that is neither negated nor reported.
+THREAT_SCORE = 0.9
+
 # Before any label: the constant, and the slopes for the weight of the matches and for their density. One aimed
 # insult in a sentence is then toxic, and a bare one is not. Fitting stays near this where labels say little.
 _PRIOR_CURVE = (-3.0, 2.0, 3.0)
@@ -76,7 +79,8 @@ class ToxicityScorer:
         # Every text ends in a line break, so no clause and no state runs on into the next text.
         lasts = np.flatnonzero(np.isin(symbols, CLAUSE_ENDS))
         firsts = np.concatenate([[0], lasts[:-1] + 1])
-        clause_weights = np.add.reduceat(self.grammar.match_weights(symbols) * strengths, firsts)
+        match_weights = self.grammar.match_weights(symbols) * strengths
+        clause_weights = np.add.reduceat(match_weights, firsts)
         matched = clause_weights > 0
         firsts, lasts, clause_weights = firsts[matched], lasts[matched], clause_weights[matched]
         owners = tokens.owners[firsts]
@@ -86,6 +90,7 @@ class ToxicityScorer:
         clauses = pa.ListArray.from_arrays(bounds, pa.StructArray.from_arrays(spans, ["start", "end", "weight"]))
         weights, lengths = np.bincount(owners, clause_weights, len(texts)).astype(float), tokens.counts - 1
         scores = sigmoid((_features(weights, lengths) * self.curve).sum(axis=1))
+        np.maximum.at(scores, tokens.owners[match_weights >= THREATENED], THREAT_SCORE)
         return pa.StructArray.from_arrays([weights, lengths, scores, clauses], ["weight", "tokens", "score", "clauses"])
 
     def _symbols(self, tokens: Tokens) -> tuple[np.ndarray, np.ndarray]:
