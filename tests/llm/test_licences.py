@@ -3,6 +3,7 @@
 import random
 import re
 from itertools import pairwise
+from textwrap import fill
 
 import pytest
 
@@ -11,7 +12,10 @@ from tests.tables import physical_plan
 from tillroll.llm.licence_templates import TEMPLATES, Template
 from tillroll.llm.licences import LicenceScanner, licence_scan
 
-MIT_TEXT = max((template.text for template in TEMPLATES if template.licence == "MIT"), key=len)
+MIT_TEXT, GPL_TEXT, BSD_TEXT = (
+    max((template.text for template in TEMPLATES if template.licence == licence), key=len)
+    for licence in ("MIT", "GPL-2.0", "BSD-2-Clause")
+)
 
 # Text, and the licences that it names, best first.
 CASES = {
@@ -25,6 +29,10 @@ CASES = {
     "Copyright (c) 2020 Example Widgets, all rights reserved": ["All-Rights-Reserved"],
     "All rights reserved.\nAll rights reserved.\nLicensed under the ISC License.": ["ISC", "All-Rights-Reserved"],
     f"/* Copyright 2020 A. Person\n\n{MIT_TEXT}\n\n{prose(3, 900)}".replace("\n", "\n * "): ["MIT"],
+    f"{prose(1)}. Licensed under the Apache\nLicense, Version 2.0. {prose(2)}": ["Apache-2.0"],
+    fill(f"{prose(1)}. {GPL_TEXT.replace(':', ';')} {prose(2)}", 30, subsequent_indent="# "): ["GPL-2.0"],
+    f"{prose(1)}. {BSD_TEXT} {prose(2)}".replace("\n", " "): ["BSD-2-Clause"],
+    "Licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
     "Released under the Example License.": [],
     "She was licensed to drive, and all her rights were reserved.": [],
 }
@@ -35,6 +43,12 @@ def test_notices_and_full_texts_are_found_wherever_they_stand(spark):
     assert [row.licence for row in found] == list(CASES.values())
 
 
+def test_longer_runs_find_a_licence_of_many_paragraphs_inside_a_text(spark):
+    paragraphs = [prose(seed, 30) for seed in range(30)]
+    own, docs = [Template("Own", "kind", "\n\n".join(paragraphs[10:20]))], frame(spark, [(1, "\n\n".join(paragraphs))])
+    assert [LicenceScanner(own, parts_per_run=parts).scan(docs).first().dice for parts in (4, 10)] == [None, 1]
+
+
 def test_every_template_is_told_from_all_others(spark):
     found = LicenceScanner().scan(frame(spark, enumerate(template.text for template in TEMPLATES))).orderBy("doc_id")
     assert found.select("licence", "terms", "dice").collect() == [(*template[:2], 1) for template in TEMPLATES]

@@ -31,6 +31,7 @@ _SOFTWARE = {
     "MPL-2.0": ("copyleft", "the Mozilla Public License, Version 2.0"),
     "GPL-2.0": ("copyleft", "the GNU General Public License, version 2", "the GPLv2"),
     "GPL-3.0": ("copyleft", "the GNU General Public License, version 3", "the GPLv3"),
+    "LGPL-2.1": ("copyleft", "the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"),
     "LGPL-3.0": ("copyleft", "the GNU Lesser General Public License, version 3", "the LGPLv3"),
     "AGPL-3.0": ("copyleft", "the GNU Affero General Public License, version 3", "the AGPLv3"),
     "CC0-1.0": ("public-domain", "CC0 1.0 Universal"),
@@ -107,6 +108,7 @@ _TEXTS = {
     "MPL-2.0": _MPL,
     "GPL-2.0": _GNU.format("General", 2),
     "GPL-3.0": _GNU.format("General", 3),
+    "LGPL-2.1": _GNU.format("Lesser General", 2.1),
     "LGPL-3.0": _GNU.format("Lesser General", 3),
     "AGPL-3.0": _GNU.format("Affero General", 3),
     "Unlicense": "This is free and unencumbered software released into the public domain.",

@@ -1,7 +1,7 @@
 """Finding licence notices and texts by the Dice coefficient of word bigrams. Built-in functions only, and no shuffle.
 
-A notice is a small part of a document, so passages of every size are compared: the whole text, runs of a few
-paragraphs, lines and sentences. Dice is 2|P ∩ T| / (|P| + |T|) for the distinct bigrams of a passage and a template.
+A notice is a small part of a document, so passages of every size are compared: the whole text, and runs of a few
+paragraphs, lines or sentences. Dice is 2|P ∩ T| / (|P| + |T|) for the distinct bigrams of a passage and a template.
 Two bounds spare nearly all comparisons and lose no match:
 
 - Dice is at most 2 min(|P|, |T|) / (|P| + |T|), so only templates of about a passage's size are candidates.
@@ -9,7 +9,7 @@ Two bounds spare nearly all comparisons and lose no match:
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,8 +28,10 @@ _INCIDENTAL = "|".join(
     )
 )
 _PARAGRAPH_BREAK = r"\n[^\p{L}\p{N}]*\n"
-_SENTENCE_BREAK = r"\n|(?<=[.!?;])\s+(?!\d)"
-_PARAGRAPHS_PER_RUN = 4
+_SENTENCE_BREAK = r"(?<=[.!?;])\s+(?!\d)"
+
+# The ways to cut a text into parts: paragraphs, lines, sentences that run on over lines, and sentences within a line.
+_BREAKS = (_PARAGRAPH_BREAK, r"\n", f"{_PARAGRAPH_BREAK}|{_SENTENCE_BREAK}", rf"\n|{_SENTENCE_BREAK}")
 
 _TEMPLATES = "array<struct<licence: string, terms: string, bigrams: array<string>>>"
 _MATCHES = "array<struct<dice: double, shared: int, licence: string, terms: string>>"
@@ -48,14 +50,19 @@ def bigrams(words: Column) -> Column:
 
 @dataclass(frozen=True)
 class LicenceScanner:
-    """Compares texts with ``templates``, which are part of the plan. A match needs a Dice of ``threshold``."""
+    """Compares texts with ``templates``, which are part of the plan. A match needs a Dice of ``threshold``.
+
+    A passage is the whole text, or up to ``parts_per_run`` paragraphs, lines or sentences in a row. The default is
+    enough for the default templates; longer ones need more.
+    """
 
     templates: Sequence[Template] = TEMPLATES
     threshold: float = 0.8
+    parts_per_run: int = 4
 
     def __post_init__(self):
-        if not 0 < self.threshold <= 1:
-            raise ValueError("threshold must lie in (0, 1]")
+        if not 0 < self.threshold <= 1 or self.parts_per_run < 1:
+            raise ValueError("threshold must lie in (0, 1] and parts_per_run must be positive")
 
     def scan(self, docs: DataFrame) -> DataFrame:
         """Every row with the ``matches`` in its whole ``text``, and ``licence``, ``terms`` and ``dice`` of the best.
@@ -76,8 +83,8 @@ class LicenceScanner:
         def has_anchor(words: Column) -> Column:
             return F.exists(words, lambda word: word.isin(anchors))
 
-        anchored = F.filter(F.transform(_passages(text), normalised_words), has_anchor)
-        nearest = F.transform(F.transform(anchored, bigrams), lambda passage: self._nearest(passage, templates))
+        passages = _passages(text, has_anchor, self.parts_per_run)
+        nearest = F.transform(F.transform(passages, bigrams), lambda passage: self._nearest(passage, templates))
         ranked = F.sort_array(F.filter(nearest, lambda match: match["dice"] >= self.threshold), asc=False)
         found = F.when(has_anchor(normalised_words(text)), computed_once(ranked, _best_per_licence))
         return F.coalesce(found, F.array().cast(_MATCHES))
@@ -126,17 +133,26 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "licence", "terms", "dice", F.col("matches.licence").alias("licences"))
 
 
-def _passages(text: Column) -> Column:
-    def runs(paragraphs: Column) -> Column:
-        def starting_at(_: Column, index: Column) -> Column:
-            longest = [F.get(paragraphs, index + step) for step in range(_PARAGRAPHS_PER_RUN)]
-            return F.array(*(F.concat_ws("\n", *longest[: last + 1]) for last in range(_PARAGRAPHS_PER_RUN)))
+def _passages(text: Column, has_anchor: Callable[[Column], Column], parts_per_run: int) -> Column:
+    """The words of each distinct passage that has an anchor. A part is normalised once for all the runs it is in."""
+
+    def described(words: Column) -> Column:
+        return F.struct(F.array_join(words, " ").alias("words"), has_anchor(words).alias("anchored"))
+
+    def parts_with_words(texts: Column) -> Column:
+        return F.transform(F.filter(F.transform(texts, normalised_words), lambda words: F.size(words) > 0), described)
+
+    def anchored_runs(parts: Column) -> Column:
+        def starting_at(_: Column, first: Column) -> Column:
+            lasts = F.sequence(first, F.least(first + parts_per_run, F.size(parts)) - 1)
+            runs = F.transform(lasts, lambda last: F.transform(F.sequence(first, last), lambda index: parts[index]))
+            return F.filter(runs, lambda run: F.array_contains(run["anchored"], True))
 
-        return F.flatten(F.transform(paragraphs, starting_at))
+        return F.transform(F.flatten(F.transform(parts, starting_at)), lambda run: F.array_join(run["words"], " "))
 
-    paragraph_runs = computed_once(F.split(text, _PARAGRAPH_BREAK), runs)
-    lines, sentences = F.split(text, "\n"), F.split(text, _SENTENCE_BREAK)
-    return F.array_distinct(F.concat(F.array(text), paragraph_runs, lines, sentences))
+    cuts = F.array(F.array(text), *(F.split(text, pattern) for pattern in _BREAKS))
+    joined = F.flatten(F.transform(F.transform(cuts, parts_with_words), anchored_runs))
+    return F.transform(F.array_distinct(joined), lambda passage: F.split(passage, " "))
 
 
 def _best_per_licence(ranked: Column) -> Column:
