@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 import regex
 
-from tests.llm.texts import ODD_DOCUMENTS, fold_of, frame, prose, stored_rows, write_corpus
+from tests.llm.texts import ODD_DOCUMENTS, SYLLABLES, fold_of, frame, prose, stored_rows, write_corpus
 from tests.tables import rows_of
 from tillroll.llm.language import LanguageProfiles, document_languages, identify_languages, keep_languages
 
@@ -73,6 +73,15 @@ def test_the_filter_keeps_wanted_languages_unchanged(odd_docs, profiles):
     assert keep_languages(odd_docs, profiles, min_score=1.01).isEmpty()
 
 
+def test_the_filter_drops_unlearnt_scripts_and_keeps_single_known_words(spark, profiles):
+    def in_other_script(seed: int) -> str:
+        return prose(seed).translate({ord("a") + letter: 0x4E00 + 26 * seed + letter for letter in range(26)})
+
+    words = [*SYLLABLES["aa"], *SYLLABLES["bb"]]
+    docs = frame(spark, enumerate([*words, *map(in_other_script, range(200))]))
+    assert rows_of(keep_languages(docs, profiles).select("doc_id", "text")) == list(enumerate(words))
+
+
 def test_an_empty_table_teaches_no_language(odd_docs, no_docs):
     untaught = LanguageProfiles.fit(no_docs)
     assert identify_languages(no_docs, untaught).collect() == []

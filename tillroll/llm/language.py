@@ -20,6 +20,8 @@ from tillroll.llm.tokens import LETTER, Characters
 
 UNDETERMINED = "und"
 
+_SHORT_TEXT_CHARS = 40
+
 # A trigram is one integer that holds three code points.
 _CODE_BITS = 21
 _SHIFTS = (2 * _CODE_BITS, _CODE_BITS, 0)
@@ -93,18 +95,20 @@ def identify_languages(docs: DataFrame, profiles: LanguageProfiles) -> DataFrame
 
 
 def keep_languages(
-    docs: DataFrame, profiles: LanguageProfiles, wanted: list[str] | None = None, min_score: float = 0.02
+    docs: DataFrame, profiles: LanguageProfiles, wanted: list[str] | None = None, min_score: float = 0.1
 ) -> DataFrame:
     """The rows, unchanged, whose text is in a ``wanted`` language (by default any that was learnt).
 
-    The default ``min_score`` is about the cosine that unrelated vectors of 2048 signs have by chance. If no
-    language was learnt and none is named, all texts with a letter stay.
+    The default ``min_score`` is 4.5 standard deviations of the cosine between unrelated vectors of 2048 signs, so a
+    text in a script that was never learnt goes. A few words have too few trigrams to reach it, and need only a share
+    in proportion to their length. If no language was learnt and none is named, all texts with a letter stay.
     """
     if wanted is None and not profiles.languages:
         return docs.where(plain_text().rlike(r"\p{L}"))
     found = profiles.predict()
     languages = [name for name in (profiles.languages if wanted is None else wanted) if name != UNDETERMINED]
-    return docs.where(found["lang_pred"].isin(languages) & (found["score"] >= min_score))
+    needed = min_score * F.least(F.length("text") / _SHORT_TEXT_CHARS, F.lit(1))
+    return docs.where(found["lang_pred"].isin(languages) & (found["score"] >= needed))
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
