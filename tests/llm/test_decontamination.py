@@ -80,6 +80,15 @@ def test_odd_documents_and_items_are_found_and_removed(spark, odd_docs):
     assert sorted((row.doc_id for row in odd_docs.exceptAll(kept).collect()), key=repr) == [row[0] for row in expected]
 
 
+def test_no_task_holds_several_blocks_of_a_large_benchmark(spark, odd_docs, no_shortcuts, written_plans):
+    benchmark = frame(spark, ODD_ITEMS, "benchmark")
+    kept = ContainmentSearch(block_bytes=200).remove(odd_docs, benchmark)
+    assert rows_of(kept) == rows_of(ContainmentSearch().remove(odd_docs, benchmark))
+    steps = "\n".join([*written_plans, physical_plan(kept)]).splitlines()
+    searches = [step.count("apply(") for step in steps if "ArrowEvalPython" in step]
+    assert len(searches) > 1 and set(searches) == {1}
+
+
 def test_empty_tables_match_nothing(spark, odd_docs, no_docs):
     assert ContainmentSearch().find(no_docs, frame(spark, ODD_ITEMS, "benchmark")).collect() == []
     assert ContainmentSearch().remove(odd_docs, frame(spark, [], "benchmark")).count() == len(ODD_DOCUMENTS)

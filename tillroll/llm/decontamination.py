@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from tillroll.llm.corpus import plain_text, read_corpus
 from tillroll.llm.tasks import blocks, map_texts
 from tillroll.llm.tokens import Tokens, scramble
+from tillroll.operators.lookup import lookup
 
 # A signature has this many hashes beyond those that may be missing, so a chance hit makes no candidate.
 _CONFIRMATIONS = 3
@@ -45,7 +46,7 @@ class ContainmentSearch:
     """Searches whole documents (``text``) for the items (``item_id``, ``text``) of a benchmark.
 
     The benchmark goes to the tasks in blocks of at most ``block_bytes`` and one more item. The documents are read
-    once per block and never shuffled.
+    once per block, and a task holds one block.
 
     An item with fewer than ``shingle_words`` words must occur as a whole. Null and wordless texts, on either side,
     match nothing. Repeated items count once, each of a repeated document's rows is treated alike, and null ids are
@@ -66,10 +67,19 @@ class ContainmentSearch:
         return reduce(DataFrame.unionByName, found)
 
     def remove(self, docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-        """The rows, unchanged, that contain no item."""
-        for matches in self._matches(benchmark):
-            docs = docs.where(F.size(matches) == 0)
-        return docs
+        """The rows, unchanged, that contain no item.
+
+        Filters in a row would run in one task, with every block in its memory. So only the last block filters, and
+        the others list the digests of the texts that they find. Texts are shuffled only if that list is large.
+        """
+        *earlier, last = self._matches(benchmark)
+        kept = docs.where(F.size(last) == 0)
+        if not earlier:
+            return kept
+        digest = F.unhex(F.sha2(plain_text(), 256)).alias("digest")
+        found = reduce(DataFrame.unionByName, [docs.where(F.size(matches) > 0).select(digest) for matches in earlier])
+        packed = kept.select(digest, F.struct("*").alias("document"))
+        return lookup(packed, found.distinct(), ["digest"], "left_anti").select("document.*")
 
     def least_shared(self, shingles: int) -> int:
         """How many of an item's shingles a document must have."""
