@@ -74,6 +74,8 @@ class Subwords:
 
         Only the submitting machine needs the file.
         """
+        if not path and "TOKENIZER_DIR" not in os.environ:
+            raise ValueError(f"pass a rank file, or set TOKENIZER_DIR to a folder that holds {DEFAULT_VOCABULARY}")
         lines = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)).read_bytes().splitlines()
         ranked = sorted((int(rank), base64.b64decode(piece)) for piece, rank in map(bytes.split, lines))
         if len(ranked) > np.iinfo(ID_TYPE).max:
