@@ -20,7 +20,7 @@ from tillroll.session import build_session, materialize, scratch_scope
 
 
 def filter_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are in none of the languages that ``lang`` names (if any)."""
+    """Drop texts that are null, have no letter, or are like none of the languages that ``lang`` names (if any)."""
     return keep_languages(docs, LanguageProfiles.fit(docs))
 
 
