@@ -56,6 +56,17 @@ def test_sources_of_the_sample_corpus_come_near_their_targets(spark, medium_tabl
         assert own.taken.sum() == pytest.approx(targets[source], rel=0.02)
 
 
+@pytest.mark.parametrize("budget_ratio", [0.1, 0.4])
+def test_a_very_long_document_is_skipped_and_the_others_fill_the_target(spark, budget_ratio):
+    docs = frame(spark, [*((number, "word " * (5 + number % 11)) for number in range(400)), (400, "word " * 5000)])
+    for seed in range(2):
+        plan = Mixer(budget_ratio=budget_ratio, block_words=20, seed=seed).plan(docs)
+        draws = plan.draws.collect()
+        assert len({row.key for row in draws}) == len(draws)
+        unused = plan.documents.join(plan.draws, "key", "left_anti").orderBy("size").first()
+        assert abs(sum(row.size for row in draws) - unused.target) <= unused.size / 2 < 8
+
+
 def test_every_shard_looks_like_the_mix_and_partitioning_changes_nothing(spark):
     weighted = [(n, prose(n, 5 + n % 11), None, "web" if n % 4 else "books") for n in range(2000)]
     docs = frame(spark, [*weighted, (0, "of no source")])

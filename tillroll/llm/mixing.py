@@ -29,9 +29,6 @@ Weights = Mapping[str | None, float]
 # numpy draws from fewer than 10**9 items, so blocks grow where a mix would have more than this many.
 _MAX_BLOCKS = 900_000_000
 
-# How many documents may be chosen by size to close the gap to a source's target.
-_CLOSING_DOCUMENTS = 3
-
 _SOURCES = pa.schema(
     {
         "source": pa.string(),
@@ -94,8 +91,9 @@ class Mixer:
 
     ``weights`` maps sources to weights, or makes that map from the sources in code point order with null last. A
     source without a weight is left out. The mix has ``budget_ratio`` times the words of the input, unless that would
-    take a document more than ``max_epochs`` times. Documents are never cut, so a source ends within half a document
-    of its target. More than ``max_sources`` sources are refused, since their table is broadcast.
+    take a document more than ``max_epochs`` times. Documents are never cut, so a source misses its target by at most
+    half of the shortest document that did not fit. More than ``max_sources`` sources are refused, since their table is
+    broadcast.
 
     The same rows give the same mix however they are partitioned. A null source is a source of its own, and a null id
     is as good as any. Null and wordless texts are not taken. Rows equal in all three columns are one document.
@@ -156,19 +154,11 @@ class Mixer:
         return pa.table([names, range(len(rows)), sizes, targets, buckets], schema=_SOURCES)
 
     def _streams(self, documents: DataFrame) -> DataFrame:
-        """Add ``start``, the words before a document in its source's random order.
-
-        A source of n documents is summed up in about √n buckets of √n, so no task gets a whole source.
-        """
+        """Put each source in random order, by ``bucket`` and ``ticket``, and add each document's ``start`` in it."""
         ticket = F.xxhash64("key", F.lit(self.seed))
-        bucket = ["source_number", "bucket"]
-        bucketed = documents.where(F.col("size") > 0).select(
-            "key", "size", "source_number", "source_size", "target", F.pmod(ticket, "buckets").alias("bucket")
-        )
-        to_bucket_end = F.sum(F.sum("size")).over(Window.partitionBy("source_number").orderBy("bucket"))
-        bucket_starts = bucketed.groupBy(*bucket).agg((to_bucket_end - F.sum("size")).alias("start"))
-        before_in_bucket = F.sum("size").over(Window.partitionBy(*bucket).orderBy(ticket, "key")) - F.col("size")
-        return materialize(bucketed.join(bucket_starts, bucket).withColumn("start", F.col("start") + before_in_bucket))
+        worded = documents.where(F.col("size") > 0).withColumns({"bucket": F.pmod(ticket, "buckets"), "ticket": ticket})
+        ordered = worded.select("key", "size", "source_number", "source_size", "target", "bucket", "ticket")
+        return materialize(_with_starts(ordered))
 
     def _schedule(self, spark: SparkSession, quotas: np.ndarray, shards: int) -> DataFrame:
         """The ``shard`` of each ``block`` of each ``source_number``."""
@@ -197,11 +187,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _with_starts(documents: DataFrame) -> DataFrame:
+    """Add ``start``, the words of the given documents that come before each in its source's order.
+
+    A source of n documents is summed up in about √n buckets of √n, so no task gets a whole source.
+    """
+    bucket = ["source_number", "bucket"]
+    to_bucket_end = F.sum(F.sum("size")).over(Window.partitionBy("source_number").orderBy("bucket"))
+    bucket_starts = documents.groupBy(*bucket).agg((to_bucket_end - F.sum("size")).alias("start"))
+    before_in_bucket = F.sum("size").over(Window.partitionBy(*bucket).orderBy("ticket", "key")) - F.col("size")
+    return documents.join(bucket_starts, bucket).withColumn("start", F.col("start") + before_in_bucket)
+
+
 def _taken(streams: DataFrame) -> DataFrame:
     """A row for each ``epoch`` in which a document is taken, with its ``position`` in the source's stream.
 
-    The first document that would pass the target ends the stream. The gap that is left goes to the remaining
-    documents of that epoch which fit it best, one after the other, as long as they bring the stream nearer.
+    A document that would pass the target is skipped, and the stream goes on until none of that epoch fits. Then the
+    shortest one that is left closes it, if that brings it nearer to the target.
     """
     streams = streams.withColumn("goal", F.floor("target")).withColumns(
         {"last_epoch": F.expr("goal div source_size"), "rest": F.col("goal") % F.col("source_size")}
@@ -213,18 +215,24 @@ def _taken(streams: DataFrame) -> DataFrame:
     taken = taken.where(fits | (F.col("epoch") < F.col("last_epoch"))).select(columns)
 
     remaining = streams.where(~fits).withColumnRenamed("last_epoch", "epoch")
-    ends = remaining.groupBy("source_number").agg(F.min(position).alias("position"))
-    ends = ends.withColumn("used", F.array().cast("array<bigint>"))
-    gap = F.col("target") - F.col("position")
-    miss = F.abs(F.col("size") - gap)
-    best = F.min_by(F.struct(*columns, F.array_append("used", F.col("start")).alias("used")), F.struct(miss, "start"))
-    for _ in range(_CLOSING_DOCUMENTS):
-        offers = remaining.join(F.broadcast(ends), "source_number")
-        offers = offers.where((miss < gap) & ~F.array_contains("used", F.col("start")))
-        closing = materialize(offers.groupBy("source_number").agg(best.alias("best")).select("best.*"))
-        taken = taken.unionByName(closing.select(columns))
-        ends = closing.select("source_number", (F.col("position") + F.col("size")).alias("position"), "used")
-    return taken
+    ends = remaining.groupBy("source_number").agg(F.min(position).alias("end"))
+    offered = ["source_number", "key", "size", "epoch", "target", "bucket", "ticket"]
+    size, gap = F.col("size"), F.col("target") - F.col("end")
+    # A pass stops at a random document and rules out all that are as long, so a few passes are enough.
+    while True:
+        offers = materialize(remaining.select(offered).join(F.broadcast(ends), "source_number").where(size < 2 * gap))
+        fitting = offers.where(size <= gap)
+        if fitting.isEmpty():
+            break
+        resumed = materialize(_with_starts(fitting)).withColumn("position", F.col("end") + F.col("start"))
+        added, left = resumed.where(F.col("start") + size <= gap), resumed.where(F.col("start") + size > gap)
+        taken = taken.unionByName(added.select(columns))
+        remaining = left.select(offered).unionByName(offers.where(size > gap).select(offered))
+        reached = offers.select("source_number", "end").union(added.select("source_number", F.col("position") + size))
+        ends = reached.groupBy("source_number").agg(F.max("end").alias("end"))
+    shortest = F.min_by(F.struct(*columns), F.struct("size", "bucket", "ticket", "key")).alias("shortest")
+    closing = offers.withColumnRenamed("end", "position").groupBy("source_number").agg(shortest)
+    return taken.unionByName(closing.select("shortest.*"))
 
 
 def _coprime_from(start: int, modulus: int) -> int:
