@@ -97,6 +97,26 @@ def test_words_and_stems_are_learnt_but_not_the_vocabulary_of_a_much_copied_text
     assert rows_of(score_toxicity(unseen, scorer).select("doc_id", "predicted")) == [(0, 1), (1, 0)]
 
 
+def test_near_copies_that_are_a_third_of_the_labels_teach_what_one_of_them_does(spark):
+    abusive = [f"{prose(seed)} {'blarg' if seed % 2 else f'grob{seed}'}" for seed in range(40)]
+    near_copies = [f"{prose(999, 900, 'bb')} kato{number}" for number in range(320)]
+    texts = [*map(prose, range(50, 650)), *abusive, *near_copies]
+    labels = frame(spark, [(number, None, int(number >= 600)) for number in range(len(texts))], "labels")
+    one, many = (ToxicityScorer.fit(frame(spark, enumerate(texts[:rows])), labels) for rows in (641, 960))
+    assert many.lexicon.weights.keys() - InsultLexicon().weights.keys() == {"blarg", "grob*"}
+    assert many.lexicon.weights == pytest.approx(one.lexicon.weights)
+    assert many.curve == pytest.approx(one.curve)
+
+
+def test_an_insult_is_learnt_behind_thousands_of_surer_terms(spark, monkeypatch):
+    monkeypatch.setattr("tillroll.llm.insults._CANDIDATES_PER_PAGE", 2500, raising=False)
+    word_list = " ".join(f"{stem:04}{ending}" for stem in range(6000) for ending in "abcdefghijklmnopqrst")
+    toxic = [word_list, *(f"{prose(seed)} blarg" for seed in range(18))]
+    clean = [prose(seed, 2500) for seed in range(100, 700)]
+    rows = [*((text, 1) for text in toxic), *((text, 0) for text in clean)]
+    assert "blarg" in InsultLexicon.fit(spark.createDataFrame(rows, "text string, label int")).weights
+
+
 def test_held_out_documents_of_both_kinds_are_recognised(spark, medium_tables):
     truth = {doc_id: toxic for doc_id, _, toxic in stored_rows(medium_tables, "labels")}
     found = document_toxicity(spark, medium_tables).collect()

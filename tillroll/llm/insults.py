@@ -4,6 +4,7 @@ from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from itertools import compress
+from math import fsum
 
 import numpy as np
 import pyarrow as pa
@@ -11,6 +12,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
+from tillroll.llm.near_copies import with_copy_groups
 from tillroll.llm.tasks import map_texts
 from tillroll.llm.tokens import Tokens
 from tillroll.session import materialize
@@ -35,9 +37,13 @@ _LEAST_ODDS_RATIO = 8.0
 _LEAST_DOCUMENTS = 2
 _INSULTS_THAT_EXPLAIN = 5
 
-# Where the candidates occur is fetched in parts of about this many pairs of numbers.
+# Candidates are fetched in pages, and where they occur in parts of at most about this many sightings.
+_CANDIDATES_PER_PAGE = 50_000
 _SIGHTINGS_PER_FETCH = 1_000_000
 
+# By toxic group and hashed word, the share of the group's texts that have the word.
+_Sightings = dict[tuple[int, int], float]
+
 
 @dataclass(frozen=True)
 class InsultLexicon:
@@ -46,25 +52,32 @@ class InsultLexicon:
     weights: dict[str, float] = field(default_factory=lambda: dict.fromkeys(KNOWN_INSULTS, KNOWN_WEIGHT))
 
     @classmethod
-    def fit(cls, examples: DataFrame, max_terms: int = 5000) -> "InsultLexicon":
-        """Add to the known insults the words and stems that mark the distinct texts with ``label`` 1.
+    def fit(cls, examples: DataFrame) -> "InsultLexicon":
+        """Add to the known insults the words and stems that mark the distinct texts with ``label`` 1."""
+        return cls.from_groups(with_copy_groups(examples.select("text", "label")))
+
+    @classmethod
+    def from_groups(cls, examples: DataFrame) -> "InsultLexicon":
+        """``fit`` for what ``with_copy_groups`` gives. The texts of a group together count as one.
 
-        Spark counts all terms. The lexicon is chosen from the ``max_terms`` surest, which bounds its size.
+        Spark counts all terms, and every one that is sure enough is judged. A term must explain toxic groups that
+        others do not, which bounds the lexicon by their number.
         """
         words = map_texts(_distinct_words, "text", "array<string>").alias("words")
-        texts = materialize(examples.select(F.xxhash64("text").alias("example"), "label", words))
-        toxic, total = texts.agg(F.sum(F.col("label") * F.size("words")), F.sum(F.size("words"))).first()
+        # Decimals add up to the same in any order.
+        part = (1 / F.col("copies")).cast("decimal(8, 7)").alias("part")
+        texts = materialize(examples.select("group", "label", part, words))
+        counted = F.col("part") * F.size("words")
+        toxic, total = texts.agg(F.sum(F.col("label") * counted), F.sum(counted)).first()
         if not toxic or toxic == total:
             return cls()
-        least_odds = _LEAST_ODDS_RATIO * toxic / (total - toxic)
+        least_odds = _LEAST_ODDS_RATIO * float(toxic) / float(total - toxic)
         least_share = least_odds / (1 + least_odds)
-        uses = texts.select("example", "label", F.explode("words").alias("word"))
-        term = F.explode(_terms(F.col("word")))
-        by_word = uses.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
-        by_term = by_word.withColumn("term", term).groupBy("term").agg(*(F.sum(n).alias(n) for n in ("toxic", "clean")))
-        sure = by_term.withColumn("share", _least_share(F.col("toxic"), F.col("toxic") + F.col("clean")))
-        candidates = sure.where(F.col("share") >= least_share).orderBy(F.desc("share"), "term").limit(max_terms)
-        sighted = _with_sightings(candidates.collect(), uses.where("label = 1").withColumn("term", term))
+        uses = texts.select("group", "label", "part", F.explode("words").alias("word"))
+        candidates = materialize(_term_counts(uses).where(F.col("share") >= least_share))
+        toxic_uses = uses.where("label = 1").groupBy("group", "word").agg(F.sum("part").cast("double").alias("part"))
+        toxic_uses = materialize(toxic_uses).withColumn("term", F.explode(_terms(F.col("word"))))
+        sighted = (term for page in _pages(candidates) for term in _with_sightings(page, toxic_uses))
         return cls(cls().weights | _telling_terms(sighted, least_share))
 
     def weigh(self, words: pa.Array) -> np.ndarray:
@@ -79,37 +92,60 @@ class InsultLexicon:
         return found
 
 
-def _with_sightings(candidates: list[Row], toxic_uses: DataFrame) -> Iterator[tuple[Row, set[tuple[int, int]]]]:
-    """The terms from the surest on, on a tie the narrowest, each with its hashed pairs of toxic example and word."""
-    ranked = sorted(candidates, key=lambda row: (-row.share, -len(row.term.removesuffix(STEM_MARK)), row.term))
-    fetches = np.cumsum([row.toxic for row in ranked]) // _SIGHTINGS_PER_FETCH
+def _term_counts(uses: DataFrame) -> DataFrame:
+    """For each ``term`` its ``toxic`` and ``clean`` count, its least toxic ``share`` and its rows of ``toxic_uses``."""
+    counts = {"toxic": F.col("label") == 1, "clean": F.col("label") == 0}
+    parts = (F.sum(F.when(own, F.col("part"))).alias(name) for name, own in counts.items())
+    by_word = uses.groupBy("word").agg(*parts, F.sum("label").alias("toxic_uses"))
+    sums = (F.coalesce(F.sum(name).cast("double"), F.lit(0.0)).alias(name) for name in (*counts, "toxic_uses"))
+    by_term = by_word.withColumn("term", F.explode(_terms(F.col("word")))).groupBy("term").agg(*sums)
+    return by_term.withColumn("share", _least_share(F.col("toxic"), F.col("toxic") + F.col("clean")))
+
+
+def _pages(candidates: DataFrame) -> Iterator[list[Row]]:
+    """All the terms from the surest on, on a tie the narrowest."""
+    letters = F.length(F.replace("term", F.lit(STEM_MARK)))
+    rank = F.struct((-F.col("share")).alias("doubt"), (-letters).alias("breadth"), "term")
+    rest = ranked = candidates.withColumn("rank", rank)
+    while page := rest.orderBy("rank").take(_CANDIDATES_PER_PAGE):
+        yield page
+        last = F.struct(*(F.lit(value).alias(name) for name, value in page[-1].rank.asDict().items()))
+        rest = ranked.where(F.col("rank") > last)
+
+
+def _with_sightings(ranked: list[Row], toxic_uses: DataFrame) -> Iterator[tuple[Row, _Sightings]]:
+    fetches = np.cumsum([row.toxic_uses for row in ranked]) // _SIGHTINGS_PER_FETCH
     for fetch in np.unique(fetches):
         rows = list(compress(ranked, fetches == fetch))
         terms = toxic_uses.sparkSession.createDataFrame(pa.table({"term": [row.term for row in rows]}))
-        pairs = F.collect_list(F.struct("example", F.xxhash64("word"))).alias("pairs")
-        found = toxic_uses.join(F.broadcast(terms), "term").groupBy("term").agg(pairs).toArrow()
-        sightings = dict(zip(found["term"].to_pylist(), found["pairs"]))
+        seen = F.collect_list(F.struct("group", F.xxhash64("word"), "part")).alias("seen")
+        found = toxic_uses.join(F.broadcast(terms), "term").groupBy("term").agg(seen).toArrow()
+        sightings = dict(zip(found["term"].to_pylist(), found["seen"]))
         for row in rows:
-            yield row, set(zip(*(column.to_numpy().tolist() for column in sightings[row.term].values.flatten())))
+            groups, words, parts = (column.to_numpy().tolist() for column in sightings[row.term].values.flatten())
+            yield row, dict(zip(zip(groups, words), parts))
 
 
-def _telling_terms(sighted: Iterator[tuple[Row, set[tuple[int, int]]]], least_share: float) -> dict[str, float]:
+def _telling_terms(sighted: Iterator[tuple[Row, _Sightings]], least_share: float) -> dict[str, float]:
     """Keep each term for what it adds to those before it.
 
-    So a stem is judged by the words that are not yet covered, and a toxic text with many near copies does not bring
-    in its whole vocabulary.
+    So a stem is judged by the words that are not yet covered, and toxic texts that share a passage do not bring in
+    its whole vocabulary.
     """
     weights, clean_uses, covered, insults_in = {}, {}, set(), Counter()
     for row, sightings in sighted:
-        added = sightings - covered
+        added = {sighting: part for sighting, part in sightings.items() if sighting not in covered}
+        unexplained = {group for group, _ in added if insults_in[group] < _INSULTS_THAT_EXPLAIN}
+        if len(unexplained) < _LEAST_DOCUMENTS:
+            continue
         narrower = [term for term in clean_uses if STEM_MARK in row.term and term.startswith(row.term[:-1])]
-        clean = max(0, row.clean - sum(clean_uses[term] for term in narrower))
-        weight = len(added) / (len(added) + clean + 1)
-        unexplained = {example for example, _ in added if insults_in[example] < _INSULTS_THAT_EXPLAIN}
-        if weight >= least_share and len(unexplained) >= _LEAST_DOCUMENTS:
+        toxic, clean = fsum(added.values()), max(0, row.clean - sum(clean_uses[term] for term in narrower))
+        weight = toxic / (toxic + clean + 1)
+        if weight >= least_share:
             weights[row.term], clean_uses[row.term] = weight, clean
-            covered |= added
-            insults_in.update(example for example, _ in added)
+            covered.update(added)
+            for (group, _), part in sorted(added.items()):
+                insults_in[group] += part
     return weights
 
 

@@ -17,6 +17,7 @@ from tillroll.llm.abuse_grammar import CLAUSE_ENDS, THREATENED, VOCABULARY, Gram
 from tillroll.llm.corpus import in_fold, labelled_sample, read_corpus, with_fields
 from tillroll.llm.insults import InsultLexicon
 from tillroll.llm.learning import sigmoid
+from tillroll.llm.near_copies import with_copy_groups
 from tillroll.llm.tasks import map_texts
 from tillroll.llm.tokens import SIGN, Tokens
 from tillroll.session import materialize
@@ -55,16 +56,16 @@ class ToxicityScorer:
         """Learn further insults, and the curve, from at most ``max_examples`` labelled documents.
 
         ``labels`` has ``doc_id`` and ``toxic``, 0 or 1; rows with a null in either are ignored. Unless both labels
-        occur, nothing is learnt.
+        occur, nothing is learnt. Near copies with the same label together count as one document.
         """
-        examples = materialize(labelled_sample(docs, labels, "toxic", max_examples))
-        scorer = cls(InsultLexicon.fit(examples))
-        found = with_fields(examples, scorer.examine(), "weight", "tokens").drop("text").toArrow()
+        examples = with_copy_groups(materialize(labelled_sample(docs, labels, "toxic", max_examples)))
+        scorer = cls(InsultLexicon.from_groups(examples))
+        found = with_fields(examples, scorer.examine(), "weight", "tokens").drop("text", "group").toArrow()
         found = found.sort_by([(name, "ascending") for name in found.column_names])
-        truth, weights, tokens = (found[name].to_numpy() for name in ("label", "weight", "tokens"))
+        truth, weights, tokens, copies = (found[name].to_numpy() for name in ("label", "weight", "tokens", "copies"))
         if truth.all() or not truth.any():
             return scorer
-        return replace(scorer, curve=_fit_curve(_features(weights, tokens), truth))
+        return replace(scorer, curve=_fit_curve(_features(weights, tokens), truth, 1 / copies))
 
     def examine(self, text: Column | str = "text") -> Column:
         """A struct with a whole text's ``score``, its matched ``clauses``, their ``weight`` and its ``tokens``.
@@ -130,12 +131,13 @@ def _features(weights: np.ndarray, tokens: np.ndarray) -> np.ndarray:
     return np.column_stack([np.ones(len(weights)), np.log1p(weights), np.log1p(densities)])
 
 
-def _fit_curve(features: np.ndarray, truth: np.ndarray) -> tuple[float, float, float]:
-    """Logistic regression in which both labels weigh the same and no slope is negative.
+def _fit_curve(features: np.ndarray, truth: np.ndarray, parts: np.ndarray) -> tuple[float, float, float]:
+    """Logistic regression in which rows count by their ``parts``, both labels weigh the same and no slope is negative.
 
     It takes Böhning's steps, which never overshoot, and leaves out a feature whose slope ends below zero.
     """
-    shares = np.where(truth == 1, 0.5 / truth.mean(), 0.5 / (1 - truth.mean()))
+    toxic = np.average(truth, weights=parts)
+    shares = parts * np.where(truth == 1, 0.5 / toxic, 0.5 / (1 - toxic))
     prior, used = np.array(_PRIOR_CURVE), np.ones(len(_PRIOR_CURVE), bool)
     while True:
         curve, inputs = prior * used, features * used
