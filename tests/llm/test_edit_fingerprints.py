@@ -57,7 +57,26 @@ def test_the_bounded_check_agrees_with_levenshtein(text, other, limit):
 def test_short_texts_may_differ_by_fewer_edits():
     assert not EditJoin().are_near("Yes.", "No.")
     assert [EditJoin().are_near("a" * 40, "a" * 38 + "b" * added) for added in (2, 3)] == [True, False]
-    assert [EditJoin().are_near("a" * 900, "a" * (900 - lost)) for lost in (10, 11)] == [True, False]
+    assert [EditJoin().are_near("a" * 900, "a" * (900 - lost)) for lost in (45, 46)] == [True, False]
+    assert [EditJoin(max_edits=10).are_near("a" * 900, "a" * (900 - lost)) for lost in (10, 11)] == [True, False]
+
+
+def test_the_bounded_check_is_exact_for_many_edits():
+    draw = random.Random(0)
+    for seed in range(100):
+        text = prose(seed, 30)
+        other = edited(text, draw.randrange(7, 40), draw)
+        distance = levenshtein(text, other)
+        assert [within_edits(text, other, limit) for limit in (distance - 1, distance)] == [False, True]
+
+
+def test_long_texts_with_dozens_of_edits_are_grouped_also_in_tiles(spark):
+    draw, join = random.Random(0), EditJoin()
+    texts = [prose(seed, 900) for seed in range(10)]
+    texts += [edited(text, 30, draw) for text in texts]
+    assert rows_of(join.groups(frame(spark, enumerate(texts)))) == [(number, number % 10) for number in range(20)]
+    pair = [{"node": text, "group": text, "text": text, "tile": 0, "band": 0, "bands": [0]} for text in texts[::10]]
+    assert len(join._link_tiles(pa.Table.from_pylist(pair))) == 1
 
 
 def test_likeness_estimates_the_hamming_similarity_of_the_walks(spark):
@@ -71,7 +90,7 @@ def test_likeness_estimates_the_hamming_similarity_of_the_walks(spark):
     expected = [sum(a == b for a, b in zip(walks[0], walk)) / max(len(walks[0]), len(walk)) for walk in walks]
     assert found == pytest.approx(expected, abs=0.04)
     assert found[0] == 1
-    assert linked == (True, True, False, False, False, False)
+    assert linked == (True, True, True, False, False, False)
 
 
 def test_a_text_has_the_same_fingerprint_alone_and_among_many():

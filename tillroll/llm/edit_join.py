@@ -21,6 +21,9 @@ _GRAM_BINS = {1: 64, 2: 512}
 
 _BUCKET = ["band", "samples"]
 
+# Following diagonals takes time in the square of the edits, so beyond this many, bit vectors take over.
+_DIAGONAL_EDITS = 6
+
 
 def within_edits(text: str, other: str, limit: int) -> bool:
     """Whether the Levenshtein distance is at most ``limit``, by following diagonals (Ukkonen, 1985)."""
@@ -34,46 +37,88 @@ def within_edits(text: str, other: str, limit: int) -> bool:
         return min(place, end)
 
     goal, reach = len(other) - len(text), {0: slide(0, 0)}
-    for edits in range(1, limit + 1):
+    if abs(goal) > limit:
+        return False
+    same = reach[0]
+    for edits in range(1, min(limit, _DIAGONAL_EDITS) + 1):
         if reach.get(goal) == len(text):
             break
         reach = {
             shift: slide(max(reach.get(shift, -2) + 1, reach.get(shift + 1, -2) + 1, reach.get(shift - 1, -1)), shift)
             for shift in range(max(-edits, -len(text)), min(edits, len(other)) + 1)
         }
-    return reach.get(goal) == len(text)
+    return reach.get(goal) == len(text) or (limit > _DIAGONAL_EDITS and _within_strip(text[same:], other[same:], limit))
+
+
+def _within_strip(text: str, other: str, limit: int) -> bool:
+    """``within_edits`` by bit vectors (Myers, 1999), for texts whose lengths differ by at most ``limit``.
+
+    Of a column of the distance table, only the rows from ``low`` to ``high`` around the diagonal are kept: the value
+    at the ``top``, and where it ``rises`` and ``falls`` below. Values never fall along the diagonal that ends in the
+    result, so unlike texts are given up early.
+    """
+    shorter, longer = sorted((text, other), key=len)
+    places, rises, falls, top, low, high = {}, 0, 0, 0, 0, 0
+
+    def value(row: int) -> int:
+        above = (1 << row - low) - 1
+        return top + (rises & above).bit_count() - (falls & above).bit_count()
+
+    for start in range(0, len(shorter), limit):
+        stop, passed = min(start + limit, len(shorter)), max(start - limit, 0) - low
+        top, low, rises, falls = value(low + passed), low + passed, rises >> passed, falls >> passed
+        places = {character: kept for character, bits in places.items() if (kept := bits >> passed)}
+        for character in longer[high : stop + limit]:
+            bit = 1 << high - low
+            places[character], rises, high = places.get(character, 0) | bit, rises | bit, high + 1
+        rows = (1 << high - low) - 1
+        for character in shorter[start:stop]:
+            equal = places.get(character, 0)
+            level = (((equal & rises) + rises) ^ rises) | equal | falls
+            grown = (falls | ((level | rises) ^ rows)) << 1 | 1
+            rises, falls = ((rises & level) << 1 | ((level | grown) ^ rows)) & rows, grown & level & rows
+        top += stop - start
+        if value(stop + len(longer) - len(shorter)) > limit:
+            return False
+    return True
 
 
 @dataclass(frozen=True)
 class EditJoin:
     """Groups documents (``doc_id``, ``text``) that are linked, directly or in a chain.
 
-    Two texts are linked if they share a band and at most ``max_edits`` insertions, deletions and replacements turn
-    one into the other, and at most one for every ``characters_per_edit`` of the longer, or any two very short texts
-    would be near. Banding misses a few near pairs, most among short texts; more walks miss fewer.
+    Two texts are near if one insertion, deletion or replacement for every ``characters_per_edit`` of the longer turns
+    one into the other, and no more than ``max_edits`` if that is given. Near texts are linked if they share a band.
+    Banding misses some near pairs, most among those with many edits; more walks miss fewer.
 
     Copies are one text. Each text is first checked against one hub per bucket, which settles a crowd of near copies
     in linear time. Only texts left outside the hub's group then meet the rest of their bucket, in tiles of
     ``tile_size``. A task compares two tiles and emits only the links that join groups.
     """
 
-    embedding: EditEmbedding = EditEmbedding()
-    max_edits: int = 10
+    embedding: EditEmbedding = EditEmbedding(walks=16, bands_per_walk=4)
+    max_edits: int | None = None
     characters_per_edit: int = 20
     tile_size: int = 256
 
+    def allowed_edits(self, length: int) -> int:
+        edits = length // self.characters_per_edit
+        return edits if self.max_edits is None else min(edits, self.max_edits)
+
     def are_near(self, text: str, other: str) -> bool:
-        return within_edits(text, other, min(self.max_edits, max(len(text), len(other)) // self.characters_per_edit))
+        return within_edits(text, other, self.allowed_edits(max(len(text), len(other))))
 
     def compare(self, text: Column | str, *others: Column | str) -> Column:
-        """A struct of the ``fingerprints`` of all given texts, and for each other one whether it is ``linked``."""
+        """A struct of the ``fingerprints`` of all given texts, and for each other one whether it is ``linked``.
+
+        Texts of one row need no band to meet, so every near pair is linked.
+        """
 
         def compare_batch(texts: pa.Array, *other_columns: pa.Array) -> pa.Array:
             bands = self.embedding.bands_of_columns(texts, *other_columns).swapaxes(0, 1)
-            linked = (bands[:, :1] == bands[:, 1:]).any(axis=2)
-            for row, other in np.argwhere(linked):
-                linked[row, other] = self.are_near(texts[row].as_py(), other_columns[other][row].as_py())
-            return pa.StructArray.from_arrays([bands.tolist(), linked.tolist()], ["fingerprints", "linked"])
+            rows = ([value.as_py() for value in row] for row in zip(texts, *other_columns))
+            linked = [[self.are_near(own, other) for other in rest] for own, *rest in rows]
+            return pa.StructArray.from_arrays([bands.tolist(), linked], ["fingerprints", "linked"])
 
         returns = "fingerprints array<array<bigint>>, linked array<boolean>"
         return arrow_function(compare_batch, returns)(*map(plain_text, (text, *others)))
@@ -141,14 +186,15 @@ class EditJoin:
         earlier_bands = np.array(tiles["bands"].to_pylist())[:, : tiles["band"][0].as_py()]
         groups = np.unique_inverse(tiles["group"].to_numpy()).inverse_indices
         grams = {size: np.array([_gram_counts(text, size) for text in texts]) for size in _GRAM_BINS}
+        allowed = np.array([self.allowed_edits(len(text)) for text in texts])
         links = []
         for own in range(1, len(texts)):
             others = np.flatnonzero((groups[:own] != groups[own]) & ((tile[:own] != tile[own]) | (np.ptp(tile) == 0)))
             others = others[(earlier_bands[others] != earlier_bands[own]).all(axis=1)]
             for size, counts in grams.items():
                 # An edit takes away at most `size` grams and adds at most as many.
-                surplus = counts[others] - counts[own]
-                others = others[abs(surplus).sum(axis=1) + abs(surplus.sum(axis=1)) <= 2 * size * self.max_edits]
+                surplus, edits = counts[others] - counts[own], np.maximum(allowed[others], allowed[own])
+                others = others[abs(surplus).sum(axis=1) + abs(surplus.sum(axis=1)) <= 2 * size * edits]
             for other in others:
                 if groups[other] != groups[own] and self.are_near(texts[own], texts[other]):
                     groups[groups == groups[other]] = groups[own]
@@ -157,7 +203,7 @@ class EditJoin:
 
 
 def edit_distance_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's group under links of at most ten character edits."""
+    """Every document's group under links of at most one edit in twenty characters."""
     return EditJoin().groups(read_corpus(spark, data_dir))
 
 
