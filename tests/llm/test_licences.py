@@ -33,6 +33,10 @@ CASES = {
     fill(f"{prose(1)}. {GPL_TEXT.replace(':', ';')} {prose(2)}", 30, subsequent_indent="# "): ["GPL-2.0"],
     f"{prose(1)}. {BSD_TEXT} {prose(2)}".replace("\n", " "): ["BSD-2-Clause"],
     "Licensed under the GNU Lesser General Public License, version 2.1.": ["LGPL-2.1"],
+    "This software is released under the MIT License.": ["MIT"],
+    f"{prose(1)} licensed under CC BY-NC 3 {prose(2)}".replace(".", ""): ["CC-BY-NC-3.0"],
+    "so all rights reserved released under the ISC License for now": ["ISC", "All-Rights-Reserved"],
+    "We note that this project is licensed under the Example License for now.": [],
     "Released under the Example License.": [],
     "She was licensed to drive, and all her rights were reserved.": [],
 }
@@ -43,10 +47,10 @@ def test_notices_and_full_texts_are_found_wherever_they_stand(spark):
     assert [row.licence for row in found] == list(CASES.values())
 
 
-def test_longer_runs_find_a_licence_of_many_paragraphs_inside_a_text(spark):
+def test_a_licence_of_many_paragraphs_is_found_inside_a_text_with_runs_of_any_length(spark):
     paragraphs = [prose(seed, 30) for seed in range(30)]
     own, docs = [Template("Own", "kind", "\n\n".join(paragraphs[10:20]))], frame(spark, [(1, "\n\n".join(paragraphs))])
-    assert [LicenceScanner(own, parts_per_run=parts).scan(docs).first().dice for parts in (4, 10)] == [None, 1]
+    assert [LicenceScanner(own, parts_per_run=parts).scan(docs).first().dice for parts in (4, 10)] == [1, 1]
 
 
 def test_every_template_is_told_from_all_others(spark):
@@ -68,7 +72,11 @@ def test_size_bounds_and_anchors_lose_no_match(spark, threshold):
     def dice(a: set, b: set) -> float:
         return 2 * len(a & b) / (len(a) + len(b))
 
-    best = [max(dice(set(pairwise(passage)), set(pairwise(words))) for words in wordings) for passage in passages]
+    def best_dice(passage: list[str], words: list[str]) -> float:
+        windows = [passage[start : start + len(words)] for start in range(len(passage) - len(words) + 1)]
+        return max(dice(set(pairwise(part)), set(pairwise(words))) for part in [passage, *windows])
+
+    best = [max(best_dice(passage, words) for words in wordings) for passage in passages]
     assert [row.dice for row in found] == [each if each >= threshold else None for each in best]
 
 

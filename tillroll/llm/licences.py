@@ -1,11 +1,13 @@
 """Finding licence notices and texts by the Dice coefficient of word bigrams. Built-in functions only, and no shuffle.
 
 A notice is a small part of a document, so passages of every size are compared: the whole text, and runs of a few
-paragraphs, lines or sentences. Dice is 2|P ∩ T| / (|P| + |T|) for the distinct bigrams of a passage and a template.
-Two bounds spare nearly all comparisons and lose no match:
+paragraphs, lines or sentences. Each template is also compared with the windows of its own number of words, which
+finds it inside a sentence. Dice is 2|P ∩ T| / (|P| + |T|) for the distinct bigrams of a passage and a template.
+Three bounds spare nearly all comparisons and lose no match:
 
 - Dice is at most 2 min(|P|, |T|) / (|P| + |T|), so only templates of about a passage's size are candidates.
 - Every template has anchor words without which too few of its bigrams are left, so a text needs one of them.
+- A window shares no more bigrams with a template than the whole text does.
 """
 
 import json
@@ -33,7 +35,7 @@ _SENTENCE_BREAK = r"(?<=[.!?;])\s+(?!\d)"
 # The ways to cut a text into parts: paragraphs, lines, sentences that run on over lines, and sentences within a line.
 _BREAKS = (_PARAGRAPH_BREAK, r"\n", f"{_PARAGRAPH_BREAK}|{_SENTENCE_BREAK}", rf"\n|{_SENTENCE_BREAK}")
 
-_TEMPLATES = "array<struct<licence: string, terms: string, bigrams: array<string>>>"
+_TEMPLATES = "array<struct<licence: string, terms: string, length: int, bigrams: array<string>>>"
 _MATCHES = "array<struct<dice: double, shared: int, licence: string, terms: string>>"
 
 
@@ -43,17 +45,20 @@ def normalised_words(text: Column) -> Column:
     return F.regexp_extract_all(essential, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
+def word_pairs(words: Column) -> Column:
+    return F.array_compact(F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1))))
+
+
 def bigrams(words: Column) -> Column:
-    pairs = F.transform(words, lambda word, index: F.concat(word, F.lit(" "), F.get(words, index + 1)))
-    return F.array_distinct(F.array_compact(pairs))
+    return F.array_distinct(word_pairs(words))
 
 
 @dataclass(frozen=True)
 class LicenceScanner:
     """Compares texts with ``templates``, which are part of the plan. A match needs a Dice of ``threshold``.
 
-    A passage is the whole text, or up to ``parts_per_run`` paragraphs, lines or sentences in a row. The default is
-    enough for the default templates; longer ones need more.
+    A passage is the whole text, or up to ``parts_per_run`` paragraphs, lines or sentences in a row, or any window
+    of as many words as a template has. Of matching windows that overlap, the best one counts.
     """
 
     templates: Sequence[Template] = TEMPLATES
@@ -85,33 +90,70 @@ class LicenceScanner:
 
         passages = _passages(text, has_anchor, self.parts_per_run)
         nearest = F.transform(F.transform(passages, bigrams), lambda passage: self._nearest(passage, templates))
-        ranked = F.sort_array(F.filter(nearest, lambda match: match["dice"] >= self.threshold), asc=False)
-        found = F.when(has_anchor(normalised_words(text)), computed_once(ranked, _best_per_licence))
-        return F.coalesce(found, F.array().cast(_MATCHES))
+        in_passages = F.filter(nearest, lambda match: match["dice"] >= self.threshold)
 
-    def _nearest(self, passage: Column, templates: Column) -> Column:
-        def dice(shared: Column, template: Column) -> Column:
-            return 2 * shared / (F.size(passage) + F.size(template["bigrams"]))
+        def found(words: Column) -> Column:
+            places = F.array_compact(F.transform(words, lambda word, place: F.when(word.isin(anchors), place)))
+            whole = F.struct(word_pairs(words).alias("pairs"), places.alias("anchors"))
+            in_windows = _best_of_overlapping(computed_once(whole, lambda once: self._windows(once, templates)))
+            ranked = F.sort_array(F.concat(in_passages, in_windows), asc=False)
+            return F.when(has_anchor(words), computed_once(ranked, _best_per_licence))
 
-        def fits(template: Column) -> Column:
-            return dice(F.least(F.size(passage), F.size(template["bigrams"])), template) >= self.threshold
+        return F.coalesce(computed_once(normalised_words(text), found), F.array().cast(_MATCHES))
+
+    def _windows(self, text: Column, templates: Column) -> Column:
+        """The ``match`` of each window that has one, with the places of its ``first`` and ``last`` shared bigram.
+
+        ``text`` has all word ``pairs`` in order, and the places of the words that are ``anchors``.
+        """
+        pairs, words = text["pairs"], F.size(text["pairs"]) + 1
+
+        def candidates(known: Column) -> Column:
+            def can_match(template: Column) -> Column:
+                def enough(shared: Column) -> Column:
+                    return 2 * shared / (shared + F.size(template["bigrams"])) >= self.threshold
+
+                shared = F.size(F.array_intersect(known, template["bigrams"]))
+                return (template["length"] <= words) & enough(F.size(known)) & computed_once(shared, enough)
+
+            return F.filter(templates, can_match)
+
+        def matching(template: Column) -> Column:
+            length, wanted = template["length"], template["bigrams"]
+
+            def around(anchor: Column) -> Column:
+                return F.sequence(F.greatest(anchor - length + 1, F.lit(0)), F.least(anchor, words - length))
+
+            def compared(start: Column) -> Column:
+                window = F.array_distinct(F.slice(pairs, start + 1, length - 1))
+                return F.struct(start.alias("start"), _match(window, template).alias("match"))
+
+            def located(window: Column) -> Column:
+                places = F.sequence(window["start"], window["start"] + length - 2)
+                shared = F.filter(places, lambda place: F.array_contains(wanted, pairs[place]))
+                span = F.array_min(shared).alias("first"), F.array_max(shared).alias("last")
+                return F.struct(*span, window["match"].alias("match"))
 
-        def compared(template: Column) -> Column:
-            def match(shared: Column) -> Column:
-                names = (template[name].alias(name) for name in ("licence", "terms"))
-                return F.struct(dice(shared, template).alias("dice"), shared.alias("shared"), *names)
+            windows = F.transform(F.array_distinct(F.flatten(F.transform(text["anchors"], around))), compared)
+            return F.transform(F.filter(windows, lambda window: window["match"]["dice"] >= self.threshold), located)
 
-            return computed_once(F.size(F.array_intersect(passage, template["bigrams"])), match)
+        known = F.array_intersect(pairs, F.array_distinct(F.flatten(templates["bigrams"])))
+        return F.flatten(F.transform(computed_once(known, candidates), matching))
 
-        return F.array_max(F.transform(F.filter(templates, fits), compared))
+    def _nearest(self, passage: Column, templates: Column) -> Column:
+        def fits(template: Column) -> Column:
+            return _dice(F.least(F.size(passage), F.size(template["bigrams"])), passage, template) >= self.threshold
+
+        return F.array_max(F.transform(F.filter(templates, fits), lambda template: _match(passage, template)))
 
     def _prepared(self, spark: SparkSession) -> list[dict]:
         """The templates with their bigrams, made by the very expression that makes a passage's."""
         texts = F.from_json(F.lit(json.dumps([template.text for template in self.templates])), "array<string>")
-        made = spark.range(1, numPartitions=1).select(F.transform(F.transform(texts, normalised_words), bigrams))
+        words = F.transform(texts, normalised_words)
+        made = spark.range(1, numPartitions=1).select(F.transform(words, F.size), F.transform(words, bigrams))
         return [
-            {"licence": template.licence, "terms": template.terms, "bigrams": pairs}
-            for template, pairs in zip(self.templates, made.first()[0])
+            {"licence": template.licence, "terms": template.terms, "length": length, "bigrams": pairs}
+            for template, length, pairs in zip(self.templates, *made.first())
             if pairs
         ]
 
@@ -133,6 +175,18 @@ def licence_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select("doc_id", "licence", "terms", "dice", F.col("matches.licence").alias("licences"))
 
 
+def _dice(shared: Column, passage: Column, template: Column) -> Column:
+    return 2 * shared / (F.size(passage) + F.size(template["bigrams"]))
+
+
+def _match(passage: Column, template: Column) -> Column:
+    def described(shared: Column) -> Column:
+        names = (template[name].alias(name) for name in ("licence", "terms"))
+        return F.struct(_dice(shared, passage, template).alias("dice"), shared.alias("shared"), *names)
+
+    return computed_once(F.size(F.array_intersect(passage, template["bigrams"])), described)
+
+
 def _passages(text: Column, has_anchor: Callable[[Column], Column], parts_per_run: int) -> Column:
     """The words of each distinct passage that has an anchor. A part is normalised once for all the runs it is in."""
 
@@ -155,5 +209,25 @@ def _passages(text: Column, has_anchor: Callable[[Column], Column], parts_per_ru
     return F.transform(F.array_distinct(joined), lambda passage: F.split(passage, " "))
 
 
+def _best_of_overlapping(windows: Column) -> Column:
+    """One match for each notice, or its windows would also count for the licences that are worded much like it."""
+
+    def state(settled: Column, match: Column, last: Column) -> Column:
+        return F.struct(settled.alias("settled"), match.alias("match"), last.alias("last"))
+
+    def matches(held: Column) -> Column:
+        return F.array_compact(F.array_union(held["settled"], F.array(held["match"])))
+
+    def step(held: Column, window: Column) -> Column:
+        return (
+            F.when(window["first"] > held["last"], state(matches(held), window["match"], window["last"]))
+            .when(window["match"] > held["match"], state(held["settled"], window["match"], window["last"]))
+            .otherwise(held)
+        )
+
+    none = F.array().cast(_MATCHES)
+    return F.aggregate(F.sort_array(windows), state(none, F.get(none, 0), F.lit(-1)), step, matches)
+
+
 def _best_per_licence(ranked: Column) -> Column:
     return F.filter(ranked, lambda match, index: F.array_position(ranked["licence"], match["licence"]) == index + 1)
