@@ -57,6 +57,12 @@ def test_bytes_that_are_no_utf8_are_replaced(spark):
     assert broken.select(decoded).first()[0] == "a�b"
 
 
+def test_labels_of_absent_documents_take_no_place_in_the_sample(spark):
+    docs = frame(spark, [(number, f"text {number}") for number in range(30)])
+    labels = frame(spark, [(number, number % 2) for number in range(3000)], "labels")
+    assert [labelled_sample(docs, labels, "quality", most).count() for most in (20, 40)] == [20, 30]
+
+
 def test_the_labelled_sample_is_bounded_and_has_each_text_once(spark):
     docs = frame(spark, [(1, "a"), (1, "b"), (2, "a"), (3, None), (4, "c"), (None, "d"), (5, "e")])
     labels = frame(spark, [(1, 0), (2, 0), (2, 1), (3, 0), (4, None), (None, 1), (6, 1)], "labels")

@@ -50,13 +50,14 @@ def fetch(docs: DataFrame, key: Column, wanted: DataFrame) -> DataFrame:
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, label: str, max_examples: int) -> DataFrame:
-    """The ``text`` and 0/1 ``label`` of at most ``max_examples`` labelled ids, chosen by a hash of the id.
+    """The ``text`` and 0/1 ``label`` of at most ``max_examples`` labelled ids of ``docs``, chosen by a hash of the id.
 
     Null ids and labels are ignored, an id with several labels has the greatest, and equal texts count once.
     """
     known = labels.where(F.isnotnull("doc_id") & F.isnotnull(label))
     by_id = known.groupBy("doc_id").agg((F.max(F.col(label).cast("int")) > 0).cast("int").alias("label"))
-    chosen = by_id.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
+    present = by_id.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
+    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = docs.select("doc_id", plain_text().alias("text")).join(F.broadcast(chosen), "doc_id")
     one_per_id = examples.groupBy("doc_id").agg(F.min("text").alias("text"), F.max("label").alias("label"))
     return one_per_id.groupBy("text").agg(F.max("label").alias("label"))
