@@ -1,15 +1,17 @@
 """Jobs that take up new input run after run, also after a crash. The broken input is made up for the tests."""
 
 import gzip
+import re
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
-from tests.tables import as_json, at, deliver, log_line, message, record, rows_of, stamp, write_tables
+from tests.tables import as_json, at, deliver, log_line, message, physical_plan, record, rows_of, stamp, write_tables
 from tillroll.definitions import sql_definition
 from tillroll.functions.moments import DAY
 from tillroll.loads import checked, landed, replay
+from tillroll.operators.offsets import is_below, offset_of_partition
 from tillroll.plans.offsets import consumer_lag, counter_corrections, offset_commit_audit
 from tillroll.sinks.table import Table
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
@@ -91,6 +93,37 @@ def test_saved_offsets_reach_the_parquet_scan(spark, tmp_path, consumer_inputs,
     assert f"GreaterThanOrEqual(msg_offset,{2**40})" in capsys.readouterr().out.partition("PushedFilters")[2]
 
 
+def test_more_partitions_mean_no_more_comparisons_for_a_message(spark):
+    messages = spark.createDataFrame([(0, 0)], "partition_id bigint, msg_offset bigint")
+    few, many = (physical_plan(messages.where(is_below(dict.fromkeys(range(count), 5)))) for count in (40, 400))
+    assert few.count("partition_id") == many.count("partition_id")
+    assert "from_json" not in many
+
+
+@pytest.mark.parametrize("partitions", [12, 13, 200])
+def test_a_range_of_offsets_is_checked_in_a_method_that_the_jvm_compiles(spark, consumer_inputs, capsys, partitions):
+    starts, ends = (dict.fromkeys(range(partitions), offset) for offset in (5, 2**40))
+    consumer_inputs[0].read(spark).where(is_below(ends) & ~is_below(starts)).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(-?\d+)", capsys.readouterr().out))) < 8000
+
+
+@pytest.mark.parametrize("partitions", [[], [7], range(50), [number**7 for number in range(-40, 40)]])
+def test_each_partition_finds_its_own_offset(spark, partitions):
+    offsets = {number: 2**60 + place for place, number in enumerate(partitions)}
+    asked = [None, *sorted({*partitions, -3, 0, 51, 2**62})]
+    messages = spark.createDataFrame([(number,) for number in asked], "partition_id bigint")
+    found = messages.select("partition_id", offset_of_partition(offsets))
+    assert rows_of(found) == [(number, offsets.get(number)) for number in asked]
+
+
+def test_counters_resume_in_a_topic_of_many_partitions(spark, tmp_path):
+    partitions, query = [number**3 for number in range(60)], stream_counters_from_saved_offsets
+    messages = [message(n, record(fee=str(own + n)), partition=own) for own in partitions for n in range(7)]
+    commits = [("order_counters", own, 0, own % 8, at(0)) for own in partitions if own % 5]
+    data_dir = write_tables(tmp_path, order_messages=messages, offset_commits=commits)
+    assert assert_matches_sql(query(spark, data_dir), sql_definition(query), data_dir) > 0
+
+
 def test_a_refresh_loads_only_new_messages_and_restates_only_their_days(spark, tmp_path, monkeypatch):
     landing, odd_day = RawLanding(spark, tmp_path / "landed"), ("20249999000000", *record()[1:])
 

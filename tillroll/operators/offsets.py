@@ -1,6 +1,9 @@
 """Positions in a partitioned topic."""
 
-from collections.abc import Mapping
+import json
+import operator
+from collections.abc import Callable, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -8,6 +11,9 @@ from pyspark.sql import functions as F
 # The consumer group that feeds the counters.
 COUNTER_GROUP = "order_counters"
 
+# Every message pays for every plain comparison, and many of them make a method too long for the JVM to compile.
+_PLAIN_TERMS = 12
+
 
 def latest_offsets(commits: DataFrame) -> DataFrame:
     """Where each group last said it stands in each partition. After a rewind that is not its highest offset."""
@@ -16,18 +22,36 @@ def latest_offsets(commits: DataFrame) -> DataFrame:
 
 
 def offset_of_partition(offsets: Mapping[int, int]) -> Column:
-    """The given offset for a row's ``partition_id``; null if there is none."""
-    entries = F.create_map(*[F.lit(number) for entry in offsets.items() for number in entry])
-    return F.try_element_at(entries.cast("map<bigint, bigint>"), F.col("partition_id"))
+    """The given offset for a row's ``partition_id``; null if there is none.
+
+    Spark searches a map entry by entry. Here a row searches only the partitions that leave its own remainder.
+    """
+    offsets = {number: offset for number, offset in offsets.items() if number is not None}
+    size = max(range(len(offsets) + 1, len(offsets) + 9), key=lambda size: len({number % size for number in offsets}))
+    slots = [{"partitions": [], "offsets": []} for _ in range(size)]
+    for number, offset in offsets.items():
+        slots[number % size]["partitions"].append(number)
+        slots[number % size]["offsets"].append(offset)
+    table = F.from_json(F.lit(json.dumps(slots)), "array<struct<partitions: array<bigint>, offsets: array<bigint>>>")
+    slot = F.get(table, F.pmod("partition_id", F.lit(size)).cast("int"))
+    return F.get(slot["offsets"], F.array_position(slot["partitions"], F.col("partition_id")).cast("int") - 1)
 
 
 def is_below(offsets: Mapping[int, int]) -> Column:
-    """Whether a message's partition is given and the message lies below that offset.
+    """Whether a message's partition is given and the message lies below that offset."""
+    return _compared(offsets, operator.lt)
 
-    The condition has only plain comparisons, so that it and its negation reach a Parquet scan.
-    """
-    terms = [(F.col("partition_id") == number) & (F.col("msg_offset") < offset) for number, offset in offsets.items()]
-    # Joining terms in pairs keeps the expression shallow for any number of partitions.
-    while len(terms) > 1:
-        terms = [*terms[2:], terms[0] | terms[1]]
-    return terms[0] if terms else F.lit(False)
+
+def has_reached(offsets: Mapping[int, int]) -> Column:
+    """Whether a message's partition is given and the message lies at or above that offset."""
+    return _compared(offsets, operator.ge)
+
+
+def _compared(offsets: Mapping[int, int], compare: Callable[[Column, Column | int], Column]) -> Column:
+    """Plain comparisons, which reach a Parquet scan, for a few partitions, and one lookup for any larger number."""
+    own = F.col("msg_offset")
+    if len(offsets) > _PLAIN_TERMS:
+        given = offset_of_partition(offsets)
+        return given.isNotNull() & compare(own, given)
+    terms = [(F.col("partition_id") == number) & compare(own, offset) for number, offset in offsets.items()]
+    return reduce(operator.or_, terms, F.lit(False))

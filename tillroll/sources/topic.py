@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.files import Folder
-from tillroll.operators.offsets import is_below
+from tillroll.operators.offsets import has_reached, is_below
 from tillroll.session import scratch_path
 from tillroll.sources.tables import read_path, stream_path
 
@@ -90,8 +90,8 @@ class FolderTopic:
 
     def stream(self, spark: SparkSession, offsets: Mapping[int, int] | None = None) -> DataFrame:
         """The messages as a stream, without those below their partition's entry in ``offsets``."""
-        stopped = F.col("partition_id").isin(list(self.stop_at)) & ~is_below(self.stop_at)
-        return stream_path(spark, self.path, "order_messages").where(~is_below(offsets or {}) & ~stopped)
+        wanted = ~is_below(offsets or {}) & ~has_reached(self.stop_at)
+        return stream_path(spark, self.path, "order_messages").where(wanted)
 
     def count_passed_over(self, ranges: DataFrame) -> int:
         """Report the messages whose files came only after a consumer had moved past their offsets.
