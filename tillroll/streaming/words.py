@@ -20,6 +20,9 @@ class WordFilter(StreamJob):
 
     fixed_settings = ("blocked_words",)
 
+    # Arrays of words are several times as large as their files, so the texts are read twice and nothing is cached.
+    reuses_batch = False
+
     def __init__(self, spark: SparkSession, store: str, blocked_words: Sequence[str] = BLOCKED_WORDS):
         super().__init__(spark, store)
         self.blocked_words = sorted(set(blocked_words))
@@ -27,15 +30,13 @@ class WordFilter(StreamJob):
         self.dropped = SumTable(spark, f"{self.store}/dropped", ["word"])
 
     def prepare(self, documents: DataFrame) -> DataFrame:
-        return documents.select("doc_id", words(F.col("text")).alias("words")).select(
-            "doc_id",
-            F.filter("words", lambda word: ~word.isin(self.blocked_words)).alias("words"),
-            F.filter("words", lambda word: word.isin(self.blocked_words)).alias("removed"),
-        )
+        return documents.select("doc_id", "text")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.kept_words.append(batch.drop("removed"), batch_id)
-        removed = batch.select("doc_id", F.explode("removed").alias("word")).groupBy("word")
+        kept = F.filter(words(F.col("text")), lambda word: ~word.isin(self.blocked_words))
+        self.kept_words.append(batch.select("doc_id", kept.alias("words")), batch_id)
+        occurrences = batch.select("doc_id", F.explode(words(F.col("text"))).alias("word"))
+        removed = occurrences.where(F.col("word").isin(self.blocked_words)).groupBy("word")
         counts = removed.agg(F.count("*").alias("dropped"), F.count_distinct("doc_id").alias("documents_hit"))
         self.dropped.append(counts, batch_id)
 
