@@ -1,5 +1,6 @@
 """The attention model against unbatched scoring and finite differences, and the word counts against a dictionary."""
 
+import tracemalloc
 from collections import Counter
 from itertools import pairwise
 from math import isfinite, log10
@@ -92,6 +93,21 @@ def test_gradients_match_finite_differences():
     assert gradients._replace(embedding=by_embedding).flat() == pytest.approx(slopes, abs=1e-7)
 
 
+def test_gradients_are_worked_out_mostly_in_the_arrays_of_their_pass():
+    random, shape = np.random.default_rng(0), Shape()
+    weights = Weights.random(100, np.ones(shape.classes), shape, 0)
+    rows, classes = random.integers(100, size=(96, shape.window)), random.integers(9, size=(96, shape.stride))
+    tracemalloc.start()
+    try:
+        through = Pass(weights, rows, shape)
+        held, _ = tracemalloc.get_traced_memory()
+        through.gradients(classes, classes >= 0)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak < 1.6 * held
+
+
 def test_batched_scores_are_sums_of_true_probabilities_that_see_only_the_past(spark, model, subwords):
     docs = frame(spark, enumerate([None, "the", prose(1, 11), prose(2, 60)])).select(subwords.encode().alias("pieces"))
     shape, end = model.shape, model.table.end
@@ -153,6 +169,12 @@ def test_word_figures_do_not_depend_on_what_is_broadcast(odd_docs, max_frequent)
     assert [row[1:] for row in found] == unigram_figures(training, [row.text for row in found])
 
 
+def test_counted_words_are_not_summed_again_before_the_shuffle(odd_docs, written_plans):
+    Unigrams.fit(odd_docs)
+    after, _, before = written_plans[0].partition("Exchange")
+    assert "HashAggregate" in after and "MapInArrow" in before and "HashAggregate" not in before
+
+
 def test_odd_rows_are_all_scored_and_held_out_ones_teach_nothing(odd_docs, subwords):
     held_out = F.col("doc_id") >= 14
     found = score_texts(odd_docs, held_out, subwords).collect()

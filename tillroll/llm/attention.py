@@ -113,11 +113,13 @@ class Pass:
         self._weights, self._rows, self._shape = weights, rows, shape
         self._inputs = weights.embedding.take(rows, axis=0)
         self._inputs += weights.position
-        self._own = self._inputs[:, shape.overlap :].reshape(-1, shape.width)
+        self._own = self._inputs[:, shape.overlap :].copy().reshape(-1, shape.width)
         # Keys are applied to the queries, and values after attending, which is the same for less work.
         self._query_key = weights.query @ weights.key.T * shape.width**-0.5
         self._queries = self._by_window(_times(self._own, self._query_key))
-        scores = self._queries @ self._inputs.mT
+        # BLAS multiplies small matrices three times as fast if the second is not a transposed view.
+        self._input_columns = np.ascontiguousarray(self._inputs.mT)
+        scores = self._queries @ self._input_columns
         self._attention = np.exp(scores.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=scores), out=scores)
         self._attention *= _causal_mask(shape)
         self._attention *= self._by_window(1 / _row_sums(self._attention.reshape(-1, shape.window)))
@@ -151,27 +153,31 @@ class Pass:
         by_output, by_output_bias = _outer_sum(self._hidden, errors), _row_sums(errors.T)
         by_hidden = _times(errors, (weights.output * self._priors).T)
         by_hidden *= np.subtract(1, np.square(self._hidden, out=self._hidden), out=self._hidden)
-        by_mixed = _times(by_hidden, weights.hidden.T)
-        by_context = _times(by_mixed, weights.value.T)
-        by_scores = self._by_window(by_context) @ self._inputs.mT
-        by_scores -= self._by_window(_row_sums(by_context * self._context))
+        # Each array is used up while the processor's cache holds it, and then takes a later result.
+        by_hidden_bias, by_hidden_weights = _row_sums(by_hidden.T), _outer_sum(self._mixed, by_hidden)
+        by_mixed = _times(by_hidden, weights.hidden.T, out=self._mixed)
+        by_value, by_context = _outer_sum(self._context, by_mixed), _times(by_mixed, weights.value.T)
+        self._context *= by_context
+        expected, by_context = self._by_window(_row_sums(self._context)), self._by_window(by_context)
+        by_scores = by_context @ self._input_columns
+        by_inputs = np.matmul(self._attention.mT, by_context, out=self._input_columns.reshape(self._inputs.shape))
+        by_scores -= expected
         by_scores *= self._attention
-        by_queries = (by_scores @ self._inputs).reshape(-1, shape.width)
-        by_inputs = self._attention.mT @ self._by_window(by_context)
-        by_inputs += by_scores.mT @ self._queries
-        by_own = _times(by_queries, self._query_key.T)
+        by_queries = np.matmul(by_scores, self._inputs, out=by_context).reshape(-1, shape.width)
+        by_inputs += np.matmul(by_scores.mT, self._queries, out=self._inputs)
+        by_query_key = _outer_sum(self._own, by_queries) * shape.width**-0.5
+        by_own = _times(by_queries, self._query_key.T, out=self._own)
         by_own += by_mixed
         by_inputs[:, shape.overlap :] += self._by_window(by_own)
-        by_query_key = _outer_sum(self._own, by_queries) * shape.width**-0.5
         used, by_embedding = _sum_by_row(self._rows.ravel(), by_inputs.reshape(-1, shape.width))
         return used, Weights(
             embedding=by_embedding,
             position=by_inputs.sum(axis=0),
             query=by_query_key @ weights.key,
             key=by_query_key.T @ weights.query,
-            value=_outer_sum(self._context, by_mixed),
-            hidden=_outer_sum(self._mixed, by_hidden),
-            hidden_bias=_row_sums(by_hidden.T),
+            value=by_value,
+            hidden=by_hidden_weights,
+            hidden_bias=by_hidden_bias,
             output=by_output * self._priors,
             output_bias=by_output_bias * self._priors,
         )
@@ -193,9 +199,10 @@ def _tiles(by_place: np.ndarray) -> np.ndarray:
     return by_place.reshape(-1, gcd(len(by_place), _TILE_ROWS), by_place.shape[1])
 
 
-def _times(by_place: np.ndarray, matrix: np.ndarray) -> np.ndarray:
+def _times(by_place: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
     """``by_place @ matrix``."""
-    return (_tiles(by_place) @ np.ascontiguousarray(matrix)).reshape(len(by_place), -1)
+    tiles = np.matmul(_tiles(by_place), np.ascontiguousarray(matrix), out=None if out is None else _tiles(out))
+    return tiles.reshape(len(by_place), -1)
 
 
 def _outer_sum(by_place: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -210,8 +217,10 @@ def _row_sums(matrix: np.ndarray) -> np.ndarray:
 
 def _sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The distinct rows, and for each the sum of its vectors. As complex numbers they are added two at a time."""
-    is_used, pairs = np.bincount(rows) > 0, vectors.view(np.result_type(vectors, np.complex64))
-    sums = np.zeros((np.count_nonzero(is_used), pairs.shape[1]), pairs.dtype)
-    cells = np.arange(sums.size).reshape(sums.shape).take((np.cumsum(is_used) - 1).take(rows), axis=0)
+    slots, pairs = np.bincount(rows), vectors.view(np.result_type(vectors, np.complex64))
+    used, width = np.flatnonzero(slots > 0), pairs.shape[1]
+    slots[used] = np.arange(len(used))
+    sums = np.zeros((len(used), width), pairs.dtype)
+    cells = np.arange(sums.size).reshape(sums.shape).take(slots.take(rows), axis=0)
     np.add.at(sums.ravel(), cells.ravel(), pairs.ravel())
-    return np.flatnonzero(is_used), sums.view(vectors.dtype)
+    return used, sums.view(vectors.dtype)

@@ -32,6 +32,9 @@ LOTS = 16
 _WINDOWS_PER_BATCH = 96
 _SHUFFLED_BYTES = 8 << 20
 
+# Fewer windows spend their time in calls of numpy, and more outgrow the processor's cache. No score depends on this.
+_WINDOWS_SCORED_TOGETHER = 192
+
 # Changes of weights are summed as whole multiples of this.
 _WEIGHT_UNIT = 2.0**-16
 
@@ -65,8 +68,8 @@ class AttentionModel:
         for sequences in _sequences(encoded):
             windows = Windows(sequences, self.table.end, self.shape)
             sums = np.empty(len(windows))
-            for start in range(0, len(windows), _WINDOWS_PER_BATCH):
-                chosen = slice(start, start + _WINDOWS_PER_BATCH)
+            for start in range(0, len(windows), _WINDOWS_SCORED_TOGETHER):
+                chosen = slice(start, start + _WINDOWS_SCORED_TOGETHER)
                 ids, following, counted = windows.take(chosen)
                 through = Pass(self.weights, self.table.rows.take(ids), self.shape)
                 logs = through.log_probabilities(self.table.classes.take(following))

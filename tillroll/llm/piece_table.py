@@ -6,6 +6,7 @@ same pieces (Dhillon, Mallela and Kumar, 2003), which sorts them by language and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -77,7 +78,11 @@ class PieceTable:
 
     def log_within(self, ids: np.ndarray, previous: np.ndarray) -> np.ndarray:
         """The natural logarithm of each id's probability in its class, after the id that came before it."""
-        return self.log_shares.take(self.rows.take(ids) * CONTEXTS + self.rows.take(previous) % CONTEXTS)
+        return self.log_shares.take(self.rows.take(ids) * CONTEXTS + self._contexts.take(previous))
+
+    @cached_property
+    def _contexts(self) -> np.ndarray:
+        return (self.rows % CONTEXTS).astype(np.min_scalar_type(CONTEXTS - 1))
 
 
 def cluster_rows(counts: np.ndarray, classes: int) -> np.ndarray:

@@ -39,7 +39,8 @@ class Unigrams:
     def fit(cls, docs: DataFrame, max_frequent: int = 1 << 19) -> "Unigrams":
         """Count every word of every ``text``. ``max_frequent`` bounds what is broadcast and changes no result."""
         parts = map_batches(docs.select(plain_text().alias("text")), _count_words, "word string, count bigint")
-        counts = materialize(parts.groupBy("word").agg(F.sum("count").alias("count")))
+        # Each block has counted its words already, so a second hash table before the shuffle would merge little.
+        counts = materialize(parts.repartition("word").groupBy("word").agg(F.sum("count").alias("count")))
         tier = F.length(F.bin("count"))
         tiers = counts.groupBy(tier.alias("tier")).agg(F.count("*").alias("words"), F.sum("count").alias("tokens"))
         tiers = sorted(tiers.collect(), reverse=True)
