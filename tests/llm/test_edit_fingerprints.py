@@ -2,6 +2,7 @@
 
 import random
 from itertools import combinations
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -11,9 +12,11 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.texts import ODD_DOCUMENTS, frame, group_numbers, least_ids, prose
-from tests.tables import rows_of
+from tests.tables import rows_of, shuffled_bytes
 from tillroll.llm.edit_fingerprints import EditEmbedding, as_hex, likeness
 from tillroll.llm.edit_join import EditJoin, within_edits
+from tillroll.operators.lookup import sieved
+from tillroll.session import materialize
 
 EMBEDDING = EditEmbedding()
 
@@ -120,6 +123,24 @@ def test_groups_lose_no_verified_candidate_in_a_crowded_bucket(spark):
     assert 5 < len(set(expected)) < 40
 
 
+def test_texts_that_share_no_band_are_not_shuffled(spark, no_shortcuts):
+    draw = random.Random(0)
+    # Made-up texts of random letters, which no shuffle can compress.
+    texts = ["".join(draw.choices(ascii_letters, k=6000)) for _ in range(300)]
+    docs = materialize(frame(spark, enumerate([*texts, edited(texts[0], 2, draw)])))
+    before = shuffled_bytes(spark)
+    assert rows_of(EditJoin().groups(docs)) == [(number, number % 300) for number in range(301)]
+    assert 0 < shuffled_bytes(spark) - before < sum(map(len, texts)) / 2
+
+
+def test_a_sieve_keeps_every_wanted_row_and_few_others(spark):
+    rows = spark.range(200_000).select(F.nullif("id", F.lit(0)).alias("key"))
+    is_wanted = F.coalesce(F.col("key") % 4 == 0, F.lit(True))
+    kept = sieved(rows.union(rows), rows.where(is_wanted), ["key"])
+    wanted, others = kept.agg(F.count_if(is_wanted), F.count_if(~is_wanted)).first()
+    assert wanted == 100_000 and others < 1000
+
+
 def test_odd_rows_have_equal_fingerprints_exactly_for_equal_texts(odd_docs):
     printed = odd_docs.select("text", EditEmbedding().fingerprint().alias("bands"))
     found = {(text or "", digits) for text, digits in printed.select("text", as_hex(F.col("bands"))).collect()}

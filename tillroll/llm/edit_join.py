@@ -13,7 +13,7 @@ from tillroll.llm.edit_fingerprints import EditEmbedding
 from tillroll.llm.tasks import arrow_function
 from tillroll.llm.tokens import code_points, scramble
 from tillroll.operators.components import connected_components
-from tillroll.operators.lookup import lookup
+from tillroll.operators.lookup import lookup, sieved
 from tillroll.session import materialize
 
 # Lengths of character grams, and the number of bins in which they are counted to bound an edit distance.
@@ -132,16 +132,26 @@ class EditJoin:
         texts = docs.select(identity("text").alias("key"), plain_text().alias("text")).withColumn("node", F.md5("text"))
         members = materialize(texts.select("key", "node", self.embedding.fingerprint().alias("bands")))
         entries = self._shared_bands(members)
-        involved = members.drop("key").dropDuplicates(["node"]).join(entries, "node", "left_semi")
-        stored = materialize(texts.drop("key").dropDuplicates(["node"]).join(involved, "node"))
+        involved = sieved(members.drop("key"), entries, ["node"]).dropDuplicates(["node"])
+        involved = involved.join(entries.select("node").distinct(), "node", "left_semi")
+        candidates = sieved(texts.drop("key"), entries, ["node"]).dropDuplicates(["node"])
+        stored = materialize(candidates.join(involved, "node"))
         hub_links = materialize(self._hub_links(entries, stored))
         links = hub_links.unionByName(self._stray_links(entries, hub_links, stored))
         led = with_leaders(members.drop("bands"), distinct_nodes(members), links)
         return led.select("key.doc_id", F.col("leader.doc_id").alias("class_id"))
 
     def _shared_bands(self, members: DataFrame) -> DataFrame:
-        """A row for each band that a distinct text shares with another, with the bucket's ``hub``."""
-        bands = members.dropDuplicates(["node"]).select("node", F.posexplode("bands").alias(*_BUCKET))
+        """A row for each band that a distinct text shares with another, with the bucket's ``hub``.
+
+        Nearly all bands belong to one text alone. These are shuffled only once, as a bare hash.
+        """
+
+        def bands_of(nodes: DataFrame) -> DataFrame:
+            return nodes.select("node", F.posexplode("bands").alias(*_BUCKET)).withColumn("hash", F.xxhash64(*_BUCKET))
+
+        repeated = bands_of(members.dropDuplicates(["node"])).groupBy("hash").count().where(F.col("count") > 1)
+        bands = materialize(sieved(bands_of(members), repeated, ["hash"]).drop("hash").distinct())
         buckets = bands.groupBy(*_BUCKET).agg(F.min("node").alias("hub"), F.count("*").alias("count"))
         buckets = materialize(buckets.where(F.col("count") > 1))
         return materialize(lookup(bands, buckets.drop("count"), _BUCKET, counts=buckets))
@@ -153,7 +163,8 @@ class EditJoin:
         texts = stored.select("node", "text")
         pairs = entries.where(F.col("node") != F.col("hub")).select("node", "hub").distinct()
         spokes = pairs.groupBy("hub").count()
-        both = lookup(pairs.join(texts, "node"), texts.toDF("hub", "hub_text"), ["hub"], counts=spokes)
+        hubs = sieved(texts.toDF("hub", "hub_text"), entries, ["hub"])
+        both = lookup(pairs.join(texts, "node"), hubs, ["hub"], counts=spokes)
         return both.where(arrow_function(are_near, "boolean")("text", "hub_text")).select("node", "hub").toDF("a", "b")
 
     def _stray_links(self, entries: DataFrame, hub_links: DataFrame, stored: DataFrame) -> DataFrame:
@@ -172,9 +183,9 @@ class EditJoin:
         stray_tiles, other_tiles, draw = F.col("stray_tiles"), F.col("other_tiles"), F.xxhash64("node")
         tile = F.when(F.col("stray"), F.pmod(draw, stray_tiles)).otherwise(stray_tiles + F.pmod(draw, other_tiles))
         partners = F.sequence(F.lit(0), stray_tiles + F.when(F.col("stray"), other_tiles).otherwise(0) - 1)
+        unsettled = materialize(lookup(members, buckets.where(stray_tiles > 0), _BUCKET, counts=buckets))
         return (
-            lookup(members, buckets.where(stray_tiles > 0), _BUCKET, counts=buckets)
-            .join(stored, "node")
+            unsettled.join(sieved(stored, unsettled, ["node"]), "node")
             .withColumns({"tile": tile, "partner": F.explode(partners)})
             .groupBy(*_BUCKET, F.least("tile", "partner"), F.greatest("tile", "partner"))
             .applyInArrow(lambda tiles: self._link_tiles(tiles), "a string, b string")
