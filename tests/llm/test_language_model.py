@@ -6,7 +6,9 @@ from itertools import pairwise
 from math import isfinite, log10
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import tiktoken
 from pyspark.sql import functions as F
 
 from tests.conftest import sample_tables
@@ -14,8 +16,9 @@ from tests.llm.texts import ODD_DOCUMENTS, fold_of, frame, plain_words, prose, s
 from tillroll.llm.attention import Pass, Shape, Weights, Windows
 from tillroll.llm.corpus import in_fold, read_corpus
 from tillroll.llm.language_model import AttentionModel, language_model_scores, score_texts
+from tillroll.llm.learning import Adam
 from tillroll.llm.piece_table import CONTEXTS, PieceTable, cluster_rows
-from tillroll.llm.subwords import ID_TYPE, Subwords, map_words
+from tillroll.llm.subwords import ID_TYPE, Subwords, Words, map_words
 from tillroll.llm.unigrams import Unigrams
 from tillroll.session import materialize
 
@@ -68,6 +71,21 @@ def test_pieces_spell_the_words_again(odd_docs, subwords):
         assert spelled.decode() == "".join(f" {word}" for word in plain_words(text))
 
 
+@pytest.mark.parametrize("frequent", [[], ["the", "absent", "größe"], ["the", "größe", "of", "x" * 200]])
+def test_frequent_words_are_not_merged_again_in_a_block(subwords, monkeypatch, frequent):
+    words = Words(pa.array(["The größe of the", "", f"of {'x' * 200} the"]))
+    expected, spelling = subwords.spelling.compute(words), subwords.spelling_with(pa.array(frequent, pa.string()))
+    merged, encode = [], tiktoken.Encoding.encode_to_numpy
+
+    def note_and_encode(merger, text):
+        merged.extend(text.split())
+        return encode(merger, text)
+
+    monkeypatch.setattr(tiktoken.Encoding, "encode_to_numpy", note_and_encode)
+    assert spelling.compute(words) == expected
+    assert merged == [word for word in words.distinct.to_pylist() if word not in frequent]
+
+
 def test_windows_score_each_id_once_and_see_only_their_own_sequence():
     sequences = [np.arange(length) + 100 * (length + 1) for length in range(14)]
     windows = Windows(sequences, 0, TINY)
@@ -108,6 +126,44 @@ def test_gradients_are_worked_out_mostly_in_the_arrays_of_their_pass():
     assert peak < 1.6 * held
 
 
+@pytest.mark.parametrize("spent_windows", [96, 5])
+def test_a_pass_takes_over_the_arrays_of_a_spent_one_but_none_of_its_numbers(spent_windows):
+    random, shape = np.random.default_rng(0), Shape()
+    weights = Weights.random(100, np.ones(shape.classes), shape, 0)
+    weights = weights.moved(random.normal(0, 0.1, weights.flat().size))
+    rows, classes = random.integers(100, size=(96, shape.window)), random.integers(9, size=(96, shape.stride))
+    spent = Pass(weights, 99 - rows[:spent_windows], shape)
+    spent.gradients(classes[:spent_windows], classes[:spent_windows] > 0)
+
+    def gradients_and_bytes(**options) -> tuple[np.ndarray, int]:
+        tracemalloc.start()
+        try:
+            _, gradients = Pass(weights, rows, shape, **options).gradients(classes, classes < 8)
+            return gradients.flat(), tracemalloc.get_traced_memory()[1]
+        finally:
+            tracemalloc.stop()
+
+    (expected, bytes_alone), (found, new_bytes) = gradients_and_bytes(), gradients_and_bytes(spent=spent)
+    assert np.array_equal(found, expected)
+    assert (new_bytes < bytes_alone / 5) == (spent_windows == len(rows))
+
+
+def test_a_step_of_some_rows_moves_them_like_a_whole_step_and_no_others():
+    random, rows = np.random.default_rng(0), np.array([4, 0, 2])
+    values, alone = np.ones((5, 3), np.float32), np.ones((3, 3), np.float32)
+    by_rows, whole = Adam(values), Adam(alone)
+    for gradient in random.normal(size=(4, 3, 3)).astype(np.float32):
+        by_rows.step_rows(rows, gradient, 0.1)
+        whole.step(gradient, 0.1)
+    assert np.array_equal(values[rows], alone) and (values[[1, 3]] == 1).all()
+
+
+def test_a_score_does_not_depend_on_the_texts_that_are_scored_before_it(spark, model, subwords):
+    copies = frame(spark, enumerate([prose(3, 2000)] * 120)).coalesce(1).select(subwords.encode().alias("pieces"))
+    scores = [score for (score,) in copies.select(model.score()).collect()]
+    assert scores == pytest.approx([scores[0]] * 120, rel=1e-6)
+
+
 def test_batched_scores_are_sums_of_true_probabilities_that_see_only_the_past(spark, model, subwords):
     docs = frame(spark, enumerate([None, "the", prose(1, 11), prose(2, 60)])).select(subwords.encode().alias("pieces"))
     shape, end = model.shape, model.table.end

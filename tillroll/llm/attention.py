@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from functools import cache
-from math import e, gcd, log2
+from math import e, gcd, log2, prod
 from typing import NamedTuple
 
 import numpy as np
@@ -14,6 +14,7 @@ _BITS_PER_NAT = log2(e)
 
 # Thin matrices are multiplied in tiles of this many rows, for which BLAS has kernels that are twice as fast.
 _TILE_ROWS = 384
+_CACHE_LINE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -106,31 +107,33 @@ class Pass:
     """One batch of windows through masked attention, a residual connection, a hidden layer and a softmax.
 
     ``rows`` has the embedding row of each place of each window. Every place after the overlap attends to itself and
-    to the places before it, and predicts the class of the next id.
+    to the places before it, and predicts the class of the next id. A ``spent`` pass of the same network hands on its
+    arrays, and is of no further use.
     """
 
-    def __init__(self, weights: Weights, rows: np.ndarray, shape: Shape):
-        self._weights, self._rows, self._shape = weights, rows, shape
-        self._inputs = weights.embedding.take(rows, axis=0)
-        self._inputs += weights.position
-        self._own = self._inputs[:, shape.overlap :].copy().reshape(-1, shape.width)
+    def __init__(self, weights: Weights, rows: np.ndarray, shape: Shape, spent: "Pass | None" = None):
+        fits = spent is not None and len(spent._rows) == len(rows)
+        work = spent._work if fits else _Workspace(len(rows), weights, shape)
+        self._weights, self._rows, self._shape, self._work = weights, rows, shape, work
+        np.add(weights.embedding.take(rows, axis=0), weights.position, out=work.inputs)
+        work.own.windows[:] = work.inputs[:, shape.overlap :]
         # Keys are applied to the queries, and values after attending, which is the same for less work.
         self._query_key = weights.query @ weights.key.T * shape.width**-0.5
-        self._queries = self._by_window(_times(self._own, self._query_key))
+        _times(work.own, self._query_key, work.queries)
         # BLAS multiplies small matrices three times as fast if the second is not a transposed view.
-        self._input_columns = np.ascontiguousarray(self._inputs.mT)
-        scores = self._queries @ self._input_columns
-        self._attention = np.exp(scores.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=scores), out=scores)
-        self._attention *= _causal_mask(shape)
-        self._attention *= self._by_window(1 / _row_sums(self._attention.reshape(-1, shape.window)))
-        self._context = (self._attention @ self._inputs).reshape(-1, shape.width)
-        self._mixed = _times(self._context, weights.value)
-        self._mixed += self._own
-        self._hidden = _times(self._mixed, weights.hidden)
-        self._hidden += weights.hidden_bias
-        np.tanh(self._hidden, out=self._hidden)
+        work.input_columns[:] = work.inputs.mT
+        scores = np.matmul(work.queries.windows, work.input_columns, out=work.attention.windows)
+        attention = np.exp(scores.clip(-_LOGIT_LIMIT, _LOGIT_LIMIT, out=scores), out=scores)
+        attention *= _causal_mask(shape)
+        attention *= 1 / _line_sums(work.attention)
+        np.matmul(attention, work.inputs, out=work.context.windows)
+        mixed = _times(work.context, weights.value, work.mixed)
+        mixed += work.own.places
+        hidden = _times(work.mixed, weights.hidden, work.hidden)
+        hidden += weights.hidden_bias
+        np.tanh(hidden, out=hidden)
         # A class's odds are the product of its lift and its prior, so the bias is never added to the widest array.
-        bits, limit = _times(self._hidden, weights.output * _BITS_PER_NAT), _LOGIT_LIMIT * _BITS_PER_NAT
+        bits, limit = _times(work.hidden, weights.output * _BITS_PER_NAT, work.lifts), _LOGIT_LIMIT * _BITS_PER_NAT
         self._lifts, self._priors = np.exp2(bits.clip(-limit, limit, out=bits), out=bits), np.exp(weights.output_bias)
         self._total_odds = self._lifts @ self._priors
 
@@ -144,31 +147,32 @@ class Pass:
 
         This works in the arrays of the pass, which is of no further use.
         """
-        weights, shape = self._weights, self._shape
+        weights, shape, work = self._weights, self._shape, self._work
         shares = counted.ravel().astype(self._lifts.dtype) / int(np.count_nonzero(counted))
         # The gradient by the logits, still to be multiplied by the priors.
-        errors = self._lifts
-        errors *= (shares / self._total_odds)[:, None]
-        errors.ravel()[self._cells(classes)] -= shares / self._priors.take(classes.ravel())
-        by_output, by_output_bias = _outer_sum(self._hidden, errors), _row_sums(errors.T)
-        by_hidden = _times(errors, (weights.output * self._priors).T)
-        by_hidden *= np.subtract(1, np.square(self._hidden, out=self._hidden), out=self._hidden)
+        errors = work.lifts
+        errors.places *= (shares / self._total_odds)[:, None]
+        errors.places.ravel()[self._cells(classes)] -= shares / self._priors.take(classes.ravel())
+        by_output, by_output_bias = _outer_sum(work.hidden, errors), _column_sums(errors)
+        by_hidden, hidden = _times(errors, (weights.output * self._priors).T, work.by_hidden), work.hidden.places
+        by_hidden *= np.subtract(1, np.square(hidden, out=hidden), out=hidden)
         # Each array is used up while the processor's cache holds it, and then takes a later result.
-        by_hidden_bias, by_hidden_weights = _row_sums(by_hidden.T), _outer_sum(self._mixed, by_hidden)
-        by_mixed = _times(by_hidden, weights.hidden.T, out=self._mixed)
-        by_value, by_context = _outer_sum(self._context, by_mixed), _times(by_mixed, weights.value.T)
-        self._context *= by_context
-        expected, by_context = self._by_window(_row_sums(self._context)), self._by_window(by_context)
-        by_scores = by_context @ self._input_columns
-        by_inputs = np.matmul(self._attention.mT, by_context, out=self._input_columns.reshape(self._inputs.shape))
+        by_hidden_bias, by_hidden_weights = _column_sums(work.by_hidden), _outer_sum(work.mixed, work.by_hidden)
+        by_mixed, by_context, by_queries, by_own = work.mixed, work.by_context, work.by_context, work.own
+        _times(work.by_hidden, weights.hidden.T, by_mixed)
+        by_value = _outer_sum(work.context, by_mixed)
+        work.context.places *= _times(by_mixed, weights.value.T, by_context)
+        expected, by_inputs = _line_sums(work.context), work.input_columns.reshape(work.inputs.shape)
+        by_scores = np.matmul(by_context.windows, work.input_columns, out=work.by_scores.windows)
+        np.matmul(work.attention.windows.mT, by_context.windows, out=by_inputs)
         by_scores -= expected
-        by_scores *= self._attention
-        by_queries = np.matmul(by_scores, self._inputs, out=by_context).reshape(-1, shape.width)
-        by_inputs += np.matmul(by_scores.mT, self._queries, out=self._inputs)
-        by_query_key = _outer_sum(self._own, by_queries) * shape.width**-0.5
-        by_own = _times(by_queries, self._query_key.T, out=self._own)
-        by_own += by_mixed
-        by_inputs[:, shape.overlap :] += self._by_window(by_own)
+        by_scores *= work.attention.windows
+        np.matmul(by_scores, work.inputs, out=by_queries.windows)
+        by_inputs += np.matmul(by_scores.mT, work.queries.windows, out=work.inputs)
+        by_query_key = _outer_sum(work.own, by_queries) * shape.width**-0.5
+        _times(by_queries, self._query_key.T, by_own)
+        by_own.places += by_mixed.places
+        by_inputs[:, shape.overlap :] += by_own.windows
         used, by_embedding = _sum_by_row(self._rows.ravel(), by_inputs.reshape(-1, shape.width))
         return used, Weights(
             embedding=by_embedding,
@@ -182,11 +186,41 @@ class Pass:
             output_bias=by_output_bias * self._priors,
         )
 
-    def _by_window(self, by_place: np.ndarray) -> np.ndarray:
-        return by_place.reshape(len(self._rows), self._shape.stride, -1)
-
     def _cells(self, classes: np.ndarray) -> np.ndarray:
-        return np.arange(0, self._lifts.size, len(self._priors)) + classes.ravel()
+        return self._work.first_cells + classes.ravel()
+
+
+class _Lines:
+    """An array with a line for each predicting place, seen place by place, in tiles, and window by window."""
+
+    def __init__(self, windows: np.ndarray):
+        self.windows, self.places = windows, windows.reshape(-1, windows.shape[-1])
+        self.tiles = windows.reshape(-1, gcd(len(self.places), _TILE_ROWS), windows.shape[-1])
+
+
+class _Workspace:
+    """The large arrays of a pass over so many windows."""
+
+    def __init__(self, windows: int, weights: Weights, shape: Shape):
+        dtype = weights.embedding.dtype
+
+        def lines(columns: int) -> _Lines:
+            return _Lines(_aligned((windows, shape.stride, columns), dtype))
+
+        self.inputs = _aligned((windows, shape.window, shape.width), dtype)
+        self.input_columns = _aligned((windows, shape.width, shape.window), dtype)
+        self.own, self.queries, self.mixed = lines(shape.width), lines(shape.width), lines(shape.width)
+        self.attention, self.by_scores = lines(shape.window), lines(shape.window)
+        self.context, self.by_context = lines(shape.width), lines(shape.width)
+        self.hidden, self.by_hidden = lines(shape.hidden), lines(shape.hidden)
+        self.lifts = lines(len(weights.output_bias))
+        self.first_cells = np.arange(0, self.lifts.places.size, len(weights.output_bias))
+
+
+def _aligned(size: tuple[int, ...], dtype: np.dtype) -> np.ndarray:
+    """``np.empty`` that starts on a cache line. Otherwise each read of a wide vector register straddles two."""
+    memory = np.empty(prod(size) * dtype.itemsize + _CACHE_LINE_BYTES, np.uint8)
+    return np.ndarray(size, dtype, memory, -memory.ctypes.data % _CACHE_LINE_BYTES)
 
 
 @cache
@@ -195,24 +229,29 @@ def _causal_mask(shape: Shape) -> np.ndarray:
     return np.tri(shape.stride, shape.window, shape.overlap, np.float32)
 
 
-def _tiles(by_place: np.ndarray) -> np.ndarray:
-    return by_place.reshape(-1, gcd(len(by_place), _TILE_ROWS), by_place.shape[1])
+@cache
+def _ones(length: int, dtype: np.dtype) -> np.ndarray:
+    return np.ones(length, dtype)
+
+
+def _times(lines: _Lines, matrix: np.ndarray, out: _Lines) -> np.ndarray:
+    """``lines @ matrix``, place by place."""
+    np.matmul(lines.tiles, np.ascontiguousarray(matrix), out=out.tiles)
+    return out.places
 
 
-def _times(by_place: np.ndarray, matrix: np.ndarray, out: np.ndarray | None = None) -> np.ndarray:
-    """``by_place @ matrix``."""
-    tiles = np.matmul(_tiles(by_place), np.ascontiguousarray(matrix), out=None if out is None else _tiles(out))
-    return tiles.reshape(len(by_place), -1)
+def _outer_sum(lines: _Lines, other: _Lines) -> np.ndarray:
+    """``lines.T @ other``."""
+    return (lines.tiles.mT @ other.tiles).sum(axis=0)
 
 
-def _outer_sum(by_place: np.ndarray, other: np.ndarray) -> np.ndarray:
-    """``by_place.T @ other``."""
-    return (_tiles(by_place).mT @ _tiles(other)).sum(axis=0)
+def _line_sums(lines: _Lines) -> np.ndarray:
+    """One column, window by window. Several times faster than ``sum`` for short lines."""
+    return (lines.places @ _ones(lines.places.shape[1], lines.places.dtype)).reshape(len(lines.windows), -1, 1)
 
 
-def _row_sums(matrix: np.ndarray) -> np.ndarray:
-    """Several times faster than ``sum`` for short rows."""
-    return matrix @ np.ones(matrix.shape[1], matrix.dtype)
+def _column_sums(lines: _Lines) -> np.ndarray:
+    return lines.places.T @ _ones(len(lines.places), lines.places.dtype)
 
 
 def _sum_by_row(rows: np.ndarray, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

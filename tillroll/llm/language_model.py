@@ -32,6 +32,9 @@ LOTS = 16
 _WINDOWS_PER_BATCH = 96
 _SHUFFLED_BYTES = 8 << 20
 
+# A pass drives the piece table out of the processor's cache, so the table is read for this many batches at once.
+_BATCHES_LOOKED_UP = 32
+
 # Fewer windows spend their time in calls of numpy, and more outgrow the processor's cache. No score depends on this.
 _WINDOWS_SCORED_TOGETHER = 192
 
@@ -64,16 +67,17 @@ class AttentionModel:
         return arrow_function(self._score_batch, "double")(pieces)
 
     def _score_batch(self, encoded: pa.Array) -> pa.Array:
-        scores = []
+        scores, through = [], None
         for sequences in _sequences(encoded):
             windows = Windows(sequences, self.table.end, self.shape)
             sums = np.empty(len(windows))
-            for start in range(0, len(windows), _WINDOWS_SCORED_TOGETHER):
-                chosen = slice(start, start + _WINDOWS_SCORED_TOGETHER)
+            for chosen in _slices(len(windows), _BATCHES_LOOKED_UP * _WINDOWS_SCORED_TOGETHER):
                 ids, following, counted = windows.take(chosen)
-                through = Pass(self.weights, self.table.rows.take(ids), self.shape)
-                logs = through.log_probabilities(self.table.classes.take(following))
-                logs += self.table.log_within(following, ids[:, self.shape.overlap :])
+                rows, classes = self.table.rows.take(ids), self.table.classes.take(following)
+                logs = self.table.log_within(following, ids[:, self.shape.overlap :])
+                for batch in _slices(len(ids), _WINDOWS_SCORED_TOGETHER):
+                    through = Pass(self.weights, rows[batch], self.shape, spent=through)
+                    logs[batch] += through.log_probabilities(classes[batch])
                 sums[chosen] = (logs * counted).sum(axis=1, dtype=float)
             scores.append(np.bincount(windows.owners, sums))
         return pa.array(np.concatenate(scores) / log(10))
@@ -83,17 +87,15 @@ class AttentionModel:
 
         def train(batches: Batches) -> np.ndarray:
             flat, random, seen = self.weights.flat(), np.random.default_rng(seed), 0
-            weights = self.weights.over(flat)
+            weights, through = self.weights.over(flat), None
             embedding_optimiser, layer_optimiser = Adam(weights.embedding), Adam(flat[weights.embedding.size :])
             for sequences in (part for batch in batches for part in _sequences(batch["pieces"])):
                 windows = Windows(sequences, self.table.end, self.shape)
-                order = random.permutation(len(windows))
                 seen += len(windows)
-                for start in range(0, len(windows), _WINDOWS_PER_BATCH):
-                    ids, following, counted = windows.take(order[start : start + _WINDOWS_PER_BATCH])
-                    through = Pass(weights, self.table.rows.take(ids), self.shape)
-                    rows, gradients = through.gradients(self.table.classes.take(following), counted)
-                    embedding_optimiser.step_rows(rows, gradients.embedding, rate)
+                for rows, classes, counted in self._examples(windows, random.permutation(len(windows))):
+                    through = Pass(weights, rows, self.shape, spent=through)
+                    used, gradients = through.gradients(classes, counted)
+                    embedding_optimiser.step_rows(used, gradients.embedding, rate)
                     layer_optimiser.step(np.concatenate(gradients[1:], axis=None), rate)
             change = np.rint((flat - self.weights.flat()) / _WEIGHT_UNIT).astype(np.int64)
             return np.append(change, 1) * seen
@@ -101,6 +103,14 @@ class AttentionModel:
         sums = summed(pieces, train, (self.weights.flat().size + 1,))
         return replace(self, weights=self.weights.moved(sums[:-1] * _WEIGHT_UNIT / max(sums[-1], 1)))
 
+    def _examples(self, windows: Windows, order: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """For each training batch: its embedding rows, the classes to predict, and which of these count."""
+        for chosen in _slices(len(order), _BATCHES_LOOKED_UP * _WINDOWS_PER_BATCH):
+            ids, following, counted = windows.take(order[chosen])
+            rows, classes = self.table.rows.take(ids), self.table.classes.take(following)
+            for batch in _slices(len(ids), _WINDOWS_PER_BATCH):
+                yield rows[batch], classes[batch], counted[batch]
+
 
 def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords, shape: Shape = Shape()) -> DataFrame:
     """Score every row's whole ``text`` with models that are learnt from all rows for which ``held_out`` is not true.
@@ -112,7 +122,7 @@ def score_texts(docs: DataFrame, held_out: Column, subwords: Subwords, shape: Sh
     """
     texts = docs.select("doc_id", held_out.eqNullSafe(True).alias("held_out"), "text")
     unigrams = Unigrams.fit(texts.where(~F.col("held_out")))
-    made = map_words("text", pieces=subwords.spelling, tally=unigrams.tally)
+    made = map_words("text", pieces=subwords.spelling_with(unigrams.frequent_words), tally=unigrams.tally)
     encoded = with_fields(texts, made, "pieces", "tally").drop("text")
     encoded = materialize(encoded.withColumn("row", F.monotonically_increasing_id()))
     model = AttentionModel.fit(encoded.where(~F.col("held_out")), subwords, shape)
@@ -125,6 +135,10 @@ def language_model_scores(spark: SparkSession, data_dir: str, vocabulary: str |
     return score_texts(read_corpus(spark, data_dir), in_fold(5, 1), Subwords.load(vocabulary))
 
 
+def _slices(length: int, size: int) -> Iterator[slice]:
+    return (slice(start, start + size) for start in range(0, length, size))
+
+
 def _sequences(encoded: pa.Array) -> Iterator[list[np.ndarray]]:
     for block in blocks(encoded, _SHUFFLED_BYTES):
         yield [np.frombuffer(ids, ID_TYPE) for ids in encoded[block].to_pylist()]

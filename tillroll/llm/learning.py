@@ -23,8 +23,9 @@ class Adam:
     def step_rows(self, rows: np.ndarray, gradient: np.ndarray, rate: float) -> None:
         """Move only some distinct rows, whose gradient is given."""
         moments = self._moments.take(rows, axis=1)
-        self._values[rows] = self._values.take(rows, axis=0) - self._change(moments, gradient, rate)
-        self._moments[0][rows], self._moments[1][rows] = moments
+        moved = self._values.take(rows, axis=0) - self._change(moments, gradient, rate)
+        for matrix, changed in zip((self._values, *self._moments), (moved, *moments)):
+            _whole_rows(matrix).put(rows, _whole_rows(changed.astype(matrix.dtype, copy=False)))
 
     def _change(self, moments: np.ndarray, gradient: np.ndarray, rate: float) -> np.ndarray:
         self._steps += 1
@@ -33,3 +34,8 @@ class Adam:
         square += (1 - self.SQUARE_DECAY) * (gradient * gradient - square)
         correction = (1 - self.SQUARE_DECAY**self._steps) ** 0.5 / (1 - self.MEAN_DECAY**self._steps)
         return rate * correction * mean / (np.sqrt(square) + 1e-8)
+
+
+def _whole_rows(matrix: np.ndarray) -> np.ndarray:
+    """A view with one item for each row. Numpy copies items much faster than short rows."""
+    return matrix.view((np.void, matrix.itemsize * matrix.shape[1]))

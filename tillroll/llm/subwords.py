@@ -39,10 +39,17 @@ class Words:
         self.distinct, self.indices = encoded.dictionary, encoded.indices.to_numpy()
         self.counts = pc.list_value_length(lists).fill_null(0).to_numpy()
         self.bounds = np.concatenate([[0], np.cumsum(self.counts)]).astype(np.int32)
+        self._searched = self._places = None
         # Arrow would keep the split texts' memory for itself, while what follows needs as much from numpy.
         del lists
         pa.default_memory_pool().release_unused()
 
+    def places_in(self, listed: pa.Array) -> np.ndarray:
+        """Each distinct word's place in ``listed``, or else its length. Asking again for one array costs nothing."""
+        if listed is not self._searched:
+            self._searched, self._places = listed, pc.index_in(self.distinct, listed).fill_null(len(listed)).to_numpy()
+        return self._places
+
 
 class WordFunction(NamedTuple):
     """Makes one value of the type ``returns`` for each text of a block."""
@@ -89,7 +96,20 @@ class Subwords:
     @property
     def spelling(self) -> WordFunction:
         """``encode`` for use beside other functions of the words."""
-        return WordFunction(self._spell, "binary")
+        return self.spelling_with(pa.array([], pa.string()))
+
+    def spelling_with(self, frequent: pa.Array) -> WordFunction:
+        """``spelling`` that merges the ``frequent`` words once, now, instead of again in every block that has them."""
+        ready = self._merged(frequent)
+
+        def spell(words: Words) -> pa.Array:
+            places = words.places_in(frequent).copy()
+            others = np.flatnonzero(places == len(frequent))
+            places[others] += np.arange(len(others))
+            distinct = pa.concat_arrays([ready, self._merged(words.distinct.take(others))]).take(places)
+            return pc.binary_join(pa.ListArray.from_arrays(words.bounds, distinct.take(words.indices)), b"")
+
+        return WordFunction(spell, "binary")
 
     @cached_property
     def _merger(self) -> tiktoken.Encoding:
@@ -100,10 +120,10 @@ class Subwords:
     def _starts_word(self) -> np.ndarray:
         return np.array([piece.startswith(b" ") for piece in self.pieces])
 
-    def _spell(self, words: Words) -> pa.Array:
-        spaced = pa.ListArray.from_arrays([0, len(words.distinct)], pc.utf8_replace_slice(words.distinct, 0, 0, " "))
+    def _merged(self, words: pa.Array) -> pa.Array:
+        """The ids of each word."""
+        spaced = pa.ListArray.from_arrays([0, len(words)], pc.utf8_replace_slice(words, 0, 0, " "))
         ids = self._merger.encode_to_numpy(pc.binary_join(spaced, "")[0].as_py())
         offsets = np.append(np.flatnonzero(self._starts_word[ids]), len(ids)) * ID_TYPE.itemsize
         buffers = [None, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(ids.astype(ID_TYPE))]
-        spelled = pa.Array.from_buffers(pa.binary(), len(words.distinct), buffers).take(words.indices)
-        return pc.binary_join(pa.ListArray.from_arrays(words.bounds, spelled), b"")
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)

@@ -1,12 +1,12 @@
 """The smoothed word frequencies of a whole corpus: the yardstick for a language model."""
 
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import accumulate
 from math import log10
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -56,14 +56,18 @@ class Unigrams:
             distinct=sum(row.words for row in tiers) + (ends > 0),
         )
 
+    @cached_property
+    def frequent_words(self) -> pa.Array:
+        return self.frequent["word"].combine_chunks()
+
     @property
     def tally(self) -> WordFunction:
         """What ``with_scores`` needs of a text: sums over its frequent words, and a list of the others."""
-        frequent_words = self.frequent["word"]
+        frequent_words = self.frequent_words
         log_counts = np.append(np.log10(self.frequent["count"].to_numpy() + SMOOTHING), 0)
 
         def tally_block(words: Words) -> pa.Array:
-            places = pc.index_in(words.distinct, frequent_words).fill_null(len(frequent_words)).to_numpy()
+            places = words.places_in(frequent_words)
             own_logs, stride = log_counts[places], len(places) + 1
             sums = np.array([own_logs.take(own).sum() for own in np.split(words.indices, words.bounds[1:-1])])
             rare_places = np.flatnonzero((places == len(frequent_words))[words.indices])
