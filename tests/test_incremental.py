@@ -188,6 +188,20 @@ def test_plain_logs_give_the_requests_of_the_line_table_however_they_are_split(s
     assert rows_of(as_access_lines(read_lines(spark, str(logs))).drop("file")) == list(enumerate(lines))
 
 
+def test_lines_are_numbered_by_file_and_place_without_being_shuffled(spark, logs, setting, written_plans):
+    # Tasks get the largest pieces first and several small ones each, so they do not read in the order of the names.
+    setting("spark.sql.files.maxPartitionBytes", 400)
+    setting("spark.sql.files.openCostInBytes", 1)
+    sizes = {"a": 3, "b": 200, "c": 0, "d": 1, "e": 90, "f": 7}
+    files = {name: [f"{name} {n // 2}" if n % 5 else "" for n in range(size)] for name, size in sizes.items()}
+    for name, lines in files.items():
+        (logs / name).write_text("".join(f"{line}\n" for line in lines))
+    numbered = as_access_lines(read_lines(spark, str(logs)), first_id=10)
+    expected = [(line, f"file:{logs}/{name}") for name, lines in files.items() for line in lines]
+    assert rows_of(numbered) == [(line_id, *row) for line_id, row in enumerate(expected, 10)]
+    assert not re.search(r"\b(Exchange|Sort)\b", "".join([*written_plans, physical_plan(numbered)]))
+
+
 def test_access_files_are_loaded_once_and_keep_their_ids_after_a_crash(spark, tmp_path, logs):
     first = [log_line(user="u"), "", log_line(DAY)]
     second = [log_line(user="u", size="-"), log_line().replace("Mar", "Foo")]

@@ -75,6 +75,29 @@ def test_ranks_follow_the_order_across_tasks(spark, no_shortcuts):
     assert rows_of(ranked) == [(n, n) for n in range(100)]
 
 
+@pytest.mark.parametrize("tasks", [1, 3])
+@pytest.mark.parametrize(
+    "keys",
+    [[], ["b", "b", "b", None, None, "é", "", "a", "a"], ["b", "a", "b", None, "a", None, "b", "b", "a"]],
+    ids=["empty", "whole runs", "broken runs"],
+)
+def test_ranks_in_runs_are_those_of_a_stable_sort(spark, no_shortcuts, keys, tasks):
+    rows = list(enumerate(keys))
+    given = spark.createDataFrame(spark.sparkContext.parallelize(rows, tasks), "place long, key string")
+    in_order = sorted(rows, key=lambda row: (row[1] is not None, row[1] or ""))
+    ranked = ordered.with_ranks(given, ["key"], "rank", in_runs=True)
+    assert rows_of(ranked) == sorted((*row, rank) for rank, row in enumerate(in_order))
+
+
+@pytest.mark.parametrize("max_runs, broadcast", [(5, True), (4, False)])
+def test_too_many_runs_are_sorted_instead_of_broadcast(spark, monkeypatch, max_runs, broadcast):
+    monkeypatch.setattr(ordered, "MAX_RUNS", max_runs)
+    pairs = spark.range(10, numPartitions=1).selectExpr("id", "-(id div 2) as key")
+    ranked = ordered.with_ranks(pairs, ["key"], "rank", in_runs=True)
+    assert [rank for *_, rank in rows_of(ranked)] == [8, 9, 6, 7, 4, 5, 2, 3, 0, 1]
+    assert ("Broadcast" in physical_plan(ranked)) == broadcast
+
+
 def test_stored_rows_are_numbered_without_gaps_or_a_shuffle(spark, no_shortcuts):
     stored = materialize(spark.range(100, numPartitions=7).where("id not between 9 and 60"))
     numbered = ordered.with_row_numbers(stored, "n")

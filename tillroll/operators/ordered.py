access_files_daily_report: number log lines without sorting them

Symptom: Each batch read its log files twice and shuffled every line, only to give the lines their ids.
Evidence: On 736,145 lines, the global sort made one scan for range bounds and one for the rows, and wrote 46 of the job's 100 MB of shuffle.
Fix: with_ranks can sort runs of rows, here one per piece of a file, and add each run's offset. Ids are unchanged. With broken runs or more than 65,536 of them it sorts the rows, which bounds the broadcast.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 563 -> 382 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 143 -> 50 MB; at 6 GB of input CPU 2458 -> 1358 s, shuffle 6.62 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 28.05 -> 13.02 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 510 -> 422 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 50 MB.

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from itertools import accumulate
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +12,9 @@ from tillroll.session import materialize
 # Running sums are computed in chunks of 2**CHUNK_BITS neighbouring positions.
 CHUNK_BITS = 16
 
+# Ranking fetches and broadcasts one row per run, for at most this many runs: about 16 MB with a path as the key.
+MAX_RUNS = 1 << 16
+
 # A monotonically increasing id holds the row's place in this many bits, and its partition in those above.
 _PLACE_BITS = 33
 
@@ -76,15 +80,36 @@ def with_row_numbers(stored: DataFrame, name: str) -> DataFrame:
     return _numbered(stored.withColumn(name, F.monotonically_increasing_id()), name)
 
 
-def with_ranks(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Number any rows from 0 in the given order, with the sorting spread over all tasks."""
-    return _numbered(materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id())), name)
+def with_ranks(rows: DataFrame, order: Sequence[str], name: str, in_runs: bool = False) -> DataFrame:
+    """Number any rows from 0 in the given order, with the sorting spread over all tasks.
+
+    ``in_runs`` pays for rows that come in long runs of equal ``order``, as the lines of files do. Equal rows then
+    keep their sequence and only the runs are sorted, so the rows are read once and not shuffled.
+    """
+    arranged = rows if in_runs else rows.orderBy(*order)
+    stored = materialize(arranged.withColumn(name, F.monotonically_increasing_id()))
+    return _numbered(stored, name, order if in_runs else ())
 
 
-def _numbered(rows: DataFrame, name: str) -> DataFrame:
-    """Close the gaps between increasing ids. Only one count per partition is fetched."""
+def _numbered(rows: DataFrame, name: str, order: Sequence[str] = ()) -> DataFrame:
+    """Turn increasing ids into numbers without gaps, which go by ``order`` first.
+
+    Only counts are fetched: one per partition, or per run of equal ``order`` in it. If the runs are too many or
+    broken up by one another, the rows are sorted after all.
+    """
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    counts = dict(rows.groupBy(partition).count().collect())
-    firsts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
-    first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[partition]
-    return rows.withColumn(name, first + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
+    if not order:
+        counts = dict(rows.groupBy(partition).count().collect())
+        firsts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+        first = F.split(F.lit(",".join(map(str, firsts))), ",").cast("array<bigint>")[partition]
+        return rows.withColumn(name, first + F.col(name).bitwiseAND((1 << _PLACE_BITS) - 1))
+
+    # Within a struct, null keys join like any others.
+    keyed = rows.withColumn("_run", F.struct(*order, partition.alias("_partition")))
+    spans = keyed.groupBy("_run").agg(F.min(name), F.max(name), F.count("*"))
+    runs, *figures = spans.orderBy("_run").limit(MAX_RUNS + 1).toArrow().columns
+    starts, ends, sizes = (column.to_numpy() for column in figures)
+    if len(runs) > MAX_RUNS or any(ends - starts + 1 != sizes):
+        return with_ranks(rows, [*order, name], name)
+    shifts = rows.sparkSession.createDataFrame(pa.table({"_run": runs, "_shift": sizes.cumsum() - sizes - starts}))
+    return keyed.join(F.broadcast(shifts), "_run").withColumn(name, F.col(name) + F.col("_shift")).select(rows.columns)

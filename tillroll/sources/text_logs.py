@@ -23,7 +23,7 @@ def as_access_lines(lines: DataFrame, first_id: int = 0) -> DataFrame:
     Ids go by file name and then by place in the file. So the same files give the same ids on a retry, however
     they are cut into tasks.
     """
-    ranked = with_ranks(lines.withColumn("place", F.monotonically_increasing_id()), ["file", "piece", "place"], "rank")
+    ranked = with_ranks(lines, ["file", "piece"], "rank", in_runs=True)
     return ranked.select((F.col("rank") + first_id).alias("line_id"), F.col("line").alias("log_line"), "file")
 
 
