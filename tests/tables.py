@@ -77,6 +77,14 @@ def physical_plan(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def plans_that_wrote(spark: SparkSession, path: str) -> list[str]:
+    """The plans of the session's writes below a path, with the steps that Spark adds for writing."""
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    executions = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (executions.apply(index).physicalPlanDescription() for index in range(executions.size()))
+    return [plan for plan in plans if f"Arguments: file:{path}/" in plan]
+
+
 def shuffled_bytes(spark: SparkSession) -> int:
     """All that the tasks of a local session have written to shuffles so far."""
     context = spark.sparkContext._jsc.sc()

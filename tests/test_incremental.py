@@ -7,7 +7,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql
-from tests.tables import as_json, at, deliver, log_line, message, physical_plan, record, rows_of, stamp, write_tables
+from tests.tables import (
+    as_json,
+    at,
+    deliver,
+    log_line,
+    message,
+    physical_plan,
+    plans_that_wrote,
+    record,
+    rows_of,
+    stamp,
+    write_tables,
+)
 from tillroll.definitions import sql_definition
 from tillroll.functions.moments import DAY
 from tillroll.loads import checked, landed, replay
@@ -202,6 +214,20 @@ def test_lines_are_numbered_by_file_and_place_without_being_shuffled(spark, logs
     assert not re.search(r"\b(Exchange|Sort)\b", "".join([*written_plans, physical_plan(numbered)]))
 
 
+def test_access_lines_reach_their_days_without_a_sort(spark, tmp_path, logs, monkeypatch):
+    monkeypatch.setattr("tillroll.sinks.table.COMPACT_AT", 2)
+    # The second file has more days than a task keeps open.
+    files = {name: ["", *[log_line(day * DAY) for day in range(days)] * 2] for name, days in (("a", 3), ("b", 20))}
+    for name, lines in files.items():
+        (logs / name).write_text("\n".join(lines))
+        job = ingest_access_files(spark, str(logs), tmp_path / "store")
+    assert list(job.lines.writes_per_day().values()) == [1] * 21
+    assert rows_of(read_table(spark, job.store, "access_lines")) == list(enumerate(files["a"] + files["b"]))
+    assert rows_of(job.lines.read(["20240311"]).select("log_line")) == [(log_line(DAY),)] * 4
+    assert ["Sort" in plan for plan in plans_that_wrote(spark, job.lines.path)] == [False] * 3
+    assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
+
+
 def test_access_files_are_loaded_once_and_keep_their_ids_after_a_crash(spark, tmp_path, logs):
     first = [log_line(user="u"), "", log_line(DAY)]
     second = [log_line(user="u", size="-"), log_line().replace("Mar", "Foo")]

access_files_daily_report: write the lines by day without a sort

Symptom: Every task that stored lines held all of them uncompressed in a sort, although the shuffle had left it only a few days.
Evidence: On 736,145 lines, these tasks were the job's largest, at 38 MB against 21 MB for any other.
Fix: Appends and merges of the line table keep up to 16 days' files open and sort only beyond that. The setting holds in the stream's own session, and a value set by the user wins.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 563 -> 382 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 143 -> 50 MB; at 6 GB of input CPU 2458 -> 1358 s, shuffle 6.62 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 28.05 -> 13.02 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 510 -> 422 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 50 MB.

@@ -8,7 +8,7 @@ from tillroll.session import materialize
 from tillroll.sinks.table import KeyedTable, Table
 from tillroll.sources.tables import table_path
 from tillroll.sources.text_logs import as_access_lines, stream_lines
-from tillroll.streaming.job import StreamJob
+from tillroll.streaming.job import StreamJob, written_unsorted
 
 # Stands in place of the day for lines that are no request.
 UNREADABLE = "unreadable"
@@ -38,7 +38,8 @@ class AccessFileIngest(StreamJob):
         judged = parse_lines(as_access_lines(batch, first_id)).fillna(UNREADABLE, "day")
         lines = materialize(judged.select("line_id", "log_line", "day", "file", "reason"))
         self.bad_lines.append(lines.where(F.isnotnull("reason")).drop("day"), batch_id)
-        self.lines.append(lines.drop("file", "reason"), batch_id)
+        with written_unsorted(self.lines, batch) as table:
+            table.append(lines.drop("file", "reason"), batch_id)
         changed = self.lines.days_changed_after(self.report.last_batch())
         self.report.upsert(daily_traffic(self.lines.read(changed)), batch_id)
 

@@ -11,6 +11,7 @@ import time
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from copy import copy
 from typing import Self
 
 from pyspark.errors import StreamingQueryException
@@ -28,6 +29,9 @@ log = logging.getLogger(__name__)
 
 DEFAULT_BATCH_SECONDS = 5
 
+# In an unsorted write, a task that meets this many days sorts the rest of its rows instead of opening more files.
+OPEN_DAYS = 16
+
 _OWNER_FILE = "_job.json"
 
 # Settings that a job runs with unless the session has its own.
@@ -233,6 +237,19 @@ def preview(stream: DataFrame, rows: int = 10, **trigger) -> StreamingQuery:
     return writer.option("checkpointLocation", scratch_path(stream.sparkSession, "preview")).start()
 
 
+@contextmanager
+def written_unsorted(table: Table, batch: DataFrame) -> Iterator[Table]:
+    """A table by day that takes a micro-batch's rows, and merges its writes, with one open file per day.
+
+    A task then holds its rows compressed, instead of uncompressed in a sort. Spark has only a session setting for
+    this, so the table works in the stream's own session, where no other query sees it.
+    """
+    in_stream = copy(table)
+    in_stream.spark = batch.sparkSession
+    with _session_defaults(batch.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS)}):
+        yield in_stream
+
+
 @contextmanager
 def _session_defaults(spark: SparkSession, defaults: dict[str, str]) -> Iterator[None]:
     """Fill in unset session settings for a while. A query copies the settings when it starts."""
