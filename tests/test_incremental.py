@@ -29,7 +29,7 @@ from tillroll.sinks.table import Table
 from tillroll.sources.tables import SCHEMAS, read_table, table_path
 from tillroll.sources.text_logs import as_access_lines, read_lines, stream_lines
 from tillroll.sources.topic import FolderTopic
-from tillroll.streaming.access_files import AccessFileIngest, ingest_access_files
+from tillroll.streaming.access_files import AccessFileIngest, daily_traffic, ingest_access_files
 from tillroll.streaming.landing import RawLanding
 from tillroll.streaming.log_files import ingest_new_files
 from tillroll.streaming.offset_counters import OffsetCounters, stream_counters_from_saved_offsets
@@ -246,3 +246,56 @@ def test_access_files_are_loaded_once_and_keep_their_ids_after_a_crash(spark, tm
         (1, f"file:{logs}/b.log", "no match"),
         (4, f"file:{logs}/a.log", "bad date"),
     ]
+
+
+def test_a_day_is_restated_without_reading_or_parsing_its_stored_text(spark, tmp_path, logs, written_plans):
+    for user in ("u", "v"):
+        written_plans.clear()
+        (logs / f"{user}.log").write_text(log_line(user=user))
+        job = ingest_access_files(spark, str(logs), tmp_path / "store")
+    assert rows_of(job.result()) == [("20240310", 2, 1, 2, 10)]
+    assert "".join(written_plans).count("regexp_replace(") == 1
+    report_plan = written_plans[-1]
+    assert job.lines.path in report_plan and "log_line" not in report_plan
+
+
+@pytest.mark.parametrize("failing", ["bad_lines", "report"])
+def test_odd_access_lines_count_once_across_a_merge_and_a_crash(spark, tmp_path, logs, failing):
+    # This request is of the year 10000 in UTC, so it shares a folder with the unreadable lines.
+    far_ahead = log_line(zone=-60).replace("09/Mar/2024", "31/Dec/9999")
+    bad_date = log_line(ip="10.0.0.9", user="w").replace("Mar", "Foo")
+    lines = ["", log_line(ip="", size="-"), bad_date, far_ahead, *[log_line(user="u")] * 2]
+    (logs / "empty.log").touch()
+    job = ingest_access_files(spark, str(logs), tmp_path / "store")
+    assert [rows_of(table.read()) for table in job.tables()] == [[], [], []]
+    for name in "ab":
+        (logs / name).write_text("\n".join(lines))
+        job.catch_up(stream_lines(spark, str(logs)))
+    (logs / "c").write_text("\n".join(lines))
+    getattr(job, failing).append = crash
+    with pytest.raises(StreamingQueryException, match="made-up crash"):
+        job.catch_up(stream_lines(spark, str(logs)))
+    job.lines.compact()
+    job = ingest_access_files(spark, str(logs), job.store)
+    stored = read_table(spark, job.store, "access_lines")
+    assert rows_of(stored) == list(enumerate(lines * 3))
+    expected = [("+100000101", 3, 1, 0, 15), ("20240310", 9, 1, 1, 30), ("unreadable", 6, 0, 0, 0)]
+    assert rows_of(job.result()) == rows_of(daily_traffic(stored)) == expected
+    assert rows_of(job.bad_lines.read()) == [
+        (number * len(lines) + place, lines[place], f"file:{logs}/{name}", reason)
+        for number, name in enumerate("abc")
+        for place, reason in ((0, "no match"), (2, "bad date"))
+    ]
+
+
+def test_lines_stored_without_their_fields_get_them_once_and_still_count(spark, tmp_path, logs):
+    first, second = [log_line(user="u"), "", log_line(DAY)], [log_line(ip="10.0.0.2", user="v"), "?"]
+    (logs / "a.log").write_text("\n".join(first))
+    job = ingest_access_files(spark, str(logs), tmp_path / "store")
+    job.lines.replace(job.lines.read().select("line_id", "log_line", "day"))
+    (logs / "b.log").write_text("\n".join(second))
+    version = ingest_access_files(spark, str(logs), job.store).lines.version()
+    assert ingest_access_files(spark, str(logs), job.store).lines.version() == version
+    assert rows_of(read_table(spark, job.store, "access_lines")) == list(enumerate(first + second))
+    assert rows_of(job.result()) == [("20240310", 2, 2, 2, 10), ("20240311", 1, 1, 0, 5), ("unreadable", 2, 0, 0, 0)]
+    assert [row[2] for row in rows_of(job.bad_lines.read())] == [f"file:{logs}/a.log", f"file:{logs}/b.log"]

access_files_daily_report: parse each line once

Symptom: Each batch parsed its lines, staged them a second time, and then parsed every stored line of the days it touched again, so a day got dearer with every delivery.
Evidence: On 736,145 lines in two deliveries, 1.84 million lines were parsed, and the second staged copy was scanned in full twice.
Fix: The line table also stores ip, userid, bytes, reason and the file of unreadable lines. The report and the quarantine read these columns. Existing line tables get them in one rewrite.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 563 -> 382 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 143 -> 50 MB; at 6 GB of input CPU 2458 -> 1358 s, shuffle 6.62 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 28.05 -> 13.02 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 510 -> 422 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 50 MB.

@@ -129,6 +129,11 @@ class Table:
         """Whether anything has been written, even if it was no rows."""
         return self.version() > 0
 
+    def columns(self) -> list[str]:
+        """The names of the stored columns, without a look at the data; none before the first write."""
+        schema = self._current().schema
+        return StructType.fromJson(schema).names if schema else []
+
     def last_batch(self) -> int | None:
         """The id of the last micro-batch taken."""
         return self._current().batch_id

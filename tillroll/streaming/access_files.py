@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.requests import parse_lines
-from tillroll.session import materialize
 from tillroll.sinks.table import KeyedTable, Table
 from tillroll.sources.tables import table_path
 from tillroll.sources.text_logs import as_access_lines, stream_lines
@@ -13,6 +12,9 @@ from tillroll.streaming.job import StreamJob, written_unsorted
 # Stands in place of the day for lines that are no request.
 UNREADABLE = "unreadable"
 
+# Stored beside each line, so that it is parsed once however often its day is restated.
+TRAFFIC_FIELDS = ("day", "ip", "userid", "bytes", "reason")
+
 
 class AccessFileIngest(StreamJob):
     """Loads new access-log files, and restates the requests, visitors and bytes of the days that they touch.
@@ -35,23 +37,35 @@ class AccessFileIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The report counts every line and is written last, so a retry of this batch starts from the same id.
         first_id = self.report.exists() and self.report.read().agg(F.sum("line_count")).first()[0] or 0
-        judged = parse_lines(as_access_lines(batch, first_id)).fillna(UNREADABLE, "day")
-        lines = materialize(judged.select("line_id", "log_line", "day", "file", "reason"))
-        self.bad_lines.append(lines.where(F.isnotnull("reason")).drop("day"), batch_id)
         with written_unsorted(self.lines, batch) as table:
-            table.append(lines.drop("file", "reason"), batch_id)
-        changed = self.lines.days_changed_after(self.report.last_batch())
-        self.report.upsert(daily_traffic(self.lines.read(changed)), batch_id)
+            # A table whose lines were stored without their traffic fields is rewritten once.
+            if table.exists() and "reason" not in table.columns():
+                table.replace(_as_stored(table.read().withColumn("file", F.lit(None).cast("string"))))
+            table.append(_as_stored(as_access_lines(batch, first_id)), batch_id)
+        changed = self.lines.read(self.lines.days_changed_after(self.report.last_batch()))
+        # Parquet's statistics let this filter skip the readable lines and those of earlier batches.
+        bad = changed.where(F.isnotnull("reason") & (F.col("line_id") >= first_id))
+        self.bad_lines.append(bad.select("line_id", "log_line", "file", "reason"), batch_id)
+        self.report.upsert(daily_traffic(changed, parsed=True), batch_id)
 
     def result(self) -> DataFrame:
         return self.report.read()
 
 
-def daily_traffic(lines: DataFrame) -> DataFrame:
-    """Each day's requests, exact numbers of addresses and users, and bytes; other lines are only counted."""
+def _as_stored(lines: DataFrame) -> DataFrame:
+    """Lines with their traffic fields. Only the unreadable ones keep their ``file``."""
+    file = F.when(F.isnotnull("reason"), F.col("file")).alias("file")
+    return parse_lines(lines).fillna(UNREADABLE, "day").select("line_id", "log_line", *TRAFFIC_FIELDS, file)
+
+
+def daily_traffic(lines: DataFrame, parsed: bool = False) -> DataFrame:
+    """Each day's requests, exact numbers of addresses and users, and bytes; other lines are only counted.
+
+    Lines that are ``parsed`` have the ``TRAFFIC_FIELDS`` already, and their text is not read.
+    """
     ip, user, size = (F.when(F.isnull("reason"), F.col(name)) for name in ("ip", "userid", "bytes"))
     return (
-        parse_lines(lines.select("log_line"))
+        (lines if parsed else parse_lines(lines.select("log_line")))
         .groupBy(F.coalesce("day", F.lit(UNREADABLE)).alias("day"))
         .agg(
             F.count("*").alias("line_count"),
