order_log_files_ingest: cache the file name only for bad lines

Symptom: The parsed batch, which feeds both the details and the quarantine, held the full file path and piece offset of every line, though only bad lines use the path.
Evidence: On 1,167,754 lines, 160 MB of log text became 323 MB of cache. The job reads and parses the text once; the two scans of order_messages come from making the two deliveries.
Fix: Keep the path only on bad lines and drop the offset before the batch is cached. Both tables hold the same rows as before.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 446 -> 404 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.26 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; at 6 GB of input CPU 1396 -> 1398 s, shuffle 4.35 -> 4.35 GB, spill 0.00 -> 0.00 GB, read 39.08 -> 25.66 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 302 -> 268 MB; with hot keys, at 1 GB of input CPU 394 -> 406 s, shuffle 0.73 -> 0.73 GB, spill 0.00 -> 0.00 GB, read 6.49 -> 4.26 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 185 -> 185 MB.

@@ -22,7 +22,9 @@ class LogFileIngest(StreamJob):
 
     def prepare(self, log_lines: DataFrame) -> DataFrame:
         parsed = parse_messages(log_lines, text_column="line")
-        return parsed.withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
+        # The batch is cached, and only the bad lines need their text and origin.
+        quarantined = {name: F.when(F.isnotnull("reason"), F.col(name)) for name in ("file", "line")}
+        return parsed.withColumns(quarantined).drop("piece")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.bad_lines.append(batch.where(F.isnotnull("reason")).select("file", "line", "reason"), batch_id)
