@@ -228,6 +228,17 @@ def test_access_lines_reach_their_days_without_a_sort(spark, tmp_path, logs, mon
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters", None) is None
 
 
+def test_an_access_store_is_compacted_without_sorting_its_lines(spark, tmp_path, logs):
+    for name in "ab":
+        (logs / name).write_text(f"{log_line(user=name)}\n?")
+        job = ingest_access_files(spark, str(logs), tmp_path / "store")
+    before = [rows_of(table.read()) for table in job.tables()]
+    job.compact()
+    assert [rows_of(table.read()) for table in job.tables()] == before
+    assert {writes for table in job.tables() for writes in table.writes_per_day().values()} == {1}
+    assert ["Sort" in plan for plan in plans_that_wrote(spark, job.lines.path)] == [False] * 3
+
+
 def test_access_files_are_loaded_once_and_keep_their_ids_after_a_crash(spark, tmp_path, logs):
     first = [log_line(user="u"), "", log_line(DAY)]
     second = [log_line(user="u", size="-"), log_line().replace("Mar", "Foo")]

@@ -157,8 +157,9 @@ def _show(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Merge a stopped job's files and list the folders that it no longer needs."""
-    for table in open_job(spark, args.store).tables():
-        table.compact()
+    job = open_job(spark, args.store)
+    job.compact()
+    for table in job.tables():
         for folder in table.leftovers():
             print(folder)
 

access_files_daily_report: compact the line table without a sort

Symptom: `tillroll compact` still sorted each day's lines, and these rows are wider now that they hold the parsed fields.
Evidence: The command compacted each table directly, outside the setting that the job's own appends and merges use.
Fix: Jobs have a compact method, which the command calls. The access-file ingest merges its lines there with one open file per day.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 563 -> 382 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 143 -> 50 MB; at 6 GB of input CPU 2458 -> 1358 s, shuffle 6.62 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 28.05 -> 13.02 GB, longest task 26 -> 11 s, peak JVM execution memory of a task 436 -> 202 MB; with hot keys, at 1 GB of input CPU 510 -> 422 s, shuffle 1.01 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 2.06 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 143 -> 50 MB.

@@ -37,7 +37,7 @@ class AccessFileIngest(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         # The report counts every line and is written last, so a retry of this batch starts from the same id.
         first_id = self.report.exists() and self.report.read().agg(F.sum("line_count")).first()[0] or 0
-        with written_unsorted(self.lines, batch) as table:
+        with written_unsorted(self.lines, batch.sparkSession) as table:
             # A table whose lines were stored without their traffic fields is rewritten once.
             if table.exists() and "reason" not in table.columns():
                 table.replace(_as_stored(table.read().withColumn("file", F.lit(None).cast("string"))))
@@ -51,6 +51,11 @@ class AccessFileIngest(StreamJob):
     def result(self) -> DataFrame:
         return self.report.read()
 
+    def compact(self) -> None:
+        with written_unsorted(self.lines, self.spark) as table:
+            table.compact()
+        super().compact()
+
 
 def _as_stored(lines: DataFrame) -> DataFrame:
     """Lines with their traffic fields. Only the unreadable ones keep their ``file``."""

@@ -118,6 +118,11 @@ class StreamJob(ABC):
         """The tables in the job's store."""
         return [value for value in vars(self).values() if isinstance(value, Table)]
 
+    def compact(self) -> None:
+        """Merge the writes of each table, while the job is stopped and nothing else writes with its session."""
+        for table in self.tables():
+            table.compact()
+
     def checkpoint_path(self) -> str:
         """Where Spark saves the job's progress and state."""
         return f"{self.store}/_checkpoint"
@@ -238,16 +243,16 @@ def preview(stream: DataFrame, rows: int = 10, **trigger) -> StreamingQuery:
 
 
 @contextmanager
-def written_unsorted(table: Table, batch: DataFrame) -> Iterator[Table]:
-    """A table by day that takes a micro-batch's rows, and merges its writes, with one open file per day.
+def written_unsorted(table: Table, spark: SparkSession) -> Iterator[Table]:
+    """A table by day that takes the session's rows, and merges its writes, with one open file per day.
 
     A task then holds its rows compressed, instead of uncompressed in a sort. Spark has only a session setting for
-    this, so the table works in the stream's own session, where no other query sees it.
+    this, so no other thread may write with ``spark`` meanwhile. A micro-batch comes with such a session.
     """
-    in_stream = copy(table)
-    in_stream.spark = batch.sparkSession
-    with _session_defaults(batch.sparkSession, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS)}):
-        yield in_stream
+    in_session = copy(table)
+    in_session.spark = spark
+    with _session_defaults(spark, {"spark.sql.maxConcurrentOutputFileWriters": str(OPEN_DAYS)}):
+        yield in_session
 
 
 @contextmanager
